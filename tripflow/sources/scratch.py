@@ -1,0 +1,44 @@
+"""Intermediate results, kept in shared storage so that they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripflow.errors import PipelineError
+
+SETTING = "spark.checkpoint.dir"
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The shared folder that the session names for intermediate results.
+
+    Only a local session may go without one; it is given a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise PipelineError(f"set {SETTING} to a folder that all executors can reach")
+        root = tempfile.mkdtemp(prefix="tripflow-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path under the scratch root that nothing has used yet."""
+    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute an aggregated frame once, for plans that use it several times."""
+    scratch_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def stash(df: DataFrame) -> DataFrame:
+    """Compute a large frame once. As Parquet, later steps read only the columns they need."""
+    folder = new_folder(df.sparkSession, "stash")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
