@@ -1,6 +1,8 @@
 """Comparing results as unordered tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -42,6 +44,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, query: str) -> None:
     assert_rows(actual, expected)
 
 
+def plan_of(df: DataFrame) -> str:
+    """The frame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)

@@ -2,9 +2,14 @@
 
 import os
 
+import pandas as pd
 import pytest
 
+from tests.odd_data import odd_tables, write_tables
+from tripflow.operators.joins import BROADCAST_SETTING
+from tripflow.schemas import DROPOFF, PICKUP
 from tripflow.session import build_session
+from tripflow.sources.inputs import input_path
 from tripflow.sources.lake import Lake
 from tripflow.sources.tables import Warehouse
 
@@ -33,13 +38,55 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
+def data_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root):
-    return f"{data_root}/sf0.01"
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def trips(any_dir):
+    """The raw trips of ``any_dir`` in pandas, for working out expected results."""
+    rows = pd.read_parquet(input_path(any_dir, "trip_records"))
+    minutes = (rows[DROPOFF] - rows[PICKUP]).dt.total_seconds() / 60
+    return rows.assign(
+        pickup_date=rows[PICKUP].dt.date,
+        trip_duration_min=minutes,
+        has_sound_distance=rows.trip_distance.between(0, 100, inclusive="right"),
+        has_sound_duration=minutes.between(0, 180, inclusive="right"),
+    )
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def without_broadcasts(configure):
+    """Make small tables take the path of those too large to broadcast."""
+    configure(BROADCAST_SETTING, "0")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""Every query that has SQL returns what its SQL returns."""
+"""Every query that has SQL returns what its SQL returns, on ordinary and on odd tables."""
 
 import pytest
 
@@ -9,5 +9,11 @@ STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_on_delivered_tables(spark, data_dir, name):
     assert_matches_sql(STATED[name](spark, data_dir), data_dir, sql_of(STATED[name]))
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_tables_without_broadcasts(spark, odd_dir, name):
+    assert_matches_sql(STATED[name](spark, odd_dir), odd_dir, sql_of(STATED[name]))

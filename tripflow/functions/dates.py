@@ -43,7 +43,7 @@ def month_number(date: ColumnOrName) -> Column:
 
 def month_label(date: ColumnOrName) -> Column:
     """The date's month as ``YYYY-MM``."""
-    return F.date_format(date, "yyyy-MM")
+    return F.substring_index(as_column(date).cast("string"), "-", 2)
 
 
 def first_day_of(label: ColumnOrName) -> Column:

@@ -28,7 +28,7 @@ def is_valid_trip() -> Column:
 def missing_columns(names: Iterable[str] = TRIP) -> Column:
     """A bit mask of the trip columns that are null or NaN; bit 0 is the first of ``names``."""
     bits = (f"if({_missing(name)}, {1 << bit}, 0)" for bit, name in enumerate(names))
-    return F.expr(" | ".join(bits))
+    return F.expr(" + ".join(bits))
 
 
 def is_complete(names: Iterable[str] = TRIP) -> Column:
@@ -39,10 +39,10 @@ def is_complete(names: Iterable[str] = TRIP) -> Column:
 def trip_fingerprint() -> Column:
     """A 64-bit hash that is equal for equal trips, NaN counting as null.
 
-    Spark's hash skips nulls, so the mask tells ``(null, 1)`` from ``(1, null)``.
+    Spark's hash skips nulls, so each value gets a flag that tells ``(null, 1)`` from ``(1, null)``.
     """
     values = (f"nanvl({name}, NULL)" if kind == "double" else name for name, kind in TRIP.items())
-    return F.xxhash64(missing_columns(), F.expr(f"struct({', '.join(values)})"))
+    return F.expr(f"xxhash64({', '.join(f'{value}, {value} IS NULL' for value in values)})")
 
 
 def _missing(name: str) -> str:

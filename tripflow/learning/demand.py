@@ -42,15 +42,16 @@ def cluster_zones(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> Data
     """Group :func:`zone_profiles` by k-means, with each one's distance from its cluster's mean."""
     points = checkpoint(profiles.sortWithinPartitions(ZONE))
     points = points.withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
-        assigned, centres = points.withColumn("cluster_no", F.lit(0)), [[0.0] * HOURS]
+    centres = [profile for (profile,) in points.select("profile").distinct().take(2)]
+    if len(centres) < 2:
+        assigned = points.withColumn("cluster_no", F.lit(0))
     else:
         model = KMeans(
             k=clusters, predictionCol="cluster_no", maxIter=MAX_ITERATIONS, tol=0.0, seed=seed
         ).fit(points)
         assigned = model.transform(points)
         centres = [centre.tolist() for centre in model.clusterCenters()]
-    centre = F.get(F.lit(centres), "cluster_no")
+    centre = F.get(F.lit(centres).cast("array<array<double>>"), "cluster_no")
     squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
     return assigned.select(
         ZONE,

@@ -29,6 +29,11 @@ FACTORS = {
     "hour_for_zone": ("hour", "origin"),
 }
 
+# Zone numbers have no order. In all other histograms a bin lends this share of its count to its
+# neighbours, so that a trip just across a bin's edge is less surprising than one far from it.
+UNORDERED = ("origin", "destination")
+NEIGHBOUR_SHARE = 0.1
+
 # Every value falls into one of this many bins at most, which fixes the size of the model.
 BINS = 1024
 
@@ -40,10 +45,14 @@ def fit_surprise(trips: DataFrame) -> DataFrame:
     value adds nothing, however many values its factor has.
     """
     cells = F.posexplode(F.array(*_cells())).alias("factor", "cell")
-    same_condition = Window.partitionBy("factor", F.expr(f"cell DIV {BINS}"))
-    bits = F.log2(F.max("count").over(same_condition) / F.col("count"))
     counts = _with_bins(trips).select(cells).groupBy("factor", "cell").count()
-    return counts.select("factor", "cell", bits.alias("bits"))
+
+    histogram = Window.partitionBy("factor", F.expr(f"cell DIV {BINS}"))
+    neighbours = F.sum("count").over(histogram.orderBy("cell").rangeBetween(-1, 1)) - F.col("count")
+    shares = [0.0 if value in UNORDERED else NEIGHBOUR_SHARE for value, _ in FACTORS.values()]
+    density = F.col("count") + F.get(F.lit(shares), "factor") * neighbours
+    bits = F.log2(F.max("density").over(histogram) / F.col("density"))
+    return counts.withColumn("density", density).select("factor", "cell", bits.alias("bits"))
 
 
 def score_trips(trips: DataFrame, model: DataFrame) -> DataFrame:
@@ -91,11 +100,11 @@ def _cells() -> list[Column]:
 
 
 def _size_bin(value: Column) -> Column:
-    """Two bins per doubling, after one each for missing, negative and zero."""
+    """Two bins per doubling. Missing, negative and zero values have bins without neighbours."""
     value = nan_to_null(value)
-    special = F.when(value.isNull(), 0).when(value < 0, 1).when(value == 0, 2)
-    return special.otherwise(3 + log_bin(value, 2, 0.125, 2.0**20))
+    special = F.when(value.isNull(), 0).when(value < 0, 2).when(value == 0, 4)
+    return special.otherwise(6 + log_bin(value, 2, 0.125, 2.0**20))
 
 
 def _code_bin(code: Column) -> Column:
-    return F.coalesce(F.pmod(code, F.lit(BINS - 1)) + 1, F.lit(0)).cast("int")
+    return F.coalesce(F.pmod(code, F.lit(BINS - 2)) + 2, F.lit(0)).cast("int")

@@ -21,6 +21,7 @@ from tripflow.operators.joins import lookup_join
 from tripflow.operators.ordering import with_position
 from tripflow.operators.rollups import LEAN_INPUTS, by_day
 from tripflow.schemas import DATE, DROPOFF, MONTH, PICKUP, TRIP
+from tripflow.sources.lake import months_of
 from tripflow.sources.scratch import stash
 
 # The amounts that add up to a trip's total.
@@ -82,24 +83,31 @@ def missing_values(trips: DataFrame) -> DataFrame:
 
 
 def sent_in_several_months(trips: DataFrame) -> DataFrame:
-    """The trips that occur in more than one monthly file, which monthly cleaning counts twice."""
+    """The trips that occur in more than one monthly file, which monthly cleaning counts twice.
+
+    A trip's months are gathered as bits. A distinct count would shuffle every trip twice, and a
+    set would force the aggregation to sort.
+    """
+    months = months_of(trips)
+    labels, place = F.lit(months).cast("array<string>"), F.col("place")
+    bits = (
+        f"bit_count(bit_or(if(place DIV 64 = {word}, shiftleft(1L, place % 64), 0L)))"
+        for word in range(len(months) // 64 + 1)
+    )
     return (
         without_nan(trips)
+        .withColumn("place", (F.array_position(labels, F.col(MONTH)) - 1).cast("int"))
         .groupBy(*TRIP_IDENTITY)
         .agg(
             F.min("row_seq").alias("first_seq"),
-            F.collect_set(MONTH).alias("months"),
+            F.get(labels, F.min(place)).alias("first_month"),
+            F.get(labels, F.max(place)).alias("last_month"),
+            F.expr(" + ".join(bits)).cast("bigint").alias("month_count"),
             F.count("*").alias("copies"),
         )
-        .where(F.size("months") > 1)
+        .where(F.col("month_count") > 1)
         .select(
-            "first_seq",
-            F.array_min("months").alias("first_month"),
-            F.array_max("months").alias("last_month"),
-            F.size("months").cast("bigint").alias("month_count"),
-            "copies",
-            PICKUP,
-            "total_amount",
+            "first_seq", "first_month", "last_month", "month_count", "copies", PICKUP, "total_amount"
         )
     )
 
@@ -187,25 +195,28 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     Among rows that can pair, the n-th refund takes the n-th charge. Joining on that position
     makes the join one-to-one, however many copies of a trip there are.
     """
-    fare = F.col("fare_amount")
+    fare, ride = F.col("fare_amount"), (*REFUND_KEY, "fare")
     priced = trips.where((fare != 0) & ~F.isnan(fare)).select(
-        F.struct(*REFUND_KEY, F.abs(fare).alias("fare")).alias("ride"),
+        *REFUND_KEY,
+        F.abs(fare).alias("fare"),
         (fare < 0).alias("is_refund"),
         "row_seq",
         nan_to_null("total_amount").alias("amount"),
     )
-    refunded = priced.where("is_refund").select("ride").distinct()
-    candidates = stash(lookup_join(priced, refunded, ["ride"], "left_semi"))
-    numbered = with_position(candidates, ["ride", "is_refund"], "row_seq")
+    # The hash only weeds out charges that no refund can claim; pairing compares the real values.
+    hashed = priced.withColumn("ride_hash", F.xxhash64(*ride))
+    refunded = hashed.where("is_refund").select("ride_hash").distinct()
+    candidates = stash(lookup_join(hashed, refunded, ["ride_hash"], "left_semi"))
+    numbered = with_position(candidates, [*ride, "is_refund"], "row_seq")
     sides = {"refund": F.col("is_refund"), "charge": ~F.col("is_refund")}
-    pairs = numbered.groupBy("ride", "position").agg(
+    pairs = numbered.groupBy(*ride, "position").agg(
         *(
             F.max(F.when(is_side, F.col(column))).alias(f"{side}_{suffix}")
             for side, is_side in sides.items()
             for column, suffix in (("row_seq", "seq"), ("amount", "amount"))
         )
     )
-    return pairs.where(F.col("refund_seq").isNotNull()).drop("ride", "position")
+    return pairs.where(F.col("refund_seq").isNotNull()).drop(*ride, "position")
 
 
 def unlisted_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.numeric import is_positive
-from tripflow.functions.trips import trip_minutes
+from tripflow.functions.numeric import count_total, is_positive
+from tripflow.functions.trips import is_valid_trip, trip_fingerprint, trip_minutes
 from tripflow.operators.casting import without_nan
 from tripflow.operators.joins import lookup_join
 from tripflow.schemas import MONTH, PICKUP, TRIP
+from tripflow.sources.scratch import checkpoint, stash
 
 # Trips have no key, so all their columns identify them. The pickup time leads because it is
 # nearly unique: when an aggregation spills and sorts, the first column settles most comparisons.
@@ -58,16 +59,29 @@ def clean_trips(trips: DataFrame, within: Sequence[str] = (MONTH,)) -> DataFrame
     return with_duration(drop_repeats(keep_positive(trips), within))
 
 
-def with_reject_reason(trips: DataFrame) -> DataFrame:
-    """Add the ``reason`` for which cleaning drops a row; it is null for rows that pass.
+def find_rejects(trips: DataFrame) -> tuple[DataFrame, int]:
+    """The rows that :func:`clean_trips` drops, each with its ``reason``, and how many rows pass.
 
-    Only the trips that were sent more than once are joined back, not one row per trip.
+    A valid row with a hash of its own passes for certain, so for most rows only the hash is
+    shuffled. The others are compared in full: two trips that share a hash are still told apart.
     """
-    identity = F.struct(*TRIP_IDENTITY, MONTH).alias("trip")
-    repeated = count_copies(trips).where(F.col("copies") > 1)
-    repeated = repeated.select(identity, F.col("row_seq").alias("first_seq"))
-    reason = F.when(F.col("row_seq") > F.col("first_seq"), "duplicate")
+    row_hash = F.xxhash64(trip_fingerprint(), MONTH).alias("row_hash")
+    valid, shared = is_valid_trip().eqNullSafe(True), F.col("rows") > 1
+    # One row per shared hash, and one with a null hash that stands for all the others.
+    hashes = checkpoint(
+        trips.groupBy(row_hash)
+        .agg(F.count("*").alias("rows"), F.count_if(valid).alias("valid_rows"))
+        .groupBy(F.when(shared, F.col("row_hash")).alias("row_hash"))
+        .agg(F.sum("valid_rows").alias("valid_rows"))
+    )
+    certain = hashes.where(F.col("row_hash").isNull()).agg(count_total("valid_rows")).first()[0]
+    marked = lookup_join(trips.select("*", row_hash), hashes, ["row_hash"], "left", stored=True)
+    doubtful = stash(marked.where(F.col("valid_rows").isNotNull() | ~valid).select(*trips.columns))
+
+    firsts = count_copies(doubtful).select("row_seq", F.lit(True).alias("is_first"))
+    reason = F.when(F.col("is_first").isNull(), "duplicate")
     for column, rule in VALIDITY_RULES.items():
-        reason = reason.when(F.col(column).isNull() | (F.col(column) <= 0), rule)
-    marked = lookup_join(without_nan(trips).select("*", identity), repeated, ["trip"], "left")
-    return marked.withColumn("reason", reason).drop("trip", "first_seq")
+        reason = reason.when(~is_positive(column).eqNullSafe(True), rule)
+    judged = without_nan(doubtful).join(firsts, "row_seq", "left")
+    rejects = judged.where(reason.isNotNull()).select(*trips.columns, reason.alias("reason"))
+    return rejects, certain + clean_trips(doubtful).count()

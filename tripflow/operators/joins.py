@@ -1,12 +1,12 @@
 """Joining a large table to a lookup when a single key may hold a large share of the rows."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from tripflow.schemas import quoted
 from tripflow.sources.scratch import checkpoint
 
 BROADCAST_SETTING = "spark.tripflow.broadcastBytes"
@@ -17,7 +17,10 @@ HOT_SHARE = 0.005
 SAMPLE_FRACTION = 0.01
 MAX_SALTS = 4096
 
-_VARIABLE_WIDTH = ("string", "binary", "array", "struct", "map")
+# A stream cannot be sampled in advance, so all its keys are salted, but only a little.
+STREAM_SALTS = 16
+
+_ROW_OVERHEAD_BYTES = 16
 _SALT = "_salt"
 
 
@@ -54,13 +57,9 @@ def lookup_join(
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the frame's rows, as measured now, stay under the session's broadcast bound."""
     bound = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    lengths = (
-        F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-        for name, kind in df.dtypes
-        if kind.startswith(_VARIABLE_WIDTH)
-    )
-    row_bytes = reduce(operator.add, lengths, F.lit(16 + 8 * len(df.columns)))
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) < bound
+    sizes = (_value_bytes(quoted(field.name), field.dataType) for field in df.schema)
+    row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *sizes])
+    return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) < bound
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -68,6 +67,16 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _value_bytes(value: str, kind: DataType) -> str:
+    """SQL for roughly the bytes that a value takes in memory."""
+    if isinstance(kind, StructType):
+        fields = (_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+        return " + ".join(["16", *fields])
+    if isinstance(kind, StringType | BinaryType | ArrayType | MapType):
+        return f"8 + coalesce(octet_length(CAST({value} AS STRING)), 0)"
+    return "8"
+
+
 def _salt_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: list[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -78,9 +87,12 @@ def _salt_hot_keys(
     """
     kinds = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).cast(kinds[key]) for key in keys))
-    sample = rows.select(key_hash.alias("key_hash")).sample(SAMPLE_FRACTION, seed=0)
-    is_hot = key_hash.isin(sample.freqItems(["key_hash"], HOT_SHARE).first()[0])
-    salts = min(shuffle_partitions(rows), MAX_SALTS)
+    if rows.isStreaming:
+        is_hot, salts = F.lit(True), min(shuffle_partitions(rows), STREAM_SALTS)
+    else:
+        sample = rows.select(key_hash.alias("key_hash")).sample(SAMPLE_FRACTION, seed=0)
+        is_hot = key_hash.isin(sample.freqItems(["key_hash"], HOT_SHARE).first()[0])
+        salts = min(shuffle_partitions(rows), MAX_SALTS)
     row_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return rows.withColumn(_SALT, row_salt), lookup.withColumn(_SALT, every_salt)

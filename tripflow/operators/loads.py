@@ -1,6 +1,6 @@
 """Fleet loads: the numbered batches of daily figures that wait to be merged into the warehouse."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.dates import week_start
@@ -77,18 +77,21 @@ def judge_loads(table: DataFrame, loads: DataFrame) -> DataFrame:
     settles all loads whose fate no longer hangs on an open one, so the number of passes is the
     longest chain of such dependencies, not the number of loads.
     """
-    days = checkpoint(loads.groupBy(*LOAD, DATE).agg((F.count(DATE) > 1).alias("repeated")))
-    verdicts = days.groupBy(*LOAD).agg(F.when(~F.some("repeated"), "applied").alias("status"))
-
-    repeated_days = days.where("repeated").select(*FLEET_DAY).distinct()
-    table_days = table.select(*FLEET_DAY).distinct().withColumn("in_table", F.lit(True))
-    contested = lookup_join(days, repeated_days.join(table_days, [*FLEET_DAY], "left"), FLEET_DAY)
-    while True:
-        settled = _settle(contested.join(verdicts, [*LOAD]))
-        status = F.coalesce("status", "settled").alias("status")
-        verdicts = checkpoint(verdicts.join(settled, [*LOAD], "left").select(*LOAD, status))
-        if verdicts.where(F.col("status").isNull()).isEmpty():
-            return verdicts
+    days = stash(loads.groupBy(*LOAD, DATE).agg((F.count(DATE) > 1).alias("repeated")))
+    # Only dates that some load repeats matter. The table claims them with a null load number.
+    claimants = days.unionByName(table.select(*FLEET_DAY), allowMissingColumns=True)
+    contested = days.where("repeated").select(*FLEET_DAY).distinct()
+    is_open = F.some("repeated").over(Window.partitionBy(*LOAD))
+    claims = checkpoint(
+        lookup_join(claimants, contested, FLEET_DAY, "left_semi")
+        .distinct()
+        .withColumn("status", F.when(is_open, "open").otherwise("applied"))
+    )
+    while not claims.where(F.col("status") == "open").isEmpty():
+        claims = checkpoint(_settle(claims))
+    refused = claims.where(F.col("status") == "refused").select(*LOAD, "status").distinct()
+    verdicts = days.select(*LOAD).distinct().join(refused, [*LOAD], "left")
+    return checkpoint(verdicts.fillna({"status": "applied"}))
 
 
 def apply_loads(table: DataFrame, loads: DataFrame) -> DataFrame:
@@ -97,21 +100,24 @@ def apply_loads(table: DataFrame, loads: DataFrame) -> DataFrame:
     All loads are merged at once. A new date gets its rows from the first load that has it, and
     every row ends with the figures of the last load that has its date, named in ``last_load_no``.
     """
-    last = F.max(F.struct(F.col("load_no").alias("last_load_no"), *MEASURES))
+    load, carried = F.col("last_load_no"), ("last_load_no", *MEASURES)
+    offered = loads.withColumnRenamed("load_no", "last_load_no").withColumn("offered", F.lit(True))
     table_days = table.select(*FLEET_DAY).distinct().withColumn("in_table", F.lit(True))
-    days = checkpoint(
-        loads.where(F.col(DATE).isNotNull())
+    days = (
+        offered.where(F.col(DATE).isNotNull())
         .groupBy(*FLEET_DAY)
-        .agg(F.min("load_no").alias("first_load_no"), last.alias("last"))
+        .agg(F.min(load).alias("first_load_no"), F.max(F.struct(*carried)).alias("last"))
         .join(table_days, [*FLEET_DAY], "left")
     )
-    brings_date = F.col("in_table").isNull() & (F.col("last_load_no") == F.col("first_load_no"))
-    offered = loads.withColumnRenamed("load_no", "last_load_no")
-    old = lookup_join(table, days, FLEET_DAY, "left", stored=True)
-    new = lookup_join(offered, days, FLEET_DAY, "left", stored=True)
-    new = new.where(F.col(DATE).isNull() | brings_date)
-    return _take_last_if(old, F.col("last").isNotNull()).union(
-        _take_last_if(new, F.col("last.last_load_no") > F.col("last_load_no"))
+    from_table = F.col("offered").isNull()
+    brings_date = F.col("in_table").isNull() & (load == F.col("first_load_no"))
+    updated = F.col("last").isNotNull() & (from_table | (F.col("last.last_load_no") > load))
+    rows = table.unionByName(offered, allowMissingColumns=True)
+    return (
+        lookup_join(rows, days, FLEET_DAY, "left")
+        .where(from_table | brings_date | F.col(DATE).isNull())
+        .withColumns({c: F.when(updated, F.col(f"last.{c}")).otherwise(F.col(c)) for c in carried})
+        .select(*table.columns)
     )
 
 
@@ -175,26 +181,23 @@ def affected_metrics(stored: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def _settle(claims: DataFrame) -> DataFrame:
-    """For each open load, the status that the present verdicts force, if they force one."""
-    load, status = F.col("load_no"), F.col("status")
+    """The claims, with every open load settled whose fate the present statuses force."""
+    load, status, repeated = F.col("load_no"), F.col("status"), F.col("repeated")
     holders = claims.groupBy(*FLEET_DAY).agg(
+        F.some(load.isNull()).alias("in_table"),
         F.min(F.when(status == "applied", load)).alias("first_certain"),
-        F.min(F.when(~status.eqNullSafe("refused"), load)).alias("first_possible"),
+        F.min(F.when(status != "refused", load)).alias("first_possible"),
     )
-    taken = F.col("in_table") | (F.col("first_certain") < load)
-    settled = F.when(F.some(taken), "refused").when(
-        F.every(F.col("first_possible") == load), "applied"
-    )
-    open_claims = claims.where(F.col("repeated") & status.isNull())
-    return open_claims.join(holders, [*FLEET_DAY]).groupBy(*LOAD).agg(settled.alias("settled"))
-
-
-def _take_last_if(rows: DataFrame, updated: Column) -> DataFrame:
-    values = (
-        F.when(updated, F.col(f"last.{name}")).otherwise(F.col(name)).alias(name)
-        for name in (*MEASURES, "last_load_no")
+    of_load = Window.partitionBy(*LOAD)
+    clashes = repeated & (F.col("in_table") | (F.col("first_certain") < load))
+    may_clash = repeated & (F.col("first_possible") < load)
+    settled = (
+        F.when(F.some(clashes).over(of_load), "refused")
+        .when(F.some(may_clash).over(of_load), "open")
+        .otherwise("applied")
     )
-    return rows.select(*FLEET_DAY, *values)
+    judged = lookup_join(claims, holders, FLEET_DAY).withColumn("status", settled)
+    return judged.select(*claims.columns)
 
 
 def _versions(states: DataFrame, keys: tuple[str, ...]) -> DataFrame:

@@ -18,7 +18,7 @@ from tripflow.operators.joins import lookup_join, shuffle_partitions
 from tripflow.sources.scratch import checkpoint
 
 SLICE = "_slice"
-MAX_SLICES = 2**15
+MIN_SLICES, MAX_SLICES = 2**7, 2**15
 SAMPLE_ROWS_PER_SLICE = 100
 
 # Up to this many groups, each group's cut-off is handed to the scan as a filter.
@@ -27,7 +27,7 @@ MAX_PUSHED_CUTOFFS = 256
 
 def slice_count(df: DataFrame) -> int:
     """A few slices per shuffle partition, so that tasks even out."""
-    return min(4 * shuffle_partitions(df), MAX_SLICES)
+    return min(max(4 * shuffle_partitions(df), MIN_SLICES), MAX_SLICES)
 
 
 def slice_by_range(df: DataFrame, column: str) -> DataFrame:

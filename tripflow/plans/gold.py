@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.errors import EmptyStageError
 from tripflow.functions.dates import month_label
 from tripflow.operators import estimates, rollups
+from tripflow.operators.quality import require_rows
 from tripflow.operators.zones import named_zone_days
 from tripflow.schemas import DATE, MONTH, TRIP
 from tripflow.sources import csv_files
@@ -27,11 +27,6 @@ class GoldMonths:
     rows: DataFrame
     failed: dict[str, str]
 
-    def raise_for_failures(self) -> None:
-        """Raise if any month failed. What the others wrote stays."""
-        if self.failed:
-            raise EmptyStageError(f"no gold for {self.failed}")
-
 
 def build_gold(lake: Lake, source: Deliveries, months: str | Iterable[str]) -> GoldMonths:
     """Build, write and verify the daily metrics of these months, in one scan for all of them.
@@ -51,6 +46,11 @@ def build_gold(lake: Lake, source: Deliveries, months: str | Iterable[str]) -> G
     return GoldMonths(gold.read(succeeded), failed)
 
 
+def read_gold(lake: Lake, month: str) -> DataFrame:
+    """One month's stored daily metrics. A missing month is an error, lest it empty a warehouse."""
+    return require_rows(lake["gold/daily_metrics"].read([month]), f"gold of {month}")
+
+
 def build_lean_gold(lake: Lake, source: Deliveries, months: str | Iterable[str]) -> GoldMonths:
     """Land these months in bronze, and derive daily trips and revenue from three columns of it."""
     months = month_list(months)

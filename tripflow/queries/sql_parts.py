@@ -4,8 +4,9 @@ from tripflow.schemas import MEASURES, TRIP, Types
 
 
 def _without_nan(types: Types) -> str:
+    """NaN is found by its text: DuckDB drops ``isnan`` if Parquet statistics show only numbers."""
     return ", ".join(
-        f"if(isnan({name}), NULL, {name}) AS {name}" if kind == "double" else name
+        f"if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}" if kind == "double" else name
         for name, kind in types.items()
     )
 
@@ -63,7 +64,7 @@ FLEET_STATES = f"""fleet_states AS (
 fleet_latest AS (
     SELECT * FROM fleet_states
     QUALIFY row_number() OVER (
-        PARTITION BY fleet_id, pickup_date ORDER BY load_no DESC NULLS LAST) = 1)"""
+        PARTITION BY fleet_id, pickup_date ORDER BY load_no IS NULL, load_no DESC) = 1)"""
 
 FLEET_DAYS = f"""fleet_days AS (
     SELECT * FROM (SELECT fleet_id, pickup_date, {MEASURES_WITHOUT_NAN} FROM fleet_warehouse)

@@ -119,8 +119,9 @@ baselines AS (
     FROM fleet_days GROUP BY 1 HAVING count(DISTINCT total_revenue) > 1)
 SELECT DISTINCT fleet_id, load_no, pickup_date, total_revenue,
     (total_revenue - mean) / deviation AS revenue_z_score
-FROM fleet_loads JOIN baselines USING (fleet_id)
-WHERE pickup_date IS NOT NULL AND NOT isnan(total_revenue) AND abs(revenue_z_score) > 2
+FROM (SELECT fleet_id, load_no, pickup_date, {sql.MEASURES_WITHOUT_NAN} FROM fleet_loads)
+JOIN baselines USING (fleet_id)
+WHERE pickup_date IS NOT NULL AND abs(revenue_z_score) > 2
 """
 
 

@@ -5,6 +5,7 @@ writer makes: ``source_month=<month>/file_name=<name>/from_line=<n>/``. There a
 into pieces that each repeat the header, so no task has to write, or decompress, all of it.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,13 +21,12 @@ from tripflow.sources.scratch import checkpoint, stash
 
 LINES_PER_PIECE = 250_000
 
-# Standard CSV quoting that keeps padding and line breaks, and tells empty text from null.
+# Standard CSV quoting that keeps padding and line breaks.
 _ZONE_OPTIONS = {
     "header": True,
     "escape": '"',
     "multiLine": True,
     "lineSep": "\n",
-    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -123,8 +123,10 @@ def write_zones(zones: DataFrame, folder: str) -> None:
 
 
 def read_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a zone lookup in CSV."""
-    return spark.read.schema(ddl(ZONE)).options(**_ZONE_OPTIONS, mode="FAILFAST").csv(folder)
+    """Read a zone lookup in CSV. An empty field is null, and a quoted empty one is empty text."""
+    # Spark also nulls any text that equals its null marker, so the marker must equal none.
+    options = {**_ZONE_OPTIONS, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
+    return spark.read.schema(ddl(ZONE)).options(**options).csv(folder)
 
 
 def _cut_into_pieces(lines: DataFrame, lines_per_piece: int, folders: list[str]) -> DataFrame:

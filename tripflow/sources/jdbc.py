@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.errors import PipelineError, VerificationError
-from tripflow.schemas import Types
+from tripflow.operators.casting import retype
+from tripflow.schemas import Types, ddl
 from tripflow.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -21,6 +22,8 @@ log = logging.getLogger(__name__)
 URL_SETTING = "spark.tripflow.jdbc.url"
 BATCH_ROWS = 100_000
 
+_TIME_TEXT = "VARCHAR(26)"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -63,8 +66,18 @@ def count_rows(spark: SparkSession, database: Database, table: str) -> int:
 
 
 def create_table(rows: DataFrame, database: Database, table: str) -> None:
-    """Replace the table with an empty one that has the frame's columns."""
-    rows.limit(0).write.jdbc(database.url, table, "overwrite", database.options())
+    """Replace the table with an empty one that has the frame's columns.
+
+    Embedded Derby passes even stored timestamps through the JVM's zone, so it cannot hold a
+    time that daylight saving skips there. In such a zone it gets its times as ISO text.
+    """
+    empty, options = rows.limit(0), database.options()
+    times = _time_columns(dict(rows.dtypes))
+    zone_rules = rows.sparkSession._jvm.java.time.ZoneId.systemDefault().getRules()
+    if times and database.url.startswith("jdbc:derby") and not zone_rules.isFixedOffset():
+        empty = retype(empty, dict.fromkeys(times, "string"))
+        options["createTableColumnTypes"] = ddl(dict.fromkeys(times, _TIME_TEXT))
+    empty.write.jdbc(database.url, table, "overwrite", options)
 
 
 def append_rows(
@@ -75,7 +88,7 @@ def append_rows(
     Not every database takes null text for a timestamp, so a missing time is sent by leaving its
     column out of the insert. ``rows`` is read once for each combination of missing times.
     """
-    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    times = _time_columns(dict(rows.dtypes))
     missing = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in times))
     options = {
         **database.options(),
@@ -84,8 +97,7 @@ def append_rows(
     }
     groups = rows.groupBy(missing).count().collect()
     for names, _ in groups:
-        group = rows.where(missing == names)
-        as_text = group.withColumns({name: F.col(name).cast("string") for name in times})
+        as_text = retype(rows.where(missing == names), dict.fromkeys(times, "string"))
         as_text.drop(*names.split(",")).write.jdbc(database.url, table, "append", options)
     return sum(count for _, count in groups)
 
@@ -113,19 +125,16 @@ def replace_table(
 
 
 def read_table(spark: SparkSession, database: Database, table: str, types: Types) -> DataFrame:
-    """A table's rows under the declared types, with times as precise as the database's ``TIME``.
+    """A table's rows under the declared types.
 
     Connections share the table by the minute of its first time column, which is spread evenly
     even when one day or zone dominates.
     """
-    columns = ", ".join(
-        f'{_time_as_text(name)} AS "{name}"' if kind == "timestamp_ntz" else f'"{name}"'
-        for name, kind in types.items()
-    )
-    time = next((name for name, kind in types.items() if kind == "timestamp_ntz"), None)
-    minute = f'COALESCE({{fn MINUTE("{time}")}}, 0)' if time else "0"
-    step = -(-60 // database.connections) if time else 60
-    shares = [f"minute_no BETWEEN {first} AND {first + step - 1}" for first in range(0, 60, step)]
+    texts = {name: f'CAST("{name}" AS {_TIME_TEXT})' for name in _time_columns(types)}
+    columns = ", ".join(f'{texts[c]} AS "{c}"' if c in texts else f'"{c}"' for c in types)
+    minute = next((f"COALESCE(SUBSTR({text}, 15, 2), '00')" for text in texts.values()), "'00'")
+    step = -(-60 // database.connections) if texts else 60
+    shares = [f"minute_no BETWEEN '{at:02d}' AND '{at + step - 1:02d}'" for at in range(0, 60, step)]
     rows = spark.read.jdbc(
         database.url,
         f"(SELECT {columns}, {minute} AS minute_no FROM {table}) shared",
@@ -135,7 +144,5 @@ def read_table(spark: SparkSession, database: Database, table: str, types: Types
     return rows.select(*(F.col(name).cast(kind) for name, kind in types.items()))
 
 
-def _time_as_text(name: str) -> str:
-    day = f'CAST(CAST("{name}" AS DATE) AS VARCHAR(10))'
-    time = f'CAST(CAST("{name}" AS TIME) AS VARCHAR(15))'
-    return f"{day} || ' ' || {time}"
+def _time_columns(types: Types) -> list[str]:
+    return [name for name, kind in types.items() if kind == "timestamp_ntz"]

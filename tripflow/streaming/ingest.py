@@ -6,15 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripflow.functions.dates import month_label
 from tripflow.functions.numeric import amount_total
-from tripflow.functions.trips import pickup_date
+from tripflow.functions.trips import pickup_date, trip_fingerprint
 from tripflow.operators import csv_lines
 from tripflow.operators.casting import without_nan
 from tripflow.operators.cleaning import TRIP_IDENTITY, keep_positive, with_duration
-from tripflow.operators.joins import lookup_join
+from tripflow.operators.joins import fits_broadcast
 from tripflow.schemas import CSV_TRIP, DURATION, MALFORMED_LINE, MONTH, PICKUP, TRIP
 from tripflow.sources.csv_files import parse_files
 from tripflow.sources.lake import Lake
-from tripflow.sources.scratch import checkpoint
 from tripflow.streaming.sinks import BatchTable
 
 _PICKUP_MONTH = "pickup_month"
@@ -69,7 +68,7 @@ class SilverIngest:
 
     A copy may come at any time, so no watermark could ever clear a deduplication state, which
     would grow to a second copy of silver. Silver itself is the memory instead: a batch reads
-    only the pickup months that it touches, and shuffles only trips with one of its pickup times.
+    only the pickup months that it touches, and a small batch shuffles only their likely copies.
     """
 
     def __init__(self, lake: Lake):
@@ -85,10 +84,12 @@ class SilverIngest:
         """Append the clean trips of one batch that no earlier batch had."""
         month = F.coalesce(month_label(pickup_date()), F.lit("unknown")).alias(_PICKUP_MONTH)
         valid = without_nan(keep_positive(trips).select(*TRIP))
-        times = checkpoint(valid.select(PICKUP).distinct())
-        months = [name for (name,) in times.select(month).distinct().collect()]
-        stored = self._table.before(batch_id).where(F.col(_PICKUP_MONTH).isin(months))
-        rivals = lookup_join(stored, times, [PICKUP], "left_semi", nulls_match=True, stored=True)
+        months = [name for (name,) in valid.select(month).distinct().collect()]
+        rivals = self._table.before(batch_id).where(F.col(_PICKUP_MONTH).isin(months))
+        hashes = valid.select(trip_fingerprint().alias("trip_hash"))
+        if fits_broadcast(hashes):
+            same_hash = trip_fingerprint() == F.col("trip_hash")
+            rivals = rivals.join(F.broadcast(hashes), same_hash, "left_semi")
         new = (
             valid.withColumn("known", F.lit(False))
             .union(rivals.select(*TRIP, F.lit(True)))
