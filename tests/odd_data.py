@@ -138,7 +138,7 @@ def _days(rng: random.Random, first: int, count: int) -> list[dict]:
 
 
 def _csv_lines(rng: random.Random) -> list[dict]:
-    names = ["plain.csv", "with space+plus%20.csv", "_ñ=1:2.csv", "sub/folder[1].csv", "007", "e.csv"]
+    names = ["plain.csv", "a b+c%20.csv", "_ñ=1:2.csv", "sub/folder[1].csv", "007", "e.csv"]
     lines = []
     for number, name in enumerate(names):
         header = rng.sample(list(TRIP), len(TRIP) - number % 3) + ["note", "VENDORID"][: number % 3]

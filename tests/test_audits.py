@@ -7,8 +7,8 @@ from tripflow.plans.backfill import calendar_months
 
 
 def test_a_trip_in_more_months_than_one_word_has_bits(spark):
-    months = calendar_months("2010-01", 130)
-    trips = trips_frame(spark, [trip(source_month=month) for month in months * 2] + [trip(extra=1.0)])
+    copies = [trip(source_month=month) for month in calendar_months("2010-01", 130)]
+    trips = trips_frame(spark, copies * 2 + [trip(extra=1.0)])
     found = audits.sent_in_several_months(trips).select("first_month", "last_month", "month_count")
     assert_rows(found, [("2010-01", "2020-10", 130)])
 

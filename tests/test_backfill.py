@@ -65,7 +65,9 @@ def test_a_restart_redoes_the_half_written_month_only(lake, three_months, stoppe
 
 def test_a_month_whose_gold_lost_a_trip_is_not_finished(lake, three_months, monkeypatch):
     whole = backfill.daily_revenue
-    monkeypatch.setattr(backfill, "daily_revenue", lambda df, by: whole(df.where("row_seq > 1"), by))
+    monkeypatch.setattr(
+        backfill, "daily_revenue", lambda trips, by: whole(trips.where("row_seq > 1"), by)
+    )
     run = Backfill(three_months, lake)
     with pytest.raises(VerificationError, match="2021-01"):
         run.run()

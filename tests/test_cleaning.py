@@ -40,7 +40,8 @@ def test_cleaning_again_changes_nothing(dirty):
 
 
 def test_copies_in_different_months_both_stay(spark):
-    assert cleaning.clean_trips(trips_frame(spark, [trip(), trip(source_month="2021-02")])).count() == 2
+    copies = trips_frame(spark, [trip(), trip(source_month="2021-02")])
+    assert cleaning.clean_trips(copies).count() == 2
 
 
 @pytest.mark.parametrize("hashes_collide", [False, True])
@@ -63,7 +64,8 @@ def test_a_trip_without_vendor_is_not_counted_but_adds_to_the_other_measures(dir
 
 
 def test_lean_gold_minds_nulls_in_its_three_columns_only(dirty):
-    assert_rows(rollups.lean_revenue(dirty), [(day(0), 1, 7.0), (day(1), 3, 30.0), (day(2), 3, 18.0)])
+    expected = [(day(0), 1, 7.0), (day(1), 3, 30.0), (day(2), 3, 18.0)]
+    assert_rows(rollups.lean_revenue(dirty), expected)
 
 
 def test_combined_means_weigh_trips_and_not_months(spark):
@@ -73,7 +75,11 @@ def test_combined_means_weigh_trips_and_not_months(spark):
 
 
 def test_the_winning_row_stays_whole(spark):
-    rivals = [(None, 1, None, 9.0, 9.0, 9.0), (None, 1, 0, None, 1.0, 1.0), (None, None, 9, 9.0, 9.0, 9.0)]
+    rivals = [
+        (None, 1, None, 9.0, 9.0, 9.0),
+        (None, 1, 0, None, 1.0, 1.0),
+        (None, None, 9, 9.0, 9.0, 9.0),
+    ]
     winner = rollups.one_row_per_key(frame(spark, rivals, DAILY), [DATE])
     assert_rows(winner, [(*rivals[1], 3)])
 

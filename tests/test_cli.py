@@ -22,7 +22,8 @@ def run(spark, lake, warehouse, tmp_path):
 
 
 def test_from_files_to_tested_models(run, lake, warehouse):
-    assert run("land --lake {lake} --trips {here}/trips --csv {here}/csv --zones {here}/zones.csv") == 0
+    assert run("land --lake {lake} --trips {here}/trips") == 0
+    assert run("land --lake {lake} --csv {here}/csv --zones {here}/zones.csv") == 0
     assert run("silver --lake {lake} --trips {lake}/bronze/trips") == 0
     assert run("silver-csv --lake {lake} --csv {lake}/bronze/trips_csv") == 0
     assert run("gold --lake {lake} --trips {lake}/silver/trips") == 0

@@ -81,7 +81,8 @@ def test_types_are_inferred_from_every_value_of_every_file(spark, folder):
 
 
 def test_inferred_types_lose_no_line_that_has_all_its_fields(spark, odd_dir):
-    parsed = csv_lines.parse_lines(csv_lines.with_layout(read_input(spark, odd_dir, "trip_csv_lines")))
+    lines = read_input(spark, odd_dir, "trip_csv_lines")
+    parsed = csv_lines.parse_lines(csv_lines.with_layout(lines))
     whole_lines = parsed.where("reason IS DISTINCT FROM 'field_count'")
     columns = ("file_name", "store_and_fwd_flag")
     assert_rows(csv_scan_inferred(spark, odd_dir).select(*columns), whole_lines.select(*columns))

@@ -4,7 +4,6 @@ import random
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import frame, trip, trips_frame
 from tests.compare import assert_rows, rows_of
@@ -68,8 +67,8 @@ def test_a_month_that_does_not_exist_has_no_first_day(spark):
 
 
 def test_fingerprint_equates_nan_with_null_but_not_nulls_in_other_places(spark):
-    changes = [{"extra": None}, {"extra": NAN}, {"extra": 0.5, "mta_tax": None}, {}, {"extra": -0.0}]
-    trips = trips_frame(spark, (trip(**change) for change in changes))
+    fees = [(None, 0.5), (NAN, 0.5), (0.5, None), (0.0, 0.5), (-0.0, 0.5)]
+    trips = trips_frame(spark, (trip(extra=extra, mta_tax=tax) for extra, tax in fees))
     null, nan, shifted, zero, minus_zero = rows_of(trips.select(trip_fingerprint()))
     assert null == nan != shifted
     assert zero == minus_zero != null

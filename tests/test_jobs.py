@@ -47,7 +47,8 @@ def test_a_corrected_month_leaves_nothing_in_the_quarantine(spark, lake):
 def test_reissues_leave_other_and_refused_months_alone(spark, lake):
     delivered = ["2021-01", "2021-03", "2021-04"]
     silver.build_silver(lake, trips_frame(spark, map(in_month, delivered)))
-    others = {path: at for path, at in stored_files(lake.folder).items() if "2021-01" not in str(path)}
+    folder_of = lake["silver/trips"].month_folder
+    others = stored_files(folder_of("2021-03")) | stored_files(folder_of("2021-04"))
     sent = [
         in_month("2021-01", total_amount=5.0),
         in_month("2021-02"),
@@ -67,7 +68,9 @@ def test_a_reissue_without_dated_trips_deletes_its_dates_once(spark, lake):
     assert reissues.refresh_gold(lake, reissue).isEmpty()
 
 
-@pytest.mark.parametrize(("load", "survivors"), [(sync_daily, STALE[2:]), (upsert_daily, STALE[1:])])
+@pytest.mark.parametrize(
+    ("load", "survivors"), [(sync_daily, STALE[2:]), (upsert_daily, STALE[1:])]
+)
 def test_a_stopped_load_changes_nothing_and_can_be_repeated(spark, stale, load, survivors):
     fresh = [(day(1), *figures(None)), (day(9), *figures(9.0))]
     with stop_at(files, "touch", call=2), pytest.raises(Stopped):
@@ -78,9 +81,11 @@ def test_a_stopped_load_changes_nothing_and_can_be_repeated(spark, stale, load,
         assert_rows(daily_table(stale).read(), fresh + survivors)
 
 
-def test_lean_gold_is_refused_by_the_warehouse(spark, stale):
+def test_a_gold_file_without_all_measures_is_refused_by_the_warehouse(spark, lake, stale):
+    lean = frame(spark, STALE, DAILY).select(DATE, "total_trips", "total_revenue")
+    lean.write.parquet(lake["gold/daily_metrics"].month_folder("2021-01"))
     with pytest.raises(SchemaError, match="total_passengers"):
-        sync_daily(stale, frame(spark, STALE, DAILY).select(DATE, "total_trips", "total_revenue"))
+        sync_daily(stale, gold.read_gold(lake, "2021-01"))
 
 
 def test_the_staging_view_follows_the_table(spark, stale):

@@ -19,7 +19,7 @@ NEW_YEAR = date(2022, 1, 1)
 
 
 def metered_trips(count, at="2021-05-03 12:00"):
-    """Trips at three minutes a mile, give or take, under a tariff of 3 + 2 a mile + 0.5 a minute."""
+    """Trips at about three minutes a mile, under a tariff of 3 + 2 a mile + 0.5 a minute."""
     rng = random.Random(6)
     for _ in range(count):
         miles = rng.uniform(1, 10)
@@ -72,7 +72,8 @@ def test_fare_model_beats_the_mean_fare(spark, data_dir):
 def test_the_tariff_is_found_despite_absurd_and_later_fares(spark):
     absurd = [trip(fare_amount=4000.0)] * 20
     later = [trip("2022-01-01 00:00", 10, fare_amount=fare) for fare in [12.0] + [99.0] * 900]
-    scored = fares.fare_outliers(trips_frame(spark, [*metered_trips(400), *absurd, *later]), NEW_YEAR)
+    trips = trips_frame(spark, [*metered_trips(400), *absurd, *later])
+    scored = fares.fare_outliers(trips, NEW_YEAR)
     rounded = scored.select("fare_amount", F.bround("predicted_fare", 1), "is_outlier").distinct()
     assert_rows(rounded, [(12.0, 12.0, False), (99.0, 12.0, True)])
 
@@ -94,7 +95,8 @@ def test_duration_model_beats_the_mean_duration(spark, data_dir):
 
 def test_durations_are_repaired_in_unseen_and_missing_zones(spark):
     broken = [trip(minutes=-5, trip_distance=5.0, pulocationid=zone) for zone in (7, 999, None)]
-    repaired = durations.repair_durations(trips_frame(spark, [*metered_trips(400), *broken]), NEW_YEAR)
+    trips = trips_frame(spark, [*metered_trips(400), *broken])
+    repaired = durations.repair_durations(trips, NEW_YEAR)
     assert list(repaired.toPandas().predicted_minutes) == pytest.approx([15.0] * 3, rel=0.05)
 
 

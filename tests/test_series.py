@@ -69,7 +69,8 @@ def test_smoothing_carries_over_missing_days_and_not_into_other_fleets(spark, co
 
 def test_clipping_goes_on_for_as_long_as_outliers_mask_each_other(spark):
     giants = [100.0**power for power in range(1, 31)]
-    clipped = anomalies.clipped_days(series_frame(spark, {1: [1.0] * 20 + giants, 2: [3.0]}), [FLEET])
+    days = series_frame(spark, {1: [1.0] * 20 + giants, 2: [3.0]})
+    clipped = anomalies.clipped_days(days, [FLEET])
     assert_rows(clipped.select("total_revenue", "round_no"), zip(giants, range(30, 0, -1)))
 
 

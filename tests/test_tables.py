@@ -14,7 +14,9 @@ from tripflow.sources.tables import Warehouse
 
 
 def days(spark, **revenues):
-    return frame(spark, [(day(int(n[1:])), *figures(value)) for n, value in revenues.items()], DAILY)
+    """Daily rows from arguments like ``d2=5.0``: a revenue of 5 on day 2."""
+    rows = [(day(int(name[1:])), *figures(revenue)) for name, revenue in revenues.items()]
+    return frame(spark, rows, DAILY)
 
 
 def test_a_stop_before_the_commit_leaves_the_old_rows(spark, warehouse):
@@ -93,6 +95,14 @@ def test_scratch_folders_lie_under_the_configured_root(spark):
     assert scratch.new_folder(spark, "work").startswith(spark.conf.get(scratch.SETTING))
 
 
+def test_a_job_removes_its_own_stashes_and_no_others(spark):
+    outside = scratch.stash(spark.range(3))
+    with scratch.temporary_stashes():
+        inside = scratch.stash(spark.range(3)).inputFiles()
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(PipelineError, match=scratch.SETTING):

@@ -41,7 +41,7 @@ _OPTIONS = {
     "csv": {"help": "folder of CSV trip files, plain or compressed"},
     "zones": {"help": "the zone lookup in CSV"},
     "month": {"help": "a source month, YYYY-MM", "type": _month},
-    "months": {"help": "source months; all delivered ones if omitted", "type": _month, "nargs": "+"},
+    "months": {"help": "source months; all if omitted", "type": _month, "nargs": "+"},
     "start": {"help": "first month to try; all delivered ones if omitted", "type": _month},
     "count": {"help": "months wanted from the start month on", "type": int, "default": 3},
     "max-attempts": {"help": "most months to try", "type": int, "default": 12},

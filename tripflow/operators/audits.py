@@ -107,7 +107,13 @@ def sent_in_several_months(trips: DataFrame) -> DataFrame:
         )
         .where(F.col("month_count") > 1)
         .select(
-            "first_seq", "first_month", "last_month", "month_count", "copies", PICKUP, "total_amount"
+            "first_seq",
+            "first_month",
+            "last_month",
+            "month_count",
+            "copies",
+            PICKUP,
+            "total_amount",
         )
     )
 

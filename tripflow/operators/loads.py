@@ -69,7 +69,7 @@ def preview_sync(table: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
-def judge_loads(table: DataFrame, loads: DataFrame) -> DataFrame:
+def decide_loads(table: DataFrame, loads: DataFrame) -> DataFrame:
     """Each load's ``status``, applied or refused, when a fleet's loads are merged in order.
 
     A load is refused if it repeats a date that its fleet has at that moment, which depends on
@@ -95,7 +95,7 @@ def judge_loads(table: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def apply_loads(table: DataFrame, loads: DataFrame) -> DataFrame:
-    """The table after merging, in order, loads that :func:`judge_loads` applied.
+    """The table after merging, in order, loads that :func:`decide_loads` applied.
 
     All loads are merged at once. A new date gets its rows from the first load that has it, and
     every row ends with the figures of the last load that has its date, named in ``last_load_no``.
@@ -239,4 +239,5 @@ def _versions_by_slice(states: DataFrame) -> DataFrame:
         "version_no": number + F.col("shift"),
         "to_load_no": F.coalesce("to_load_no", "next_start"),
     }
-    return lookup_join(local, borders, keys).where(number > F.col("continued")).withColumns(stitched)
+    started = lookup_join(local, borders, keys).where(number > F.col("continued"))
+    return started.withColumns(stitched)

@@ -180,8 +180,8 @@ def _with_verdict(results: DataFrame) -> DataFrame:
 
 
 def _side(days: DataFrame, side: str, *others: str) -> DataFrame:
-    trips, revenue = F.col("total_trips"), F.col("total_revenue")
-    return days.select(DATE, trips.alias(f"{side}_trips"), revenue.alias(f"{side}_revenue"), *others)
+    names = {"total_trips": f"{side}_trips", "total_revenue": f"{side}_revenue"}
+    return days.select(DATE, *names, *others).withColumnsRenamed(names)
 
 
 def _agree(left: str, right: str) -> Column:

@@ -121,7 +121,7 @@ class Backfill:
         return read_or_empty(self.lake.spark, self.lake.path(LEDGER), _LEDGER)
 
     def stored_totals(self, months: Iterable[str] | None = None) -> DataFrame:
-        """Per month, the rows in silver and gold, and the trips and revenue that gold adds up to."""
+        """Per month, the rows in silver and gold, and the sums of gold's trips and revenue."""
         silver, gold = (self.lake[layer].read(months).groupBy(MONTH) for layer in (SILVER, GOLD))
         return silver.agg(F.count("*").alias("silver_rows")).join(
             gold.agg(F.count("*").alias("gold_rows"), *added_up(LEAN_MEASURES)), MONTH

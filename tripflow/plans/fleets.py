@@ -14,6 +14,7 @@ from tripflow.operators.loads import LOAD
 from tripflow.operators.rollups import fleet_days
 from tripflow.operators.series import fact_metrics
 from tripflow.schemas import DATE, FLEET, FLEET_DAILY, FLEET_DAY
+from tripflow.sources.scratch import temporary_stashes
 from tripflow.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -81,6 +82,7 @@ def start_replay(warehouse: Warehouse, fleet_rows: DataFrame) -> None:
         table.replace(conform(fleet_rows, table.types))
 
 
+@temporary_stashes()
 def replay_loads(warehouse: Warehouse, loads: DataFrame, through: int | None = None) -> DataFrame:
     """Merge each fleet's waiting loads in order, up to load number ``through``; return the table.
 
@@ -90,10 +92,10 @@ def replay_loads(warehouse: Warehouse, loads: DataFrame, through: int | None = N
     table = replayed_table(warehouse)
     current = table.read()
     due = loads if through is None else loads.where(F.col("load_no") <= through)
-    judged_before = table.read_log(LOAD_VERDICT).select(*LOAD)
-    waiting = lookup_join(due, judged_before, LOAD, "left_anti", stored=True)
+    decided_before = table.read_log(LOAD_VERDICT).select(*LOAD)
+    waiting = lookup_join(due, decided_before, LOAD, "left_anti", stored=True)
 
-    verdicts = load_operators.judge_loads(current, waiting)
+    verdicts = load_operators.decide_loads(current, waiting)
     if verdicts.isEmpty():
         return current
     applied = verdicts.where(F.col("status") == "applied").select(*LOAD)
@@ -101,9 +103,11 @@ def replay_loads(warehouse: Warehouse, loads: DataFrame, through: int | None = N
     return table.replace(load_operators.apply_loads(current, accepted), log=verdicts)
 
 
+@temporary_stashes()
 def build_history(warehouse: Warehouse, fleet_rows: DataFrame, loads: DataFrame) -> DataFrame:
     """Rebuild the table of every version that each day's figures went through."""
-    return warehouse.table("fleet_history").replace(load_operators.figure_history(fleet_rows, loads))
+    history = load_operators.figure_history(fleet_rows, loads)
+    return warehouse.table("fleet_history").replace(history)
 
 
 def build_fleet_metrics(warehouse: Warehouse, fleet_rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tripflow.operators import estimates, rollups
 from tripflow.operators.quality import require_rows
 from tripflow.operators.zones import named_zone_days
 from tripflow.schemas import DATE, MONTH, TRIP
-from tripflow.sources import csv_files
+from tripflow.sources import csv_files, files
 from tripflow.sources.deliveries import Deliveries, month_list
 from tripflow.sources.lake import Lake, replace_folder
 from tripflow.sources.scratch import checkpoint
@@ -47,8 +47,14 @@ def build_gold(lake: Lake, source: Deliveries, months: str | Iterable[str]) -> G
 
 
 def read_gold(lake: Lake, month: str) -> DataFrame:
-    """One month's stored daily metrics. A missing month is an error, lest it empty a warehouse."""
-    return require_rows(lake["gold/daily_metrics"].read([month]), f"gold of {month}")
+    """One month's gold file with the columns that it really has, so that a loader can check them.
+
+    A missing or empty month is an error, because syncing it would empty the warehouse.
+    """
+    folder = lake["gold/daily_metrics"].month_folder(month)
+    if not files.exists(lake.spark, folder):
+        raise EmptyStageError(f"gold of {month} is missing")
+    return require_rows(lake.spark.read.parquet(folder), f"gold of {month}")
 
 
 def build_lean_gold(lake: Lake, source: Deliveries, months: str | Iterable[str]) -> GoldMonths:

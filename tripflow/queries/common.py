@@ -24,7 +24,8 @@ def trip_days(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
 
 def fleet_rows_and_loads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The fleets' warehouse rows, and the loads that wait to be merged into them."""
-    return read_input(spark, data_dir, "fleet_warehouse"), read_input(spark, data_dir, "fleet_loads")
+    rows = read_input(spark, data_dir, "fleet_warehouse")
+    return rows, read_input(spark, data_dir, "fleet_loads")
 
 
 def fleet_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,7 +141,8 @@ FROM compared QUALIFY driver_rank <= 5
 
 def dashboard_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scorecard for every combination of day, pickup borough and payment type."""
-    cube = dashboard.kpi_cube(raw_trips(spark, data_dir), read_input(spark, data_dir, "zone_lookup"))
+    zones = read_input(spark, data_dir, "zone_lookup")
+    cube = dashboard.kpi_cube(raw_trips(spark, data_dir), zones)
     return new_warehouse(spark).table("kpi_cube").replace(cube)
 
 

@@ -32,7 +32,8 @@ GROUP BY 1, 2 QUALIFY estimated_rows * 1000 >= routed_rows
 
 def sampled_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a fair tenth of each day's trips, and estimate daily revenue from it."""
-    return estimates.estimate_revenue(gold.store_sample(new_lake(spark), raw_trips(spark, data_dir)))
+    sample = gold.store_sample(new_lake(spark), raw_trips(spark, data_dir))
+    return estimates.estimate_revenue(sample)
 
 
 def robust_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:

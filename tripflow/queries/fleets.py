@@ -31,7 +31,8 @@ refused AS (
     GROUP BY fleet_id, pickup_date HAVING count(*) > 1),
 staging AS (SELECT * FROM newest ANTI JOIN refused USING (fleet_id)),
 pruned AS (SELECT fleet_id FROM staging GROUP BY 1 HAVING count(*) = count(pickup_date))
-SELECT staging.*, 'updated' AS action FROM fleet_warehouse JOIN staging USING (fleet_id, pickup_date)
+SELECT staging.*, 'updated' AS action
+FROM fleet_warehouse JOIN staging USING (fleet_id, pickup_date)
 UNION ALL
 SELECT *, 'inserted' FROM staging ANTI JOIN fleet_warehouse USING (fleet_id, pickup_date)
 UNION ALL

@@ -25,7 +25,9 @@ SILVER_FROM_PARQUET_SQL = f"WITH {sql.SILVER} SELECT * EXCLUDE (pickup_date) FRO
 def trip_rejects_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the trips that silver drops, and list them with the rule that dropped each."""
     rejects = silver.quarantine_rejects(new_lake(spark), raw_trips(spark, data_dir))
-    return rejects.select("row_seq", MONTH, "reason", "trip_distance", "fare_amount", "total_amount")
+    return rejects.select(
+        "row_seq", MONTH, "reason", "trip_distance", "fare_amount", "total_amount"
+    )
 
 
 TRIP_REJECTS_QUARANTINE_SQL = f"""
@@ -190,7 +192,8 @@ def reissue_replace_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, replace the months that were reissued, and report on every month."""
     lake, raw = new_lake(spark), raw_trips(spark, data_dir)
     silver.build_silver(lake, raw)
-    return reissues.replace_silver(lake, read_input(spark, data_dir, "trip_reissues"), months_of(raw))
+    reissued = read_input(spark, data_dir, "trip_reissues")
+    return reissues.replace_silver(lake, reissued, months_of(raw))
 
 
 REISSUE_REPLACE_MONTHS_SQL = f"""

@@ -103,7 +103,7 @@ def fleet_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_model_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the usual fare from the trips before 2022, and judge the later ones by it."""
+    """Learn the usual fare from the trips before 2022, and flag later ones far from it."""
     return fares.fare_outliers(raw_trips(spark, data_dir), TRAIN_BEFORE)
 
 

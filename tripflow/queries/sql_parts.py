@@ -110,7 +110,7 @@ def field_as(text: str, kind: str) -> str:
         "string": text,
         "double": f"CASE WHEN {decimal} THEN TRY_CAST({text} AS DOUBLE) END",
         "bigint": f"CASE WHEN {whole} THEN TRY_CAST({digits} AS BIGINT) END",
-        "timestamp_ntz": f"CASE WHEN {time} AND {text} > '0001' THEN TRY_CAST({text} AS TIMESTAMP) END",
+        "timestamp_ntz": f"if({time} AND {text} > '0001', TRY_CAST({text} AS TIMESTAMP), NULL)",
     }[kind]
 
 

@@ -41,7 +41,8 @@ def stream_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_SILVER_TRIPS_SQL = f"""
-WITH {sql.TRIPS} SELECT DISTINCT {sql.TRIP_COLUMNS}, trip_duration_min FROM trips WHERE {sql.IS_VALID}
+WITH {sql.TRIPS}
+SELECT DISTINCT {sql.TRIP_COLUMNS}, trip_duration_min FROM trips WHERE {sql.IS_VALID}
 """
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.operators import merge, quality
 from tripflow.operators.rollups import daily_metrics
 from tripflow.plans import models
-from tripflow.plans.gold import build_gold
+from tripflow.plans.gold import build_gold, read_gold
 from tripflow.plans.warehouse import change_column_types, load_staging, sync_daily, upsert_daily
 from tripflow.queries import sql_parts as sql
 from tripflow.queries.common import loaded_warehouse, new_lake, new_warehouse, raw_trips, trip_days
@@ -26,8 +26,10 @@ STAGING_TRUNCATE_LOAD_SQL = f"WITH {sql.DAYS} SELECT * FROM days"
 
 def warehouse_sync(spark: SparkSession, data_dir: str, month: str = "2021-01") -> DataFrame:
     """Make the warehouse table mirror one month's gold; return its rows with what befell them."""
-    gold = build_gold(new_lake(spark), TableDeliveries(raw_trips(spark, data_dir)), month)
-    return sync_daily(loaded_warehouse(spark, data_dir), gold.rows)
+    lake = new_lake(spark)
+    built = build_gold(lake, TableDeliveries(raw_trips(spark, data_dir)), month)
+    gold = built.rows if built.failed else read_gold(lake, month)
+    return sync_daily(loaded_warehouse(spark, data_dir), gold)
 
 
 _MERGED = """
@@ -48,7 +50,8 @@ SELECT * FROM ({_MERGED}) WHERE (pickup_date NOT IN (SELECT pickup_date FROM gol
 
 def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the daily metrics of all trips into the warehouse table, deleting nothing."""
-    return upsert_daily(loaded_warehouse(spark, data_dir), daily_metrics(raw_trips(spark, data_dir)))
+    gold = daily_metrics(raw_trips(spark, data_dir))
+    return upsert_daily(loaded_warehouse(spark, data_dir), gold)
 
 
 WAREHOUSE_UPSERT_SQL = f"WITH {sql.DAYS}, gold AS (SELECT * FROM days) {_MERGED}"
@@ -86,7 +89,7 @@ FROM days FULL JOIN staging USING (pickup_date) WHERE pickup_date IS NOT NULL
 
 
 def retype_stored_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trips as a table, then turn its codes into text and its head count into a double."""
+    """Store the trips as a table, then make its codes text and its passenger count a double."""
     types = {
         "passenger_count": "double",
         "ratecodeid": "string",
@@ -112,7 +115,8 @@ def staging_daily_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STAGING_DAILY_MODEL_SQL = f"""
 SELECT unnest(stored), count(*) OVER (PARTITION BY pickup_date) AS source_rows
-FROM (SELECT daily_warehouse AS stored, pickup_date, {sql.MEASURES_WITHOUT_NAN} FROM daily_warehouse)
+FROM (
+    SELECT daily_warehouse AS stored, pickup_date, {sql.MEASURES_WITHOUT_NAN} FROM daily_warehouse)
 QUALIFY row_number() OVER (PARTITION BY pickup_date ORDER BY {sql.GREATEST_FIRST}) = 1
 """
 

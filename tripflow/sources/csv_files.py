@@ -6,6 +6,7 @@ into pieces that each repeat the header, so no task has to write, or decompress,
 """
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -58,9 +59,13 @@ def write_files(
     _write_pieces(pieces, folder, compression, "append")
 
 
-def scan_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines under a folder, each with the file and split that it came from."""
-    return with_origin(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
+def scan_text(spark: SparkSession, folder: str, months: Iterable[str] | None = None) -> DataFrame:
+    """The lines under a folder, each with the file and split that it came from.
+
+    ``months`` limits the scan of a folder made by :func:`write_files`.
+    """
+    paths = folder if months is None else [f"{folder}/{MONTH}={month}" for month in months]
+    return with_origin(spark.read.text(paths, lineSep="\n", recursiveFileLookup=True))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -75,9 +80,10 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, months: Iterable[str] | None = None) -> DataFrame:
     """The files under a folder as a table of numbered lines, headers and empty lines too."""
-    return _number_lines(stash(_in_read_order(scan_text(spark, folder)))).select(*CSV_LINE)
+    stored = stash(_in_read_order(scan_text(spark, folder, months)))
+    return _number_lines(stored, _splits(stored)).select(*CSV_LINE)
 
 
 def parse_unnumbered(text: DataFrame, types: Types = TRIP) -> DataFrame:
@@ -110,8 +116,8 @@ def read_csv(spark: SparkSession, folder: str, types: Types | None = TRIP) -> Da
     """The well-formed lines under a folder as typed rows. Without ``types`` they are inferred."""
     if types is None:
         lines = read_lines(spark, folder)
-        types = csv_lines.infer_types(lines)
-        parsed = csv_lines.parse_lines(csv_lines.with_layout(lines, types or TRIP), types or TRIP)
+        types = csv_lines.infer_types(lines) or TRIP
+        parsed = csv_lines.parse_lines(csv_lines.with_layout(lines, types), types)
     else:
         parsed = parse_files(scan_text(spark, folder), types).lines
     return csv_lines.well_formed(parsed).select("file_name", MONTH, *map(quoted, types))
@@ -180,8 +186,7 @@ def _splits(stored: DataFrame) -> DataFrame:
     return checkpoint(splits)
 
 
-def _number_lines(stored: DataFrame, splits: DataFrame | None = None) -> DataFrame:
-    splits = _splits(stored) if splits is None else splits
+def _number_lines(stored: DataFrame, splits: DataFrame) -> DataFrame:
     return (
         lookup_join(stored, splits, ["path", "split_start"], stored=True)
         .where(~F.col("read_order").eqNullSafe(F.col("copied_header")))

@@ -1,17 +1,18 @@
 """The few file operations that jobs need, on whichever file system a path names."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent or a file."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.isDirectory(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -19,10 +20,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if one is there already."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.create(location, False).close()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in that system's terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

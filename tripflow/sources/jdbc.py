@@ -134,7 +134,7 @@ def read_table(spark: SparkSession, database: Database, table: str, types: Types
     columns = ", ".join(f'{texts[c]} AS "{c}"' if c in texts else f'"{c}"' for c in types)
     minute = next((f"COALESCE(SUBSTR({text}, 15, 2), '00')" for text in texts.values()), "'00'")
     step = -(-60 // database.connections) if texts else 60
-    shares = [f"minute_no BETWEEN '{at:02d}' AND '{at + step - 1:02d}'" for at in range(0, 60, step)]
+    shares = [f"minute_no BETWEEN '{at:02}' AND '{at + step - 1:02}'" for at in range(0, 60, step)]
     rows = spark.read.jdbc(
         database.url,
         f"(SELECT {columns}, {minute} AS minute_no FROM {table}) shared",

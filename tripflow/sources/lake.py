@@ -82,6 +82,10 @@ class MonthlyDataset:
         rows = read_or_empty(self.spark, self.path, self.types)
         return rows if months is None else in_months(rows, months)
 
+    def month_folder(self, month: str) -> str:
+        """Where a month's files lie."""
+        return f"{self.path}/{MONTH}={month}"
+
     def write(self, df: DataFrame, covering: Iterable[str] = ()) -> Written:
         """Replace the months that ``df`` holds.
 
@@ -96,8 +100,7 @@ class MonthlyDataset:
         counted = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(MONTH).alias(MONTH))
         overwrite_partitions(counted, self.path, MONTH)
         written = Written(seen.get["rows"], sorted(seen.get[MONTH]))
-        for month in set(covering) - set(written.months):
-            folder = f"{self.path}/{MONTH}={month}"
+        for folder in map(self.month_folder, set(covering) - set(written.months)):
             if files.exists(self.spark, folder):
                 rows.drop(MONTH).limit(0).write.mode("overwrite").parquet(folder)
         return written

@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.errors import PipelineError
+from tripflow.sources import files
 
 SETTING = "spark.checkpoint.dir"
 
+_own_stashes: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("own_stashes")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder that the session names for intermediate results.
@@ -40,5 +46,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def stash(df: DataFrame) -> DataFrame:
     """Compute a large frame once. As Parquet, later steps read only the columns they need."""
     folder = new_folder(df.sparkSession, "stash")
-    df.write.parquet(folder)
+    df.write.mode("errorifexists").parquet(folder)
+    _own_stashes.get([]).append((df.sparkSession, folder))
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_stashes() -> Iterator[None]:
+    """On leaving, remove the folders that :func:`stash` created inside this block, and no others.
+
+    It also works as a decorator, for a job whose results are all stored by the time it returns.
+    """
+    created: list[tuple[SparkSession, str]] = []
+    token = _own_stashes.set(created)
+    try:
+        yield
+    finally:
+        _own_stashes.reset(token)
+        for spark, folder in created:
+            system, location = files.locate(spark, folder)
+            system.delete(location, True)

@@ -11,9 +11,10 @@ from tripflow.operators import csv_lines
 from tripflow.operators.casting import without_nan
 from tripflow.operators.cleaning import TRIP_IDENTITY, keep_positive, with_duration
 from tripflow.operators.joins import fits_broadcast
-from tripflow.schemas import CSV_TRIP, DURATION, MALFORMED_LINE, MONTH, PICKUP, TRIP
+from tripflow.schemas import CSV_TRIP, DURATION, MALFORMED_LINE, MONTH, TRIP
 from tripflow.sources.csv_files import parse_files
 from tripflow.sources.lake import Lake
+from tripflow.sources.scratch import temporary_stashes
 from tripflow.streaming.sinks import BatchTable
 
 _PICKUP_MONTH = "pickup_month"
@@ -39,6 +40,7 @@ class CsvIngest:
         """The job on a :func:`~tripflow.streaming.landing.csv_stream`."""
         return lines.writeStream.foreachBatch(self.process)
 
+    @temporary_stashes()
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Take in one batch. The ledger comes last, so a file listed there is fully stored."""
         parsed = parse_files(lines)
