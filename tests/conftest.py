@@ -5,8 +5,8 @@ import os
 import pandas as pd
 import pytest
 
+from tests.faults import NO_BROADCASTS
 from tests.odd_data import odd_tables, write_tables
-from tripflow.operators.joins import BROADCAST_SETTING
 from tripflow.schemas import DROPOFF, PICKUP
 from tripflow.session import build_session
 from tripflow.sources.inputs import input_path
@@ -19,18 +19,25 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which no result may depend on."""
     folder = tmp_path_factory.mktemp("spark")
     zone = "America/New_York"
+    java_options = [
+        f"-Duser.timezone={zone}",
+        f"-Dderby.stream.error.file={folder / 'derby.log'}",
+        # Test data is too small for the optimizing compiler to pay off.
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+    ]
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.session.timeZone": zone,
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.checkpoint.dir": str(folder / "scratch"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": (
-                f"-Duser.timezone={zone} -Dderby.stream.error.file={folder / 'derby.log'}"
-            ),
+            "spark.driver.extraJavaOptions": " ".join(java_options),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -85,8 +92,8 @@ def configure(spark):
 @pytest.fixture
 def without_broadcasts(configure):
     """Make small tables take the path of those too large to broadcast."""
-    configure(BROADCAST_SETTING, "0")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name, value in NO_BROADCASTS.items():
+        configure(name, value)
 
 
 @pytest.fixture

@@ -1,10 +1,14 @@
-"""Stopping a job in the middle, and seeing what a job left untouched."""
+"""Making life hard for a job, and seeing what it left untouched."""
 
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
+from tripflow.operators.joins import BROADCAST_SETTING
+
+NO_BROADCASTS = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class Stopped(Exception):
     """Stands for a job that was killed."""

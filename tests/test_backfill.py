@@ -76,6 +76,13 @@ def test_a_month_whose_gold_lost_a_trip_is_not_finished(lake, three_months, monk
 
 def test_the_row_cap_comes_before_incomplete_rows_are_dropped(spark, lake):
     trips = [in_month("2021-01", extra=extra) for extra in (1.0, None, 2.0, 3.0)]
-    Backfill(TableDeliveries(trips_frame(spark, trips)), lake, row_cap=3).run()
+    source = TableDeliveries(trips_frame(spark, trips))
+    Backfill(source, lake, row_cap=3).run()
     assert_rows(lake[SILVER].read().select("extra"), [(1.0,), (2.0,)])
     assert lake[BRONZE].row_counts() == {"2021-01": 4}
+
+
+def test_a_full_run_redoes_the_months_of_a_trial_run(lake, three_months):
+    Backfill(three_months, lake, row_cap=1).run()
+    Backfill(three_months, lake).run()
+    assert set(lake[SILVER].row_counts().values()) == {2}

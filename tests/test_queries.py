@@ -1,19 +1,35 @@
 """Every query that has SQL returns what its SQL returns, on ordinary and on odd tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.faults import NO_BROADCASTS
 from tripflow.queries.catalog import all_queries, sql_of
 
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_delivered_tables(spark, data_dir, name):
-    assert_matches_sql(STATED[name](spark, data_dir), data_dir, sql_of(STATED[name]))
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir"])
+def outcomes(spark, request):
+    """The comparison of each selected query; on the odd tables nothing may be broadcast.
+
+    Small jobs leave most cores idle, so several run at once.
+    """
+    folder, session = request.getfixturevalue(request.param), spark.newSession()
+    for setting in NO_BROADCASTS.items() if request.param == "odd_dir" else ():
+        session.conf.set(*setting)
+
+    def compare(query):
+        assert_matches_sql(query(session, folder), folder, sql_of(query))
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = {item.callspec.params["name"] for item in tests}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, STATED[name]) for name in sorted(selected)}
 
 
-@pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables_without_broadcasts(spark, odd_dir, name):
-    assert_matches_sql(STATED[name](spark, odd_dir), odd_dir, sql_of(STATED[name]))
+def test_query_matches_its_sql(outcomes, name):
+    outcomes[name].result()

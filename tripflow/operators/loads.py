@@ -103,7 +103,7 @@ def apply_loads(table: DataFrame, loads: DataFrame) -> DataFrame:
     load, carried = F.col("last_load_no"), ("last_load_no", *MEASURES)
     offered = loads.withColumnRenamed("load_no", "last_load_no").withColumn("offered", F.lit(True))
     table_days = table.select(*FLEET_DAY).distinct().withColumn("in_table", F.lit(True))
-    days = (
+    days = stash(
         offered.where(F.col(DATE).isNotNull())
         .groupBy(*FLEET_DAY)
         .agg(F.min(load).alias("first_load_no"), F.max(F.struct(*carried)).alias("last"))
@@ -114,7 +114,7 @@ def apply_loads(table: DataFrame, loads: DataFrame) -> DataFrame:
     updated = F.col("last").isNotNull() & (from_table | (F.col("last.last_load_no") > load))
     rows = table.unionByName(offered, allowMissingColumns=True)
     return (
-        lookup_join(rows, days, FLEET_DAY, "left")
+        lookup_join(rows, days, FLEET_DAY, "left", stored=True)
         .where(from_table | brings_date | F.col(DATE).isNull())
         .withColumns({c: F.when(updated, F.col(f"last.{c}")).otherwise(F.col(c)) for c in carried})
         .select(*table.columns)
@@ -158,7 +158,7 @@ def affected_metrics(stored: DataFrame, loads: DataFrame) -> DataFrame:
     """
     old = stored.select(*FLEET_DAY, "total_revenue")
     loaded = latest_figures(loads).select(*FLEET_DAY, F.col("total_revenue").alias("new_revenue"))
-    changes = checkpoint(
+    changes = stash(
         loaded.join(old.withColumn("known", F.lit(True)), [*FLEET_DAY], "left")
         .where(F.col("known").isNull() | ~F.col("new_revenue").eqNullSafe(F.col("total_revenue")))
         .select(*FLEET_DAY, F.col("new_revenue").alias("total_revenue"))

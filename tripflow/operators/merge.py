@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripflow.errors import AmbiguousMergeError
 from tripflow.operators.casting import require_columns
 from tripflow.operators.joins import lookup_join
-from tripflow.sources.scratch import checkpoint
+from tripflow.sources.scratch import stash
 
 
 def ambiguous_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,7 +32,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     offers = source.groupBy(*keys).agg(
         F.count("*").alias("_offers"), *(F.max(name).alias(f"_new_{name}") for name in values)
     )
-    matches = checkpoint(_present_in(target, offers, keys))
+    matches = stash(_present_in(target, offers, keys))
     clash = matches.where(F.col("_offers") > 1).select(*keys).first()
     if clash:
         raise AmbiguousMergeError(f"several source rows match the target row {clash.asDict()}")

@@ -7,7 +7,7 @@ again: it skips what the ledger lists and redoes the rest.
 
 import logging
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import accumulate
 
 from py4j.protocol import Py4JJavaError
@@ -21,7 +21,7 @@ from tripflow.operators.cleaning import drop_incomplete
 from tripflow.operators.ordering import first_rows
 from tripflow.operators.rollups import LEAN_MEASURES, added_up, daily_revenue
 from tripflow.schemas import MONTH
-from tripflow.sources.deliveries import Deliveries, open_deliveries
+from tripflow.sources.deliveries import Deliveries, month_list, open_deliveries
 from tripflow.sources.frames import small_frame
 from tripflow.sources.lake import Lake, read_or_empty
 
@@ -87,8 +87,9 @@ class Backfill:
     """Moves months from ``source`` into ``lake``.
 
     ``months_per_step`` is how much work a stop can cost. ``row_cap`` limits silver to each
-    file's first rows, for trial runs. ``stop_after`` is asked after each layer of a step, with
-    the layer's name and the step's months, whether the run should end there.
+    file's first rows; such a trial run finishes no month, so a full run will redo them all.
+    ``stop_after`` is asked after each layer of a step, with the layer's name and the step's
+    months, whether the run should end there.
     """
 
     source: Deliveries
@@ -98,23 +99,31 @@ class Backfill:
     stop_after: Callable[[str, list[str]], bool] | None = None
 
     def run(self, months: Iterable[str] | None = None, wanted: int | None = None) -> BackfillReport:
-        """Try ``months`` in order, by default all delivered ones, until ``wanted`` succeeded."""
+        """Try ``months`` in order until ``wanted`` of them have succeeded.
+
+        By default all delivered months are tried, and all are wanted.
+        """
+        months = self.source.months() if months is None else month_list(months)
+        wanted = len(months) if wanted is None else wanted
         ledger = self.ledger().collect()
         run_no = max((row["finished_in_run"] for row in ledger), default=0) + 1
-        done = {row[MONTH]: MonthResult(*row[:-1]) for row in ledger}
-        tried = self._choose(self.source.months() if months is None else [*months], wanted, done)
+        finished = {row[MONTH]: MonthResult(*(row[name] for name in _RESULT)) for row in ledger}
 
-        pending = [month for month in tried if month.raw_rows and month.source_month not in done]
+        tried = self._choose(months, wanted, finished)
+        pending = [tried[name] for name in tried if tried[name].raw_rows and name not in finished]
         for step in self._steps(pending):
             if not self._write_layers(step):
-                first = tried.index(step[0])
-                return BackfillReport([done.get(m.source_month, m) for m in tried[:first]], False)
-            done |= self._finish([month for month in step if month.ok], run_no)
-
-        good = sum(month.ok for month in tried)
-        if good < (wanted or 0):
+                results = list(tried.values())
+                return BackfillReport(results[: results.index(step[0])], succeeded=False)
+            verified = self._verify([month for month in step if month.ok])
+            if self.row_cap is None:
+                self._enter_in_ledger(verified.values(), run_no)
+            tried |= verified
+
+        good = sum(month.ok for month in tried.values())
+        if good < wanted:
             log.error("backfill fell short: %d of %d months succeeded", good, wanted)
-        return BackfillReport([done.get(m.source_month, m) for m in tried], good >= (wanted or 0))
+        return BackfillReport(list(tried.values()), succeeded=good >= wanted)
 
     def ledger(self) -> DataFrame:
         """One row per finished month, with the run that finished it."""
@@ -128,17 +137,18 @@ class Backfill:
         )
 
     def _choose(
-        self, months: list[str], wanted: int | None, done: dict[str, MonthResult]
-    ) -> list[MonthResult]:
+        self, months: list[str], wanted: int, finished: dict[str, MonthResult]
+    ) -> dict[str, MonthResult]:
         """Inspect as many months at a time as are still wanted, and so never one too many."""
-        wanted = len(months) if wanted is None else wanted
-        tried: list[MonthResult] = []
-        while upcoming := months[len(tried) :][: wanted - sum(month.ok for month in tried)]:
-            known = done | self._inspect([month for month in upcoming if month not in done])
-            tried += [known[month] for month in upcoming]
-        for month in tried:
-            if not month.ok:
-                log.warning("backfill skips %s: %s", month.source_month, month.status)
+        tried: dict[str, MonthResult] = {}
+        while upcoming := months[len(tried) : len(tried) + wanted]:
+            known = finished | self._inspect([name for name in upcoming if name not in finished])
+            for name in upcoming:
+                tried[name] = known[name]
+                if known[name].ok:
+                    wanted -= 1
+                else:
+                    log.warning("backfill skips %s: %s", name, known[name].status)
         return tried
 
     def _inspect(self, months: list[str]) -> dict[str, MonthResult]:
@@ -195,22 +205,25 @@ class Backfill:
                 return False
         return True
 
-    def _finish(self, expected: list[MonthResult], run_no: int) -> dict[str, MonthResult]:
-        """Verify that the stored layers hold every inspected row, then enter them in the ledger."""
+    def _verify(self, expected: list[MonthResult]) -> dict[str, MonthResult]:
+        """The months with their gold figures, provided that no layer lost or doubled a row."""
         self.lake[BRONZE].verify({month.source_month: month.raw_rows for month in expected})
         totals = self.stored_totals([month.source_month for month in expected]).collect()
         stored = {row[MONTH]: row for row in totals}
-        finished = {}
+        verified = {}
         for month in expected:
             row = stored.get(month.source_month)
             if not (row and month.silver_rows == row["silver_rows"] == row["total_trips"]):
                 raise VerificationError(f"silver or gold of {month.source_month} is incomplete")
-            gold = {name: row[name] for name in ("gold_rows", "total_revenue")}
-            finished[month.source_month] = MonthResult(**(asdict(month) | gold))
-        entries = ({**asdict(month), "finished_in_run": run_no} for month in finished.values())
+            verified[month.source_month] = replace(
+                month, gold_rows=row["gold_rows"], total_revenue=row["total_revenue"]
+            )
+        return verified
+
+    def _enter_in_ledger(self, months: Iterable[MonthResult], run_no: int) -> None:
+        entries = ({**asdict(month), "finished_in_run": run_no} for month in months)
         frame = small_frame(self.lake.spark, entries, _LEDGER)
         frame.write.mode("append").parquet(self.lake.path(LEDGER))
-        return finished
 
 
 def backfill_from(

@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job compiles a few hundred classes, and repeats most of them for each month or batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators import csv_lines
-from tripflow.operators.joins import lookup_join
+from tripflow.operators.joins import lookup_join, shuffle_partitions
 from tripflow.schemas import CSV_LINE, MONTH, TRIP, ZONE, Types, ddl, quoted
 from tripflow.sources import files
 from tripflow.sources.deliveries import MONTH_IN_NAME
 from tripflow.sources.lake import in_months, months_of
 from tripflow.sources.scratch import checkpoint, stash
 
-LINES_PER_PIECE = 250_000
+# A piece holds between about 1 MB and 100 MB of text.
+MIN_PIECE_LINES, MAX_PIECE_LINES = 10_000, 1_000_000
 
 # Standard CSV quoting that keeps padding and line breaks.
 _ZONE_OPTIONS = {
@@ -42,12 +43,15 @@ class ParsedFiles:
 
 
 def write_files(
-    lines: DataFrame,
-    folder: str,
-    compression: str = "none",
-    lines_per_piece: int = LINES_PER_PIECE,
+    lines: DataFrame, folder: str, compression: str = "none", lines_per_piece: int | None = None
 ) -> None:
-    """Write a table of numbered lines as CSV files, replacing whole the months that it holds."""
+    """Write a table of numbered lines as CSV files, replacing whole the months that it holds.
+
+    By default, pieces are small enough that each task gets several of them.
+    """
+    if lines_per_piece is None:
+        even_share = lines.count() // (4 * shuffle_partitions(lines))
+        lines_per_piece = min(max(even_share, MIN_PIECE_LINES), MAX_PIECE_LINES)
     stored = files.children(lines.sparkSession, folder)
     again = [month for month in months_of(lines) if f"{MONTH}={month}" in stored] if stored else []
     # Replacing partition by partition would keep those files of a month that it no longer has.
