@@ -3,7 +3,7 @@
 from tests.builders import trip, trips_frame
 from tests.compare import assert_rows
 from tripflow.operators import audits
-from tripflow.plans.backfill import calendar_months
+from tripflow.operators.months import calendar_months
 
 
 def test_a_trip_in_more_months_than_one_word_has_bits(spark):

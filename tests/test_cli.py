@@ -2,11 +2,11 @@
 
 import pytest
 
-from tests.builders import day, in_month, trips_frame
+from tests.builders import day, figures, frame, in_month, series_frame, trips_frame
 from tests.compare import assert_rows
 from tripflow.cli import main
 from tripflow.plans.warehouse import daily_table
-from tripflow.schemas import DATE
+from tripflow.schemas import DATE, FLEET_LOAD
 from tripflow.sources import jdbc
 
 
@@ -37,6 +37,7 @@ def test_from_files_to_tested_models(run, lake, warehouse):
 def test_a_missing_month_fails_and_does_not_empty_the_warehouse(run, warehouse):
     assert run("run --lake {lake} --warehouse {warehouse} --trips {here}/trips") == 0
     assert run("gold --lake {lake} --trips {here}/trips --months 2021-02") == 1
+    assert run("gold --lake {lake} --trips {here}/nowhere") == 1
     assert run("sync --lake {lake} --warehouse {warehouse} --month 2021-02") == 1
     assert daily_table(warehouse).read().count() == 2
 
@@ -52,6 +53,22 @@ def test_a_stream_takes_each_file_once(run, warehouse):
     assert_rows(warehouse.table("live_daily_trips").read().select("total_trips"), [(1,), (1,)])
 
 
+def test_a_reissue_adds_its_months_to_silver(run, lake):
+    assert run("reissue --lake {lake} --trips {here}/trips --months 2021-03") == 0
+    assert lake["silver/trips"].row_counts() == {"2021-03": 1}
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "days"),
+    [("fleet-sync", "fleet_trips", [2]), ("fleet-replay", "fleet_trips_replayed", [1, 2])],
+)
+def test_fleet_loads_reach_the_warehouse(spark, run, warehouse, tmp_path, command, table, days):
+    series_frame(spark, {1: [5.0]}).write.parquet(str(tmp_path / "old"))
+    frame(spark, [(1, 1, day(2), *figures(6.0))], FLEET_LOAD).write.parquet(str(tmp_path / "new"))
+    assert run(command + " --warehouse {warehouse} --loads {here}/new --initial {here}/old") == 0
+    assert_rows(warehouse.table(table).read().select(DATE), [(day(number),) for number in days])
+
+
 def test_loading_a_database(spark, run):
     target = jdbc.session_database(spark)
     assert run(f"load-database --csv {{here}}/csv --url {target.url} --table trips") == 0

@@ -42,6 +42,14 @@ def test_line_numbers_hold_across_the_splits_of_a_large_file(spark, folder, conf
     assert_rows(parsed.select("line_no", "vendorid", "bad_column"), expected)
 
 
+def test_one_large_compressed_file_is_parsed_by_many_tasks(spark, folder):
+    lines = [HEADER] + [f"{number},1,1" for number in range(2, 30_001)]
+    (folder / "trips_2021-01.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    parsed = csv_files.parse_files(csv_files.scan_text(spark, str(folder))).lines
+    assert len(parsed.inputFiles()) == 8
+    assert parsed.count() == parsed.where("line_no = vendorid").count() == 29_999
+
+
 @pytest.mark.parametrize("lines_per_piece", [7, 1000])
 def test_written_files_read_back_exactly(spark, odd_dir, folder, lines_per_piece):
     lines = read_input(spark, odd_dir, "trip_csv_lines")
@@ -111,6 +119,12 @@ def test_loading_twice_gives_the_same_database_table(spark, folder):
     assert_rows(stored.select("tpep_pickup_datetime", "store_and_fwd_flag"), expected)
 
 
+@pytest.mark.parametrize("root", ["file://{}", "hdfs://shared{}"])
+def test_the_embedded_database_works_under_any_scratch_root(spark, tmp_path, monkeypatch, root):
+    monkeypatch.setattr(jdbc, "new_folder", lambda *_: root.format(tmp_path / "database"))
+    assert jdbc.replace_table(spark.range(3), jdbc.session_database(spark), "ids") == 3
+
+
 def test_a_load_starts_over_if_a_task_inserted_twice(spark, monkeypatch):
     append, repeats = jdbc.append_rows, iter([2, 2, 1])
     monkeypatch.setattr(

@@ -39,6 +39,12 @@ def test_drifted_files_read_as_one_declared_table_in_file_order(source):
     ]
 
 
+def test_digits_in_a_part_files_name_are_not_taken_for_a_month(spark, tmp_path):
+    name = "part-00000-0a1b2c3d-2021-01ab-8c9d-0123456789ab-c000.snappy.parquet"
+    pq.write_table(pa.table({"row_seq": [1], MONTH: ["2022-05"]}), tmp_path / name)
+    assert open_deliveries(spark, str(tmp_path)).months() == ["2022-05"]
+
+
 def test_a_month_can_be_read_alone_and_a_missing_one_is_an_error(source):
     assert_rows(read_months(source, "2021-03", ["vendorid"]), [(6,)])
     with pytest.raises(EmptyStageError, match="2021-02"):

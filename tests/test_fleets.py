@@ -8,12 +8,14 @@ import pytest
 from tests.builders import day, figures, frame
 from tests.compare import assert_rows, rows_of
 from tests.faults import Stopped, stop_at
-from tripflow.operators import loads as load_operators
+from tripflow import files
+from tripflow.operators.history import figure_history
+from tripflow.operators.incremental import revenue_metrics
+from tripflow.operators.loads import latest_figures
 from tripflow.plans import fleets
 from tripflow.queries.common import fleet_rows_and_loads
 from tripflow.queries.fleets import fleet_load_replay
 from tripflow.schemas import FLEET_DAILY, FLEET_DAY, FLEET_LOAD
-from tripflow.sources import files
 
 
 def replay_one_by_one(table_rows, load_rows):
@@ -53,14 +55,14 @@ def test_replay_of_loads_whose_fates_hang_on_each_other(spark, warehouse):
     table, loads = frame(spark, stored, FLEET_DAILY), frame(spark, chain + tangle, FLEET_LOAD)
     expected, verdicts = replay_one_by_one(table, loads)
 
-    fleets.start_replay(warehouse, table)
+    fleets.replayed_table(warehouse).create(table)
     assert_rows(fleets.replay_loads(warehouse, loads), expected)
     assert_rows(fleets.replayed_table(warehouse).read_log(fleets.LOAD_VERDICT), verdicts)
 
 
 def test_no_load_is_lost_or_applied_twice_across_a_crash(spark, warehouse):
     undated = frame(spark, [(1, 1, None, *figures(5.0))], FLEET_LOAD)
-    fleets.start_replay(warehouse, frame(spark, [], FLEET_DAILY))
+    fleets.replayed_table(warehouse).create(frame(spark, [], FLEET_DAILY))
     with stop_at(files, "touch"), pytest.raises(Stopped):
         fleets.replay_loads(warehouse, undated)
     for _ in range(2):
@@ -85,8 +87,8 @@ def test_history_of_a_day_that_is_restated_by_very_many_loads(spark):
     ]
     table = frame(spark, [(fleet, day(1), *figures(1.0)) for fleet in (1, 2, 3)], FLEET_DAILY)
     loads = frame(spark, restated, FLEET_LOAD)
-    in_slices = load_operators.figure_history(table, loads, max_states_per_task=10)
-    assert_rows(in_slices, load_operators.figure_history(table, loads))
+    in_slices = figure_history(table, loads, max_states_per_task=10)
+    assert_rows(in_slices, figure_history(table, loads))
 
 
 def test_incremental_metrics_equal_a_full_rebuild(spark, warehouse, odd_dir):
@@ -94,7 +96,7 @@ def test_incremental_metrics_equal_a_full_rebuild(spark, warehouse, odd_dir):
     fleets.build_revenue_metrics(warehouse, table)
     assert not fleets.update_revenue_metrics(warehouse, loads).isEmpty()
 
-    latest = load_operators.latest_figures(table.unionByName(loads, allowMissingColumns=True))
-    rebuilt = load_operators.revenue_metrics(latest.select(*FLEET_DAY, "total_revenue"))
+    latest = latest_figures(table.unionByName(loads, allowMissingColumns=True))
+    rebuilt = revenue_metrics(latest.select(*FLEET_DAY, "total_revenue"))
     assert_rows(fleets.revenue_table(warehouse).read(), rebuilt)
     assert fleets.update_revenue_metrics(warehouse, loads).isEmpty()

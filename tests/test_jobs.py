@@ -5,12 +5,12 @@ import pytest
 from tests.builders import day, figures, frame, in_month, trip, trips_frame
 from tests.compare import assert_rows, rows_of
 from tests.faults import Stopped, stop_at, stored_files
+from tripflow import files
 from tripflow.errors import EmptyStageError, SchemaError
 from tripflow.plans import gold, models, reissues, silver
 from tripflow.plans.medallion import run_medallion
 from tripflow.plans.warehouse import change_column_types, daily_table, sync_daily, upsert_daily
 from tripflow.schemas import DAILY, DATE
-from tripflow.sources import files
 from tripflow.sources.deliveries import TableDeliveries
 
 STALE = [(day(1), *figures(1.0)), (day(2), *figures(2.0)), (None, *figures(3.0))]

@@ -7,9 +7,9 @@ import pytest
 from tests.builders import day, figures, frame, in_month, trips_frame
 from tests.compare import assert_rows
 from tests.faults import Stopped, stop_at, stored_files
+from tripflow import files, scratch
 from tripflow.errors import EmptyStageError, PipelineError, VerificationError
 from tripflow.schemas import DAILY, DATE
-from tripflow.sources import files, scratch
 from tripflow.sources.tables import Warehouse
 
 

@@ -10,7 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.errors import PipelineError
-from tripflow.plans import backfill, bronze, database, gold, medallion, models, silver, warehouse
+from tripflow.plans import (
+    backfill,
+    bronze,
+    database,
+    fleets,
+    gold,
+    medallion,
+    models,
+    reissues,
+    silver,
+    warehouse,
+)
 from tripflow.queries.catalog import all_queries
 from tripflow.schemas import DAILY, RAW_TRIP
 from tripflow.session import build_session
@@ -39,6 +50,8 @@ _OPTIONS = {
     "database": {"help": "catalog database in which to publish the warehouse tables"},
     "trips": {"help": "Parquet table of raw trips, or folder of monthly Parquet files"},
     "csv": {"help": "folder of CSV trip files, plain or compressed"},
+    "loads": {"help": "Parquet table of fleet loads"},
+    "initial": {"help": "Parquet table of fleet rows to start from, if the warehouse has none yet"},
     "zones": {"help": "the zone lookup in CSV"},
     "month": {"help": "a source month, YYYY-MM", "type": _month},
     "months": {"help": "source months; all if omitted", "type": _month, "nargs": "+"},
@@ -101,6 +114,15 @@ def _backfill(spark: SparkSession, args: Namespace) -> bool:
     return report.succeeded
 
 
+def _reissue(spark: SparkSession, args: Namespace) -> bool:
+    """Replace the silver months that were published again, unless they clean to nothing."""
+    lake = Lake(spark, args.lake)
+    delivered = list(lake["silver/trips"].row_counts())
+    report = reissues.replace_silver(lake, _raw_trips(spark, args), delivered)
+    _show_all(report)
+    return report.where("outcome = 'refused'").isEmpty()
+
+
 def _sync(spark: SparkSession, args: Namespace) -> bool:
     """Make the warehouse table mirror one month's gold, which deletes all other dates."""
     load = warehouse.upsert_daily if args.keep_history else warehouse.sync_daily
@@ -123,6 +145,23 @@ def _run(spark: SparkSession, args: Namespace) -> bool:
     return checks.passed
 
 
+def _fleet_sync(spark: SparkSession, args: Namespace) -> bool:
+    """Make each fleet's warehouse rows mirror its newest load."""
+    target = _warehouse(spark, args)
+    if args.initial:
+        fleets.fleet_table(target).create(spark.read.parquet(args.initial))
+    return fleets.sync_newest_loads(target, spark.read.parquet(args.loads)).refused_fleets.isEmpty()
+
+
+def _fleet_replay(spark: SparkSession, args: Namespace) -> bool:
+    """Merge, in order, the fleet loads that no earlier run has applied or refused."""
+    target = _warehouse(spark, args)
+    if args.initial:
+        fleets.replayed_table(target).create(spark.read.parquet(args.initial))
+    fleets.replay_loads(target, spark.read.parquet(args.loads))
+    return True
+
+
 def _load_database(spark: SparkSession, args: Namespace) -> bool:
     """Replace a database table with the trips in CSV files."""
     login = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
@@ -170,9 +209,12 @@ _COMMANDS = {
     "silver-csv": (_silver_csv, "lake csv", ""),
     "gold": (_gold, "lake trips", "months lean"),
     "backfill": (_backfill, "lake trips", "start count max-attempts"),
+    "reissue": (_reissue, "lake trips", "months"),
     "sync": (_sync, "lake warehouse month", "database keep-history"),
     "models": (_models, "warehouse", "database"),
     "run": (_run, "lake warehouse trips", "database months"),
+    "fleet-sync": (_fleet_sync, "warehouse loads", "database initial"),
+    "fleet-replay": (_fleet_replay, "warehouse loads", "database initial"),
     "load-database": (_load_database, "csv url table", ""),
     "stream-csv": (_stream_csv, "landing checkpoint lake", "files-per-batch"),
     "stream-silver": (_stream_silver, "landing checkpoint lake", "files-per-batch"),
@@ -224,4 +266,4 @@ def _drain_trips(spark: SparkSession, args: Namespace, job: landing.Job) -> bool
 
 
 def _show_all(report: DataFrame) -> None:
-    report.show(report.count(), truncate=False)
+    report.orderBy(*report.columns).show(report.count(), truncate=False)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.zones import ZONE
 from tripflow.schemas import PICKUP
-from tripflow.sources.scratch import checkpoint
+from tripflow.scratch import checkpoint
 
 HOURS = 24
 

@@ -12,7 +12,7 @@ from tripflow.learning.regression import Line, fit_line, log_bin
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.zones import ZONE
 from tripflow.schemas import PICKUP
-from tripflow.sources.scratch import checkpoint
+from tripflow.scratch import checkpoint
 
 MAX_MILES = 100.0
 MAX_MINUTES = 180.0

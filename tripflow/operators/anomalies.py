@@ -14,7 +14,7 @@ from tripflow.operators.series import Series
 from tripflow.operators.smoothing import map_series
 from tripflow.operators.zones import ZONE
 from tripflow.schemas import DATE
-from tripflow.sources.scratch import checkpoint
+from tripflow.scratch import checkpoint
 
 # For normal data, the median absolute deviation is this many standard deviations.
 MAD_IN_DEVIATIONS = 0.6745

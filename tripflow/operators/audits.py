@@ -18,11 +18,11 @@ from tripflow.functions.trips import is_complete, is_valid_trip, missing_columns
 from tripflow.operators.casting import without_nan
 from tripflow.operators.cleaning import TRIP_IDENTITY, count_copies
 from tripflow.operators.joins import lookup_join
+from tripflow.operators.months import months_of
 from tripflow.operators.ordering import with_position
 from tripflow.operators.rollups import LEAN_INPUTS, by_day
 from tripflow.schemas import DATE, DROPOFF, MONTH, PICKUP, TRIP
-from tripflow.sources.lake import months_of
-from tripflow.sources.scratch import stash
+from tripflow.scratch import stash
 
 # The amounts that add up to a trip's total.
 AMOUNT_COMPONENTS = (

@@ -12,7 +12,7 @@ from tripflow.functions.trips import is_valid_trip, trip_fingerprint, trip_minut
 from tripflow.operators.casting import without_nan
 from tripflow.operators.joins import lookup_join
 from tripflow.schemas import MONTH, PICKUP, TRIP
-from tripflow.sources.scratch import checkpoint, stash
+from tripflow.scratch import checkpoint, stash
 
 # Trips have no key, so all their columns identify them. The pickup time leads because it is
 # nearly unique: when an aggregation spills and sorts, the first column settles most comparisons.

@@ -12,7 +12,7 @@ from tripflow.operators.joins import lookup_join
 from tripflow.operators.ordering import order_statistics, slice_by_hash
 from tripflow.operators.zones import ROUTE
 from tripflow.schemas import DATE, MONTH, PICKUP
-from tripflow.sources.scratch import checkpoint
+from tripflow.scratch import checkpoint
 
 QUANTILE_MEASURES = ("fare_amount", "trip_distance", "trip_duration_min")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tripflow.schemas import quoted
-from tripflow.sources.scratch import checkpoint
+from tripflow.scratch import checkpoint
 
 BROADCAST_SETTING = "spark.tripflow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20

@@ -1,22 +1,14 @@
 """Fleet loads: the numbered batches of daily figures that wait to be merged into the warehouse."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.dates import week_start
 from tripflow.functions.numeric import count_total
 from tripflow.operators.casting import without_nan
 from tripflow.operators.joins import lookup_join
-from tripflow.operators.ordering import SLICE, slice_by_range
-from tripflow.operators.rollups import fleet_days, one_row_per_key
-from tripflow.operators.series import Series
-from tripflow.schemas import DATE, FLEET, FLEET_DAY, MEASURES
-from tripflow.sources.scratch import checkpoint, stash
-
-LOAD = (FLEET, "load_no")
-
-# One task may sort this many states of a single day; beyond it, history is cut into slices.
-MAX_STATES_PER_TASK = 10_000
+from tripflow.operators.rollups import fleet_days
+from tripflow.schemas import DATE, FLEET, FLEET_DAY, LOAD, MEASURES
+from tripflow.scratch import stash
 
 
 def newest_loads(loads: DataFrame) -> DataFrame:
@@ -38,21 +30,21 @@ def preview_sync(table: DataFrame, loads: DataFrame) -> DataFrame:
 
     Both sides are counted by day and figures before they meet, so repeats are never paired.
     """
-    figures = F.struct(*MEASURES).alias("figures")
-    held = without_nan(table).where(F.col(DATE).isNotNull())
-    held_figures = held.groupBy(*FLEET_DAY, figures).agg(F.count("*").alias("same"))
-    held_days = held.groupBy(*FLEET_DAY).agg(F.count("*").alias("held"))
-    held_by_fleet = held.groupBy(FLEET).agg(F.count("*").alias("dated_rows"))
-
+    figures = (*FLEET_DAY, *MEASURES)
+    dated = without_nan(table).where(F.col(DATE).isNotNull())
+    held_figures = stash(dated.groupBy(*figures).agg(F.count("*").alias("same")))
+    held_days = held_figures.groupBy(*FLEET_DAY).agg(F.sum("same").alias("held"))
+    held_by_fleet = held_figures.groupBy(FLEET).agg(F.sum("same").alias("dated_rows"))
+
+    sent_figures = without_nan(loads).groupBy(*figures, "load_no").count()
+    sent_days = stash(
+        lookup_join(sent_figures, held_figures, figures, "left", nulls_match=True, stored=True)
+        .groupBy(*LOAD, DATE)
+        .agg(F.sum("count").alias("sent"), F.sum("same").alias("same"))
+    )
     matched = F.col("held").isNotNull()
     per_load = (
-        without_nan(loads)
-        .groupBy(*LOAD, DATE, figures)
-        .agg(F.count("*").alias("sent"))
-        .join(held_figures, [*FLEET_DAY, "figures"], "left")
-        .groupBy(*LOAD, DATE)
-        .agg(F.sum("sent").alias("sent"), F.sum("same").alias("same"))
-        .join(held_days, [*FLEET_DAY], "left")
+        lookup_join(sent_days, held_days, FLEET_DAY, "left")
         .groupBy(*LOAD)
         .agg(
             count_total(F.when(~matched, F.col("sent"))).alias("insert_rows"),
@@ -67,177 +59,3 @@ def preview_sync(table: DataFrame, loads: DataFrame) -> DataFrame:
     return lookup_join(per_load, held_by_fleet, [FLEET], "left").select(
         *LOAD, "insert_rows", "update_rows", "unchanged_rows", deleted, "refused"
     )
-
-
-def decide_loads(table: DataFrame, loads: DataFrame) -> DataFrame:
-    """Each load's ``status``, applied or refused, when a fleet's loads are merged in order.
-
-    A load is refused if it repeats a date that its fleet has at that moment, which depends on
-    the fate of earlier loads. Loads without a repeated date are applied outright. Every pass then
-    settles all loads whose fate no longer hangs on an open one, so the number of passes is the
-    longest chain of such dependencies, not the number of loads.
-    """
-    days = stash(loads.groupBy(*LOAD, DATE).agg((F.count(DATE) > 1).alias("repeated")))
-    # Only dates that some load repeats matter. The table claims them with a null load number.
-    claimants = days.unionByName(table.select(*FLEET_DAY), allowMissingColumns=True)
-    contested = days.where("repeated").select(*FLEET_DAY).distinct()
-    is_open = F.some("repeated").over(Window.partitionBy(*LOAD))
-    claims = checkpoint(
-        lookup_join(claimants, contested, FLEET_DAY, "left_semi")
-        .distinct()
-        .withColumn("status", F.when(is_open, "open").otherwise("applied"))
-    )
-    while not claims.where(F.col("status") == "open").isEmpty():
-        claims = checkpoint(_settle(claims))
-    refused = claims.where(F.col("status") == "refused").select(*LOAD, "status").distinct()
-    verdicts = days.select(*LOAD).distinct().join(refused, [*LOAD], "left")
-    return checkpoint(verdicts.fillna({"status": "applied"}))
-
-
-def apply_loads(table: DataFrame, loads: DataFrame) -> DataFrame:
-    """The table after merging, in order, loads that :func:`decide_loads` applied.
-
-    All loads are merged at once. A new date gets its rows from the first load that has it, and
-    every row ends with the figures of the last load that has its date, named in ``last_load_no``.
-    """
-    load, carried = F.col("last_load_no"), ("last_load_no", *MEASURES)
-    offered = loads.withColumnRenamed("load_no", "last_load_no").withColumn("offered", F.lit(True))
-    table_days = table.select(*FLEET_DAY).distinct().withColumn("in_table", F.lit(True))
-    days = stash(
-        offered.where(F.col(DATE).isNotNull())
-        .groupBy(*FLEET_DAY)
-        .agg(F.min(load).alias("first_load_no"), F.max(F.struct(*carried)).alias("last"))
-        .join(table_days, [*FLEET_DAY], "left")
-    )
-    from_table = F.col("offered").isNull()
-    brings_date = F.col("in_table").isNull() & (load == F.col("first_load_no"))
-    updated = F.col("last").isNotNull() & (from_table | (F.col("last.last_load_no") > load))
-    rows = table.unionByName(offered, allowMissingColumns=True)
-    return (
-        lookup_join(rows, days, FLEET_DAY, "left", stored=True)
-        .where(from_table | brings_date | F.col(DATE).isNull())
-        .withColumns({c: F.when(updated, F.col(f"last.{c}")).otherwise(F.col(c)) for c in carried})
-        .select(*table.columns)
-    )
-
-
-def figure_history(
-    table: DataFrame, loads: DataFrame, max_states_per_task: int = MAX_STATES_PER_TASK
-) -> DataFrame:
-    """Every version that a day's figures went through, and the loads between which it held."""
-    rows = table.unionByName(loads, allowMissingColumns=True).where(F.col(DATE).isNotNull())
-    states = one_row_per_key(rows, (*FLEET_DAY, "load_no")).select(
-        *FLEET_DAY, F.col("load_no").alias("from_load_no"), F.struct(*MEASURES).alias("figures")
-    )
-    lowest, highest = loads.agg(F.min("load_no"), F.max("load_no")).first()
-    if lowest is None or highest - lowest < max_states_per_task:
-        versions = _versions(states, FLEET_DAY)
-    else:
-        versions = _versions_by_slice(stash(states))
-    version_no = F.col("version_no").cast("bigint")
-    return versions.select(*FLEET_DAY, version_no, "figures.*", "from_load_no", "to_load_no")
-
-
-def revenue_metrics(days: DataFrame) -> DataFrame:
-    """Add daily change, rolling mean and weekly total to one row per fleet and date."""
-    revenue = Series(by=[FLEET])
-    return days.withColumns(
-        {
-            "revenue_diff_day": revenue.change(),
-            "rolling_avg_7d_revenue": revenue.rolling_mean(),
-            "weekly_revenue": revenue.weekly_total(),
-        }
-    )
-
-
-def affected_metrics(stored: DataFrame, loads: DataFrame) -> DataFrame:
-    """Those rows of stored :func:`revenue_metrics` that new loads affect, with their new values.
-
-    A row is affected if its revenue is new or changed, if such a row is among the six before it,
-    or if one shares its ISO week. Fleets without a change are neither sorted nor rewritten.
-    """
-    old = stored.select(*FLEET_DAY, "total_revenue")
-    loaded = latest_figures(loads).select(*FLEET_DAY, F.col("total_revenue").alias("new_revenue"))
-    changes = stash(
-        loaded.join(old.withColumn("known", F.lit(True)), [*FLEET_DAY], "left")
-        .where(F.col("known").isNull() | ~F.col("new_revenue").eqNullSafe(F.col("total_revenue")))
-        .select(*FLEET_DAY, F.col("new_revenue").alias("total_revenue"))
-    )
-    series = (
-        lookup_join(old, changes.select(FLEET).distinct(), [FLEET], "left_semi")
-        .withColumn("is_changed", F.lit(False))
-        .unionByName(changes.withColumn("is_changed", F.lit(True)))
-        .repartition(FLEET)
-        .groupBy(*FLEET_DAY)
-        .agg(
-            F.max("is_changed").alias("is_changed"),
-            F.max_by("total_revenue", "is_changed").alias("total_revenue"),
-        )
-    )
-    recent = Window.partitionBy(FLEET).orderBy(DATE).rowsBetween(-6, Window.currentRow)
-    week = Window.partitionBy(FLEET).orderBy(week_start(DATE)).rangeBetween(0, 0)
-    affected = F.max("is_changed").over(recent) | F.max("is_changed").over(week)
-    return revenue_metrics(series).withColumn("keep", affected).where("keep").drop("keep")
-
-
-def _settle(claims: DataFrame) -> DataFrame:
-    """The claims, with every open load settled whose fate the present statuses force."""
-    load, status, repeated = F.col("load_no"), F.col("status"), F.col("repeated")
-    holders = claims.groupBy(*FLEET_DAY).agg(
-        F.some(load.isNull()).alias("in_table"),
-        F.min(F.when(status == "applied", load)).alias("first_certain"),
-        F.min(F.when(status != "refused", load)).alias("first_possible"),
-    )
-    of_load = Window.partitionBy(*LOAD)
-    clashes = repeated & (F.col("in_table") | (F.col("first_certain") < load))
-    may_clash = repeated & (F.col("first_possible") < load)
-    settled = (
-        F.when(F.some(clashes).over(of_load), "refused")
-        .when(F.some(may_clash).over(of_load), "open")
-        .otherwise("applied")
-    )
-    judged = lookup_join(claims, holders, FLEET_DAY).withColumn("status", settled)
-    return judged.select(*claims.columns)
-
-
-def _versions(states: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The states that differ from the one before them, numbered and linked within ``keys``."""
-    in_order = Window.partitionBy(*keys).orderBy("from_load_no")
-    starts = ~F.lag("figures").over(in_order).eqNullSafe(F.col("figures"))
-    links = {
-        "version_no": F.row_number().over(in_order),
-        "to_load_no": F.lead("from_load_no").over(in_order),
-    }
-    return states.withColumn("starts", starts).where("starts").withColumns(links)
-
-
-def _versions_by_slice(states: DataFrame) -> DataFrame:
-    """Versions found within slices of the load numbers, then stitched at the slices' borders."""
-    keys = (*FLEET_DAY, SLICE)
-    place = F.coalesce(F.col("from_load_no").cast("double"), F.lit(float("-inf")))
-    local = stash(_versions(slice_by_range(states.withColumn("place", place), "place"), keys))
-
-    number, in_order = F.col("version_no"), Window.partitionBy(*FLEET_DAY).orderBy(SLICE)
-    ends = local.groupBy(*keys).agg(
-        F.count("*").alias("found"),
-        F.min_by("figures", number).alias("opening"),
-        F.max_by("figures", number).alias("closing"),
-        F.max(F.when(number == 1, F.col("from_load_no"))).alias("first_start"),
-        F.max(F.when(number == 2, F.col("from_load_no"))).alias("second_start"),
-    )
-    # A slice that opens with the figures that the one before closed with starts no version.
-    continued = F.lag("closing").over(in_order).eqNullSafe(F.col("opening")).cast("int")
-    start = F.when(F.col("continued") == 1, F.col("second_start")).otherwise(F.col("first_start"))
-    later = Window.partitionBy(*FLEET_DAY).orderBy(F.desc(SLICE))
-    borders = ends.withColumn("continued", continued).select(
-        *keys,
-        "continued",
-        (F.sum(F.col("found") - F.col("continued")).over(in_order) - F.col("found")).alias("shift"),
-        F.min(start).over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("next_start"),
-    )
-    stitched = {
-        "version_no": number + F.col("shift"),
-        "to_load_no": F.coalesce("to_load_no", "next_start"),
-    }
-    started = lookup_join(local, borders, keys).where(number > F.col("continued"))
-    return started.withColumns(stitched)

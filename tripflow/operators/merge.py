@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripflow.errors import AmbiguousMergeError
 from tripflow.operators.casting import require_columns
 from tripflow.operators.joins import lookup_join
-from tripflow.sources.scratch import stash
+from tripflow.scratch import stash
 
 
 def ambiguous_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import lookup_join, shuffle_partitions
-from tripflow.sources.scratch import checkpoint
+from tripflow.scratch import checkpoint
 
 SLICE = "_slice"
 MIN_SLICES, MAX_SLICES = 2**7, 2**15

@@ -9,7 +9,7 @@ from tripflow.functions.numeric import is_finite
 from tripflow.operators.ordering import running_totals, slice_by_range
 from tripflow.operators.rollups import by_day
 from tripflow.schemas import DATE
-from tripflow.sources.scratch import stash
+from tripflow.scratch import stash
 
 
 def robust_daily_distance(trips: DataFrame, reach_miles: float = 2.0) -> DataFrame:

@@ -15,7 +15,7 @@ from tripflow.operators.joins import lookup_join
 from tripflow.operators.ordering import order_statistics, slice_by_range
 from tripflow.operators.rollups import LEAN_MEASURES, daily_metrics, measures
 from tripflow.schemas import DATE, PICKUP
-from tripflow.sources.scratch import checkpoint, stash
+from tripflow.scratch import checkpoint, stash
 
 ZONE = "pulocationid"
 ROUTE = ("pulocationid", "dolocationid")

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from tripflow.errors import BackfillShortError, VerificationError
 from tripflow.functions.trips import is_complete
 from tripflow.operators.cleaning import drop_incomplete
+from tripflow.operators.months import calendar_months, month_list
 from tripflow.operators.ordering import first_rows
 from tripflow.operators.rollups import LEAN_MEASURES, added_up, daily_revenue
 from tripflow.schemas import MONTH
-from tripflow.sources.deliveries import Deliveries, month_list, open_deliveries
+from tripflow.sources.deliveries import Deliveries, open_deliveries
 from tripflow.sources.frames import small_frame
 from tripflow.sources.lake import Lake, read_or_empty
 
@@ -235,10 +236,3 @@ def backfill_from(
     """
     backfill = Backfill(open_deliveries(lake.spark, data_folder), lake)
     return backfill.run(calendar_months(start, max_attempts), months)
-
-
-def calendar_months(start: str, count: int) -> list[str]:
-    """``count`` consecutive months as ``YYYY-MM``, beginning with ``start``."""
-    year, month = map(int, start.split("-"))
-    first = year * 12 + month - 1
-    return [f"{index // 12:04d}-{index % 12 + 1:02d}" for index in range(first, first + count)]

@@ -6,15 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators import loads as load_operators
 from tripflow.operators import merge
-from tripflow.operators.casting import conform
+from tripflow.operators.history import figure_history
+from tripflow.operators.incremental import affected_metrics, revenue_metrics
 from tripflow.operators.joins import lookup_join
-from tripflow.operators.loads import LOAD
+from tripflow.operators.loads import newest_loads
+from tripflow.operators.replay import apply_loads, decide_loads
 from tripflow.operators.rollups import fleet_days
 from tripflow.operators.series import fact_metrics
-from tripflow.schemas import DATE, FLEET, FLEET_DAILY, FLEET_DAY
-from tripflow.sources.scratch import temporary_stashes
+from tripflow.schemas import DATE, FLEET, FLEET_DAILY, FLEET_DAY, LOAD
+from tripflow.scratch import temporary_stashes
 from tripflow.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -61,7 +62,7 @@ def sync_newest_loads(warehouse: Warehouse, loads: DataFrame) -> FleetSync:
     table = fleet_table(warehouse)
     current = table.read()
     staging = warehouse.table("fleet_trips_staging", FLEET_DAILY).replace(
-        load_operators.newest_loads(loads)
+        newest_loads(loads)
     )
     clashes = merge.ambiguous_keys(current, staging, FLEET_DAY).groupBy(FLEET)
     refused = warehouse.table("fleet_refusals").replace(
@@ -75,13 +76,6 @@ def sync_newest_loads(warehouse: Warehouse, loads: DataFrame) -> FleetSync:
     return FleetSync(synced, refused)
 
 
-def start_replay(warehouse: Warehouse, fleet_rows: DataFrame) -> None:
-    """Give :func:`replay_loads` its starting rows, unless it has a table already."""
-    table = replayed_table(warehouse)
-    if not table.exists():
-        table.replace(conform(fleet_rows, table.types))
-
-
 @temporary_stashes()
 def replay_loads(warehouse: Warehouse, loads: DataFrame, through: int | None = None) -> DataFrame:
     """Merge each fleet's waiting loads in order, up to load number ``through``; return the table.
@@ -95,18 +89,18 @@ def replay_loads(warehouse: Warehouse, loads: DataFrame, through: int | None = N
     decided_before = table.read_log(LOAD_VERDICT).select(*LOAD)
     waiting = lookup_join(due, decided_before, LOAD, "left_anti", stored=True)
 
-    verdicts = load_operators.decide_loads(current, waiting)
+    verdicts = decide_loads(current, waiting)
     if verdicts.isEmpty():
         return current
     applied = verdicts.where(F.col("status") == "applied").select(*LOAD)
     accepted = lookup_join(due, applied, LOAD, "left_semi", stored=True)
-    return table.replace(load_operators.apply_loads(current, accepted), log=verdicts)
+    return table.replace(apply_loads(current, accepted), log=verdicts)
 
 
 @temporary_stashes()
 def build_history(warehouse: Warehouse, fleet_rows: DataFrame, loads: DataFrame) -> DataFrame:
     """Rebuild the table of every version that each day's figures went through."""
-    history = load_operators.figure_history(fleet_rows, loads)
+    history = figure_history(fleet_rows, loads)
     return warehouse.table("fleet_history").replace(history)
 
 
@@ -118,7 +112,7 @@ def build_fleet_metrics(warehouse: Warehouse, fleet_rows: DataFrame) -> DataFram
 def build_revenue_metrics(warehouse: Warehouse, fleet_rows: DataFrame) -> DataFrame:
     """Build :func:`revenue_table` in full."""
     days = fleet_days(fleet_rows).select(*FLEET_DAY, "total_revenue")
-    return revenue_table(warehouse).replace(load_operators.revenue_metrics(days))
+    return revenue_table(warehouse).replace(revenue_metrics(days))
 
 
 @temporary_stashes()
@@ -126,7 +120,7 @@ def update_revenue_metrics(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
     """Upsert the rows of :func:`revenue_table` that ``loads`` affect, and return those rows."""
     table = revenue_table(warehouse)
     affected = warehouse.table("fleet_revenue_changes").replace(
-        load_operators.affected_metrics(table.read(), loads)
+        affected_metrics(table.read(), loads)
     )
     table.upsert(affected.drop("is_changed"), FLEET_DAY)
     return affected

@@ -7,16 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow import files
 from tripflow.errors import EmptyStageError
 from tripflow.functions.dates import month_label
 from tripflow.operators import estimates, rollups
+from tripflow.operators.months import month_list
 from tripflow.operators.quality import require_rows
 from tripflow.operators.zones import named_zone_days
 from tripflow.schemas import DATE, MONTH, TRIP
-from tripflow.sources import csv_files, files
-from tripflow.sources.deliveries import Deliveries, month_list
+from tripflow.scratch import checkpoint
+from tripflow.sources import csv_files
+from tripflow.sources.deliveries import Deliveries
 from tripflow.sources.lake import Lake, replace_folder
-from tripflow.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from tripflow.operators.quality import Expectations, check_tables
 from tripflow.operators.series import fact_kpis, fact_metrics
 from tripflow.plans.warehouse import daily_table
 from tripflow.schemas import DATE, MEASURES
-from tripflow.sources.scratch import checkpoint
+from tripflow.scratch import checkpoint
 from tripflow.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)

@@ -10,11 +10,12 @@ from tripflow.functions.trips import is_valid_trip
 from tripflow.operators import rollups
 from tripflow.operators.audits import row_diff
 from tripflow.operators.cleaning import clean_trips
+from tripflow.operators.months import in_months, months_of
 from tripflow.operators.quality import daily_changes
 from tripflow.schemas import MONTH
+from tripflow.scratch import checkpoint
 from tripflow.sources.frames import small_frame
-from tripflow.sources.lake import Lake, in_months, months_of, replace_folder
-from tripflow.sources.scratch import checkpoint
+from tripflow.sources.lake import Lake, replace_folder
 
 log = logging.getLogger(__name__)
 

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.operators.rollups import daily_metrics, fleet_days
 from tripflow.plans.bronze import CSV_FOLDER
 from tripflow.plans.warehouse import daily_table
+from tripflow.scratch import new_folder
 from tripflow.sources.csv_files import write_files
 from tripflow.sources.inputs import read_input
 from tripflow.sources.lake import Lake
-from tripflow.sources.scratch import new_folder
 from tripflow.sources.tables import Warehouse
 
 
@@ -46,7 +46,7 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose final table starts out as past loads left it."""
     warehouse = new_warehouse(spark)
-    daily_table(warehouse).replace(read_input(spark, data_dir, "daily_warehouse"))
+    daily_table(warehouse).create(read_input(spark, data_dir, "daily_warehouse"))
     return warehouse
 
 

@@ -18,7 +18,7 @@ def fleet_warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync every fleet with its newest load; return the table's rows with what befell them."""
     warehouse = new_warehouse(spark)
     rows, loads = fleet_rows_and_loads(spark, data_dir)
-    fleets.fleet_table(warehouse).replace(rows)
+    fleets.fleet_table(warehouse).create(rows)
     return fleets.sync_newest_loads(warehouse, loads).rows
 
 
@@ -69,7 +69,7 @@ def fleet_load_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the backlog of loads in two runs: the oldest loads, a stop, then all the rest."""
     warehouse = new_warehouse(spark)
     rows, loads = fleet_rows_and_loads(spark, data_dir)
-    fleets.start_replay(warehouse, rows)
+    fleets.replayed_table(warehouse).create(rows)
     fleets.replay_loads(warehouse, loads, through=loads.agg(F.min("load_no")).first()[0])
     return fleets.replay_loads(warehouse, loads)
 

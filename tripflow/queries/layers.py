@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.trips import is_complete
+from tripflow.operators.months import months_of
 from tripflow.operators.ordering import first_rows
 from tripflow.plans import backfill, gold, reissues, silver
 from tripflow.plans.medallion import run_medallion
@@ -11,7 +12,6 @@ from tripflow.queries.common import loaded_warehouse, new_lake, raw_trips
 from tripflow.schemas import DAILY, MONTH, PICKUP
 from tripflow.sources.deliveries import TableDeliveries, open_deliveries
 from tripflow.sources.inputs import input_path, read_input
-from tripflow.sources.lake import months_of
 
 
 def silver_from_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

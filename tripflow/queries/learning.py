@@ -10,7 +10,7 @@ from tripflow.operators import anomalies, smoothing
 from tripflow.queries import sql_parts as sql
 from tripflow.queries.common import fleet_series, raw_trips
 from tripflow.schemas import FLEET
-from tripflow.sources.scratch import checkpoint
+from tripflow.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 

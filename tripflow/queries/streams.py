@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.queries import sql_parts as sql
 from tripflow.queries.common import fleet_rows_and_loads, new_lake, new_warehouse, raw_trips
 from tripflow.schemas import DAILY
+from tripflow.scratch import new_folder
 from tripflow.sources.inputs import read_input
-from tripflow.sources.scratch import new_folder
 from tripflow.streaming.closing import DailyClose
 from tripflow.streaming.fleets import LoadUpsert, RevenueAlerts
 from tripflow.streaming.ingest import CsvIngest, SilverIngest

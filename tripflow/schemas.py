@@ -72,7 +72,10 @@ DAILY_SUMMARY = {
 
 FLEET_DAILY = {FLEET: "bigint", **DAILY}
 FLEET_LOAD = {FLEET: "bigint", "load_no": "bigint", **DAILY}
+
+# The columns that identify a day of a fleet, and a load.
 FLEET_DAY = (FLEET, DATE)
+LOAD = (FLEET, "load_no")
 
 
 def ddl(types: Types) -> str:

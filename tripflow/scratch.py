@@ -8,8 +8,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow import files
 from tripflow.errors import PipelineError
-from tripflow.sources import files
 
 SETTING = "spark.checkpoint.dir"
 

@@ -12,13 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripflow import files
 from tripflow.operators import csv_lines
 from tripflow.operators.joins import lookup_join, shuffle_partitions
+from tripflow.operators.months import MONTH_IN_NAME, in_months, months_of
 from tripflow.schemas import CSV_LINE, MONTH, TRIP, ZONE, Types, ddl, quoted
-from tripflow.sources import files
-from tripflow.sources.deliveries import MONTH_IN_NAME
-from tripflow.sources.lake import in_months, months_of
-from tripflow.sources.scratch import checkpoint, stash
+from tripflow.scratch import checkpoint, stash
 
 # A piece holds between about 1 MB and 100 MB of text.
 MIN_PIECE_LINES, MAX_PIECE_LINES = 10_000, 1_000_000
@@ -95,13 +94,17 @@ def parse_unnumbered(text: DataFrame, types: Types = TRIP) -> DataFrame:
 
     This suits a caller that drops lines without a valid number or time, and thereby the headers.
     """
-    headers = (
-        _in_read_order(text.where(F.col("split_start") == 0))
-        .groupBy("path")
-        .agg(F.min_by("line_text", "read_order").alias("header"))
+    lines, opens_file = _in_read_order(text), F.col("split_start") == 0
+    header = F.min_by(F.when(opens_file, F.col("line_text")), "read_order").alias("header")
+    splits = checkpoint(
+        lines.withColumn("task", F.spark_partition_id())
+        .groupBy("path", "split_start", "task")
+        .agg(header, F.count("*").alias("lines"))
     )
-    layouts = headers.select("path", *csv_lines.header_layout("header", types))
-    return csv_lines.parse_lines(lookup_join(_in_read_order(text), layouts, ["path"]), types)
+    if _is_lopsided(splits):
+        lines = lines.repartition(shuffle_partitions(lines), "read_order")
+    layouts = splits.where(opens_file).select("path", *csv_lines.header_layout("header", types))
+    return csv_lines.parse_lines(lookup_join(lines, layouts, ["path"], stored=True), types)
 
 
 def parse_files(text: DataFrame, types: Types = TRIP) -> ParsedFiles:
@@ -167,6 +170,16 @@ def _in_read_order(text: DataFrame) -> DataFrame:
     return text.withColumn("read_order", F.monotonically_increasing_id())
 
 
+def _is_lopsided(splits: DataFrame) -> bool:
+    """Whether one task reads far more than its share, as happens with a large compressed file.
+
+    Parsing costs several times as much as a shuffle, so it then pays to spread the lines first.
+    """
+    tasks = splits.groupBy("task").agg(F.sum("lines").alias("lines"))
+    most, total = tasks.agg(F.max("lines"), F.sum("lines")).fillna(0).first()
+    return most > 2 * max(total / shuffle_partitions(splits), MIN_PIECE_LINES)
+
+
 def _splits(stored: DataFrame) -> DataFrame:
     """Per split, its file and month, and what turns its read order into line numbers."""
     sizes = stored.groupBy("path", "split_start").agg(

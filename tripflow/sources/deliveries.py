@@ -10,14 +10,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow import files
 from tripflow.errors import EmptyStageError
 from tripflow.operators.casting import conform
+from tripflow.operators.months import MONTH_IN_NAME, in_months, month_list, months_of
 from tripflow.schemas import MONTH, RAW_TRIP
-from tripflow.sources import files
 from tripflow.sources.frames import small_frame
-from tripflow.sources.lake import in_months, months_of
-
-MONTH_IN_NAME = r"(?<![0-9])([0-9]{4}-[0-9]{2})(?![0-9])"
 
 
 class Deliveries(Protocol):
@@ -84,6 +82,8 @@ class FolderDeliveries:
 
 def open_deliveries(spark: SparkSession, path: str) -> Deliveries:
     """The deliveries at a path, be it a folder of monthly entries or a single table."""
+    if not files.exists(spark, path):
+        raise EmptyStageError(f"nothing was delivered at {path}")
     folder = FolderDeliveries(spark, path)
     if folder.months():
         return folder
@@ -101,11 +101,6 @@ def read_months(
     return source.read(months).select(*columns)
 
 
-def month_list(months: str | Iterable[str]) -> list[str]:
-    """One month or several as an ascending list without repeats."""
-    return [months] if isinstance(months, str) else sorted(set(months))
-
-
 def _number_rows(scans: list[DataFrame], month: str) -> list[DataFrame]:
     """Give a month's rows a ``row_seq`` in file order: month, then file, then row in the file."""
     year, number = map(int, month.split("-"))

@@ -8,6 +8,7 @@ the database itself converts them to and from its ``TIMESTAMP`` columns.
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tripflow.errors import PipelineError, VerificationError
 from tripflow.operators.casting import retype
 from tripflow.schemas import Types, ddl
-from tripflow.sources.scratch import new_folder
+from tripflow.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +52,9 @@ def session_database(spark: SparkSession) -> Database:
         return Database(url)
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise PipelineError(f"set {URL_SETTING} to a database that all executors can reach")
-    return Database(f"jdbc:derby:{new_folder(spark, 'database').removeprefix('file:')};create=true")
+    folder = urlsplit(new_folder(spark, "database"))
+    place = folder.path if folder.scheme in ("", "file") else f"memory:{folder.path}"
+    return Database(f"jdbc:derby:{place};create=true")
 
 
 def read_query(spark: SparkSession, database: Database, query: str) -> DataFrame:

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow import schemas
+from tripflow import files, schemas
 from tripflow.errors import VerificationError
+from tripflow.operators.months import in_months
 from tripflow.schemas import DATE, MONTH, Types, ddl
-from tripflow.sources import files
 from tripflow.sources.frames import small_frame
 
 # Full and lean gold lie apart, so that a lean file can never be merged as a full one.
@@ -30,16 +30,6 @@ LAYOUT = {
 }
 
 
-def months_of(df: DataFrame) -> list[str]:
-    """The source months in a frame, ascending. The calendar bounds their number."""
-    return sorted(month for (month,) in df.select(MONTH).distinct().collect())
-
-
-def in_months(df: DataFrame, months: Iterable[str]) -> DataFrame:
-    """The rows of these months; a partitioned source opens no other month's files."""
-    return df.where(F.col(MONTH).isin(list(months)))
-
-
 def read_or_empty(spark: SparkSession, path: str, types: Types) -> DataFrame:
     """A Parquet folder in declared column order; no rows if nothing was written there yet."""
     if not files.exists(spark, path):

@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow import files
 from tripflow.errors import EmptyStageError
+from tripflow.operators.casting import conform
 from tripflow.schemas import DATE, Types, ddl, quoted
-from tripflow.sources import files
 from tripflow.sources.frames import small_frame
 
 # A version holds either the whole table or only the years that it changed.
@@ -99,6 +100,11 @@ class Table:
                 break
         return sorted(newest.values())
 
+    def create(self, rows: DataFrame) -> None:
+        """Start the table with ``rows``, unless it exists. Declared columns they lack are null."""
+        if not self.exists():
+            self.replace(conform(rows, self.types) if self.types else rows)
+
     def replace(
         self,
         rows: DataFrame,

@@ -12,9 +12,9 @@ from tripflow.operators.casting import without_nan
 from tripflow.operators.cleaning import TRIP_IDENTITY, keep_positive, with_duration
 from tripflow.operators.joins import fits_broadcast
 from tripflow.schemas import CSV_TRIP, DURATION, MALFORMED_LINE, MONTH, TRIP
+from tripflow.scratch import temporary_stashes
 from tripflow.sources.csv_files import parse_files
 from tripflow.sources.lake import Lake
-from tripflow.sources.scratch import temporary_stashes
 from tripflow.streaming.sinks import BatchTable
 
 _PICKUP_MONTH = "pickup_month"

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from tripflow.operators.months import in_months, months_of
 from tripflow.schemas import Types, ddl
 from tripflow.sources import csv_files
-from tripflow.sources.lake import in_months, months_of
 
 Job = Callable[[DataFrame], DataStreamWriter]
 

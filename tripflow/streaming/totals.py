@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tripflow.operators.rollups import LEAN_MEASURES, added_up, daily_metrics, daily_revenue
 from tripflow.operators.zones import with_borough
 from tripflow.schemas import DATE
-from tripflow.sources.scratch import checkpoint
+from tripflow.scratch import checkpoint
 from tripflow.sources.tables import Table
 
 ROLLING_WEEK = {
