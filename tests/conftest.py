@@ -35,6 +35,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": zone,
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.checkpoint.dir": str(folder / "scratch"),
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": " ".join(java_options),

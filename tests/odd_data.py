@@ -23,7 +23,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_ODD_TEXTS = ["", " ", " N ", "n", 'a "b", c', "back\\slash", "\\N", "null", "ñ🚕ß", "two\nlines"]
+_ODD_TEXTS = ["", " ", " N ", "n", 'a "b", c', "back\\slash", "\\N", "null", "ñ🚕ß", "a\r\nb\rc"]
 _ODD_TIMES = [
     "2021-03-14 01:55:00.000001",
     "2021-03-14 02:30:00",

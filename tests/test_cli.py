@@ -6,6 +6,7 @@ from tests.builders import day, figures, frame, in_month, series_frame, trips_fr
 from tests.compare import assert_rows
 from tripflow.cli import main
 from tripflow.plans.warehouse import daily_table
+from tripflow.queries.catalog import all_queries
 from tripflow.schemas import DATE, FLEET_LOAD
 from tripflow.sources import jdbc
 
@@ -16,7 +17,7 @@ def run(spark, lake, warehouse, tmp_path):
     trips.write.parquet(str(tmp_path / "trips"))
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "trips_2021-01.csv").write_text("trip_distance,fare_amount\n1,5\n")
-    (tmp_path / "zones.csv").write_text('LocationID,Borough,Zone,service_zone\n1,"A, B",C,D\n')
+    (tmp_path / "zones.csv").write_text('LocationID,Borough,Zone,service_zone\r\n1,"A, B",C,D')
     folders = {"lake": lake.folder, "warehouse": warehouse.folder, "here": tmp_path}
     return lambda line: main(line.format(**folders).split())
 
@@ -80,6 +81,12 @@ def test_a_query_is_written_where_asked(spark, run, odd_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "cards")).count() == 4
 
 
+def test_every_query_says_what_it_does(run, capsys):
+    with pytest.raises(SystemExit):
+        run("--list-queries")
+    assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
+
+
 def test_a_malformed_month_is_refused(run):
     with pytest.raises(SystemExit):
         run("gold --lake {lake} --trips {here}/trips --months 2021-13")

@@ -69,6 +69,15 @@ def test_no_load_is_lost_or_applied_twice_across_a_crash(spark, warehouse):
         assert_rows(fleets.replay_loads(warehouse, undated), [(1, None, *figures(5.0), 1)])
 
 
+def test_a_refusal_is_logged_even_if_nothing_is_applied(spark, warehouse):
+    table = fleets.replayed_table(warehouse)
+    table.create(frame(spark, [(1, day(1), *figures(1.0))], FLEET_DAILY))
+    folders = table.folders()
+    fleets.replay_loads(warehouse, frame(spark, [(1, 7, day(1), *figures(2.0))] * 2, FLEET_LOAD))
+    assert_rows(table.read_log(fleets.LOAD_VERDICT), [(1, 7, "refused")])
+    assert table.folders() == folders
+
+
 def test_an_ambiguous_fleet_is_reported_and_does_not_stop_the_others(spark, warehouse):
     stored = [(fleet, day(1), *figures(1.0)) for fleet in (1, 2)]
     sent = [(fleet, 1, day(1), *figures(2.0)) for fleet in (1, 1, 2)]

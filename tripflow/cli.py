@@ -236,9 +236,19 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
 
 
+class _ListQueries(argparse.Action):
+    """Say what each ready-made query does, and exit."""
+
+    def __call__(self, parser: argparse.ArgumentParser, *_: object) -> None:
+        for name, query in all_queries().items():
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        parser.exit()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripflow", description=__doc__)
     parser.add_argument("--master", help="Spark master; omit it under spark-submit")
+    parser.add_argument("--list-queries", action=_ListQueries, nargs=0, help=_ListQueries.__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (command, required, optional) in _COMMANDS.items():
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)

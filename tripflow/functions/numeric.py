@@ -38,6 +38,11 @@ def safe_divide(numerator: ColumnOrName, divisor: ColumnOrName) -> Column:
     return F.when(is_finite(quotient), quotient)
 
 
+def ceil_div(count: Column, divisor: int) -> Column:
+    """The ceiling of ``count / divisor`` in integers, which stays exact where doubles would not."""
+    return F.call_function("div", count + (divisor - 1), F.lit(divisor))
+
+
 def relative_change(value: ColumnOrName, before: ColumnOrName) -> Column:
     """Growth from ``before`` to ``value`` as a fraction; null if ``before`` is zero."""
     return F.try_divide(as_column(value) - as_column(before), before)

@@ -1,11 +1,12 @@
 """Cheap answers about all trips, from summaries of bounded size and from samples."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.numeric import amount_total
+from tripflow.functions.numeric import amount_total, ceil_div
 from tripflow.functions.trips import pickup_date, trip_fingerprint
 from tripflow.operators.cleaning import keep_positive, with_duration
 from tripflow.operators.joins import lookup_join
@@ -101,10 +102,7 @@ def sample_each_day(trips: DataFrame, one_in: int = 10, seed: int = 0) -> DataFr
     """
     lot = F.xxhash64(F.lit(seed), "row_seq").alias("lot")
     entrants = trips.where(F.col(PICKUP).isNotNull()).select("*", pickup_date(), lot)
-
-    def drawn(size):
-        return F.call_function("div", size + one_in - 1, F.lit(one_in))
-
+    drawn = partial(ceil_div, divisor=one_in)
     lots = slice_by_hash(entrants.select(DATE, "lot"), "lot")
     limits = order_statistics(lots, [DATE], "lot", {"last_lot": drawn})
     day_rows = F.col("day_rows")

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import lookup_join, shuffle_partitions
@@ -139,7 +139,7 @@ def first_rows(df: DataFrame, count: int, order: str, per: Sequence[str] = ()) -
     return numbered.withColumn("position", F.col("position").cast("bigint"))
 
 
-def _up_to_cutoff(group, keys: Sequence[str], order: str) -> Column:
+def _up_to_cutoff(group: Row, keys: Sequence[str], order: str) -> Column:
     in_group = (F.col(key).eqNullSafe(group[key]) for key in keys)
     return reduce(operator.and_, in_group, F.col(order) <= group["_cutoff"])
 

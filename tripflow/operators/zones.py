@@ -3,13 +3,13 @@
 Trips are aggregated before any join or window, so the busiest zone is one row per day there.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.dates import iso_week, iso_year, month_number, week_start
-from tripflow.functions.numeric import HALF_CENT, count_total, relative_change, stable_sum
+from tripflow.functions.numeric import HALF_CENT, ceil_div, count_total, relative_change, stable_sum
 from tripflow.functions.trips import pickup_date
 from tripflow.operators.joins import lookup_join
 from tripflow.operators.ordering import order_statistics, slice_by_range
@@ -115,8 +115,8 @@ def duration_percentiles(silver: DataFrame, percents: Sequence[int] = (50, 90, 9
         F.try_divide(F.sum(minutes * trips), timed).alias("mean_minutes"),
     )
 
-    def position_of(percent: int):
-        return lambda size: F.call_function("div", size * percent + 99, F.lit(100))
+    def position_of(percent: int) -> Callable[[Column], Column]:
+        return lambda size: ceil_div(size * percent, 100)
 
     percentiles = order_statistics(
         slice_by_range(counts.where(minutes.isNotNull()), "minutes"),

@@ -46,7 +46,8 @@ def fleet_table(warehouse: Warehouse) -> Table:
 
 def replayed_table(warehouse: Warehouse) -> Table:
     """The fleet table of a warehouse that takes every load, with each row's ``last_load_no``."""
-    return warehouse.table("fleet_trips_replayed", {**FLEET_DAILY, "last_load_no": "bigint"})
+    types = {**FLEET_DAILY, "last_load_no": "bigint"}
+    return warehouse.table("fleet_trips_replayed", types, by_year=True)
 
 
 def revenue_table(warehouse: Warehouse) -> Table:
@@ -84,17 +85,16 @@ def replay_loads(warehouse: Warehouse, loads: DataFrame, through: int | None = N
     never looked at again, so the job can be stopped and given the same backlog at any time.
     """
     table = replayed_table(warehouse)
-    current = table.read()
     due = loads if through is None else loads.where(F.col("load_no") <= through)
     decided_before = table.read_log(LOAD_VERDICT).select(*LOAD)
     waiting = lookup_join(due, decided_before, LOAD, "left_anti", stored=True)
 
-    verdicts = decide_loads(current, waiting)
+    verdicts = decide_loads(table.read_years_of(waiting), waiting)
     if verdicts.isEmpty():
-        return current
+        return table.read()
     applied = verdicts.where(F.col("status") == "applied").select(*LOAD)
     accepted = lookup_join(due, applied, LOAD, "left_semi", stored=True)
-    return table.replace(apply_loads(current, accepted), log=verdicts)
+    return table.update(accepted, apply_loads, log=verdicts)
 
 
 @temporary_stashes()

@@ -27,7 +27,6 @@ _ZONE_OPTIONS = {
     "header": True,
     "escape": '"',
     "multiLine": True,
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

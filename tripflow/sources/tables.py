@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import files
@@ -118,21 +118,26 @@ class Table:
         """
         return self._commit(rows, _WHOLE, check, log)
 
+    def read_years_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows that could share a date with ``rows``; other years are not opened."""
+        if not self.by_year:
+            return self.read()
+        years = tuple(f"/{_YEAR}={year}" for (year,) in rows.select(_year()).distinct().collect())
+        return self._read([folder for folder in self.folders() if folder.endswith(years)])
+
     def update(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Store ``combine(current rows, changes)``, which may add and alter rows but not drop them.
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        log: DataFrame | None = None,
+    ) -> DataFrame:
+        """Store ``combine(current rows, changes)``, and return the whole table.
 
-        ``changes`` is read more than once, so pass a stored or checkpointed frame.
+        ``combine`` may add and alter rows, but not drop them or move them to another date.
+        ``changes`` is read more than once, so it should be cheap to compute.
         """
-        if not self.by_year:
-            self.replace(combine(self.read(), changes))
-            return
-        touched = changes.select(_year()).distinct().collect()
-        suffixes = tuple(f"/{_YEAR}={year}" for (year,) in touched)
-        if suffixes:
-            current = self._read([path for path in self.folders() if path.endswith(suffixes)])
-            self._commit(combine(current, changes), _CHANGED_YEARS)
+        rows = combine(self.read_years_of(changes), changes)
+        return self._commit(rows, _CHANGED_YEARS if self.by_year else _WHOLE, log=log)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Put ``changes`` in place of the rows with the same keys, in a table of unique keys."""
@@ -151,7 +156,14 @@ class Table:
         folders = self.folders()
         return self._publish(self._read(folders), folders)
 
-    def _commit(self, rows, marker, check=None, log=None) -> DataFrame:
+    def _commit(
+        self,
+        rows: DataFrame,
+        marker: str,
+        check: Callable[[DataFrame], None] | None = None,
+        log: DataFrame | None = None,
+    ) -> DataFrame:
+        """Write a new version, and only then the marker that makes it the current one."""
         version = f"{self.path}/v{max(self._version_numbers(), default=0) + 1:08d}"
         if self.types:
             rows = rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in self.types.items()))
@@ -203,5 +215,6 @@ class Table:
                 yield version, marker
 
 
-def _year():
+def _year() -> Column:
+    """The year under which a row is stored; 0 for rows without a date."""
     return F.coalesce(F.year(DATE), F.lit(0))
