@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
     zone = "America/New_York"
     java_options = [
         f"-Duser.timezone={zone}",
-        f"-Dderby.stream.error.file={folder / 'derby.log'}",
         # Test data is too small for the optimizing compiler to pay off.
         "-XX:TieredStopAtLevel=1",
         "-XX:ReservedCodeCacheSize=512m",

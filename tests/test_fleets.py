@@ -19,8 +19,8 @@ from tripflow.schemas import FLEET_DAILY, FLEET_DAY, FLEET_LOAD
 
 
 def replay_one_by_one(table_rows, load_rows):
-    """The final rows and each load's verdict, when loads are merged singly and in order."""
-    table, loads, verdicts = defaultdict(list), defaultdict(list), []
+    """The final rows and each load's decision, when loads are merged singly and in order."""
+    table, loads, decisions = defaultdict(list), defaultdict(list), []
     for fleet, *row in rows_of(table_rows):
         table[fleet].append((*row, None))
     for fleet, load_no, *row in rows_of(load_rows):
@@ -28,12 +28,12 @@ def replay_one_by_one(table_rows, load_rows):
     for (fleet, load_no), rows in sorted(loads.items()):
         held = {row[0] for row in table[fleet]} - {None}
         refused = any(n > 1 and date in held for date, n in Counter(r[0] for r in rows).items())
-        verdicts.append((fleet, load_no, "refused" if refused else "applied"))
+        decisions.append((fleet, load_no, "refused" if refused else "applied"))
         if not refused:
             updates = {row[0]: row for row in rows if row[0] in held}
             table[fleet] = [updates.get(row[0], row) for row in table[fleet]]
             table[fleet] += [row for row in rows if row[0] not in held]
-    return [(fleet, *row) for fleet, rows in table.items() for row in rows], verdicts
+    return [(fleet, *row) for fleet, rows in table.items() for row in rows], decisions
 
 
 def test_replay_equals_merging_one_by_one(spark, any_dir):
@@ -53,11 +53,11 @@ def test_replay_of_loads_whose_fates_hang_on_each_other(spark, warehouse):
     ]
     stored = [(fleet, day(rng.randrange(7)), *figures(1.0)) for fleet in range(1, 40)] * 2
     table, loads = frame(spark, stored, FLEET_DAILY), frame(spark, chain + tangle, FLEET_LOAD)
-    expected, verdicts = replay_one_by_one(table, loads)
+    expected, decisions = replay_one_by_one(table, loads)
 
     fleets.replayed_table(warehouse).create(table)
     assert_rows(fleets.replay_loads(warehouse, loads), expected)
-    assert_rows(fleets.replayed_table(warehouse).read_log(fleets.LOAD_VERDICT), verdicts)
+    assert_rows(fleets.replayed_table(warehouse).read_log(fleets.LOAD_DECISION), decisions)
 
 
 def test_no_load_is_lost_or_applied_twice_across_a_crash(spark, warehouse):
@@ -74,7 +74,7 @@ def test_a_refusal_is_logged_even_if_nothing_is_applied(spark, warehouse):
     table.create(frame(spark, [(1, day(1), *figures(1.0))], FLEET_DAILY))
     folders = table.folders()
     fleets.replay_loads(warehouse, frame(spark, [(1, 7, day(1), *figures(2.0))] * 2, FLEET_LOAD))
-    assert_rows(table.read_log(fleets.LOAD_VERDICT), [(1, 7, "refused")])
+    assert_rows(table.read_log(fleets.LOAD_DECISION), [(1, 7, "refused")])
     assert table.folders() == folders
 
 

@@ -1,4 +1,4 @@
-"""Learned models, judged on rows that they did not see."""
+"""Learned models, tested on rows that they did not see."""
 
 import random
 from datetime import date

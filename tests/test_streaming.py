@@ -15,7 +15,7 @@ from tripflow.streaming.closing import DailyClose
 from tripflow.streaming.fleets import LoadUpsert, RevenueAlerts
 from tripflow.streaming.ingest import CsvIngest, SilverIngest
 from tripflow.streaming.sinks import BatchTable
-from tripflow.streaming.totals import keep_daily_gold
+from tripflow.streaming.totals import keep_daily_gold, small_state
 
 
 def test_csv_files_are_ingested_once_across_a_crash(spark, lake, tmp_path):
@@ -49,6 +49,15 @@ def test_daily_gold_counts_a_crashed_batch_once_and_takes_late_trips(spark, ware
     assert_rows(table.read().selectExpr(f"year({DATE})", "total_trips"), [(2021, 2), (2030, 1)])
 
 
+def test_daily_state_has_few_partitions_in_a_wide_session(spark, warehouse, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "2000")
+    job = partial(keep_daily_gold, table=warehouse.table("days", DAILY))
+    with small_state(spark, partitions=2):
+        landing.replay_table([trips_frame(spark, [trip()])], job, str(tmp_path))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_silver_takes_each_trip_once_even_if_a_batch_is_repeated(spark, lake):
     job = SilverIngest(lake)
     first = [trip(extra=None), trip(at=None)]

@@ -184,7 +184,8 @@ def _stream_silver(spark: SparkSession, args: Namespace) -> bool:
 def _stream_gold(spark: SparkSession, args: Namespace) -> bool:
     """Update the live daily metrics with the Parquet trips that landed since the last run."""
     table = _warehouse(spark, args).table("live_daily_trips", DAILY)
-    return _drain_trips(spark, args, lambda trips: totals.keep_daily_gold(trips, table))
+    with totals.small_state(spark):
+        return _drain_trips(spark, args, lambda trips: totals.keep_daily_gold(trips, table))
 
 
 def _stream_close(spark: SparkSession, args: Namespace) -> bool:

@@ -17,7 +17,7 @@ from tripflow.functions.trips import trip_minutes
 from tripflow.learning.regression import log_bin
 from tripflow.schemas import MONTH, PICKUP
 
-# Each factor's name, the binned value that it judges, and the binned value that it is given.
+# Each factor's name, the binned value that it scores, and the binned value that it is given.
 FACTORS = {
     "distance": ("miles", None),
     "duration_for_distance": ("minutes", "miles"),

@@ -82,6 +82,6 @@ def find_rejects(trips: DataFrame) -> tuple[DataFrame, int]:
     reason = F.when(F.col("is_first").isNull(), "duplicate")
     for column, rule in VALIDITY_RULES.items():
         reason = reason.when(~is_positive(column).eqNullSafe(True), rule)
-    judged = without_nan(doubtful).join(firsts, "row_seq", "left")
-    rejects = judged.where(reason.isNotNull()).select(*trips.columns, reason.alias("reason"))
+    labelled = without_nan(doubtful).join(firsts, "row_seq", "left")
+    rejects = labelled.where(reason.isNotNull()).select(*trips.columns, reason.alias("reason"))
     return rejects, certain + clean_trips(doubtful).count()

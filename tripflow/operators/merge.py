@@ -76,7 +76,7 @@ def _delete(
     if scope:
         marked = lookup_join(rows, all_keyed, scope, "left")
         return marked.where(~(doomed & F.col("_all_keyed").eqNullSafe(True))).drop("_all_keyed")
-    verdict = all_keyed.first()[0]
-    if verdict is None:
+    every_row_keyed = all_keyed.first()[0]
+    if every_row_keyed is None:
         return rows.limit(0)
-    return rows.where(~doomed) if verdict else rows
+    return rows.where(~doomed) if every_row_keyed else rows

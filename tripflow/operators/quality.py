@@ -59,14 +59,14 @@ def check_non_empty(stages: Mapping[str, DataFrame]) -> DataFrame:
 def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column; ``failures`` counts the rows where it is null. One scan serves all."""
     nulls = df.agg(*(F.count_if(F.col(name).isNull()).alias(name) for name in columns))
-    return _with_verdict(nulls.unpivot([], [*columns], "column_name", "failures"))
+    return _with_outcome(nulls.unpivot([], [*columns], "column_name", "failures"))
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """One row; ``failures`` counts the non-null values that repeat, not the rows that hold them."""
     repeated = df.dropna(subset=column).groupBy(column).count().where(F.col("count") > 1)
     failures = repeated.agg(F.count("*").alias("failures"))
-    return _with_verdict(failures.select(F.lit(column).alias("column_name"), "failures"))
+    return _with_outcome(failures.select(F.lit(column).alias("column_name"), "failures"))
 
 
 def check_tables(
@@ -142,7 +142,7 @@ def duplicate_dates(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def reconcile(lake_days: DataFrame, table: DataFrame) -> DataFrame:
-    """Daily trips and revenue from the lake beside those in the warehouse, with a verdict."""
+    """Daily trips and revenue from the lake beside those in the warehouse, with a status."""
     held = one_row_per_key(table.where(F.col(DATE).isNotNull()), [DATE])
     sides = _side(lake_days, "lake").join(_side(held, "warehouse", "source_rows"), DATE, "full")
     status = (
@@ -175,7 +175,7 @@ def daily_changes(old_days: DataFrame, new_days: DataFrame) -> DataFrame:
     )
 
 
-def _with_verdict(results: DataFrame) -> DataFrame:
+def _with_outcome(results: DataFrame) -> DataFrame:
     return results.withColumn("passed", F.col("failures") == 0)
 
 

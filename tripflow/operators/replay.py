@@ -30,8 +30,8 @@ def decide_loads(table: DataFrame, loads: DataFrame) -> DataFrame:
         # A checkpoint would keep the plan's size estimate, which every pass squares.
         claims = stash(_settle(claims))
     refused = claims.where(F.col("status") == "refused").select(*LOAD, "status").distinct()
-    verdicts = days.select(*LOAD).distinct().join(refused, [*LOAD], "left")
-    return checkpoint(verdicts.fillna({"status": "applied"}))
+    decisions = days.select(*LOAD).distinct().join(refused, [*LOAD], "left")
+    return checkpoint(decisions.fillna({"status": "applied"}))
 
 
 def apply_loads(table: DataFrame, loads: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tripflow.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-LOAD_VERDICT = {FLEET: "bigint", "load_no": "bigint", "status": "string"}
+LOAD_DECISION = {FLEET: "bigint", "load_no": "bigint", "status": "string"}
 _REVENUE_METRICS = {
     FLEET: "bigint",
     DATE: "date",
@@ -81,20 +81,20 @@ def sync_newest_loads(warehouse: Warehouse, loads: DataFrame) -> FleetSync:
 def replay_loads(warehouse: Warehouse, loads: DataFrame, through: int | None = None) -> DataFrame:
     """Merge each fleet's waiting loads in order, up to load number ``through``; return the table.
 
-    Each load's verdict is logged in the same commit as its rows. A load that is in the log is
+    Each load's decision is logged in the same commit as its rows. A load that is in the log is
     never looked at again, so the job can be stopped and given the same backlog at any time.
     """
     table = replayed_table(warehouse)
     due = loads if through is None else loads.where(F.col("load_no") <= through)
-    decided_before = table.read_log(LOAD_VERDICT).select(*LOAD)
+    decided_before = table.read_log(LOAD_DECISION).select(*LOAD)
     waiting = lookup_join(due, decided_before, LOAD, "left_anti", stored=True)
 
-    verdicts = decide_loads(table.read_years_of(waiting), waiting)
-    if verdicts.isEmpty():
+    decisions = decide_loads(table.read_years_of(waiting), waiting)
+    if decisions.isEmpty():
         return table.read()
-    applied = verdicts.where(F.col("status") == "applied").select(*LOAD)
+    applied = decisions.where(F.col("status") == "applied").select(*LOAD)
     accepted = lookup_join(due, applied, LOAD, "left_semi", stored=True)
-    return table.update(accepted, apply_loads, log=verdicts)
+    return table.update(accepted, apply_loads, log=decisions)
 
 
 @temporary_stashes()

@@ -87,7 +87,7 @@ def gold_variants_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GOLD_VARIANTS_COMPARISON_SQL = f"""
 WITH {sql.SILVER},
-judged AS (
+marked AS (
     SELECT pickup_date, vendorid, total_amount,
         unnest(['raw', 'lean', 'complete', 'clean']) AS variant_name,
         unnest([true, vendorid IS NOT NULL AND total_amount IS NOT NULL, {sql.IS_COMPLETE},
@@ -97,7 +97,7 @@ SELECT pickup_date, variant_name, count(*) FILTER (kept) AS row_count,
     count(vendorid) FILTER (kept) AS total_trips,
     coalesce(fsum(total_amount) FILTER (kept), 0) AS total_revenue,
     row_count / count(*) AS kept_share
-FROM judged GROUP BY 1, 2
+FROM marked GROUP BY 1, 2
 """
 
 

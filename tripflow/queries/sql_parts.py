@@ -132,9 +132,9 @@ _MISFITS = " ".join(f"WHEN text_{c} IS NOT NULL AND {c} IS NULL THEN '{c}'" for
 CSV_PARSED = f"""{CSV_FIELDS},
 texts AS (SELECT *, len(cells) = len(lower_names) AS whole, {_TEXTS} FROM fields),
 typed AS (SELECT *, {_VALUES} FROM texts),
-judged AS (SELECT *, CASE WHEN NOT whole THEN NULL {_MISFITS} END AS bad_column FROM typed),
+marked AS (SELECT *, CASE WHEN NOT whole THEN NULL {_MISFITS} END AS bad_column FROM typed),
 parsed AS (
     SELECT *, CASE WHEN NOT whole THEN 'field_count'
         WHEN bad_column IS NOT NULL THEN 'bad_value' END AS reason
-    FROM judged),
+    FROM marked),
 sound AS (SELECT * FROM parsed QUALIFY count(reason) OVER (PARTITION BY file_name) = 0)"""

@@ -13,7 +13,7 @@ from tripflow.streaming.closing import DailyClose
 from tripflow.streaming.fleets import LoadUpsert, RevenueAlerts
 from tripflow.streaming.ingest import CsvIngest, SilverIngest
 from tripflow.streaming.landing import Job, by_loads, by_months, replay_csv, replay_table
-from tripflow.streaming.totals import ROLLING_WEEK, keep_daily_gold, keep_rolling_weeks
+from tripflow.streaming.totals import ROLLING_WEEK, keep_daily_gold, keep_rolling_weeks, small_state
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,8 @@ SELECT DISTINCT {sql.TRIP_COLUMNS}, trip_duration_min FROM trips WHERE {sql.IS_V
 def stream_daily_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily metrics table current as trips arrive, late ones included."""
     table = new_warehouse(spark).table("live_daily_trips", DAILY)
-    _replay_trips(spark, data_dir, partial(keep_daily_gold, table=table))
+    with small_state(spark):
+        _replay_trips(spark, data_dir, partial(keep_daily_gold, table=table))
     return table.read()
 
 
@@ -60,7 +61,8 @@ def stream_rolling_week_revenue(spark: SparkSession, data_dir: str) -> DataFrame
     """Keep each borough's sliding seven-day revenue current as trips arrive."""
     zones = read_input(spark, data_dir, "zone_lookup")
     table = new_warehouse(spark).table("live_borough_weeks", ROLLING_WEEK)
-    _replay_trips(spark, data_dir, partial(keep_rolling_weeks, zones=zones, table=table))
+    with small_state(spark):
+        _replay_trips(spark, data_dir, partial(keep_rolling_weeks, zones=zones, table=table))
     return table.read()
 
 

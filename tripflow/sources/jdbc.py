@@ -52,6 +52,9 @@ def session_database(spark: SparkSession) -> Database:
         return Database(url)
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise PipelineError(f"set {URL_SETTING} to a database that all executors can reach")
+    # Derby would otherwise leave a log file in the working directory.
+    java_properties = spark._jvm.java.lang.System.getProperties()
+    java_properties.putIfAbsent("derby.stream.error.field", "java.lang.System.err")
     folder = urlsplit(new_folder(spark, "database"))
     place = folder.path if folder.scheme in ("", "file") else f"memory:{folder.path}"
     return Database(f"jdbc:derby:{place};create=true")

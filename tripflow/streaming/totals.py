@@ -5,7 +5,10 @@ with a wrong year would move a watermark past every real day. The state is one r
 per day and borough, so the calendar bounds it anyway.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,6 +27,22 @@ ROLLING_WEEK = {
 }
 
 
+@contextmanager
+def small_state(spark: SparkSession, partitions: int = 8) -> Iterator[None]:
+    """Start the jobs of this module inside this block, to keep their state in few partitions.
+
+    A stream commits one state store per shuffle partition in every batch, and keeps that number
+    for life. A session sized for trips has thousands, although this state has a row per day.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def keep_daily_gold(trips: DataFrame, table: Table) -> DataStreamWriter:
     """After each batch, upsert the five measures of the dates that it changed into ``table``.
 
