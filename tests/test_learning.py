@@ -132,6 +132,16 @@ def test_every_trip_gets_a_finite_anomaly_score(spark, any_dir, trips):
     assert scores.anomaly_score.between(0, 1000).all()
 
 
+def test_absurd_readings_outrank_honest_long_trips_and_missing_values(spark):
+    absurd = [trip(trip_distance=90_000.0), trip(fare_amount=3000.0), trip(minutes=1400)]
+    long_trip = trip(minutes=60, trip_distance=20.0, fare_amount=73.0, total_amount=75.0)
+    harmless = [long_trip, trip(fare_amount=None, trip_distance=float("nan"))]
+    trips = trips_frame(spark, [*absurd, *harmless, *metered_trips(2000, at="2021-01-01 08:00")])
+    scores = surprise.score_trips(trips, surprise.fit_surprise(trips))
+    highest = scores.orderBy(F.desc("anomaly_score")).limit(len(absurd))
+    assert_rows(highest.select("row_seq"), [(1,), (2,), (3,)])
+
+
 def test_rare_mixes_of_ordinary_values_score_highest(spark):
     ordinary = {"at": "2021-05-03 12:00", "minutes": 27, "trip_distance": 9.0}
     ordinary |= {"fare_amount": 34.0, "total_amount": 36.0}

@@ -1,9 +1,9 @@
 """How unusual each trip is, learned from the trips themselves without labels.
 
-The model is a chain of conditional histograms: how common the distance is, how common the
-duration is for that distance, the fare for that distance, and so on. A trip's score is its
-surprise in bits, added up over these factors. A long trip with a fitting fare is therefore
+The model is a set of conditional histograms, its factors: the distance, the duration for that
+distance, the fare for that distance, and so on. A long trip with a fitting fare is therefore
 only mildly unusual, whereas an ordinary fare on an ordinary distance can still be a rare pair.
+A missing value is no evidence either way; the not-null audit reports those.
 """
 
 import operator
@@ -29,50 +29,56 @@ FACTORS = {
     "hour_for_zone": ("hour", "origin"),
 }
 
-# Zone numbers have no order. In all other histograms a bin lends this share of its count to its
-# neighbours, so that a trip just across a bin's edge is less surprising than one far from it.
-UNORDERED = ("origin", "destination")
-NEIGHBOUR_SHARE = 0.1
-
 # Every value falls into one of this many bins at most, which fixes the size of the model.
 BINS = 1024
 
+# Codes have no size, so one cannot be further from the usual than another.
+_CODES = ("origin", "destination", "hour")
+_NEGATIVE_BIN, _ZERO_BIN = 0, 1
+
 
 def fit_surprise(trips: DataFrame) -> DataFrame:
-    """One scan gives every histogram: per ``factor`` and ``cell``, its surprise in ``bits``.
+    """One scan gives every histogram: per ``factor`` and ``cell``, its ``surprise``.
 
-    Surprise is measured against the most common value under the same condition, so a typical
-    value adds nothing, however many values its factor has.
+    Surprise is 1 for each halving of the share of trips that are at least as rare, plus 1 for
+    each bin between a size and the most common one. The most common value thus has none.
     """
     cells = F.posexplode(F.array(*_cells())).alias("factor", "cell")
-    counts = _with_bins(trips).select(cells).groupBy("factor", "cell").count()
+    counts = _with_bins(trips).select(cells).dropna().groupBy("factor", "cell").count()
 
     histogram = Window.partitionBy("factor", F.expr(f"cell DIV {BINS}"))
-    neighbours = F.sum("count").over(histogram.orderBy("cell").rangeBetween(-1, 1)) - F.col("count")
-    shares = [0.0 if value in UNORDERED else NEIGHBOUR_SHARE for value, _ in FACTORS.values()]
-    density = F.col("count") + F.get(F.lit(shares), "factor") * neighbours
-    bits = F.log2(F.max("density").over(histogram) / F.col("density"))
-    return counts.withColumn("density", density).select("factor", "cell", bits.alias("bits"))
+    as_rare = F.sum("count").over(histogram.orderBy("count"))
+    rarity = F.log2(F.sum("count").over(histogram) / as_rare)
+
+    own_bin = F.col("cell") % BINS
+    usual_bin = F.max_by(own_bin, F.struct("count", "cell")).over(histogram)
+    has_size = F.get(F.lit([value not in _CODES for value, _ in FACTORS.values()]), "factor")
+    remoteness = F.when(has_size, F.abs(own_bin - usual_bin)).otherwise(0)
+    return counts.select("factor", "cell", (rarity + remoteness).alias("surprise"))
 
 
 def score_trips(trips: DataFrame, model: DataFrame) -> DataFrame:
     """Each trip's ``anomaly_score``, and the factor that adds most to it as ``main_reason``.
 
-    ``model`` is a stored :func:`fit_surprise`; a cell that it never saw counts as its rarest.
+    The score is the root of the summed squares of the factors' surprises, so one absurd value
+    outweighs several slightly rare ones. ``model`` is a stored :func:`fit_surprise`; a cell that
+    it never saw counts as its most surprising one.
     """
-    unseen = (model.agg(F.max("bits")).first()[0] or 0.0) + 1.0
+    unseen = model.agg(F.max("surprise")).first()[0] or 0.0
     scored = _with_bins(trips)
     for index, (name, cell) in enumerate(zip(FACTORS, _cells())):
-        # A factor has at most BINS**2 cells, whatever the number of trips.
-        histogram = F.broadcast(model.where(F.col("factor") == index).select("cell", "bits"))
+        # A factor has at most BINS * (BINS + 1) cells, whatever the number of trips.
+        histogram = F.broadcast(model.where(F.col("factor") == index).drop("factor"))
+        surprise = F.when(cell.isNull(), 0.0).otherwise(F.coalesce("surprise", F.lit(unseen)))
         scored = scored.join(histogram, cell == F.col("cell"), "left")
-        scored = scored.withColumn(name, F.coalesce("bits", F.lit(unseen))).drop("cell", "bits")
+        scored = scored.withColumn(name, surprise).drop("cell", "surprise")
     most = F.greatest(*FACTORS)
     reason = F.coalesce(*(F.when(F.col(name) == most, name) for name in FACTORS))
+    squares = (F.col(name) * F.col(name) for name in FACTORS)
     return scored.select(
         "row_seq",
         MONTH,
-        reduce(operator.add, map(F.col, FACTORS)).alias("anomaly_score"),
+        F.sqrt(reduce(operator.add, squares)).alias("anomaly_score"),
         reason.alias("main_reason"),
         most.alias("main_reason_score"),
     )
@@ -83,7 +89,8 @@ def _with_bins(trips: DataFrame) -> DataFrame:
         "miles": _size_bin(F.col("trip_distance")),
         "minutes": _size_bin(trip_minutes()),
         "fare": _size_bin(F.col("fare_amount")),
-        "tip": _size_bin(F.col("tip_amount")),
+        # Cash tips are not recorded, so only the size of a tip says something, not its absence.
+        "tip": _size_bin(F.nullif("tip_amount", F.lit(0.0))),
         "total": _size_bin(F.col("total_amount")),
         "origin": _code_bin(F.col("pulocationid")),
         "destination": _code_bin(F.col("dolocationid")),
@@ -93,18 +100,22 @@ def _with_bins(trips: DataFrame) -> DataFrame:
 
 
 def _cells() -> list[Column]:
+    """Each factor's cell. Trips that miss what a factor is given share a histogram of their own."""
     return [
-        F.col(given) * BINS + F.col(value) if given else F.col(value)
+        F.coalesce(given, F.lit(BINS)) * BINS + F.col(value) if given else F.col(value)
         for value, given in FACTORS.values()
     ]
 
 
 def _size_bin(value: Column) -> Column:
-    """Two bins per doubling. Missing, negative and zero values have bins without neighbours."""
+    """Two bins per doubling, above those for negative values and zero."""
     value = nan_to_null(value)
-    special = F.when(value.isNull(), 0).when(value < 0, 2).when(value == 0, 4)
-    return special.otherwise(6 + log_bin(value, 2, 0.125, 2.0**20))
+    return (
+        F.when(value < 0, _NEGATIVE_BIN)
+        .when(value == 0, _ZERO_BIN)
+        .when(value > 0, _ZERO_BIN + 1 + log_bin(value, 2, 0.125, 2.0**20))
+    )
 
 
 def _code_bin(code: Column) -> Column:
-    return F.coalesce(F.pmod(code, F.lit(BINS - 2)) + 2, F.lit(0)).cast("int")
+    return F.pmod(code, F.lit(BINS)).cast("int")
