@@ -55,11 +55,19 @@ def test_an_upsert_rewrites_only_the_years_that_it_touches(spark, warehouse):
     table.upsert(days(spark, d2=5.0, d400=6.0), [DATE])
     assert_rows(table.read(), days(spark, d0=1.0, d1=1.0, d2=5.0, d400=6.0))
     assert folder_of_2020 in table.folders()
+    assert_rows(warehouse.table("days").read(), table.read())
 
     table.replace(days(spark, d1=7.0))
     assert_rows(table.read(), days(spark, d1=7.0))
 
 
+def test_a_table_loses_no_rows_when_it_becomes_stored_by_year(spark, warehouse):
+    warehouse.table("days").replace(days(spark, d0=1.0, d1=1.0))
+    table = warehouse.table("days", DAILY, by_year=True)
+    table.upsert(days(spark, d2=5.0), [DATE])
+    assert_rows(table.read(), days(spark, d0=1.0, d1=1.0, d2=5.0))
+
+
 def test_other_sessions_find_a_table_through_the_catalog(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path), "published").table("days", DAILY, by_year=True)
     assert spark.newSession().table(table.publish()).isEmpty()

@@ -10,12 +10,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it is absent or a file."""
+def children(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
+    """The sorted names in a folder that match ``glob``; none if the folder is absent or a file."""
     system, location = locate(spark, folder)
     if not system.isDirectory(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    matching = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(glob))
+    return sorted(status.getPath().getName() for status in matching)
 
 
 def touch(spark: SparkSession, path: str) -> None:

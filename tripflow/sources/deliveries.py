@@ -17,6 +17,9 @@ from tripflow.operators.months import MONTH_IN_NAME, in_months, month_list, mont
 from tripflow.schemas import MONTH, RAW_TRIP
 from tripflow.sources.frames import small_frame
 
+# Spares fetching the name of every part file when the folder turns out to be one large table.
+_MAY_NAME_MONTH = "*[0-9]-[0-9][0-9]{,[!0-9A-Za-z]*}"
+
 
 class Deliveries(Protocol):
     """Where raw trips come from."""
@@ -67,7 +70,7 @@ class FolderDeliveries:
 
     def _entries(self) -> dict[str, list[str]]:
         entries = defaultdict(list)
-        for name in files.children(self.spark, self.folder):
+        for name in files.children(self.spark, self.folder, _MAY_NAME_MONTH):
             month = re.search(MONTH_IN_NAME, name)
             if month and not name.startswith(("_", ".")):
                 entries[month[1]].append(f"{self.folder}/{name}")

@@ -20,8 +20,8 @@ from tripflow.operators.casting import conform
 from tripflow.schemas import DATE, Types, ddl, quoted
 from tripflow.sources.frames import small_frame
 
-# A version holds either the whole table or only the years that it changed.
-_WHOLE, _CHANGED_YEARS = "_WHOLE", "_CHANGED_YEARS"
+# The marker says what a version holds: all rows in one folder, all years, or the changed years.
+_MARKERS = _ALL_ROWS, _ALL_YEARS, _CHANGED_YEARS = "_ALL_ROWS", "_ALL_YEARS", "_CHANGED_YEARS"
 _YEAR = "pickup_year"
 
 
@@ -62,6 +62,7 @@ class Table:
 
     With declared ``types`` it reads as empty until it is first written. With ``by_year`` it is
     stored by year of ``pickup_date``, and an update rewrites only the years that it touches.
+    A reader needs neither option.
     """
 
     warehouse: Warehouse
@@ -91,12 +92,11 @@ class Table:
         """The folders that hold the current rows. Rows anywhere else are safe to expire."""
         newest: dict[str, str] = {}
         for version, marker in self._completed():
-            if not self.by_year:
+            if marker == _ALL_ROWS:
                 return [f"{version}/rows"]
-            for year in files.children(self.spark, f"{version}/rows"):
-                if year.startswith(_YEAR):
-                    newest.setdefault(year, f"{version}/rows/{year}")
-            if marker == _WHOLE:
+            for year in files.children(self.spark, f"{version}/rows", f"{_YEAR}=*"):
+                newest.setdefault(year, f"{version}/rows/{year}")
+            if marker == _ALL_YEARS:
                 break
         return sorted(newest.values())
 
@@ -116,11 +116,11 @@ class Table:
         ``check`` is given the written rows before anyone else sees them, and stops the change
         by raising. ``log`` rows join :meth:`read_log` in the same instant as the change.
         """
-        return self._commit(rows, _WHOLE, check, log)
+        return self._commit(rows, _ALL_YEARS if self.by_year else _ALL_ROWS, check, log)
 
     def read_years_of(self, rows: DataFrame) -> DataFrame:
         """The current rows that could share a date with ``rows``; other years are not opened."""
-        if not self.by_year:
+        if not self._is_stored_by_year():
             return self.read()
         years = tuple(f"/{_YEAR}={year}" for (year,) in rows.select(_year()).distinct().collect())
         return self._read([folder for folder in self.folders() if folder.endswith(years)])
@@ -137,7 +137,9 @@ class Table:
         ``changes`` is read more than once, so it should be cheap to compute.
         """
         rows = combine(self.read_years_of(changes), changes)
-        return self._commit(rows, _CHANGED_YEARS if self.by_year else _WHOLE, log=log)
+        if self._is_stored_by_year():
+            return self._commit(rows, _CHANGED_YEARS, log=log)
+        return self.replace(rows, log=log)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Put ``changes`` in place of the rows with the same keys, in a table of unique keys."""
@@ -167,10 +169,10 @@ class Table:
         version = f"{self.path}/v{max(self._version_numbers(), default=0) + 1:08d}"
         if self.types:
             rows = rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in self.types.items()))
-        if self.by_year:
-            rows.withColumn(_YEAR, _year()).write.partitionBy(_YEAR).parquet(f"{version}/rows")
-        else:
+        if marker == _ALL_ROWS:
             rows.write.parquet(f"{version}/rows")
+        else:
+            rows.withColumn(_YEAR, _year()).write.partitionBy(_YEAR).parquet(f"{version}/rows")
         if log is not None:
             log.write.parquet(f"{version}/log")
         types = dict(rows.dtypes)
@@ -203,6 +205,10 @@ class Table:
             raise EmptyStageError(f"{self.path} holds no table")
         return small_frame(self.spark, [], types)
 
+    def _is_stored_by_year(self) -> bool:
+        _, marker = next(self._completed(), (None, _ALL_ROWS))
+        return marker != _ALL_ROWS
+
     def _version_numbers(self) -> list[int]:
         names = files.children(self.spark, self.path)
         return [int(name[1:]) for name in names if re.fullmatch(r"v\d{8}", name)]
@@ -211,7 +217,7 @@ class Table:
         """The folder and marker of each completed version, newest first."""
         for number in reversed(self._version_numbers()):
             version = f"{self.path}/v{number:08d}"
-            for marker in {_WHOLE, _CHANGED_YEARS} & set(files.children(self.spark, version)):
+            for marker in set(_MARKERS) & set(files.children(self.spark, version)):
                 yield version, marker
 
 
