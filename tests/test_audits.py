@@ -1,8 +1,8 @@
 """Audits on cases that the delivered tables are too tame for."""
 
-from tests.builders import trip, trips_frame
+from tests.builders import day, in_month, trip, trips_frame
 from tests.compare import assert_rows
-from tripflow.operators import audits
+from tripflow.operators import audits, drift, refunds
 from tripflow.operators.months import calendar_months
 
 
@@ -17,11 +17,26 @@ def test_each_of_many_equal_refunds_takes_its_own_charge(spark):
     charge = trip(vendorid=None)
     refund = charge | {"fare_amount": -10.0, "source_month": "2021-02"}
     other_fare = charge | {"fare_amount": 10.5}
-    pairs = audits.match_refunds(trips_frame(spark, [charge] * 500 + [refund] * 501 + [other_fare]))
+    trips = trips_frame(spark, [charge] * 500 + [refund] * 501 + [other_fare])
+    pairs = refunds.match_refunds(trips)
     expected = [(500 + turn, turn) for turn in range(1, 501)] + [(1001, None)]
     assert_rows(pairs.select("refund_seq", "charge_seq"), expected)
 
 
+def test_a_refund_takes_its_charge_out_of_silver_revenue_once(spark):
+    refund = trip(fare_amount=-10.0, total_amount=-12.0)
+    trips = trips_frame(spark, [trip(), trip(), refund, refund, trip(minutes=11)])
+    assert_rows(refunds.net_daily_revenue(trips), [(day(1), 24.0, 1, 12.0, 12.0)])
+
+
+def test_a_changed_unit_and_an_emptied_column_are_drift_but_one_odd_row_is_not(spark):
+    in_kilometres = in_month("2021-03", trip_distance=3.2, extra=None)
+    rows = [in_month("2021-01"), in_kilometres] * 100 + [in_month("2021-04", vendorid=6)]
+    drifted = drift.monthly_drift(trips_frame(spark, rows)).where("drifted").drop("drifted")
+    expected = [("2021-03", "2021-01", name, 1.0) for name in ("trip_distance", "extra")]
+    assert_rows(drifted, expected)
+
+
 def test_a_corrected_value_shows_as_one_trip_removed_and_one_added(spark):
     old = trips_frame(spark, [trip(), trip(tip_amount=None), trip(extra=1.0)])
     new = trips_frame(spark, [trip(extra=0.5), trip(tip_amount=float("nan")), trip()])

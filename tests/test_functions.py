@@ -79,6 +79,7 @@ def test_empty_text_is_a_value_and_nan_is_not(spark):
     assert rows_of(trips.select(is_complete())) == [(True,), (False,), (False,)]
 
 
+# The unfit texts are made up for the test.
 @pytest.mark.parametrize(
     ("kind", "fitting", "unfit"),
     [

@@ -17,12 +17,9 @@ from tripflow.functions.numeric import (
 from tripflow.functions.trips import is_complete, is_valid_trip, missing_columns, pickup_date
 from tripflow.operators.casting import without_nan
 from tripflow.operators.cleaning import TRIP_IDENTITY, count_copies
-from tripflow.operators.joins import lookup_join
 from tripflow.operators.months import months_of
-from tripflow.operators.ordering import with_position
 from tripflow.operators.rollups import LEAN_INPUTS, by_day
-from tripflow.schemas import DATE, DROPOFF, MONTH, PICKUP, TRIP
-from tripflow.scratch import stash
+from tripflow.schemas import DATE, MONTH, PICKUP, TRIP
 
 # The amounts that add up to a trip's total.
 AMOUNT_COMPONENTS = (
@@ -35,9 +32,6 @@ AMOUNT_COMPONENTS = (
     "congestion_surcharge",
 )
 
-# What a refund shares with the charge that it cancels, besides the size of the fare.
-REFUND_KEY = (PICKUP, DROPOFF, "vendorid", "pulocationid", "dolocationid")
-
 
 def stage_counts(trips: DataFrame) -> DataFrame:
     """Per month, the rows that survive each cleaning stage. One scan serves all stages."""
@@ -195,36 +189,6 @@ def amount_gaps(trips: DataFrame) -> DataFrame:
     )
 
 
-def match_refunds(trips: DataFrame) -> DataFrame:
-    """Each refund with the charge that it cancels, if one is left.
-
-    Among rows that can pair, the n-th refund takes the n-th charge. Joining on that position
-    makes the join one-to-one, however many copies of a trip there are.
-    """
-    fare, ride = F.col("fare_amount"), (*REFUND_KEY, "fare")
-    priced = trips.where((fare != 0) & ~F.isnan(fare)).select(
-        *REFUND_KEY,
-        F.abs(fare).alias("fare"),
-        (fare < 0).alias("is_refund"),
-        "row_seq",
-        nan_to_null("total_amount").alias("amount"),
-    )
-    # The hash only weeds out charges that no refund can claim; pairing compares the real values.
-    hashed = priced.withColumn("ride_hash", F.xxhash64(*ride))
-    refunded = hashed.where("is_refund").select("ride_hash").distinct()
-    candidates = stash(lookup_join(hashed, refunded, ["ride_hash"], "left_semi"))
-    numbered = with_position(candidates, [*ride, "is_refund"], "row_seq")
-    sides = {"refund": F.col("is_refund"), "charge": ~F.col("is_refund")}
-    pairs = numbered.groupBy(*ride, "position").agg(
-        *(
-            F.max(F.when(is_side, F.col(column))).alias(f"{side}_{suffix}")
-            for side, is_side in sides.items()
-            for column, suffix in (("row_seq", "seq"), ("amount", "amount"))
-        )
-    )
-    return pairs.where(F.col("refund_seq").isNotNull()).drop(*ride, "position")
-
-
 def unlisted_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The pickup and drop-off zones that trips name and the lookup lacks."""
     ends = ["pulocationid", "dolocationid"]

@@ -62,9 +62,9 @@ def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _with_outcome(nulls.unpivot([], [*columns], "column_name", "failures"))
 
 
-def check_unique(df: DataFrame, column: str) -> DataFrame:
+def check_unique(df: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
     """One row; ``failures`` counts the non-null values that repeat, not the rows that hold them."""
-    repeated = df.dropna(subset=column).groupBy(column).count().where(F.col("count") > 1)
+    repeated = df.dropna(subset=column).groupBy(*within, column).count().where(F.col("count") > 1)
     failures = repeated.agg(F.count("*").alias("failures"))
     return _with_outcome(failures.select(F.lit(column).alias("column_name"), "failures"))
 

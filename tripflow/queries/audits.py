@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.operators import audits
+from tripflow.operators import audits, drift, refunds
 from tripflow.queries import sql_parts as sql
 from tripflow.queries.common import raw_trips
 from tripflow.schemas import TRIP
@@ -114,23 +114,23 @@ checked AS (
     FROM trips WHERE total_amount IS NOT NULL)
 SELECT source_month, vendorid, count(*) AS checked_rows, count(*) FILTER (gap > 0.005) AS over_rows,
     count(*) FILTER (gap < -0.005) AS under_rows,
-    coalesce(fsum(abs(gap)) FILTER (abs(gap) > 0.005), 0) AS gap_amount
+    coalesce(sum(abs(gap)) FILTER (abs(gap) > 0.005), 0) AS gap_amount
 FROM checked GROUP BY 1, 2
 """
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund with the charge that it cancels, which silver would otherwise keep."""
-    return audits.match_refunds(raw_trips(spark, data_dir))
+    return refunds.match_refunds(raw_trips(spark, data_dir))
 
 
 REFUND_MATCHING_SQL = f"""
 WITH {sql.TRIPS},
 numbered AS (
     SELECT row_seq, total_amount, fare_amount,
-        dense_rank() OVER (ORDER BY {", ".join(audits.REFUND_KEY)}) AS ride,
+        dense_rank() OVER (ORDER BY {", ".join(refunds.REFUND_KEY)}) AS ride,
         row_number() OVER (
-            PARTITION BY {", ".join(audits.REFUND_KEY)}, fare_amount ORDER BY row_seq) AS turn
+            PARTITION BY {", ".join(refunds.REFUND_KEY)}, fare_amount ORDER BY row_seq) AS turn
     FROM trips)
 SELECT refund.row_seq AS refund_seq, refund.total_amount AS refund_amount,
     charge.row_seq AS charge_seq, charge.total_amount AS charge_amount
@@ -140,6 +140,50 @@ WHERE refund.fare_amount < 0
 """
 
 
+def refund_adjusted_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much refunded charges inflate each day's silver revenue, and what is left of it."""
+    return refunds.net_daily_revenue(raw_trips(spark, data_dir))
+
+
+REFUND_ADJUSTED_REVENUE_SQL = f"""
+WITH {sql.SILVER}, pairs AS ({REFUND_MATCHING_SQL})
+SELECT pickup_date, coalesce(fsum(total_amount), 0) AS silver_revenue,
+    count(charge_seq) AS refunded_trips, coalesce(fsum(charge_amount), 0) AS refunded_revenue,
+    silver_revenue - refunded_revenue AS net_revenue
+FROM silver LEFT JOIN pairs ON row_seq = charge_seq WHERE pickup_date IS NOT NULL GROUP BY 1
+"""
+
+
+def monthly_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric columns whose values shift from one monthly file to the next."""
+    return drift.monthly_drift(raw_trips(spark, data_dir))
+
+
+MONTHLY_VALUE_DRIFT_SQL = f"""
+WITH {sql.TRIPS},
+cells AS (
+    SELECT source_month, unnest({drift.NUMERIC_COLUMNS}) AS column_name,
+        unnest([{", ".join(drift.NUMERIC_COLUMNS)}]) AS value
+    FROM trips),
+counts AS (
+    SELECT source_month, column_name,
+        if(value IS NULL, -2, floor(least(greatest(value, -1), 300))) AS bin, count(*) AS n
+    FROM cells GROUP BY ALL),
+curves AS (
+    SELECT source_month, column_name, edge, sum(n) AS size,
+        coalesce(sum(n) FILTER (bin <= edge), 0) / sum(n) AS share
+    FROM (SELECT *, unnest(range(-2, 301)) AS edge FROM counts) GROUP BY 1, 2, 3),
+gaps AS (
+    SELECT source_month, lag(source_month) OVER by_month AS previous_month, column_name,
+        abs(share - lag(share) OVER by_month) AS gap,
+        1.95 * sqrt(1 / size + 1 / lag(size) OVER by_month) AS by_chance
+    FROM curves WINDOW by_month AS (PARTITION BY column_name, edge ORDER BY source_month))
+SELECT source_month, previous_month, column_name, max(gap) AS shift,
+    max(gap) > max(by_chance) + 0.05 AS drifted
+FROM gaps WHERE previous_month IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def zone_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones that trips use and the zone lookup lacks. No rows means that the check passed."""
     zones = read_input(spark, data_dir, "zone_lookup")

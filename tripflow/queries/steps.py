@@ -8,7 +8,7 @@ from tripflow.operators import cleaning, quality, rollups
 from tripflow.operators.series import Series, with_ratios, with_weekly_revenue
 from tripflow.queries import sql_parts as sql
 from tripflow.queries.common import raw_trips, trip_days
-from tripflow.schemas import DAILY, DATE, PICKUP
+from tripflow.schemas import DATE, FLEET, FLEET_DAILY, PICKUP
 from tripflow.sources.inputs import read_input
 
 
@@ -67,7 +67,9 @@ def fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FARE_PER_MILE_SQL = f"""
-WITH {sql.TRIPS} SELECT row_seq, fare_amount / nullif(trip_distance, 0) AS fare_per_mile FROM trips
+WITH {sql.TRIPS}
+SELECT row_seq, if(isfinite(quotient), quotient, NULL) AS fare_per_mile
+FROM (SELECT row_seq, fare_amount / nullif(trip_distance, 0) AS quotient FROM trips)
 """
 
 
@@ -172,25 +174,25 @@ WEEKLY_REVENUE_GROWTH_SQL = _days_with_sql("weekly_revenue, weekly_revenue_growt
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls in each column of the warehouse table."""
-    return quality.check_not_null(read_input(spark, data_dir, "daily_warehouse"), list(DAILY))
+    """The nulls in each column of the fleet warehouse."""
+    return quality.check_not_null(read_input(spark, data_dir, "fleet_warehouse"), [*FLEET_DAILY])
 
 
 CHECK_NOT_NULL_SQL = """
 SELECT *, failures = 0 AS passed FROM (
-    UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM daily_warehouse)
+    UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM fleet_warehouse)
     ON COLUMNS(*) INTO NAME column_name VALUE failures)
 """
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many dates the warehouse table holds more than once."""
-    return quality.check_unique(read_input(spark, data_dir, "daily_warehouse"), DATE)
+    """How many dates the fleet warehouse holds more than once for the same fleet."""
+    return quality.check_unique(read_input(spark, data_dir, "fleet_warehouse"), DATE, [FLEET])
 
 
 CHECK_UNIQUE_SQL = """
 SELECT 'pickup_date' AS column_name, count(pickup_date) AS failures, failures = 0 AS passed
-FROM (SELECT pickup_date FROM daily_warehouse GROUP BY 1 HAVING count(*) > 1)
+FROM (SELECT fleet_id, pickup_date FROM fleet_warehouse GROUP BY 1, 2 HAVING count(*) > 1)
 """
 
 

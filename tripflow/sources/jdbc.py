@@ -21,6 +21,8 @@ from tripflow.scratch import new_folder
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.tripflow.jdbc.url"
+
+# The most rows that one insert batch holds.
 BATCH_ROWS = 100_000
 
 _TIME_TEXT = "VARCHAR(26)"
