@@ -39,6 +39,13 @@ def test_summaries_can_be_added_in_any_order_and_twice(spark, lake):
     assert_rows(gold.consolidate(lake), [(day(1), 2, 2, 2.0, 10.0, 24.0, 2, 12.0)])
 
 
+def test_silver_written_some_months_at_a_time_has_every_month_and_no_stale_one(spark, lake):
+    silver.build_silver(lake, trips_frame(spark, [in_month("2021-02")]))
+    trips = [in_month("2021-01"), in_month("2021-02", fare_amount=0.0), in_month("2021-03")]
+    silver.build_silver(lake, trips_frame(spark, trips * 2), months_per_write=2)
+    assert lake["silver/trips"].row_counts() == {"2021-01": 1, "2021-03": 1}
+
+
 def test_a_corrected_month_leaves_nothing_in_the_quarantine(spark, lake):
     assert silver.quarantine_rejects(lake, trips_frame(spark, [trip(), trip()])).count() == 1
     assert silver.quarantine_rejects(lake, trips_frame(spark, [trip()])).isEmpty()

@@ -25,6 +25,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same in any session and working directory."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in that system's terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -189,7 +189,8 @@ class Table:
         if not self.warehouse.database:
             stored.createOrReplaceTempView(name)
         elif folders:
-            scans = (f"SELECT * FROM parquet.{quoted(path)}" for path in folders)
+            uris = (files.qualified(self.spark, folder) for folder in folders)
+            scans = (f"SELECT * FROM parquet.{quoted(uri)}" for uri in uris)
             self.warehouse.create_view(self.name, " UNION ALL ".join(scans))
         else:
             nulls = ", ".join(f"CAST(NULL AS {t}) AS {quoted(c)}" for c, t in stored.dtypes)
