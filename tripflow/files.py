@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whichever file system a path names."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; it is an error if one is there already."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which means the same in any session and working directory."""
     system, location = locate(spark, path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tripflow.schemas import quoted
+from tripflow.schemas import free_name, quoted
 from tripflow.scratch import checkpoint
 
 BROADCAST_SETTING = "spark.tripflow.broadcastBytes"
@@ -21,7 +21,6 @@ MAX_SALTS = 4096
 STREAM_SALTS = 16
 
 _ROW_OVERHEAD_BYTES = 16
-_SALT = "_salt"
 
 
 def lookup_join(
@@ -41,17 +40,27 @@ def lookup_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is checkpointed
     so that it is computed once; pass ``stored`` if it is cheap to read again as it is.
     """
-    keys = list(keys)
     lookup = lookup if stored else checkpoint(lookup)
     if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
-    else:
-        rows, lookup = _salt_hot_keys(rows, lookup, keys)
-        keys.append(_SALT)
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    equals = "<=>" if nulls_match else "="
-    match = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
-    return rows.join(lookup.withColumnsRenamed(renamed), match, how).drop(_SALT, *renamed.values())
+        return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
+    return salted_join(rows, lookup, keys, how, nulls_match=nulls_match)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """The shuffling half of :func:`lookup_join`, for a lookup that grows with the rows.
+
+    Hot keys are found in a sample of ``rows``, so they should be cheap to read twice.
+    """
+    salt = free_name(rows, "salt")
+    rows, lookup = _salt_hot_keys(rows, lookup, keys, salt)
+    return _join(rows, lookup, [*keys, salt], how, nulls_match).drop(salt)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -67,6 +76,15 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
+) -> DataFrame:
+    renamed = {key: free_name(rows, f"lookup_{key}") for key in keys}
+    equals = "<=>" if nulls_match else "="
+    match = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
+    return rows.join(lookup.withColumnsRenamed(renamed), match, how).drop(*renamed.values())
+
+
 def _value_bytes(value: str, kind: DataType) -> str:
     """SQL for roughly the bytes that a value takes in memory."""
     if isinstance(kind, StructType):
@@ -78,7 +96,7 @@ def _value_bytes(value: str, kind: DataType) -> str:
 
 
 def _salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: list[str]
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Spread each hot key over many salts, and copy its lookup row to all of them.
 
@@ -95,4 +113,4 @@ def _salt_hot_keys(
         salts = min(shuffle_partitions(rows), MAX_SALTS)
     row_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return rows.withColumn(_SALT, row_salt), lookup.withColumn(_SALT, every_salt)
+    return rows.withColumn(salt, row_salt), lookup.withColumn(salt, every_salt)

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
+
 Types = Mapping[str, str]
 
 MONTH = "source_month"
@@ -86,3 +88,11 @@ def ddl(types: Types) -> str:
 def quoted(name: str) -> str:
     """A column name that is safe in SQL text, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def free_name(df: DataFrame, label: str) -> str:
+    """A name for a working column that none of the frame's columns has, in any case."""
+    taken, name = {column.lower() for column in df.columns}, f"_{label}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -46,9 +46,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def stash(df: DataFrame) -> DataFrame:
     """Compute a large frame once. As Parquet, later steps read only the columns they need."""
     folder = new_folder(df.sparkSession, "stash")
-    df.write.mode("errorifexists").parquet(folder)
     _own_stashes.get([]).append((df.sparkSession, folder))
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _write_and_reopen(df, folder)
+
+
+@contextmanager
+def stashed(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stash`, for a frame that nothing reads once the block has ended."""
+    folder = new_folder(df.sparkSession, "stash")
+    try:
+        yield _write_and_reopen(df, folder)
+    finally:
+        _remove_stash(df.sparkSession, folder)
 
 
 @contextmanager
@@ -64,5 +73,14 @@ def temporary_stashes() -> Iterator[None]:
     finally:
         _own_stashes.reset(token)
         for spark, folder in created:
-            system, location = files.locate(spark, folder)
-            system.delete(location, True)
+            _remove_stash(spark, folder)
+
+
+def _write_and_reopen(df: DataFrame, folder: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _remove_stash(spark: SparkSession, folder: str) -> None:
+    system, location = files.locate(spark, folder)
+    system.delete(location, True)
