@@ -149,17 +149,22 @@ def _gather(texts: DataFrame, windows: Windows, anchor_length: int) -> SharedPas
     passage_columns = f"{_PLACE_DDL}, size int, route bigint, text binary"
     with early_shuffle_cleanup(texts.sparkSession):
         with stashed(map_batches(texts, find_runs, run_columns)) as runs:
-            routed = stash(_routed_runs(runs, windows))
+            routed = stash(_routed_runs(runs, windows, anchor_length))
         cut = map_batches(texts.join(routed, _PLACE), partial(_cut, windows=windows), passage_columns)
         with stashed(cut) as passages:
             distinct = stash(_first_occurrences(passages))
             return SharedPassages(windows, distinct, stash(_copies(passages, distinct)))
 
 
-def _routed_runs(runs: DataFrame, windows: Windows) -> DataFrame:
-    """One row per text, listing in order those of its runs whose anchor occurs again."""
+def _routed_runs(runs: DataFrame, windows: Windows, anchor_length: int) -> DataFrame:
+    """One row per text, listing in order those of its runs whose anchor occurs again.
+
+    An anchor that is a whole window brings no surroundings along, so however often it occurs, its
+    passages are parts of the cell whose route they share.
+    """
     cell = F.xxhash64(*_PLACE, F.floor(F.col("offset") / windows.cell))
-    route = F.when(F.col("count") <= MAX_SHARING_COUNT, F.col("cell")).otherwise(F.col("anchor"))
+    may_share = (F.col("count") <= MAX_SHARING_COUNT) | F.lit(anchor_length == windows.length)
+    route = F.when(may_share, F.col("cell")).otherwise(F.col("anchor"))
     routes = (
         runs.groupBy("anchor")
         .agg(F.sum("occurrences").alias("count"), F.min(cell).alias("cell"))
