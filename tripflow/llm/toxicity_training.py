@@ -1,14 +1,14 @@
 """Learning a toxicity model's lexicon and calibration from labelled documents."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripflow.llm.corpus import valid_text
@@ -17,6 +17,7 @@ from tripflow.llm.tasks import Batches, blocks, map_batches
 from tripflow.llm.toxicity import ToxicityModel, evidence_features, score_toxicity
 from tripflow.llm.units import Terms
 from tripflow.operators.joins import lookup_join
+from tripflow.schemas import ddl
 from tripflow.scratch import stashed
 
 MAX_TRAINING_DOCS = 50_000
@@ -26,16 +27,21 @@ MAX_HARMLESS_WORDS = 100_000
 # Words are also tried as stems of these lengths, which covers their inflections.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
-# A term is considered if its documents are this much likelier (as a natural logarithm) under
-# their own share of toxic ones than under that of the sample, and this share is reached.
+# A term is *used* once for each different word of a document that it matches. It is considered
+# if its uses are this much likelier (as a natural logarithm) under their own toxic share than
+# under that of the sample, and reach this share and this many toxic documents.
 MIN_LOG_LIKELIHOOD_RATIO = 9.0
 MIN_TOXIC_SHARE = 0.5
-MIN_WEIGHT = 0.1
+MIN_TOXIC_DOCS = 2
 
-# Every term is taken to occur in this many more documents, toxic as its prior weight says.
-PRIOR_DOCS = 2.0
+# It is kept, with its stems, if it has this chance of making a document toxic by itself.
+MIN_BLAME = 0.1
+
+# Every term is taken to have this many more uses: clean ones, unless it is a seed.
+PRIOR_USES = 2.0
 
 _BLOCK_BYTES = 2**22
+_COUNTS = ("docs", "toxic_docs", "uses", "toxic_uses")
 
 
 def fit_toxicity(
@@ -57,33 +63,58 @@ def fit_toxicity(
         model = ToxicityModel()
         if len(sizes) < 2:
             return model
-        model = replace(model, terms=_learn_terms(sample, model, sizes[True], sum(sizes.values())))
-        model = _learn_harmless_words(sample.where(~F.col("toxic")), model)
+        terms = _learn_terms(sample, model.terms, sizes[True], sum(sizes.values()))
+        model = _learn_harmless_words(sample.where(~F.col("toxic")), replace(model, terms=terms))
         return replace(model, coefficients=_calibrate(sample, model))
 
 
 def _learn_terms(
-    sample: DataFrame, prior: ToxicityModel, toxic_docs: int, all_docs: int
+    sample: DataFrame, seeds: Mapping[str, float], toxic_docs: int, all_docs: int
 ) -> dict[str, float]:
-    """The seed terms and the terms that mark toxic documents, each with its weight."""
-    counts = map_batches(sample, _term_counts, "term string, docs bigint, toxic_docs bigint")
-    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("docs", "toxic_docs")))
-    share, is_seed = F.col("toxic_docs") / F.col("docs"), F.col("term").isin(*prior.terms)
-    ratio = F.col("docs") * _divergence(share, toxic_docs / all_docs)
-    is_marker = (share >= max(MIN_TOXIC_SHARE, toxic_docs / all_docs)) & (ratio >= MIN_LOG_LIKELIHOOD_RATIO)
-    best = counts.where(is_seed | is_marker).orderBy(is_seed.desc(), ratio.desc(), "term")
-    seen = dict(best.select("term", "docs").take(MAX_TERMS))
-
-    terms = sorted({*seen, *prior.terms})
-    find_terms = partial(_terms_by_document, terms=terms)
+    """The seeds and the terms to blame for toxic documents, weighted by their toxic share."""
+    found = _candidates(sample, [*seeds], toxic_docs / all_docs)
+    find_terms = partial(_terms_by_document, terms=[row.term for row in found])
     held = map_batches(sample.where("toxic"), find_terms, "terms array<int>").toArrow()["terms"]
-    weights = _share_blame(
-        held.combine_chunks(),
-        np.array([seen.get(term, 0) for term in terms]),
-        np.array([prior.terms.get(term, 0.0) for term in terms]),
-        all_docs,
+    blame = _share_blame(held.combine_chunks(), np.array([row.docs for row in found]), all_docs)
+    guilty = {row.term for row, share in zip(found, blame) if share >= MIN_BLAME}
+    kept = {*seeds, *guilty, *(stem for term in guilty for stem in _stems(term))}
+    shares = {
+        row.term: (row.toxic_uses + PRIOR_USES * seeds.get(row.term, 0)) / (row.uses + PRIOR_USES)
+        for row in found
+    }
+    return {**seeds, **{term: share**2 for term, share in shares.items() if term in kept}}
+
+
+def _candidates(sample: DataFrame, seeds: list[str], toxic_share: float) -> list[Row]:
+    """The counts of the seeds and of the best marks of toxic documents.
+
+    A stem is left out if what it matches beyond a longer candidate is no mark.
+    """
+    schema = ddl({"term": "string", **dict.fromkeys(_COUNTS, "bigint")})
+    counts = map_batches(sample, _term_counts, schema).groupBy("term").sum().toDF("term", *_COUNTS)
+    share, is_seed = F.col("toxic_uses") / F.col("uses"), F.col("term").isin(seeds)
+    ratio = F.col("uses") * _divergence(share, toxic_share)
+    is_mark = (
+        (share >= max(MIN_TOXIC_SHARE, toxic_share))
+        & (ratio >= MIN_LOG_LIKELIHOOD_RATIO)
+        & (F.col("toxic_docs") >= MIN_TOXIC_DOCS)
     )
-    return {term: weight for term, weight in zip(terms, weights.tolist()) if weight >= MIN_WEIGHT}
+    best = counts.where(is_seed | is_mark).orderBy(is_seed.desc(), ratio.desc(), "term")
+    found = {row.term: row for row in best.take(MAX_TERMS)}
+    weak_share = (toxic_share + MIN_TOXIC_SHARE) / 2
+    too_short = {
+        stem.term
+        for row in found.values()
+        for stem in filter(None, map(found.get, _stems(row.term)))
+        if stem.toxic_uses - row.toxic_uses <= weak_share * (stem.uses - row.uses + 2 * PRIOR_USES)
+    }
+    return [row for term, row in found.items() if term not in too_short]
+
+
+def _stems(term: str) -> set[str]:
+    """The other terms that match all that this one does."""
+    letters = term.removesuffix(ANY_ENDING)
+    return {letters[:length] + ANY_ENDING for length in STEM_LENGTHS} - {term}
 
 
 def _divergence(share: Column, base: float) -> Column:
@@ -92,9 +123,7 @@ def _divergence(share: Column, base: float) -> Column:
     return sum(F.coalesce(own * F.log(own / other), F.lit(0.0)) for own, other in sides)
 
 
-def _share_blame(
-    held: pa.ListArray, docs: np.ndarray, priors: np.ndarray, all_docs: int
-) -> np.ndarray:
+def _share_blame(held: pa.ListArray, docs: np.ndarray, all_docs: int) -> np.ndarray:
     """Each term's chance to make a document toxic by itself, fitted as a noisy-or by EM.
 
     ``held`` lists the terms of each toxic document, and ``docs`` counts all documents of each
@@ -106,9 +135,9 @@ def _share_blame(
         spared = np.bincount(doc, np.log1p(-weights[term]), len(held)) + np.log1p(-unexplained)
         blame = -1 / np.expm1(spared)
         caused = weights * np.bincount(term, blame[doc], len(docs))
-        weights = (caused + PRIOR_DOCS * priors) / (docs + PRIOR_DOCS)
+        weights = caused / (docs + PRIOR_USES)
         unexplained = (unexplained * blame.sum() + 1) / (all_docs + 2)
-    return weights.round(6)
+    return weights
 
 
 def _learn_harmless_words(clean: DataFrame, model: ToxicityModel) -> ToxicityModel:
@@ -143,41 +172,38 @@ def _term_counts(batches: Batches) -> Iterator[dict]:
     for batch in batches:
         for block in (batch[rows] for rows in blocks(batch["text"], _BLOCK_BYTES)):
             is_toxic = block["toxic"].to_numpy(zero_copy_only=False)
-            for terms, doc, code in _occurrences(block["text"]):
-                yield {
-                    "term": terms,
-                    "docs": np.bincount(code, minlength=len(terms)),
-                    "toxic_docs": np.bincount(code[is_toxic[doc]], minlength=len(terms)),
-                }
+            for terms, doc, code, uses in _occurrences(block["text"]):
+                amounts = (None, is_toxic[doc], uses, uses * is_toxic[doc])
+                sums = (np.bincount(code, each, len(terms)).astype(np.int64) for each in amounts)
+                yield {"term": terms, **dict(zip(_COUNTS, sums))}
 
 
 def _terms_by_document(batches: Batches, terms: list[str]) -> Iterator[dict]:
-    wanted = pa.array(terms)
+    wanted = pa.array(terms, pa.string())
     for batch in batches:
         for texts in (batch["text"][rows] for rows in blocks(batch["text"], _BLOCK_BYTES)):
             held: list[list[int]] = [[] for _ in range(len(texts))]
-            for found, doc, code in _occurrences(texts):
+            for found, doc, code, _ in _occurrences(texts):
                 number = pc.index_in(found, value_set=wanted).fill_null(-1).to_numpy()[code]
                 for row, term in zip(doc[number >= 0].tolist(), number[number >= 0].tolist()):
                     held[row].append(term)
             yield {"terms": held}
 
 
-def _occurrences(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For words and for each length of stem: the terms, and the distinct pairs of text and term."""
+def _occurrences(texts: pa.Array) -> Iterator[tuple]:
+    """For words and each length of stem: the terms, and how often each text uses each of them."""
     words = Terms(texts)
     vocabulary, codes = words.encoded()
-    doc, word = _distinct_pairs(np.repeat(np.arange(len(texts)), words.sizes), codes)
-    yield vocabulary, doc, word
+    doc, word, _ = _counted_pairs(np.repeat(np.arange(len(texts)), words.sizes), codes)
+    yield vocabulary, doc, word, np.ones(len(doc))
     for length in STEM_LENGTHS:
         starts = pc.utf8_slice_codeunits(vocabulary, 0, length)
         starts = pc.if_else(pc.equal(pc.utf8_length(starts), length), starts, None)
         stems = pc.binary_join_element_wise(starts, ANY_ENDING, "").dictionary_encode()
         stem = stems.indices.fill_null(-1).to_numpy()[word]
-        yield stems.dictionary, *_distinct_pairs(doc[stem >= 0], stem[stem >= 0])
+        yield stems.dictionary, *_counted_pairs(doc[stem >= 0], stem[stem >= 0])
 
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(left << 32 | right)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & (2**32 - 1)
+def _counted_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+    pairs, counts = np.unique(left << 32 | right, return_counts=True)
+    return pairs >> 32, pairs & (2**32 - 1), counts
