@@ -37,6 +37,13 @@ def test_a_changed_unit_and_an_emptied_column_are_drift_but_one_odd_row_is_not(s
     assert_rows(drifted, expected)
 
 
+def test_drift_is_seen_within_one_unit_and_among_large_values(spark):
+    changed = {"mta_tax": 0.0, "improvement_surcharge": 0.003, "total_amount": 40_000.0}
+    rows = [in_month("2021-01", total_amount=400.0), in_month("2021-02", **changed)] * 500
+    drifted = drift.monthly_drift(trips_frame(spark, rows)).where("drifted")
+    assert_rows(drifted.select("column_name", "shift"), [(name, 1.0) for name in changed])
+
+
 def test_a_corrected_value_shows_as_one_trip_removed_and_one_added(spark):
     old = trips_frame(spark, [trip(), trip(tip_amount=None), trip(extra=1.0)])
     new = trips_frame(spark, [trip(extra=0.5), trip(tip_amount=float("nan")), trip()])

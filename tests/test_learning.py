@@ -142,6 +142,14 @@ def test_absurd_readings_outrank_honest_long_trips_and_missing_values(spark):
     assert_rows(highest.select("row_seq"), [(1,), (2,), (3,)])
 
 
+def test_every_rare_zone_is_surprising_whatever_its_number(spark):
+    zones = [999, 77 + 1024, -(2**40), *[77] * 1000]
+    trips = trips_frame(spark, [trip(pulocationid=zone) for zone in zones])
+    scores = surprise.score_trips(trips, surprise.fit_surprise(trips))
+    rare = scores.where("anomaly_score > 5").groupBy("anomaly_score").count()
+    assert_rows(rare.select("count"), [(3,)])
+
+
 def test_rare_mixes_of_ordinary_values_score_highest(spark):
     ordinary = {"at": "2021-05-03 12:00", "minutes": 27, "trip_distance": 9.0}
     ordinary |= {"fare_amount": 34.0, "total_amount": 36.0}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.numeric import nan_to_null
 from tripflow.functions.trips import trip_minutes
 from tripflow.learning.regression import log_bin
+from tripflow.operators.joins import lookup_join
 from tripflow.schemas import MONTH, PICKUP
 
 # Each factor's name, the binned value that it scores, and the binned value that it is given.
@@ -29,32 +30,33 @@ FACTORS = {
     "hour_for_zone": ("hour", "origin"),
 }
 
-# Every value falls into one of this many bins at most, which fixes the size of the model.
-BINS = 1024
-
 # Codes have no size, so one cannot be further from the usual than another.
 _CODES = ("origin", "destination", "hour")
 _NEGATIVE_BIN, _ZERO_BIN = 0, 1
+_CELL = ("given", "value")
 
 
 def fit_surprise(trips: DataFrame) -> DataFrame:
-    """One scan gives every histogram: per ``factor`` and ``cell``, its ``surprise``.
+    """One scan gives every histogram: per ``factor``, ``given`` and ``value``, its ``surprise``.
 
     Surprise is 1 for each halving of the share of trips that are at least as rare, plus 1 for
     each bin between a size and the most common one. The most common value thus has none.
     """
-    cells = F.posexplode(F.array(*_cells())).alias("factor", "cell")
-    counts = _with_bins(trips).select(cells).dropna().groupBy("factor", "cell").count()
+    cells = (
+        F.struct(F.lit(factor).alias("factor"), *_cell(*names))
+        for factor, names in enumerate(FACTORS.values())
+    )
+    seen = _with_bins(trips).select(F.inline(F.array(*cells))).dropna(subset="value")
+    counts = seen.groupBy("factor", *_CELL).count()
 
-    histogram = Window.partitionBy("factor", F.expr(f"cell DIV {BINS}"))
+    histogram = Window.partitionBy("factor", "given")
     as_rare = F.sum("count").over(histogram.orderBy("count"))
     rarity = F.log2(F.sum("count").over(histogram) / as_rare)
 
-    own_bin = F.col("cell") % BINS
-    usual_bin = F.max_by(own_bin, F.struct("count", "cell")).over(histogram)
+    usual_bin = F.max_by("value", F.struct("count", "value")).over(histogram)
     has_size = F.get(F.lit([value not in _CODES for value, _ in FACTORS.values()]), "factor")
-    remoteness = F.when(has_size, F.abs(own_bin - usual_bin)).otherwise(0)
-    return counts.select("factor", "cell", (rarity + remoteness).alias("surprise"))
+    remoteness = F.when(has_size, F.abs(F.col("value") - usual_bin)).otherwise(0)
+    return counts.select("factor", *_CELL, (rarity + remoteness).alias("surprise"))
 
 
 def score_trips(trips: DataFrame, model: DataFrame) -> DataFrame:
@@ -66,12 +68,12 @@ def score_trips(trips: DataFrame, model: DataFrame) -> DataFrame:
     """
     unseen = model.agg(F.max("surprise")).first()[0] or 0.0
     scored = _with_bins(trips)
-    for index, (name, cell) in enumerate(zip(FACTORS, _cells())):
-        # A factor has at most BINS * (BINS + 1) cells, whatever the number of trips.
-        histogram = F.broadcast(model.where(F.col("factor") == index).drop("factor"))
-        surprise = F.when(cell.isNull(), 0.0).otherwise(F.coalesce("surprise", F.lit(unseen)))
-        scored = scored.join(histogram, cell == F.col("cell"), "left")
-        scored = scored.withColumn(name, surprise).drop("cell", "surprise")
+    surprise = F.when(F.col("value").isNull(), 0.0).otherwise(F.coalesce("surprise", F.lit(unseen)))
+    for factor, (name, names) in enumerate(FACTORS.items()):
+        histogram = model.where(F.col("factor") == factor).drop("factor")
+        scored = scored.select("*", *_cell(*names))
+        scored = lookup_join(scored, histogram, _CELL, "left", nulls_match=True, stored=True)
+        scored = scored.withColumn(name, surprise).drop(*_CELL, "surprise")
     most = F.greatest(*FACTORS)
     reason = F.coalesce(*(F.when(F.col(name) == most, name) for name in FACTORS))
     squares = (F.col(name) * F.col(name) for name in FACTORS)
@@ -92,19 +94,17 @@ def _with_bins(trips: DataFrame) -> DataFrame:
         # Cash tips are not recorded, so only the size of a tip says something, not its absence.
         "tip": _size_bin(F.nullif("tip_amount", F.lit(0.0))),
         "total": _size_bin(F.col("total_amount")),
-        "origin": _code_bin(F.col("pulocationid")),
-        "destination": _code_bin(F.col("dolocationid")),
-        "hour": _code_bin(F.hour(PICKUP)),
+        "origin": F.col("pulocationid"),
+        "destination": F.col("dolocationid"),
+        "hour": F.hour(PICKUP),
     }
     return trips.select("row_seq", MONTH, *(value.alias(name) for name, value in bins.items()))
 
 
-def _cells() -> list[Column]:
-    """Each factor's cell. Trips that miss what a factor is given share a histogram of their own."""
-    return [
-        F.coalesce(given, F.lit(BINS)) * BINS + F.col(value) if given else F.col(value)
-        for value, given in FACTORS.values()
-    ]
+def _cell(value: str, given: str | None) -> list[Column]:
+    """A factor's cell. Trips that miss what the factor is given share a histogram of their own."""
+    parts = (F.col(given) if given else F.lit(None), F.col(value))
+    return [part.cast("bigint").alias(name) for name, part in zip(_CELL, parts)]
 
 
 def _size_bin(value: Column) -> Column:
@@ -115,7 +115,3 @@ def _size_bin(value: Column) -> Column:
         .when(value == 0, _ZERO_BIN)
         .when(value > 0, _ZERO_BIN + 1 + log_bin(value, 2, 0.125, 2.0**20))
     )
-
-
-def _code_bin(code: Column) -> Column:
-    return F.pmod(code, F.lit(BINS)).cast("int")

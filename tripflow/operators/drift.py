@@ -5,64 +5,56 @@ A changed unit, two swapped columns or a column that went empty pass every test
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.numeric import count_total
 from tripflow.operators.casting import without_nan
 from tripflow.operators.months import months_of
+from tripflow.operators.ordering import running_totals, slice_by_range
 from tripflow.schemas import MONTH, TRIP
-from tripflow.scratch import checkpoint
+from tripflow.scratch import leaves_only_its_result, stash
 
 NUMERIC_COLUMNS = [name for name, kind in TRIP.items() if kind in ("bigint", "double")]
 
-# Values are binned by whole units, and those outside this range share its end bins.
-LOWEST_BIN, HIGHEST_BIN = -1, 300
-
 # The Kolmogorov-Smirnov factor that chance alone exceeds once in a thousand comparisons.
 CHANCE_FACTOR = 1.95
 
 
+@leaves_only_its_result
 def monthly_drift(trips: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Each month's numeric columns against those of the nearest earlier month.
 
-    ``shift`` is the largest gap between the two cumulative distributions, with missing values
-    counted first. A column has ``drifted`` if that exceeds what chance explains by ``tolerance``.
+    ``shift`` is the largest gap between the two cumulative distributions, taken exactly at every
+    distinct value, with missing values counted first. A column has ``drifted`` if that exceeds
+    what chance explains by ``tolerance``.
     """
-    histograms = checkpoint(_histograms(trips))
-    pairs = F.lit([list(pair) for pair in pairwise(months_of(histograms))])
-    comparisons = F.filter(
-        pairs.cast("array<array<string>>"), lambda pair: F.array_contains(pair, F.col(MONTH))
-    )
-    earlier, later = F.col("pair")[0], F.col("pair")[1]
-    sides = (
-        histograms.withColumn("pair", F.explode(comparisons))
-        .groupBy("pair", "column_name", "bin")
-        .agg(
-            count_total(F.when(F.col(MONTH) == earlier, F.col("count"))).alias("old"),
-            count_total(F.when(F.col(MONTH) == later, F.col("count"))).alias("new"),
-        )
-    )
-
-    column = Window.partitionBy("pair", "column_name")
-    old_share, new_share = (
-        F.sum(side).over(column.orderBy("bin")) / F.sum(side).over(column)
-        for side in ("old", "new")
-    )
-    by_chance = CHANCE_FACTOR * F.sqrt(1 / F.sum("old") + 1 / F.sum("new"))
-    return (
-        sides.withColumn("gap", F.abs(old_share - new_share))
-        .groupBy(later.alias(MONTH), earlier.alias("previous_month"), "column_name")
-        .agg(F.max("gap").alias("shift"), (F.max("gap") > by_chance + tolerance).alias("drifted"))
+    compared = (MONTH, "previous_month", "column_name")
+    place = F.coalesce("value", F.lit(float("-inf")))
+    sides = stash(_counts_side_by_side(trips).withColumn("place", place))
+    counts = {side: F.col(f"{side}_count") for side in ("old", "new")}
+    curves = running_totals(slice_by_range(sides, "place"), compared, ["place", "value"], counts)
+    shift = F.max(F.abs(F.col("old") / F.col("old_overall") - F.col("new") / F.col("new_overall")))
+    by_chance = CHANCE_FACTOR * F.sqrt(1 / F.max("old_overall") + 1 / F.max("new_overall"))
+    return curves.groupBy(*compared).agg(
+        shift.alias("shift"), (shift > by_chance + tolerance).alias("drifted")
     )
 
 
-def _histograms(trips: DataFrame) -> DataFrame:
-    value = F.col("value")
-    clamped = F.least(F.greatest(value, F.lit(LOWEST_BIN)), F.lit(HIGHEST_BIN))
+def _counts_side_by_side(trips: DataFrame) -> DataFrame:
+    """How often each value of each column occurs in a month and in the month before it."""
+    pairs = F.lit([list(pair) for pair in pairwise(months_of(trips))]).cast("array<array<string>>")
+    own_pairs = F.filter(pairs, lambda pair: F.array_contains(pair, F.col("month")))
+    earlier, later = F.col("pair")[0], F.col("pair")[1]
     return (
         without_nan(trips)
         .unpivot(MONTH, NUMERIC_COLUMNS, "column_name", "value")
-        .groupBy(MONTH, "column_name", F.when(value.isNotNull(), F.floor(clamped)).alias("bin"))
+        .groupBy(F.col(MONTH).alias("month"), "column_name", "value")
         .count()
+        .withColumn("pair", F.explode(own_pairs))
+        .groupBy(later.alias(MONTH), earlier.alias("previous_month"), "column_name", "value")
+        .agg(
+            count_total(F.when(F.col("month") == earlier, F.col("count"))).alias("old_count"),
+            count_total(F.when(F.col("month") == later, F.col("count"))).alias("new_count"),
+        )
     )

@@ -165,22 +165,22 @@ cells AS (
     SELECT source_month, unnest({drift.NUMERIC_COLUMNS}) AS column_name,
         unnest([{", ".join(drift.NUMERIC_COLUMNS)}]) AS value
     FROM trips),
-counts AS (
-    SELECT source_month, column_name,
-        if(value IS NULL, -2, floor(least(greatest(value, -1), 300))) AS bin, count(*) AS n
-    FROM cells GROUP BY ALL),
+pairs AS (
+    SELECT source_month AS later, lag(source_month) OVER (ORDER BY source_month) AS earlier
+    FROM (SELECT DISTINCT source_month FROM trips)),
 curves AS (
-    SELECT source_month, column_name, edge, sum(n) AS size,
-        coalesce(sum(n) FILTER (bin <= edge), 0) / sum(n) AS share
-    FROM (SELECT *, unnest(range(-2, 301)) AS edge FROM counts) GROUP BY 1, 2, 3),
-gaps AS (
-    SELECT source_month, lag(source_month) OVER by_month AS previous_month, column_name,
-        abs(share - lag(share) OVER by_month) AS gap,
-        1.95 * sqrt(1 / size + 1 / lag(size) OVER by_month) AS by_chance
-    FROM curves WINDOW by_month AS (PARTITION BY column_name, edge ORDER BY source_month))
-SELECT source_month, previous_month, column_name, max(gap) AS shift,
-    max(gap) > max(by_chance) + 0.05 AS drifted
-FROM gaps WHERE previous_month IS NOT NULL GROUP BY 1, 2, 3
+    SELECT later, earlier, column_name,
+        count_if(source_month = earlier) OVER so_far AS old_rows,
+        count_if(source_month = later) OVER so_far AS new_rows,
+        count_if(source_month = earlier) OVER whole AS old_size,
+        count_if(source_month = later) OVER whole AS new_size
+    FROM cells JOIN pairs ON source_month IN (earlier, later) AND earlier IS NOT NULL
+    WINDOW whole AS (PARTITION BY later, column_name),
+        so_far AS (PARTITION BY later, column_name ORDER BY value NULLS FIRST))
+SELECT later AS source_month, earlier AS previous_month, column_name,
+    max(abs(old_rows / old_size - new_rows / new_size)) AS shift,
+    shift > 1.95 * sqrt(1 / max(old_size) + 1 / max(new_size)) + 0.05 AS drifted
+FROM curves GROUP BY 1, 2, 3
 """
 
 

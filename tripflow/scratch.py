@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +77,17 @@ def temporary_stashes() -> Iterator[None]:
             _remove_stash(spark, folder)
 
 
+def leaves_only_its_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator checkpoint its result, so that its far larger stashes can go at once."""
+
+    @wraps(operator)
+    def tidy(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with temporary_stashes():
+            return checkpoint(operator(*args, **kwargs))
+
+    return tidy
+
+
 def _write_and_reopen(df: DataFrame, folder: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
