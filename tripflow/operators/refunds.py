@@ -9,12 +9,13 @@ from tripflow.operators.joins import lookup_join
 from tripflow.operators.ordering import with_position
 from tripflow.operators.rollups import by_day
 from tripflow.schemas import DROPOFF, PICKUP
-from tripflow.scratch import stash
+from tripflow.scratch import leaves_only_its_result, stash
 
 # What a refund shares with the charge that it cancels, besides the size of the fare.
 REFUND_KEY = (PICKUP, DROPOFF, "vendorid", "pulocationid", "dolocationid")
 
 
+@leaves_only_its_result
 def match_refunds(trips: DataFrame) -> DataFrame:
     """Each refund with the charge that it cancels, if one is left.
 
@@ -50,7 +51,7 @@ def net_daily_revenue(trips: DataFrame) -> DataFrame:
     cancelled = match_refunds(trips).selectExpr("charge_seq AS row_seq", "refund_seq").dropna()
     silver = clean_trips(trips).select("row_seq", PICKUP, "total_amount")
     refunded, amount = F.col("refund_seq").isNotNull(), F.col("total_amount")
-    return by_day(lookup_join(silver, cancelled, ["row_seq"], "left")).agg(
+    return by_day(silver.join(cancelled, "row_seq", "left")).agg(
         amount_total(amount).alias("silver_revenue"),
         F.count_if(refunded).alias("refunded_trips"),
         amount_total(F.when(refunded, amount)).alias("refunded_revenue"),

@@ -15,7 +15,7 @@ from tripflow.operators.joins import lookup_join
 from tripflow.operators.ordering import order_statistics, slice_by_range
 from tripflow.operators.rollups import LEAN_MEASURES, daily_metrics, measures
 from tripflow.schemas import DATE, PICKUP
-from tripflow.scratch import checkpoint, stash
+from tripflow.scratch import checkpoint, leaves_only_its_result, stash
 
 ZONE = "pulocationid"
 ROUTE = ("pulocationid", "dolocationid")
@@ -103,6 +103,7 @@ def top_routes(trips: DataFrame, zones: DataFrame, count: int = 10) -> DataFrame
     )
 
 
+@leaves_only_its_result
 def duration_percentiles(silver: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Exact percentiles of each zone's positive durations, and how many trips have none."""
     minutes, trips = F.col("minutes"), F.col("count")
