@@ -1,5 +1,6 @@
 """Making life hard for a job, and seeing what it left untouched."""
 
+import uuid
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -33,3 +34,16 @@ def stored_files(folder: str) -> dict[Path, int]:
     found = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
     assert found, f"{folder} holds no files"
     return found
+
+
+def jobs_started_by(spark, action) -> int:
+    """How many Spark jobs a call starts."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scala_context = context._jsc.sc()
+    scala_context.listenerBus().waitUntilEmpty()
+    return len(scala_context.statusTracker().getJobIdsForTag(tag))

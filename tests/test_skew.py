@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import assert_rows, plan_of
 from tripflow.operators import ordering
-from tripflow.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup_join
+from tripflow.operators.joins import BROADCAST_SETTING, lookup_join
 
 
 @pytest.fixture
@@ -48,8 +48,9 @@ def test_exact_copies_of_a_hot_key_are_spread_over_tasks(spark, configure):
 
 def test_broadcast_bound_counts_text_inside_structs(spark, configure):
     configure(BROADCAST_SETTING, "5000")
-    assert fits_broadcast(spark.range(10).selectExpr("struct(id, 'short') AS value"))
-    assert not fits_broadcast(spark.range(10).selectExpr("struct(id, repeat('x', 999)) AS value"))
+    for text, fits in (("'short'", True), ("repeat('x', 999)", False)):
+        lookup = spark.range(10).selectExpr("id", f"struct(id, {text}) AS value")
+        assert ("salt" not in plan_of(lookup_join(spark.range(9), lookup, ["id"]))) == fits
 
 
 def test_positions_equal_a_plain_window(scattered):

@@ -1,15 +1,17 @@
 """Warehouse tables, monthly datasets and the scratch folder."""
 
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
-from tests.builders import day, figures, frame, in_month, trips_frame
+from tests.builders import day, figures, frame, in_month, series_frame, trips_frame
 from tests.compare import assert_rows
 from tests.faults import Stopped, stop_at, stored_files
 from tripflow import files, scratch
 from tripflow.errors import EmptyStageError, PipelineError, VerificationError
-from tripflow.schemas import DAILY, DATE
+from tripflow.schemas import DAILY, DATE, FLEET_DAILY, FLEET_DAY
+from tripflow.sources import tables
 from tripflow.sources.tables import Warehouse
 
 
@@ -48,8 +50,8 @@ def test_an_unwritten_table_is_empty_only_if_its_columns_are_declared(warehouse)
         warehouse.table("days").read()
 
 
-def test_an_upsert_rewrites_only_the_years_that_it_touches(spark, warehouse):
-    table = warehouse.table("days", DAILY, by_year=True)
+def test_an_upsert_rewrites_only_the_periods_that_it_touches(spark, warehouse):
+    table = warehouse.table("days", DAILY, in_cells=True)
     table.replace(days(spark, d0=1.0, d1=1.0, d2=1.0))
     folder_of_2020 = table.folders()[0]
     table.upsert(days(spark, d2=5.0, d400=6.0), [DATE])
@@ -61,15 +63,51 @@ def test_an_upsert_rewrites_only_the_years_that_it_touches(spark, warehouse):
     assert_rows(table.read(), days(spark, d1=7.0))
 
 
-def test_a_table_loses_no_rows_when_it_becomes_stored_by_year(spark, warehouse):
+def test_one_changed_row_rewrites_one_cell_whatever_the_session_now_says(
+    spark, warehouse, configure
+):
+    table = warehouse.table("fleets", FLEET_DAILY, in_cells=True)
+    table.replace(series_frame(spark, dict.fromkeys(range(50), [1.0] * 200)))
+    before = set(table.folders())
+    configure("spark.tripflow.cell.fleetBuckets", "3")
+    table.upsert(series_frame(spark, {7: [2.0]}), FLEET_DAY)
+    assert (len(before), len(before - set(table.folders()))) == (16, 1)
+    assert_rows(table.read().groupBy("total_revenue").count(), [(1.0, 9999), (2.0, 1)])
+
+
+def test_opening_a_table_and_its_log_costs_the_same_after_many_versions(
+    spark, warehouse, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_LOG_FOLDERS", 2)
+    table, file_calls = warehouse.table("days", DAILY, in_cells=True), set()
+    for number in range(5):
+        table.update(days(spark, d1=1.0), lambda _, new: new, log=spark.range(number, number + 1))
+        with patch.object(files, "locate", wraps=files.locate) as locate:
+            table.read()
+        file_calls.add(locate.call_count)
+    log = table.read_log({"id": "bigint"})
+    assert len(file_calls) == 1 and len({path.rpartition("/")[0] for path in log.inputFiles()}) <= 2
+    assert_rows(log, spark.range(5))
+
+
+@pytest.mark.parametrize("hint", [b"", b"1"])
+def test_a_lost_or_stale_hint_hides_no_version(spark, warehouse, hint):
+    table = warehouse.table("days")
+    for revenue in (1.0, 2.0):
+        table.replace(days(spark, d1=revenue))
+    files.write_bytes(spark, f"{table.path}/_latest", hint)
+    assert_rows(table.read(), days(spark, d1=2.0))
+
+
+def test_a_table_loses_no_rows_when_it_becomes_stored_in_cells(spark, warehouse):
     warehouse.table("days").replace(days(spark, d0=1.0, d1=1.0))
-    table = warehouse.table("days", DAILY, by_year=True)
+    table = warehouse.table("days", DAILY, in_cells=True)
     table.upsert(days(spark, d2=5.0), [DATE])
     assert_rows(table.read(), days(spark, d0=1.0, d1=1.0, d2=5.0))
 
 
 def test_other_sessions_find_a_table_through_the_catalog(spark, tmp_path):
-    table = Warehouse(spark, str(tmp_path), "published").table("days", DAILY, by_year=True)
+    table = Warehouse(spark, str(tmp_path), "published").table("days", DAILY, in_cells=True)
     assert spark.newSession().table(table.publish()).isEmpty()
     table.replace(days(spark, d0=1.0))
     table.upsert(days(spark, d1=2.0), [DATE])

@@ -28,12 +28,34 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file; it is an error if one is there already."""
+    """Make ``content`` the whole of a small file."""
     system, location = locate(spark, path)
-    with closing(system.create(location, False)) as stream:
+    with closing(system.create(location, True)) as stream:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole of a small file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def parquet_layout(spark: SparkSession, path: str) -> str | None:
+    """The columns in the footer of a Parquet file, or of one file in a folder; none without any.
+
+    It takes no Spark job, and serves to tell which paths can share a scan.
+    """
+    system, location = locate(spark, path)
+    hadoop, statuses = spark._jvm.org.apache.parquet.hadoop, system.listStatus(location)
+    for status in statuses:
+        if status.isFile() and not status.getPath().getName().startswith(("_", ".")):
+            file = hadoop.util.HadoopInputFile.fromStatus(status, system.getConf())
+            with closing(hadoop.ParquetFileReader.open(file)) as reader:
+                return reader.getFileMetaData().getSchema().toString()
+    return None
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which means the same in any session and working directory."""
     system, location = locate(spark, path)

@@ -1,5 +1,6 @@
 """Giving columns their declared names and types."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -16,17 +17,25 @@ def require_columns(df: DataFrame, names: Iterable[str], what: str) -> None:
         raise SchemaError(f"{what} lacks {', '.join(missing)}")
 
 
-def conform(df: DataFrame, types: Types) -> DataFrame:
+def conform(df: DataFrame, types: Types, strict_times: bool = True) -> DataFrame:
     """Exactly the declared columns, bound by name ignoring case.
 
-    Absent columns become null and unknown ones are dropped.
+    Absent columns become null and unknown ones are dropped. A value that its declared type cannot
+    hold fails the job, except for an unreadable time without ``strict_times``, which becomes null.
     """
     present = {name.lower(): (name, kind) for name, kind in reversed(df.dtypes)}
-    columns = []
-    for name, kind in types.items():
-        value = _cast(*present[name], kind) if name in present else f"CAST(NULL AS {kind})"
+    columns, times_in_text = [], []
+    for name, wanted in types.items():
+        if name not in present:
+            value = f"CAST(NULL AS {wanted})"
+        elif (present[name][1], wanted) == ("string", "timestamp_ntz"):
+            value = quoted(present[name][0])
+            times_in_text.append(name)
+        else:
+            value = _cast(*present[name], wanted)
         columns.append(f"{value} AS {quoted(name)}")
-    return df.selectExpr(*columns)
+    conformed = df.selectExpr(*columns)
+    return parse_timestamps(conformed, times_in_text, strict_times) if times_in_text else conformed
 
 
 def retype(df: DataFrame, types: Types) -> DataFrame:
@@ -70,4 +79,8 @@ def _cast(name: str, kind: str, wanted: str) -> str:
         return f"timestampadd(MICROSECOND, unix_micros({value}), TIMESTAMP_NTZ '1970-01-01')"
     if kind in ("float", "double") and wanted != "double":
         value = f"nanvl({value}, NULL)"
+    if kind.startswith(("float", "double", "decimal")) and wanted.endswith("int"):
+        label = re.sub(r"\W", "_", name)
+        failure = f"raise_error(concat('{label} is not a whole number: ', {value}))"
+        value = f"if({value} % 1 != 0, {failure}, {value})"
     return f"CAST({value} AS {wanted})"

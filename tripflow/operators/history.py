@@ -9,23 +9,17 @@ from tripflow.operators.rollups import one_row_per_key
 from tripflow.schemas import DATE, FLEET_DAY, MEASURES
 from tripflow.scratch import stash
 
-# One task may sort this many states of a single day; beyond it, history is cut into slices.
-MAX_STATES_PER_TASK = 10_000
 
+def figure_history(table: DataFrame, loads: DataFrame) -> DataFrame:
+    """Every version that a day's figures went through, and the loads between which it held.
 
-def figure_history(
-    table: DataFrame, loads: DataFrame, max_states_per_task: int = MAX_STATES_PER_TASK
-) -> DataFrame:
-    """Every version that a day's figures went through, and the loads between which it held."""
+    A day is sorted in slices of its load numbers, so it may be restated any number of times.
+    """
     rows = table.unionByName(loads, allowMissingColumns=True).where(F.col(DATE).isNotNull())
     states = one_row_per_key(rows, (*FLEET_DAY, "load_no")).select(
         *FLEET_DAY, F.col("load_no").alias("from_load_no"), F.struct(*MEASURES).alias("figures")
     )
-    lowest, highest = loads.agg(F.min("load_no"), F.max("load_no")).first()
-    if lowest is None or highest - lowest < max_states_per_task:
-        versions = _versions(states, FLEET_DAY)
-    else:
-        versions = _versions_by_slice(stash(states))
+    versions = _versions_by_slice(stash(states))
     version_no = F.col("version_no").cast("bigint")
     return versions.select(*FLEET_DAY, version_no, "figures.*", "from_load_no", "to_load_no")
 

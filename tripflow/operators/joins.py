@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -31,6 +31,7 @@ def lookup_join(
     *,
     nulls_match: bool = False,
     stored: bool = False,
+    measured_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, without sending a key to one task.
 
@@ -38,10 +39,14 @@ def lookup_join(
     ``rows`` stay where they are. Otherwise both sides are shuffled, with hot keys salted.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is checkpointed
-    so that it is computed once; pass ``stored`` if it is cheap to read again as it is.
+    so that it is computed once; pass ``stored`` if it is cheap to read again as it is, and
+    ``measured_bytes`` if its :func:`total_bytes` are known.
     """
     lookup = lookup if stored else checkpoint(lookup)
-    if fits_broadcast(lookup):
+    if measured_bytes is None:
+        measured_bytes = lookup.agg(total_bytes(lookup)).first()[0]
+    bound = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if measured_bytes < bound:
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
     return salted_join(rows, lookup, keys, how, nulls_match=nulls_match)
 
@@ -63,12 +68,10 @@ def salted_join(
     return _join(rows, lookup, [*keys, salt], how, nulls_match).drop(salt)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the frame's rows, as measured now, stay under the session's broadcast bound."""
-    bound = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def total_bytes(df: DataFrame) -> Column:
+    """The aggregate for roughly the memory that the frame's rows take when broadcast."""
     sizes = (_value_bytes(quoted(field.name), field.dataType) for field in df.schema)
-    row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *sizes])
-    return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) < bound
+    return F.expr(f"coalesce(sum({' + '.join([str(_ROW_OVERHEAD_BYTES), *sizes])}), 0)")
 
 
 def shuffle_partitions(df: DataFrame) -> int:

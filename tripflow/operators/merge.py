@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from tripflow.errors import AmbiguousMergeError
 from tripflow.operators.casting import require_columns
-from tripflow.operators.joins import lookup_join
+from tripflow.operators.joins import lookup_join, total_bytes
+from tripflow.schemas import quoted
 from tripflow.scratch import stash
 
 
 def ambiguous_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would make a merge fail: repeated in the source and present in the target."""
     repeated = source.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    return _present_in(target, repeated, keys)
+    return repeated.join(target.select(*keys).distinct(), [*keys])
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,23 +27,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 
     A matched row takes every source value, nulls too.
     """
-    require_columns(source, target.columns, "the merge source")
-    values = [name for name in target.columns if name not in keys]
-    # A key that gets past the check below has one source row, so each maximum is its value.
-    offers = source.groupBy(*keys).agg(
-        F.count("*").alias("_offers"), *(F.max(name).alias(f"_new_{name}") for name in values)
-    )
-    matches = stash(_present_in(target, offers, keys))
-    clash = matches.where(F.col("_offers") > 1).select(*keys).first()
-    if clash:
-        raise AmbiguousMergeError(f"several source rows match the target row {clash.asDict()}")
-
-    matched = F.col("_offers").isNotNull()
-    taken = {name: F.when(matched, F.col(f"_new_{name}")).otherwise(F.col(name)) for name in values}
-    action = F.when(matched, "updated").otherwise("kept").alias("action")
-    old = lookup_join(target, matches, keys, "left", stored=True).withColumns(taken)
-    new = lookup_join(source, matches.select(*keys), keys, "left_anti", stored=True)
-    return old.select(*target.columns, action).union(new.select(*target.columns, F.lit("inserted")))
+    return _merge(target, source, keys)[0]
 
 
 def prune(target: DataFrame, source: DataFrame, key: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -52,31 +37,68 @@ def prune(target: DataFrame, source: DataFrame, key: str, scope: Sequence[str] =
     target survives, and an empty source deletes everything. With ``scope``, the statement runs
     separately for each scope that the source has rows for, and leaves the others alone.
     """
-    keys = [*scope, key]
+    keys, unlisted = [*scope, key], F.col("_listed").isNull()
     listed = source.select(*keys).distinct().withColumn("_listed", F.lit(True))
     marked = lookup_join(target, listed, keys, "left")
-    return _delete(marked, F.col("_listed").isNull(), source, key, scope).drop("_listed")
+    if scope:
+        return _delete_by_scope(marked, unlisted, key, source, scope).drop("_listed")
+    return _delete(marked, unlisted, key, source.agg(_all_keyed(key)).first()[0]).drop("_listed")
 
 
 def sync(target: DataFrame, source: DataFrame, key: str, scope: Sequence[str] = ()) -> DataFrame:
     """:func:`upsert`, then :func:`prune`, with one join by key serving both."""
-    merged = upsert(target, source, [*scope, key])
-    return _delete(merged, F.col("action") == "kept", source, key, scope)
+    merged, all_keyed = _merge(target, source, [*scope, key])
+    if scope:
+        return _delete_by_scope(merged, F.col("action") == "kept", key, source, scope)
+    return _delete(merged, F.col("action") == "kept", key, all_keyed)
 
 
-def _present_in(target: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return keyed.join(target.select(*keys).distinct(), [*keys])
+def _merge(
+    target: DataFrame, source: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, bool | None]:
+    """The merged rows, and whether the source's last key is always filled; none if it is empty."""
+    require_columns(source, target.columns, "the merge source")
+    values = [name for name in target.columns if name not in keys]
+    offered, matched = F.col("_offered"), F.col("_matched").eqNullSafe(True)
+    rows = target.withColumn("_offered", F.lit(False)).union(
+        source.select(*target.columns, F.lit(True))
+    )
 
+    # A key that gets past the check below has one source row, so each maximum is its value.
+    can_match = F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
+    offers = rows.groupBy(*keys).agg(
+        F.count_if(offered).alias("_offers"),
+        F.some(~offered & can_match).alias("_matched"),
+        *(F.max(F.when(offered, F.col(name))).alias(f"_new_{name}") for name in values),
+    )
+    offers = stash(offers.where(F.col("_offers") > 0))
+    first_clash = F.min(F.when(matched & (F.col("_offers") > 1), F.struct(*keys)))
+    clash, size, all_keyed = offers.agg(
+        first_clash, total_bytes(offers), _all_keyed(keys[-1])
+    ).first()
+    if clash:
+        raise AmbiguousMergeError(f"several source rows match the target row {clash.asDict()}")
 
-def _delete(
-    rows: DataFrame, unlisted: Column, source: DataFrame, key: str, scope: Sequence[str]
-) -> DataFrame:
-    doomed = unlisted & F.col(key).isNotNull()
-    all_keyed = source.groupBy(*scope).agg(F.every(F.col(key).isNotNull()).alias("_all_keyed"))
-    if scope:
-        marked = lookup_join(rows, all_keyed, scope, "left")
-        return marked.where(~(doomed & F.col("_all_keyed").eqNullSafe(True))).drop("_all_keyed")
-    every_row_keyed = all_keyed.first()[0]
-    if every_row_keyed is None:
+    taken = {name: F.when(matched, F.col(f"_new_{name}")).otherwise(F.col(name)) for name in values}
+    action = F.when(offered, "inserted").when(matched, "updated").otherwise("kept").alias("action")
+    joined = lookup_join(rows, offers, keys, "left", stored=True, measured_bytes=size)
+    merged = joined.where(~(offered & matched)).withColumns(taken)
+    return merged.select(*target.columns, action), all_keyed
+
+
+def _all_keyed(key: str) -> Column:
+    return F.every(F.col(key).isNotNull()).alias("_all_keyed")
+
+
+def _delete(rows: DataFrame, unlisted: Column, key: str, all_keyed: bool | None) -> DataFrame:
+    if all_keyed is None:
         return rows.limit(0)
-    return rows.where(~doomed) if every_row_keyed else rows
+    return rows.where(~(unlisted & F.col(key).isNotNull())) if all_keyed else rows
+
+
+def _delete_by_scope(
+    rows: DataFrame, unlisted: Column, key: str, source: DataFrame, scope: Sequence[str]
+) -> DataFrame:
+    marked = lookup_join(rows, source.groupBy(*scope).agg(_all_keyed(key)), scope, "left")
+    doomed = unlisted & F.col(key).isNotNull() & F.col("_all_keyed").eqNullSafe(True)
+    return marked.where(~doomed).drop("_all_keyed")

@@ -1,10 +1,13 @@
 """Merging a backlog of loads in one go, with the result of merging them one after the other."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import lookup_join
-from tripflow.schemas import DATE, FLEET_DAY, LOAD, MEASURES
+from tripflow.schemas import DATE, FLEET, FLEET_DAY, LOAD, MEASURES
 from tripflow.scratch import checkpoint, stash
 
 
@@ -12,24 +15,21 @@ def decide_loads(table: DataFrame, loads: DataFrame) -> DataFrame:
     """Each load's ``status``, applied or refused, when a fleet's loads are merged in order.
 
     A load is refused if it repeats a date that its fleet has at that moment, which depends on
-    the fate of earlier loads. Loads without a repeated date are applied outright. Every pass then
-    settles all loads whose fate no longer hangs on an open one, so the number of passes is the
-    longest chain of such dependencies, not the number of loads.
+    the fate of earlier loads. Only dates that some load repeats matter, so each load is reduced
+    to its claims on those, and most loads have none.
     """
     days = stash(loads.groupBy(*LOAD, DATE).agg((F.count(DATE) > 1).alias("repeated")))
-    # Only dates that some load repeats matter. The table claims them with a null load number.
+    # The table claims its dates under a null load number, which sorts first.
     claimants = days.unionByName(table.select(*FLEET_DAY), allowMissingColumns=True)
     contested = days.where("repeated").select(*FLEET_DAY).distinct()
-    is_open = F.some("repeated").over(Window.partitionBy(*LOAD))
-    claims = checkpoint(
+    day = F.unix_date(DATE)
+    claims = (
         lookup_join(claimants, contested, FLEET_DAY, "left_semi")
-        .distinct()
-        .withColumn("status", F.when(is_open, "open").otherwise("applied"))
+        .groupBy(*LOAD)
+        .agg(F.collect_set(day), F.collect_set(F.when(F.col("repeated"), day)))
+        .toDF(*LOAD, "days", "repeated_days")
     )
-    while not claims.where(F.col("status") == "open").isEmpty():
-        # A checkpoint would keep the plan's size estimate, which every pass squares.
-        claims = stash(_settle(claims))
-    refused = claims.where(F.col("status") == "refused").select(*LOAD, "status").distinct()
+    refused = _refusals(claims).withColumn("status", F.lit("refused"))
     decisions = days.select(*LOAD).distinct().join(refused, [*LOAD], "left")
     return checkpoint(decisions.fillna({"status": "applied"}))
 
@@ -61,21 +61,20 @@ def apply_loads(table: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
-def _settle(claims: DataFrame) -> DataFrame:
-    """The claims, with every open load settled whose fate the present statuses force."""
-    load, status, repeated = F.col("load_no"), F.col("status"), F.col("repeated")
-    holders = claims.groupBy(*FLEET_DAY).agg(
-        F.some(load.isNull()).alias("in_table"),
-        F.min(F.when(status == "applied", load)).alias("first_certain"),
-        F.min(F.when(status != "refused", load)).alias("first_possible"),
-    )
-    of_load = Window.partitionBy(*LOAD)
-    clashes = repeated & (F.col("in_table") | (F.col("first_certain") < load))
-    may_clash = repeated & (F.col("first_possible") < load)
-    settled = (
-        F.when(F.some(clashes).over(of_load), "refused")
-        .when(F.some(may_clash).over(of_load), "open")
-        .otherwise("applied")
-    )
-    decided = lookup_join(claims, holders, FLEET_DAY).withColumn("status", settled)
-    return decided.select(*claims.columns)
+def _refusals(claims: DataFrame) -> DataFrame:
+    """Walk each fleet's claims in order, remembering only its dates, which the calendar bounds."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, set()
+        for batch in batches:
+            refused = []
+            for fleet, _, days, repeated_days in zip(*(c.to_pylist() for c in batch.columns)):
+                if fleet != current:
+                    current, held = fleet, set()
+                refused.append(not held.isdisjoint(repeated_days))
+                if not refused[-1]:
+                    held.update(days)
+            yield batch.select(LOAD).filter(pa.array(refused, pa.bool_()))
+
+    in_order = claims.repartition(FLEET).sortWithinPartitions(*LOAD)
+    return in_order.mapInArrow(walk, "fleet_id bigint, load_no bigint")

@@ -47,14 +47,15 @@ def fleet_table(warehouse: Warehouse) -> Table:
 def replayed_table(warehouse: Warehouse) -> Table:
     """The fleet table of a warehouse that takes every load, with each row's ``last_load_no``."""
     types = {**FLEET_DAILY, "last_load_no": "bigint"}
-    return warehouse.table("fleet_trips_replayed", types, by_year=True)
+    return warehouse.table("fleet_trips_replayed", types, in_cells=True)
 
 
 def revenue_table(warehouse: Warehouse) -> Table:
     """The incrementally kept revenue metrics by fleet and pickup date."""
-    return warehouse.table("fleet_revenue", _REVENUE_METRICS, by_year=True)
+    return warehouse.table("fleet_revenue", _REVENUE_METRICS, in_cells=True)
 
 
+@temporary_stashes()
 def sync_newest_loads(warehouse: Warehouse, loads: DataFrame) -> FleetSync:
     """Make each fleet's rows mirror its newest load, all fleets in one change.
 
@@ -62,9 +63,7 @@ def sync_newest_loads(warehouse: Warehouse, loads: DataFrame) -> FleetSync:
     """
     table = fleet_table(warehouse)
     current = table.read()
-    staging = warehouse.table("fleet_trips_staging", FLEET_DAILY).replace(
-        newest_loads(loads)
-    )
+    staging = warehouse.table("fleet_trips_staging", FLEET_DAILY).replace(newest_loads(loads))
     clashes = merge.ambiguous_keys(current, staging, FLEET_DAY).groupBy(FLEET)
     refused = warehouse.table("fleet_refusals").replace(
         clashes.agg(F.count("*").alias("ambiguous_dates"), F.min(DATE).alias("first_date"))
@@ -73,8 +72,7 @@ def sync_newest_loads(warehouse: Warehouse, loads: DataFrame) -> FleetSync:
 
     accepted = lookup_join(staging, refused.select(FLEET), [FLEET], "left_anti", stored=True)
     synced = merge.sync(current, accepted, DATE, scope=[FLEET])
-    table.replace(synced.drop("action"))
-    return FleetSync(synced, refused)
+    return FleetSync(table.replace(synced, notes=["action"]), refused)
 
 
 @temporary_stashes()
@@ -89,7 +87,7 @@ def replay_loads(warehouse: Warehouse, loads: DataFrame, through: int | None = N
     decided_before = table.read_log(LOAD_DECISION).select(*LOAD)
     waiting = lookup_join(due, decided_before, LOAD, "left_anti", stored=True)
 
-    decisions = decide_loads(table.read_years_of(waiting), waiting)
+    decisions = decide_loads(table.read_cells_of(waiting), waiting)
     if decisions.isEmpty():
         return table.read()
     applied = decisions.where(F.col("status") == "applied").select(*LOAD)
@@ -120,7 +118,7 @@ def update_revenue_metrics(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
     """Upsert the rows of :func:`revenue_table` that ``loads`` affect, and return those rows."""
     table = revenue_table(warehouse)
     affected = warehouse.table("fleet_revenue_changes").replace(
-        affected_metrics(table.read(), loads)
+        affected_metrics(table.read_cells_of(loads, all_dates=True), loads)
     )
     table.upsert(affected.drop("is_changed"), FLEET_DAY)
     return affected

@@ -8,6 +8,7 @@ from tripflow.errors import VerificationError
 from tripflow.operators import merge
 from tripflow.operators.casting import require_columns, retype
 from tripflow.schemas import DAILY, DATE, Types
+from tripflow.scratch import temporary_stashes
 from tripflow.sources.tables import Table, Warehouse
 
 
@@ -52,11 +53,10 @@ def change_column_types(table: Table, types: Types) -> DataFrame:
     return table.replace(new, check=verify)
 
 
+@temporary_stashes()
 def _apply(
     warehouse: Warehouse, gold: DataFrame, change: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
     """Change the final table in one step, and return its rows with the ``action`` on each."""
     table = daily_table(warehouse)
-    changed = change(table.read(), load_staging(warehouse, gold))
-    table.replace(changed.drop("action"))
-    return changed
+    return table.replace(change(table.read(), load_staging(warehouse, gold)), notes=["action"])

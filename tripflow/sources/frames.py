@@ -1,12 +1,14 @@
-"""Run reports of a few rows as DataFrames."""
+"""DataFrames put together from a few rows, or from scans of differing columns."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripflow.operators.casting import conform
 from tripflow.schemas import Types, ddl
 
 
@@ -14,3 +16,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping], types: Types) -> D
     """A frame of the given rows. It goes through Arrow, so reading it starts no Python worker."""
     schema = StructType.fromDDL(ddl(types))
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def conformed_union(
+    spark: SparkSession, frames: Iterable[DataFrame], types: Types, strict_times: bool = True
+) -> DataFrame:
+    """The rows of all frames under the declared columns; no rows if there is no frame."""
+    conformed = [conform(frame, types, strict_times) for frame in frames]
+    return reduce(DataFrame.union, conformed) if conformed else small_frame(spark, [], types)

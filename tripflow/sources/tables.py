@@ -1,28 +1,36 @@
 """Warehouse tables that change all at once or not at all.
 
 Parquet cannot be updated in place, and overwriting a folder destroys the old rows before the
-new ones exist. Each change is therefore written to a new version folder and takes effect when
-a marker file appears in it. A stopped job leaves a folder without marker, which nobody reads.
-A table has one writer at a time.
+new ones exist. Each change is therefore written to a new version folder, with a manifest of all
+folders that then hold the table, and takes effect when a marker file appears beside it. A
+stopped job leaves files that no manifest lists, which nobody reads. A table has one writer at a
+time.
 """
 
 import hashlib
-import re
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+import json
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import files
 from tripflow.errors import EmptyStageError
 from tripflow.operators.casting import conform
-from tripflow.schemas import DATE, Types, ddl, quoted
+from tripflow.schemas import DATE, FLEET, Types, ddl, quoted
 from tripflow.sources.frames import small_frame
 
-# The marker says what a version holds: all rows in one folder, all years, or the changed years.
-_MARKERS = _ALL_ROWS, _ALL_YEARS, _CHANGED_YEARS = "_ALL_ROWS", "_ALL_YEARS", "_CHANGED_YEARS"
-_YEAR = "pickup_year"
+# How a table in cells is divided when it is written whole. An update keeps the stored division.
+GRID_SETTINGS = {"spark.tripflow.cell.fleetBuckets": 8, "spark.tripflow.cell.months": 6}
+
+# Beyond this many, the log's folders are merged into one.
+MAX_LOG_FOLDERS = 16
+
+_MANIFEST, _MARKER, _HINT = "_manifest.json", "_COMMITTED", "_latest"
+_CELL = "cell"
 
 
 @dataclass(frozen=True)
@@ -37,9 +45,9 @@ class Warehouse:
     folder: str
     database: str | None = None
 
-    def table(self, name: str, types: Types | None = None, by_year: bool = False) -> "Table":
+    def table(self, name: str, types: Types | None = None, in_cells: bool = False) -> "Table":
         """A table, written yet or not. See :class:`Table` for the options."""
-        return Table(self, name, types, by_year)
+        return Table(self, name, types, in_cells)
 
     def sql_name(self, name: str) -> str:
         """The name under which SQL finds a table or view of this warehouse."""
@@ -56,19 +64,30 @@ class Warehouse:
         return self.spark.table(self.sql_name(name))
 
 
+@dataclass(frozen=True)
+class _Version:
+    """A manifest. Folders are relative to the table, and keyed by cell if there is a ``grid``."""
+
+    number: int = 0
+    columns: dict[str, str] = field(default_factory=dict)
+    grid: list[int] | None = None
+    folders: dict[str, str] = field(default_factory=dict)
+    logs: list[str] = field(default_factory=list)
+
+
 @dataclass(frozen=True)
 class Table:
     """One warehouse table.
 
-    With declared ``types`` it reads as empty until it is first written. With ``by_year`` it is
-    stored by year of ``pickup_date``, and an update rewrites only the years that it touches.
-    A reader needs neither option.
+    With declared ``types`` it reads as empty until it is first written. With ``in_cells`` it is
+    stored by bucket of ``fleet_id``, if it has one, and by period of ``pickup_date``; an update
+    then rewrites only the cells that it touches. A reader needs neither option.
     """
 
     warehouse: Warehouse
     name: str
     types: Types | None = None
-    by_year: bool = False
+    in_cells: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -82,23 +101,33 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a version was ever completed."""
-        return next(self._completed(), None) is not None
+        return self._current().number > 0
 
     def read(self) -> DataFrame:
         """The current rows. The frame keeps returning them after the table has changed."""
-        return self._read(self.folders())
+        current = self._current()
+        return self._read([*current.folders.values()], self.types or current.columns)
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows. Rows anywhere else are safe to expire."""
-        newest: dict[str, str] = {}
-        for version, marker in self._completed():
-            if marker == _ALL_ROWS:
-                return [f"{version}/rows"]
-            for year in files.children(self.spark, f"{version}/rows", f"{_YEAR}=*"):
-                newest.setdefault(year, f"{version}/rows/{year}")
-            if marker == _ALL_YEARS:
-                break
-        return sorted(newest.values())
+        return [f"{self.path}/{folder}" for _, folder in sorted(self._current().folders.items())]
+
+    def read_cells_of(self, rows: DataFrame, all_dates: bool = False) -> DataFrame:
+        """The current rows that could share a fleet and date, or just a fleet, with ``rows``."""
+        current = self._current()
+        if not current.grid:
+            return self.read()
+        cell = _cell(current.grid, current.columns)
+        cells = {name for (name,) in rows.select(cell).distinct().collect()}
+        if all_dates:
+            buckets = {name.partition("_")[0] for name in cells}
+            cells = {name for name in current.folders if name.partition("_")[0] in buckets}
+        folders = [folder for name, folder in current.folders.items() if name in cells]
+        return self._read(folders, self.types or current.columns)
+
+    def read_log(self, types: Types) -> DataFrame:
+        """The log rows of all completed changes."""
+        return self._read(self._current().logs, types)
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it exists. Declared columns they lack are null."""
@@ -109,21 +138,24 @@ class Table:
         self,
         rows: DataFrame,
         check: Callable[[DataFrame], None] | None = None,
-        log: DataFrame | None = None,
+        *,
+        notes: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        rows_per_file: int = 0,
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored.
 
-        ``check`` is given the written rows before anyone else sees them, and stops the change
-        by raising. ``log`` rows join :meth:`read_log` in the same instant as the change.
+        ``check`` is given the written rows before anyone else sees them, and stops the change by
+        raising. ``notes`` are columns that are stored and returned, but are no part of the table.
         """
-        return self._commit(rows, _ALL_YEARS if self.by_year else _ALL_ROWS, check, log)
-
-    def read_years_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows that could share a date with ``rows``; other years are not opened."""
-        if not self._is_stored_by_year():
-            return self.read()
-        years = tuple(f"/{_YEAR}={year}" for (year,) in rows.select(_year()).distinct().collect())
-        return self._read([folder for folder in self.folders() if folder.endswith(years)])
+        grid = self._new_grid() if self.in_cells else None
+        version = self._write(rows, grid, notes, partition_by, rows_per_file)
+        noted = {name: kind for name, kind in rows.dtypes if name in notes}
+        stored = self._read([*version.folders.values()], version.columns | noted)
+        if check:
+            check(stored)
+        self._commit(version, stored.drop(*notes))
+        return stored
 
     def update(
         self,
@@ -133,95 +165,119 @@ class Table:
     ) -> DataFrame:
         """Store ``combine(current rows, changes)``, and return the whole table.
 
-        ``combine`` may add and alter rows, but not drop them or move them to another date.
-        ``changes`` is read more than once, so it should be cheap to compute.
+        ``combine`` may add and alter rows, but not drop them or give them another fleet or date.
+        ``changes`` is read more than once, so it should be cheap to compute. ``log`` rows join
+        :meth:`read_log` in the same instant as the change.
         """
-        rows = combine(self.read_years_of(changes), changes)
-        if self._is_stored_by_year():
-            return self._commit(rows, _CHANGED_YEARS, log=log)
-        return self.replace(rows, log=log)
+        current = self._current()
+        grid = current.grid or (self._new_grid() if self.in_cells else None)
+        new = self._write(combine(self.read_cells_of(changes), changes), grid)
+        folders = current.folders | new.folders if current.grid else new.folders
+        logs = current.logs if log is None else self._extend_log(current, log)
+        stored = self._read([*folders.values()], new.columns)
+        self._commit(_Version(new.number, new.columns, grid, folders, logs), stored)
+        return stored
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Put ``changes`` in place of the rows with the same keys, in a table of unique keys."""
         self.update(changes, lambda old, new: old.join(new, [*keys], "left_anti").unionByName(new))
 
-    def read_log(self, types: Types) -> DataFrame:
-        """The log rows of all completed changes."""
-        logs = [f"{version}/log" for version, _ in self._completed()]
-        logs = [path for path in logs if files.exists(self.spark, path)]
-        if not logs:
-            return small_frame(self.spark, [], types)
-        return self.spark.read.schema(ddl(types)).parquet(*logs)
-
     def publish(self) -> str:
         """Point the table's SQL name at the current rows, and return that name."""
-        folders = self.folders()
-        return self._publish(self._read(folders), folders)
+        return self._publish(self._current(), self.read())
 
-    def _commit(
+    def _write(
         self,
         rows: DataFrame,
-        marker: str,
-        check: Callable[[DataFrame], None] | None = None,
-        log: DataFrame | None = None,
-    ) -> DataFrame:
-        """Write a new version, and only then the marker that makes it the current one."""
-        version = f"{self.path}/v{max(self._version_numbers(), default=0) + 1:08d}"
+        grid: list[int] | None,
+        notes: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        rows_per_file: int = 0,
+    ) -> _Version:
+        """Write the files of the next version, and describe it as if they were the whole table."""
+        current = self._current()
+        folder = _new_folder(current, "rows")
         if self.types:
-            rows = rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in self.types.items()))
-        if marker == _ALL_ROWS:
-            rows.write.parquet(f"{version}/rows")
-        else:
-            rows.withColumn(_YEAR, _year()).write.partitionBy(_YEAR).parquet(f"{version}/rows")
-        if log is not None:
-            log.write.parquet(f"{version}/log")
-        types = dict(rows.dtypes)
-        if check:
-            check(self._read([f"{version}/rows"], types).drop(_YEAR))
-        files.touch(self.spark, f"{version}/{marker}")
-        folders = self.folders()
-        stored = self._read(folders, types)
-        self._publish(stored, folders)
-        return stored
-
-    def _publish(self, stored: DataFrame, folders: list[str]) -> str:
+            casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items())
+            rows = rows.selectExpr(*casts, *notes)
+        columns = {name: kind for name, kind in rows.dtypes if name not in notes}
+        if grid:
+            rows = rows.withColumn(_CELL, _cell(grid, columns)).hint("rebalance", _CELL)
+        writer = rows.write.partitionBy(*([_CELL] if grid else partition_by))
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{self.path}/{folder}")
+        folders = {"": folder}
+        if grid:
+            cells = files.children(self.spark, f"{self.path}/{folder}", f"{_CELL}=*")
+            folders = {name.partition("=")[2]: f"{folder}/{name}" for name in cells}
+        return _Version(current.number + 1, columns, grid, folders, current.logs)
+
+    def _extend_log(self, current: _Version, log: DataFrame) -> list[str]:
+        earlier, folder = current.logs, _new_folder(current, "log")
+        if len(earlier) >= MAX_LOG_FOLDERS:
+            earlier, log = [], self._read(earlier, dict(log.dtypes)).union(log).hint("rebalance")
+        log.write.parquet(f"{self.path}/{folder}")
+        return [*earlier, folder]
+
+    def _commit(self, version: _Version, stored: DataFrame) -> None:
+        folder = f"{self.path}/{_version_name(version.number)}"
+        files.write_bytes(self.spark, f"{folder}/{_MANIFEST}", json.dumps(asdict(version)).encode())
+        files.touch(self.spark, f"{folder}/{_MARKER}")
+        files.write_bytes(self.spark, f"{self.path}/{_HINT}", b"%d" % version.number)
+        self._publish(version, stored)
+
+    def _current(self) -> _Version:
+        """The last completed version. The hint only says where to start looking for it."""
+        try:
+            number = int(files.read_bytes(self.spark, f"{self.path}/{_HINT}"))
+        except (Py4JJavaError, ValueError):
+            number = 0
+        while files.exists(self.spark, f"{self.path}/{_version_name(number + 1)}/{_MARKER}"):
+            number += 1
+        if not number:
+            return _Version()
+        manifest = files.read_bytes(self.spark, f"{self.path}/{_version_name(number)}/{_MANIFEST}")
+        return _Version(**json.loads(manifest))
+
+    def _publish(self, version: _Version, stored: DataFrame) -> str:
         name = self.warehouse.sql_name(self.name)
         if not self.warehouse.database:
             stored.createOrReplaceTempView(name)
-        elif folders:
-            uris = (files.qualified(self.spark, folder) for folder in folders)
-            scans = (f"SELECT * FROM parquet.{quoted(uri)}" for uri in uris)
-            self.warehouse.create_view(self.name, " UNION ALL ".join(scans))
+        elif version.folders:
+            folders = ",".join(version.folders.values())
+            glob = f"{files.qualified(self.spark, self.path)}/{{{folders}}}"
+            columns = ", ".join(map(quoted, version.columns))
+            self.warehouse.create_view(self.name, f"SELECT {columns} FROM parquet.{quoted(glob)}")
         else:
             nulls = ", ".join(f"CAST(NULL AS {t}) AS {quoted(c)}" for c, t in stored.dtypes)
             self.warehouse.create_view(self.name, f"SELECT {nulls} WHERE false")
         return name
 
-    def _read(self, folders: list[str], types: Types | None = None) -> DataFrame:
-        types = types or self.types
-        if folders:
-            reader = self.spark.read.schema(ddl(types)) if types else self.spark.read
-            return reader.parquet(*folders)
+    def _read(self, folders: list[str], types: Types) -> DataFrame:
         if not types:
             raise EmptyStageError(f"{self.path} holds no table")
-        return small_frame(self.spark, [], types)
+        if not folders:
+            return small_frame(self.spark, [], types)
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(ddl(types)).parquet(*paths).selectExpr(*map(quoted, types))
+
+    def _new_grid(self) -> list[int]:
+        return [int(self.spark.conf.get(name, str(usual))) for name, usual in GRID_SETTINGS.items()]
+
 
-    def _is_stored_by_year(self) -> bool:
-        _, marker = next(self._completed(), (None, _ALL_ROWS))
-        return marker != _ALL_ROWS
+def _version_name(number: int) -> str:
+    return f"v{number:08d}"
 
-    def _version_numbers(self) -> list[int]:
-        names = files.children(self.spark, self.path)
-        return [int(name[1:]) for name in names if re.fullmatch(r"v\d{8}", name)]
 
-    def _completed(self) -> Iterator[tuple[str, str]]:
-        """The folder and marker of each completed version, newest first."""
-        for number in reversed(self._version_numbers()):
-            version = f"{self.path}/v{number:08d}"
-            for marker in set(_MARKERS) & set(files.children(self.spark, version)):
-                yield version, marker
+def _new_folder(current: _Version, label: str) -> str:
+    """A folder in the next version that no stopped attempt at that version has used."""
+    return f"{_version_name(current.number + 1)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _year() -> Column:
-    """The year under which a row is stored; 0 for rows without a date."""
-    return F.coalesce(F.year(DATE), F.lit(0))
+def _cell(grid: list[int], columns: Types) -> Column:
+    """The fleet bucket and period of a row, as ``bucket_period``. Undated rows share a period."""
+    buckets, months = grid
+    bucket = (
+        F.pmod(F.xxhash64(F.col(FLEET).cast("bigint")), buckets) if FLEET in columns else F.lit(0)
+    )
+    period = F.coalesce(F.floor((F.year(DATE) * 12 + F.month(DATE) - 1) / months), F.lit(0))
+    return F.concat_ws("_", bucket, period)
