@@ -1,21 +1,22 @@
 """Streaming jobs that crash in the middle of a batch and resume from their checkpoint."""
 
+import re
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import day, figures, frame, in_month, series_frame, trip, trips_frame
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.faults import stop_at
-from tripflow.schemas import DAILY, DATE, FLEET_LOAD
+from tripflow.schemas import DAILY, DATE, FLEET_LOAD, ZONE
 from tripflow.sources.tables import Table
 from tripflow.streaming import landing
 from tripflow.streaming.closing import DailyClose
 from tripflow.streaming.fleets import LoadUpsert, RevenueAlerts
 from tripflow.streaming.ingest import CsvIngest, SilverIngest
 from tripflow.streaming.sinks import BatchTable
-from tripflow.streaming.totals import keep_daily_gold, small_state
+from tripflow.streaming.totals import ROLLING_WEEK, keep_daily_gold, keep_rolling_weeks, small_state
 
 
 def test_csv_files_are_ingested_once_across_a_crash(spark, lake, tmp_path):
@@ -52,10 +53,46 @@ def test_daily_gold_counts_a_crashed_batch_once_and_takes_late_trips(spark, ware
 def test_daily_state_has_few_partitions_in_a_wide_session(spark, warehouse, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", "2000")
     job = partial(keep_daily_gold, table=warehouse.table("days", DAILY))
-    with small_state(spark, partitions=2):
-        landing.replay_table([trips_frame(spark, [trip()])], job, str(tmp_path))
-    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+    session = small_state(spark, partitions=2)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    landing.replay_table([trips_frame(spark, [trip()])], job, str(tmp_path), session)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+
+
+def test_rolling_weeks_count_a_crashed_batch_once(spark, warehouse, tmp_path):
+    table = warehouse.table("weeks", ROLLING_WEEK)
+    job = partial(
+        keep_rolling_weeks, zones=frame(spark, [(7, "North", "A", "B")], ZONE), table=table
+    )
+    first = trips_frame(spark, [trip(total_amount=7.0), trip(pulocationid=9, total_amount=None)])
+    with stop_at(Table, "_publish"), pytest.raises(StreamingQueryException):
+        landing.replay_table([first], job, str(tmp_path))
+    later = [trip("2021-01-07 23:59", vendorid=None, total_amount=14.0), trip(at=None)]
+    landing.replay_table([trips_frame(spark, later)], job, str(tmp_path))
+    expected = [("North", day(last), 1, 7.0, 1.0) for last in range(1, 7)]
+    expected += [("North", day(7), 1, 21.0, 3.0)]
+    expected += [("North", day(last), 0, 14.0, 2.0) for last in range(8, 14)]
+    assert_rows(table.read(), expected + [(None, day(last), 1, 0.0, 0.0) for last in range(1, 8)])
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_silver_is_probed_by_the_fingerprints_of_the_batchs_own_days(spark, lake):
+    job = SilverIngest(lake)
+    job.process(trips_frame(spark, [trip(), in_month("2021-03")]), 0)
+    batch = frame(spark, [(18_628, 0)], {"pickup_day_no": "int", "trip_hash": "bigint"})
+    probe = job.known_fingerprints(batch, 1)
+    assert len(probe.inputFiles()) == 1
+    assert re.search(r"PartitionFilters: .*pickup_week_no#\d+L = 2661", plan_of(probe))
+    assert "ReadSchema: struct<trip_hash:bigint,pickup_day_no:int>" in plan_of(probe)
+
+
+def test_new_alerts_are_compared_only_with_those_of_their_own_dates(spark, warehouse):
+    job = RevenueAlerts(warehouse, series_frame(spark, {1: [9.0, 10.0, 11.0]}))
+    sent = [(1, 1, day(number), *figures(99.0)) for number in (9, 400, 401)]
+    job.process(frame(spark, sent, FLEET_LOAD), 0)
+    job.process(frame(spark, [], FLEET_LOAD), 1)
+    near = job.raised_near(frame(spark, sent[2:], FLEET_LOAD), 2)
+    assert len(near.inputFiles()) == near.count() == 1
 
 
 def test_silver_takes_each_trip_once_even_if_a_batch_is_repeated(spark, lake):
@@ -105,4 +142,4 @@ def test_a_figure_alerts_once_against_a_baseline_that_stays(spark, warehouse):
     for batch_id, stored in [(0, history), (0, history), (1, history.limit(0))]:
         job = RevenueAlerts(warehouse, stored)
         job.process(frame(spark, sent * 2, FLEET_LOAD), batch_id)
-    assert_rows(job.alerts.read(), [(1, 1, day(9), 13.0, 3.0)])
+    assert_rows(job.alerts(), [(1, 1, day(9), 13.0, 3.0)])

@@ -49,8 +49,7 @@ SELECT DISTINCT {sql.TRIP_COLUMNS}, trip_duration_min FROM trips WHERE {sql.IS_V
 def stream_daily_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily metrics table current as trips arrive, late ones included."""
     table = new_warehouse(spark).table("live_daily_trips", DAILY)
-    with small_state(spark):
-        _replay_trips(spark, data_dir, partial(keep_daily_gold, table=table))
+    _replay_trips(spark, data_dir, partial(keep_daily_gold, table=table), small_state(spark))
     return table.read()
 
 
@@ -61,8 +60,8 @@ def stream_rolling_week_revenue(spark: SparkSession, data_dir: str) -> DataFrame
     """Keep each borough's sliding seven-day revenue current as trips arrive."""
     zones = read_input(spark, data_dir, "zone_lookup")
     table = new_warehouse(spark).table("live_borough_weeks", ROLLING_WEEK)
-    with small_state(spark):
-        _replay_trips(spark, data_dir, partial(keep_rolling_weeks, zones=zones, table=table))
+    job = partial(keep_rolling_weeks, zones=zones, table=table)
+    _replay_trips(spark, data_dir, job, small_state(spark))
     return table.read()
 
 
@@ -112,7 +111,7 @@ def stream_revenue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, loads = fleet_rows_and_loads(spark, data_dir)
     job = RevenueAlerts(new_warehouse(spark), rows)
     replay_table(by_loads(loads), job, new_folder(spark, "stream"))
-    return job.alerts.read()
+    return job.alerts()
 
 
 STREAM_REVENUE_ALERTS_SQL = f"""
@@ -128,5 +127,7 @@ WHERE pickup_date IS NOT NULL AND abs(revenue_z_score) > 2
 """
 
 
-def _replay_trips(spark: SparkSession, data_dir: str, job: Job) -> None:
-    replay_table(by_months(raw_trips(spark, data_dir)), job, new_folder(spark, "stream"))
+def _replay_trips(
+    spark: SparkSession, data_dir: str, job: Job, session: SparkSession | None = None
+) -> None:
+    replay_table(by_months(raw_trips(spark, data_dir)), job, new_folder(spark, "stream"), session)

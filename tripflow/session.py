@@ -1,4 +1,4 @@
-"""A Spark session for the command line. Library functions work with any session."""
+"""Spark sessions for the command line and for special steps. Jobs work with any session."""
 
 from collections.abc import Mapping
 
@@ -20,3 +20,13 @@ def build_session(
     """Get or create a session. Without ``master``, the one from ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("tripflow").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session with the caller's settings and these, which leaves the caller's own unchanged."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items() - defaults.items():
+        if name not in defaults or session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

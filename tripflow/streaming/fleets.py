@@ -9,12 +9,14 @@ from tripflow.operators.joins import lookup_join
 from tripflow.operators.loads import latest_figures
 from tripflow.operators.rollups import fleet_days
 from tripflow.schemas import DATE, FLEET, FLEET_DAILY, FLEET_LOAD
+from tripflow.scratch import stash, temporary_stashes
 from tripflow.sources.tables import Warehouse
 from tripflow.streaming.sinks import BatchTable
 
 # The rows that a table starts with are filed as the batch before the stream's first.
 _INITIAL_ROWS = -1
 
+_YEAR = "pickup_year"
 _BASELINE = {FLEET: "bigint", "mean": "double", "deviation": "double"}
 _FIGURE = {FLEET: "bigint", "load_no": "bigint", DATE: "date", "total_revenue": "double"}
 
@@ -28,7 +30,7 @@ class LoadUpsert:
 
     def __init__(self, warehouse: Warehouse, fleet_rows: DataFrame):
         types = {**FLEET_DAILY, "load_no": "bigint"}
-        self.table = warehouse.table("fleet_trips_current", types, by_year=True)
+        self.table = warehouse.table("fleet_trips_current", types, in_cells=True)
         self.undated = BatchTable(warehouse.spark, f"{warehouse.folder}/fleet_undated", FLEET_LOAD)
         if not self.table.exists():
             initial = conform(fleet_rows, FLEET_LOAD)
@@ -54,8 +56,10 @@ class RevenueAlerts:
 
     def __init__(self, warehouse: Warehouse, fleet_rows: DataFrame, threshold: float = 2.0):
         self.threshold = threshold
-        types = {**_FIGURE, "revenue_z_score": "double"}
-        self.alerts = BatchTable(warehouse.spark, f"{warehouse.folder}/fleet_alerts", types)
+        types = {**_FIGURE, "revenue_z_score": "double", _YEAR: "int"}
+        self._raised = BatchTable(
+            warehouse.spark, f"{warehouse.folder}/fleet_alerts", types, (_YEAR,)
+        )
         self.baselines = warehouse.table("fleet_baselines", _BASELINE)
         if not self.baselines.exists():
             self.baselines.replace(revenue_baselines(fleet_days(fleet_rows)))
@@ -64,19 +68,30 @@ class RevenueAlerts:
         """The job on a stream of load rows."""
         return loads.writeStream.foreachBatch(self.process)
 
+    @temporary_stashes()
     def process(self, loads: DataFrame, batch_id: int) -> None:
         """Append the alerts of one batch that no earlier batch raised."""
         score = F.try_divide(F.col("total_revenue") - F.col("mean"), "deviation")
         figures = loads.select(*_FIGURE).dropna()
-        unusual = (
+        unusual = stash(
             lookup_join(figures, self.baselines.read(), [FLEET], stored=True)
             .where(F.abs(score) > self.threshold)
             .groupBy(*_FIGURE)
-            .agg(F.max(score).alias("revenue_z_score"))
+            .agg(F.max(score).alias("revenue_z_score"), F.year(DATE).alias(_YEAR))
         )
-        raised = self.alerts.before(batch_id).select(*_FIGURE, F.lit(True).alias("raised"))
-        new = unusual.join(raised, [*_FIGURE], "left").where(F.col("raised").isNull())
-        self.alerts.append(new, batch_id)
+        new = unusual.join(self.raised_near(unusual, batch_id), [*_FIGURE], "left_anti")
+        self._raised.append(new.hint("rebalance", _YEAR), batch_id)
+
+    def raised_near(self, figures: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier alerts within the years, dates and loads of ``figures``."""
+        ends = (end(name) for name in (DATE, "load_no") for end in (F.min, F.max))
+        years, *ends = figures.agg(F.collect_set(F.year(DATE)), *ends).first()
+        is_near = F.col(DATE).between(*ends[:2]) & F.col("load_no").between(*ends[2:])
+        return self._raised.partitions_before(batch_id, years).where(is_near).select(*_FIGURE)
+
+    def alerts(self) -> DataFrame:
+        """All alerts so far."""
+        return self._raised.read().drop(_YEAR)
 
 
 def revenue_baselines(days: DataFrame) -> DataFrame:

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripflow.functions.dates import month_label
 from tripflow.functions.numeric import amount_total
 from tripflow.functions.trips import pickup_date, trip_fingerprint
 from tripflow.operators import csv_lines
 from tripflow.operators.casting import without_nan
 from tripflow.operators.cleaning import TRIP_IDENTITY, keep_positive, with_duration
-from tripflow.operators.joins import fits_broadcast
+from tripflow.operators.joins import lookup_join
 from tripflow.schemas import CSV_TRIP, DURATION, MALFORMED_LINE, MONTH, TRIP
-from tripflow.scratch import temporary_stashes
-from tripflow.sources.csv_files import parse_files
+from tripflow.scratch import stash, temporary_stashes
+from tripflow.sources.csv_files import open_batch, parse_files
 from tripflow.sources.lake import Lake
 from tripflow.streaming.sinks import BatchTable
 
-_PICKUP_MONTH = "pickup_month"
+_HASH, _DAY, _WEEK = "trip_hash", "pickup_day_no", "pickup_week_no"
+_SIGNPOSTS = {_HASH: "bigint", _DAY: "int", _WEEK: "bigint"}
 _LEDGER = {
     "file_name": "string",
     MONTH: "string",
@@ -43,7 +43,7 @@ class CsvIngest:
     @temporary_stashes()
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Take in one batch. The ledger comes last, so a file listed there is fully stored."""
-        parsed = parse_files(lines)
+        parsed = parse_files(open_batch(lines))
         self.bronze.append(csv_lines.well_formed(parsed.lines), batch_id)
         self.quarantine.append(csv_lines.malformed(parsed.lines), batch_id)
         loaded = F.col("reason").isNull()
@@ -69,38 +69,52 @@ class SilverIngest:
     """Appends each clean trip to silver once, however often and however late it is sent.
 
     A copy may come at any time, so no watermark could ever clear a deduplication state, which
-    would grow to a second copy of silver. Silver itself is the memory instead: a batch reads
-    only the pickup months that it touches, and a small batch shuffles only their likely copies.
+    would grow to a second copy of silver. Silver itself is the memory instead. It lies in folders
+    by week of pickup, sorted by day, with a fingerprint beside each trip. A batch reads only the
+    fingerprints of its own days, and whole trips only for the days on which one matched.
     """
 
     def __init__(self, lake: Lake):
-        types = {**TRIP, **DURATION, _PICKUP_MONTH: "string"}
-        path = lake.path("silver/streamed_trips")
-        self._table = BatchTable(lake.spark, path, types, (_PICKUP_MONTH,))
+        types = {**TRIP, **DURATION, **_SIGNPOSTS}
+        self._table = BatchTable(lake.spark, lake.path("silver/streamed_trips"), types, (_WEEK,))
 
     def __call__(self, trips: DataFrame) -> DataStreamWriter:
         """The job on a stream of raw trips."""
         return trips.writeStream.foreachBatch(self.process)
 
+    @temporary_stashes()
     def process(self, trips: DataFrame, batch_id: int) -> None:
         """Append the clean trips of one batch that no earlier batch had."""
-        month = F.coalesce(month_label(pickup_date()), F.lit("unknown")).alias(_PICKUP_MONTH)
-        valid = without_nan(keep_positive(trips).select(*TRIP))
-        months = [name for (name,) in valid.select(month).distinct().collect()]
-        rivals = self._table.before(batch_id).where(F.col(_PICKUP_MONTH).isin(months))
-        hashes = valid.select(trip_fingerprint().alias("trip_hash"))
-        if fits_broadcast(hashes):
-            same_hash = trip_fingerprint() == F.col("trip_hash")
-            rivals = rivals.join(F.broadcast(hashes), same_hash, "left_semi")
+        valid = stash(_with_signposts(without_nan(keep_positive(trips).select(*TRIP))))
+        hits = stash(self.known_fingerprints(valid, batch_id))
+        rivals = self._on_days_of(hits, batch_id)
+        rivals = lookup_join(rivals, hits.select(_HASH), [_HASH], "left_semi", stored=True)
         new = (
-            valid.withColumn("known", F.lit(False))
+            valid.select(*TRIP, F.lit(False).alias("known"))
             .union(rivals.select(*TRIP, F.lit(True)))
             .groupBy(*TRIP_IDENTITY)
             .agg(F.max("known").alias("known"))
             .where(~F.col("known"))
         )
-        self._table.append(with_duration(new).select("*", month), batch_id)
+        by_week = _with_signposts(with_duration(new)).hint("rebalance", _WEEK)
+        self._table.append(by_week, batch_id, sorted_by=[_DAY])
+
+    def known_fingerprints(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The days and fingerprints of the stored trips that may be copies of one in the batch."""
+        stored = self._on_days_of(batch, batch_id).select(_DAY, _HASH)
+        return lookup_join(stored, batch.select(_HASH).distinct(), [_HASH], "left_semi")
 
     def silver(self) -> DataFrame:
         """The clean trips so far."""
-        return self._table.read().drop(_PICKUP_MONTH)
+        return self._table.read().drop(*_SIGNPOSTS)
+
+    def _on_days_of(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        days = [day for (day,) in rows.select(_DAY).distinct().collect()]
+        stored = self._table.partitions_before(batch_id, (day // 7 for day in days))
+        return stored.where(F.col(_DAY).isin(days))
+
+
+def _with_signposts(trips: DataFrame) -> DataFrame:
+    """Add what a trip is filed under. Trips without a pickup time go with day 0."""
+    day = F.coalesce(F.unix_date(pickup_date()), F.lit(0))
+    return trips.withColumns({_HASH: trip_fingerprint(), _DAY: day, _WEEK: F.floor(day / 7)})

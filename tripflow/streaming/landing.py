@@ -34,15 +34,18 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
 
 
-def replay_table(deliveries: Iterable[DataFrame], job: Job, folder: str) -> None:
+def replay_table(
+    deliveries: Iterable[DataFrame], job: Job, folder: str, session: SparkSession | None = None
+) -> None:
     """Feed stored history to a streaming job, as when it is first deployed.
 
     Each delivery lands as Parquet files under ``folder``. The job then takes it in and stops,
-    and resumes from its checkpoint for the next one.
+    and resumes from its checkpoint for the next one. It runs in ``session`` if one is given.
     """
     for delivery in deliveries:
         delivery.write.mode("append").parquet(f"{folder}/landing")
-        stream = parquet_stream(delivery.sparkSession, f"{folder}/landing", dict(delivery.dtypes))
+        spark = session or delivery.sparkSession
+        stream = parquet_stream(spark, f"{folder}/landing", dict(delivery.dtypes))
         drain(job(stream), f"{folder}/checkpoint")
 
 

@@ -1,11 +1,14 @@
 """An append-only Parquet table that takes each streaming batch exactly once."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.schemas import Types
+from tripflow import files
+from tripflow.schemas import Types, ddl
+from tripflow.sources.frames import small_frame
 from tripflow.sources.lake import overwrite_partitions, read_or_empty
 
 BATCH = "batch_id"
@@ -20,9 +23,11 @@ class BatchTable:
     types: Types
     partition_by: tuple[str, ...] = ()
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
+    def append(self, rows: DataFrame, batch_id: int, sorted_by: Sequence[str] = ()) -> None:
+        """Store the rows of one batch. Sorting lets a later filter skip parts of each file."""
         stamped = rows.selectExpr(*self.types, f"{batch_id}L AS {BATCH}")
+        if sorted_by:
+            stamped = stamped.sortWithinPartitions(*self.partition_by, BATCH, *sorted_by)
         overwrite_partitions(stamped, self.path, *self.partition_by, BATCH)
 
     def read(self) -> DataFrame:
@@ -33,5 +38,16 @@ class BatchTable:
         """The table as a batch found it, even if that batch was tried before."""
         return self._stamped().where(F.col(BATCH) < batch_id).drop(BATCH)
 
+    def partitions_before(self, batch_id: int, values: Iterable[int]) -> DataFrame:
+        """:meth:`before` for some values of the first partition column; no others are listed."""
+        column, values = self.partition_by[0], sorted(set(values))
+        stored = set(files.children(self.spark, self.path))
+        folders = [f"{self.path}/{name}" for v in values if (name := f"{column}={v}") in stored]
+        if not folders:
+            return small_frame(self.spark, [], self.types)
+        reader = self.spark.read.schema(ddl({**self.types, BATCH: "bigint"}))
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        return rows.where(F.col(column).isin(values) & (F.col(BATCH) < batch_id)).drop(BATCH)
+
     def _stamped(self) -> DataFrame:
         return read_or_empty(self.spark, self.path, {**self.types, BATCH: "bigint"})

@@ -5,9 +5,6 @@ with a wrong year would move a watermark past every real day. The state is one r
 per day and borough, so the calendar bounds it anyway.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,6 +13,7 @@ from tripflow.operators.rollups import LEAN_MEASURES, added_up, daily_metrics, d
 from tripflow.operators.zones import with_borough
 from tripflow.schemas import DATE
 from tripflow.scratch import checkpoint
+from tripflow.session import side_session
 from tripflow.sources.tables import Table
 
 ROLLING_WEEK = {
@@ -27,20 +25,14 @@ ROLLING_WEEK = {
 }
 
 
-@contextmanager
-def small_state(spark: SparkSession, partitions: int = 8) -> Iterator[None]:
-    """Start the jobs of this module inside this block, to keep their state in few partitions.
+def small_state(spark: SparkSession, partitions: int = 8) -> SparkSession:
+    """A session in which to open this module's streams, so that their state has few partitions.
 
     A stream commits one state store per shuffle partition in every batch, and keeps that number
     for life. A session sized for trips has thousands, although this state has a row per day.
     """
     setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), partitions))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    return side_session(spark, {setting: min(int(spark.conf.get(setting)), partitions)})
 
 
 def keep_daily_gold(trips: DataFrame, table: Table) -> DataStreamWriter:
