@@ -8,11 +8,11 @@ import pytest
 
 from tests.builders import frame, lines_frame
 from tests.compare import assert_rows
-from tripflow.errors import VerificationError
+from tripflow.errors import SchemaError, VerificationError
 from tripflow.operators import csv_lines
 from tripflow.plans import bronze, database, silver
 from tripflow.queries.ingestion import csv_scan_inferred
-from tripflow.schemas import ZONE
+from tripflow.schemas import CSV_LINE, PICKUP, ZONE
 from tripflow.sources import csv_files, jdbc
 from tripflow.sources.inputs import read_input
 
@@ -37,7 +37,7 @@ def test_line_numbers_hold_across_the_splits_of_a_large_file(spark, folder, conf
     configure("spark.sql.files.maxPartitionBytes", "2000")
     lines = [HEADER] + [HEADER if n % 100 == 0 else f"{n},1,1" for n in range(2, 1001)]
     (folder / "trips_2021-01.csv").write_text("\n".join(lines))
-    parsed = csv_files.parse_files(csv_files.scan_text(spark, str(folder))).lines
+    parsed = csv_files.parse_files(csv_files.open_folder(spark, str(folder))).lines
     expected = [(n, None, "vendorid") if n % 100 == 0 else (n, n, None) for n in range(2, 1001)]
     assert_rows(parsed.select("line_no", "vendorid", "bad_column"), expected)
 
@@ -45,7 +45,7 @@ def test_line_numbers_hold_across_the_splits_of_a_large_file(spark, folder, conf
 def test_one_large_compressed_file_is_parsed_by_many_tasks(spark, folder):
     lines = [HEADER] + [f"{number},1,1" for number in range(2, 30_001)]
     (folder / "trips_2021-01.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
-    parsed = csv_files.parse_files(csv_files.scan_text(spark, str(folder))).lines
+    parsed = csv_files.parse_files(csv_files.open_folder(spark, str(folder))).lines
     assert len(parsed.inputFiles()) == 8
     assert parsed.count() == parsed.where("line_no = vendorid").count() == 29_999
 
@@ -82,18 +82,88 @@ def test_zone_texts_read_back_exactly(spark, odd_dir, folder):
 def test_types_are_inferred_from_every_value_of_every_file(spark, folder):
     (folder / "a_2021-01.csv").write_text("id,Fee (usd),at,none\n1,2,2021-01-01 10:00:00,\n")
     (folder / "b_2021-01.csv").write_text("fee (USD),id\n2.0,3\n")
-    table = csv_files.read_csv(spark, str(folder), types=None).drop("file_name", "source_month")
+    table = csv_files.read_inferred(spark, str(folder)).drop(*CSV_LINE, "problem")
     expected = {"id": "bigint", "fee (usd)": "double", "at": "timestamp_ntz", "none": "string"}
     assert dict(table.dtypes) == expected
     assert_rows(table.select("id", "at"), [(1, datetime(2021, 1, 1, 10)), (3, None)])
 
 
-def test_inferred_types_lose_no_line_that_has_all_its_fields(spark, odd_dir):
-    lines = read_input(spark, odd_dir, "trip_csv_lines")
-    parsed = csv_lines.parse_lines(csv_lines.with_layout(lines))
-    whole_lines = parsed.where("reason IS DISTINCT FROM 'field_count'")
-    columns = ("file_name", "store_and_fwd_flag")
-    assert_rows(csv_scan_inferred(spark, odd_dir).select(*columns), whole_lines.select(*columns))
+def test_inferred_types_are_useful_and_lose_no_line(spark, any_dir):
+    lines = read_input(spark, any_dir, "trip_csv_lines")
+    declared = csv_lines.parse_lines(csv_lines.with_layout(lines))
+    inferred = csv_scan_inferred(spark, any_dir)
+    columns = ("file_name", "line_no", "store_and_fwd_flag")
+    assert_rows(inferred.select(*columns), declared.select(*columns))
+    cut = inferred.where("problem = 'field_count'").select(*CSV_LINE)
+    assert_rows(cut, declared.where("reason = 'field_count'").select(*CSV_LINE))
+
+
+def test_damaged_files_do_not_turn_inferred_columns_into_text(spark, data_dir):
+    types = dict(csv_scan_inferred(spark, data_dir).dtypes)
+    assert (types[PICKUP], types["total_amount"]) == ("timestamp_ntz", "double")
+
+
+def test_inferred_columns_may_have_the_names_of_added_ones(spark, folder):
+    (folder / "a_2021-01.csv").write_text("\ufeffreason,problem,file_name\r\nlate,1,x\r\n")
+    table = csv_files.read_inferred(spark, str(folder))
+    columns = ("reason", "problem", "file_name", "_problem", "_file_name")
+    assert_rows(table.select(*columns), [("late", 1, "x", None, "a_2021-01.csv")])
+
+
+def test_files_without_headers_are_refused_before_they_flood_the_schema(spark, monkeypatch):
+    monkeypatch.setattr(csv_lines, "MAX_INFERRED_COLUMNS", 3)
+    with pytest.raises(SchemaError, match="header"):
+        csv_lines.infer_types(lines_frame(spark, {"a.csv": ["1,2"], "b.csv": ["3,4"]}))
+
+
+def test_a_header_is_read_without_reading_its_whole_file(spark, folder):
+    whole = gzip.compress("\n".join([HEADER, *map(str, range(3_000_000))]).encode(), 1)
+    (folder / "cut_2021-01.csv.gz").write_bytes(whole[:-1000])
+    assert_rows(csv_files.open_folder(spark, str(folder)).headers.select("header"), [(HEADER,)])
+
+
+def test_a_byte_order_mark_and_carriage_returns_survive_landing(spark, lake, monkeypatch):
+    monkeypatch.setattr(csv_files, "MIN_PIECE_LINES", 1)
+    lines = lines_frame(
+        spark, {"a.csv": ["\ufeffh\r", "1\r", "\r", "\ufeff"], "b.csv": ["\ufeffh"]}
+    )
+    assert_rows(bronze.land(lake, lines=lines), [("trips_csv", "2021-01", 5, 9)])
+    assert_rows(csv_files.read_lines(spark, lake.path(bronze.CSV_FOLDER)), lines)
+
+
+def test_quoting_is_an_option_and_a_header_that_binds_nothing_is_reported(spark, lake, folder):
+    header = '"a, b","EXTRA","Store_And_Fwd_Flag"'
+    (folder / "q[1]_2021-01.csv").write_text(
+        f'{header}\r\n,"1.0E-4"," a,""b""\n\\"\r\n"cut"\r\n,NaN,""'
+    )
+    (folder / "plain_2021-02.csv").write_text("extra\n2\n")
+    unquoted = bronze.ingest_csv(lake, str(folder))
+    assert_rows(unquoted.rows.select("extra"), [(2.0,)])
+    assert_rows(unquoted.unbound_files.select("file_name"), [("q[1]_2021-01.csv",)])
+
+    quoted = bronze.ingest_csv(lake, str(folder), quoting=True)
+    expected = [(0.0001, ' a,"b"\n\\'), (None, None), (2.0, None)]
+    assert_rows(quoted.rows.select("extra", "store_and_fwd_flag"), expected)
+    assert quoted.unbound_files.isEmpty()
+    assert_rows(
+        lake["quarantine/export_lines"].read().select("line_no", "reason"), [(3, "field_count")]
+    )
+
+
+def test_a_month_whose_files_are_all_refused_loses_its_earlier_silver(lake, folder):
+    for line, kept in (("1,2,3", {"2021-01": 1}), ("1,two,3", {})):
+        (folder / "trips_2021-01.csv").write_text(f"{HEADER}\n{line}\n")
+        silver.build_silver_from_csv(lake, str(folder))
+        assert lake["silver/csv_trips"].row_counts() == kept
+
+
+def test_every_refused_file_is_listed_in_the_database(spark, folder, caplog):
+    for number in range(25):
+        (folder / f"part{number}_2021-01.csv").write_text(f"{HEADER}\n1,two,3\n")
+    target = jdbc.session_database(spark)
+    assert database.load_csv_files(spark, str(folder), target, "trips").refused_files.count() == 25
+    assert jdbc.count_rows(spark, target, "trips_refused") == 25
+    assert "refused 25 files" in caplog.text
 
 
 def test_one_bad_line_fails_its_file_only_and_a_rerun_replaces_silver(spark, lake, folder):

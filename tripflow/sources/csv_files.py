@@ -5,26 +5,47 @@ writer makes: ``source_month=<month>/file_name=<name>/from_line=<n>/``. There a
 into pieces that each repeat the header, so no task has to write, or decompress, all of it.
 """
 
+import logging
+import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow import files
+from tripflow.functions.numeric import count_total
 from tripflow.operators import csv_lines
 from tripflow.operators.joins import lookup_join, shuffle_partitions
 from tripflow.operators.months import MONTH_IN_NAME, in_months, months_of
 from tripflow.schemas import CSV_LINE, MONTH, TRIP, ZONE, Types, ddl, quoted
 from tripflow.scratch import checkpoint, stash
+from tripflow.session import side_session
+from tripflow.sources.frames import small_frame
+
+log = logging.getLogger(__name__)
 
 # A piece holds between about 1 MB and 100 MB of text.
 MIN_PIECE_LINES, MAX_PIECE_LINES = 10_000, 1_000_000
 
+# Below this size a compressed file is not worth spreading over several tasks.
+MIN_SPREAD_BYTES = 2**15
+
+_COMPRESSED = r"\.(gz|deflate|lz4|snappy|zstd?|bz2)$"
+_BYTE_ORDER_MARK = "\ufeff"
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": 2**40,
+    "spark.sql.files.openCostInBytes": 2**40,
+}
+_RECORD = {
+    "path": "string", "split_start": "bigint", "line_text": "string", "fields": "array<string>"
+}
+
 # Standard CSV quoting that keeps padding and line breaks.
-_ZONE_OPTIONS = {
-    "header": True,
+_QUOTING = {
     "escape": '"',
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
@@ -32,9 +53,21 @@ _ZONE_OPTIONS = {
 }
 
 
+@dataclass(frozen=True)
+class CsvText:
+    """The ``lines`` of some files, and the ``header`` and ``file_size`` of each ``path``."""
+
+    lines: DataFrame
+    headers: DataFrame
+
+
 @dataclass(frozen=True)
 class ParsedFiles:
-    """The files that were found, header-only ones too, and their parsed data lines."""
+    """The files that were found, header-only ones too, and their parsed data lines.
+
+    Each file has its numbers of ``data_lines`` and ``malformed_lines``, the ``first_line_no`` of
+    those, and whether its header ``binds_columns`` at all.
+    """
 
     files: DataFrame
     lines: DataFrame
@@ -61,83 +94,141 @@ def write_files(
     _write_pieces(pieces, folder, compression, "append")
 
 
-def scan_text(spark: SparkSession, folder: str, months: Iterable[str] | None = None) -> DataFrame:
-    """The lines under a folder, each with the file and split that it came from.
+def open_folder(spark: SparkSession, folder: str, months: Iterable[str] | None = None) -> CsvText:
+    """The files under a folder. ``months`` limits a folder made by :func:`write_files`."""
+    paths = _paths(folder, months)
+    return CsvText(_scan_text(spark, paths), _first_lines(spark, paths))
 
-    ``months`` limits the scan of a folder made by :func:`write_files`.
-    """
-    paths = folder if months is None else [f"{folder}/{MONTH}={month}" for month in months]
-    return with_origin(spark.read.text(paths, lineSep="\n", recursiveFileLookup=True))
+
+def open_batch(lines: DataFrame) -> CsvText:
+    """The files in one batch of a text stream that went through :func:`with_origin`."""
+    paths = [_literal_path(uri) for (uri,) in lines.select("path").distinct().collect()]
+    return CsvText(lines, _first_lines(lines.sparkSession, paths))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """Add ``path`` and ``split_start`` to a batch or streaming text source, and drop any CR."""
-    line = F.col("value")
+    """A batch or streaming text source, with the file and split that each line came from."""
     return text.select(
         F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
-        .otherwise(line)
-        .alias("line_text"),
+        F.col("value").alias("line_text"),
     )
 
 
-def read_lines(spark: SparkSession, folder: str, months: Iterable[str] | None = None) -> DataFrame:
-    """The files under a folder as a table of numbered lines, headers and empty lines too."""
-    stored = stash(_in_read_order(scan_text(spark, folder, months)))
-    return _number_lines(stored, _splits(stored)).select(*CSV_LINE)
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under a folder as a table of numbered lines, headers and empty lines too.
+
+    Only line feeds are taken off. Carriage returns stay, and so does the byte order mark of an
+    uncompressed file.
+    """
+    stored = stash(_in_read_order(_scan_text(spark, [folder])))
+    marks = stored.groupBy("path").agg(_lost_byte_order_mark().alias("had_mark"))
+    lines = _number_lines(stored, checkpoint(_splits(stored).join(marks, "path")))
+    mark = F.when(F.col("had_mark") & (F.col("line_no") == 1), _BYTE_ORDER_MARK)
+    return lines.withColumn("line_text", F.concat_ws("", mark, "line_text")).select(*CSV_LINE)
+
+
+def measure_lines(text: CsvText) -> DataFrame:
+    """Each month's ``row_count`` and ``text_chars`` as :func:`read_lines` would have them."""
+    pieces = text.lines.groupBy("path").agg(
+        F.count("*").alias("lines"),
+        F.sum(F.length("line_text")).alias("chars"),
+        _lost_byte_order_mark().cast("int").alias("marks"),
+    )
+    is_later = _from_line() > 2
+    correction = F.when(is_later, -F.length("header")).otherwise(F.col("marks"))
+    return (
+        pieces.join(text.headers, "path")
+        .groupBy(_month().alias(MONTH))
+        .agg(
+            F.sum(F.col("lines") - is_later.cast("int")).alias("row_count"),
+            F.sum(F.col("chars") + correction).alias("text_chars"),
+        )
+    )
 
 
-def parse_unnumbered(text: DataFrame, types: Types = TRIP) -> DataFrame:
-    """Parse every line, headers included, without storing anything.
+def parse_unnumbered(text: CsvText, types: Types = TRIP, quoting: bool = False) -> DataFrame:
+    """Parse every line, headers included, in one scan and without storing anything.
 
     This suits a caller that drops lines without a valid number or time, and thereby the headers.
+    With ``quoting``, a field in double quotes may hold commas, doubled quotes and line breaks.
     """
-    lines, opens_file = _in_read_order(text), F.col("split_start") == 0
-    header = F.min_by(F.when(opens_file, F.col("line_text")), "read_order").alias("header")
-    splits = checkpoint(
-        lines.withColumn("task", F.spark_partition_id())
-        .groupBy("path", "split_start", "task")
-        .agg(header, F.count("*").alias("lines"))
+    headers = text.headers.withColumn("header", _without_return("header"))
+    layouts = headers.select("path", *csv_lines.header_layout("header", types, quoting))
+    if quoting:
+        lines = _scan_quoted(text.lines.sparkSession, layouts)
+    else:
+        lines = text.lines.withColumn("line_text", _without_return("line_text")).drop("file_size")
+    lines = _in_read_order(lines)
+
+    # One task must read a whole compressed file, and parsing costs several times a shuffle.
+    size = F.col("file_size")
+    largest = F.max(F.when(F.col("path").rlike(_COMPRESSED), size))
+    is_lopsided = largest > F.greatest(
+        2 * F.sum(size) / shuffle_partitions(lines), F.lit(MIN_SPREAD_BYTES)
     )
-    if _is_lopsided(splits):
+    layout_bytes = count_total(F.octet_length("path") + 8 * (len(types) + 8))
+    must_spread, measured = headers.agg(is_lopsided, layout_bytes).first()
+    if must_spread:
         lines = lines.repartition(shuffle_partitions(lines), "read_order")
-    layouts = splits.where(opens_file).select("path", *csv_lines.header_layout("header", types))
-    return csv_lines.parse_lines(lookup_join(lines, layouts, ["path"], stored=True), types)
+    bound = lookup_join(lines, layouts, ["path"], stored=True, measured_bytes=measured)
+    bound = bound.withColumn("binds_columns", F.array_max("positions") >= 0)
+    return csv_lines.parse_lines(bound, types, quoting)
 
 
-def parse_files(text: DataFrame, types: Types = TRIP) -> ParsedFiles:
-    """Parse the lines of :func:`scan_text` once, into a result that is cheap to read repeatedly.
+def parse_files(text: CsvText, types: Types = TRIP, quoting: bool = False) -> ParsedFiles:
+    """Parse the files once, into a result that is cheap to read repeatedly.
 
-    Only malformed lines keep their ``line_text``.
+    Only malformed lines keep their ``line_text``. A warning tells of headers that name none of the
+    declared columns, as quoted ones do unless ``quoting`` is on.
     """
-    parsed = parse_unnumbered(text, types).withColumn("is_empty", F.col("line_text") == "")
+    is_empty = F.col("line_text").eqNullSafe("")
+    parsed = parse_unnumbered(text, types, quoting).withColumn("is_empty", is_empty)
     parsed = stash(csv_lines.slimmed(parsed))
-    splits = _splits(parsed)
-    lines = _number_lines(parsed, splits).where((F.col("line_no") > 1) & ~F.col("is_empty"))
-    return ParsedFiles(splits.select("file_name", MONTH).distinct(), lines.drop("is_empty"))
+    splits = checkpoint(_splits(parsed))
+    lines = _number_lines(parsed, splits)
+    is_data = (F.col("line_no") > 1) & ~F.col("is_empty")
+    bad_line_no = F.when(is_data & F.col("reason").isNotNull(), F.col("line_no"))
+    found = checkpoint(
+        lines.groupBy("file_name", MONTH).agg(
+            F.count_if(is_data).alias("data_lines"),
+            F.count(bad_line_no).alias("malformed_lines"),
+            F.min(bad_line_no).alias("first_line_no"),
+            F.every("binds_columns").alias("binds_columns"),
+        )
+    )
+    if unbound := found.where(~F.col("binds_columns")).orderBy("file_name").first():
+        log.warning("some headers name no declared column, such as that of %s", unbound.file_name)
+    return ParsedFiles(found, lines.where(is_data).drop("is_empty"))
 
 
-def read_csv(spark: SparkSession, folder: str, types: Types | None = TRIP) -> DataFrame:
-    """The well-formed lines under a folder as typed rows. Without ``types`` they are inferred."""
-    if types is None:
-        lines = read_lines(spark, folder)
-        types = csv_lines.infer_types(lines) or TRIP
-        parsed = csv_lines.parse_lines(csv_lines.with_layout(lines, types), types)
-    else:
-        parsed = parse_files(scan_text(spark, folder), types).lines
-    return csv_lines.well_formed(parsed).select("file_name", MONTH, *map(quoted, types))
+def read_csv(
+    spark: SparkSession, folder: str, types: Types = TRIP, quoting: bool = False
+) -> DataFrame:
+    """The well-formed lines under a folder as typed rows. A warning counts the others."""
+    parsed = parse_files(open_folder(spark, folder), types, quoting)
+    if malformed := parsed.files.agg(F.sum("malformed_lines")).first()[0]:
+        log.warning("left out %d malformed lines under %s", malformed, folder)
+    return csv_lines.well_formed(parsed.lines).select("file_name", MONTH, *map(quoted, types))
+
+
+def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line under a folder, in the columns and types that the files suggest."""
+    text = _without_return("line_text")
+    bare = F.when(F.col("line_no") == 1, F.ltrim(text, F.lit(_BYTE_ORDER_MARK))).otherwise(text)
+    return csv_lines.parse_inferred(read_lines(spark, folder).withColumn("line_text", bare))
 
 
 def write_zones(zones: DataFrame, folder: str) -> None:
     """Write the zone lookup as CSV with a header, so that every text reads back unchanged."""
-    zones.select(*ZONE).write.mode("overwrite").options(**_ZONE_OPTIONS).csv(folder)
+    zones.select(*ZONE).write.mode("overwrite").options(**_QUOTING, header=True).csv(folder)
 
 
 def read_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Read a zone lookup in CSV. An empty field is null, and a quoted empty one is empty text."""
     # Spark also nulls any text that equals its null marker, so the marker must equal none.
-    options = {**_ZONE_OPTIONS, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
+    options = {**_QUOTING, "header": True, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
     return spark.read.schema(ddl(ZONE)).options(**options).csv(folder)
 
 
@@ -169,14 +260,61 @@ def _in_read_order(text: DataFrame) -> DataFrame:
     return text.withColumn("read_order", F.monotonically_increasing_id())
 
 
-def _is_lopsided(splits: DataFrame) -> bool:
-    """Whether one task reads far more than its share, as happens with a large compressed file.
+def _paths(folder: str, months: Iterable[str] | None) -> list[str]:
+    return [folder] if months is None else [f"{folder}/{MONTH}={month}" for month in months]
 
-    Parsing costs several times as much as a shuffle, so it then pays to spread the lines first.
+
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path that a reader will not take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
+def _scan_text(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return with_origin(spark.read.text(paths, lineSep="\n", recursiveFileLookup=True))
+
+
+def _first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each file's header. Every file gets a task, which stops reading after one line."""
+    session = side_session(spark, _ONE_FILE_PER_TASK)
+    lines = _scan_text(session, paths).select(
+        "path", "file_size", F.col("line_text").alias("header")
+    )
+    # A limit is planned as one for each task and one overall. Only the first is wanted.
+    per_task = lines.limit(1)._jdf.logicalPlan().child()
+    firsts = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(
+        session._jsparkSession, per_task
+    )
+    return checkpoint(DataFrame(firsts, session).hint("rebalance"))
+
+
+def _scan_quoted(spark: SparkSession, layouts: DataFrame) -> DataFrame:
+    """The records of quoted files. One with too many or too few fields has only its text.
+
+    Spark's reader needs the number of fields in advance, so there is a scan for each width.
     """
-    tasks = splits.groupBy("task").agg(F.sum("lines").alias("lines"))
-    most, total = tasks.agg(F.max("lines"), F.sum("lines")).fillna(0).first()
-    return most > 2 * max(total / shuffle_partitions(splits), MIN_PIECE_LINES)
+    scans = []
+    for width, uris in layouts.groupBy("field_count").agg(F.collect_list("path")).collect():
+        fields = [f"field_{number}" for number in range(width)]
+        reader = spark.read.schema(ddl(dict.fromkeys([*fields, "line_text"], "string")))
+        reader = reader.options(**_QUOTING, columnNameOfCorruptRecord="line_text")
+        values = F.when(F.col("line_text").isNull(), F.array(*fields)).otherwise(F.array())
+        origin = ("_metadata.file_path", "_metadata.file_block_start")
+        scans.append(reader.csv([*map(_literal_path, uris)]).select(*origin, "line_text", values))
+    return reduce(DataFrame.union, scans, small_frame(spark, [], _RECORD))
+
+
+def _without_return(line: str) -> Column:
+    text = F.col(line)
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _lost_byte_order_mark() -> Column:
+    """Whether a file's lines fall three bytes short of its size, a last line feed aside.
+
+    Spark's text reader drops the mark without saying so.
+    """
+    unread = F.max("file_size") - F.sum(F.octet_length("line_text") + 1)
+    return unread.isin(2, 3) & ~F.col("path").rlike(_COMPRESSED)
 
 
 def _splits(stored: DataFrame) -> DataFrame:
@@ -186,20 +324,29 @@ def _splits(stored: DataFrame) -> DataFrame:
     )
     earlier = Window.partitionBy("path").orderBy("split_start")
     lines_before = F.sum("lines").over(earlier) - F.col("lines")
-    from_line = F.coalesce(_folder_value("from_line").cast("bigint"), F.lit(2))
-    name = F.coalesce(_folder_value("file_name"), _unescape(F.substring_index("path", "/", -1)))
-    month = F.coalesce(_folder_value(MONTH), F.regexp_substr(name, F.lit(MONTH_IN_NAME)))
-    no_month = F.raise_error(F.concat(F.lit("no YYYY-MM in the name of "), F.col("path")))
-    starts_later_piece = (from_line > 2) & (F.col("split_start") == 0)
-    splits = sizes.select(
+    starts_later_piece = (_from_line() > 2) & (F.col("split_start") == 0)
+    return sizes.select(
         "path",
         "split_start",
-        name.alias("file_name"),
-        F.coalesce(month, no_month).alias(MONTH),
-        (from_line - 1 + lines_before - F.col("first_order")).alias("line_offset"),
+        _file_name().alias("file_name"),
+        _month().alias(MONTH),
+        (_from_line() - 1 + lines_before - F.col("first_order")).alias("line_offset"),
         F.when(starts_later_piece, F.col("first_order")).alias("copied_header"),
     )
-    return checkpoint(splits)
+
+
+def _from_line() -> Column:
+    return F.coalesce(_folder_value("from_line").cast("bigint"), F.lit(2))
+
+
+def _file_name() -> Column:
+    return F.coalesce(_folder_value("file_name"), _unescape(F.substring_index("path", "/", -1)))
+
+
+def _month() -> Column:
+    in_name = F.regexp_substr(_file_name(), F.lit(MONTH_IN_NAME))
+    no_month = F.raise_error(F.concat(F.lit("no YYYY-MM in the name of "), F.col("path")))
+    return F.coalesce(_folder_value(MONTH), in_name, no_month)
 
 
 def _number_lines(stored: DataFrame, splits: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ the database itself converts them to and from its ``TIMESTAMP`` columns.
 
 import logging
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
@@ -25,6 +26,9 @@ URL_SETTING = "spark.tripflow.jdbc.url"
 # The most rows that one insert batch holds.
 BATCH_ROWS = 100_000
 
+# Every table gets an indexed column that deals its rows evenly into this many slices.
+SLICE, SLICES = "slice_no", 256
+
 _TIME_TEXT = "VARCHAR(26)"
 
 
@@ -122,35 +126,43 @@ def replace_table(
     Each task inserts in one transaction, but a task that is lost just after its commit runs
     again and inserts twice. The count shows this, and the load then starts over.
     """
+    rows = rows.withColumn(SLICE, (F.monotonically_increasing_id() % SLICES).cast("int"))
     for _ in range(attempts):
         create_table(rows, database, table)
         sent = append_rows(rows, database, table, batch_rows)
         found = count_rows(rows.sparkSession, database, table)
         if found == sent:
+            _index_slices(rows.sparkSession, database, table)
             return found
         log.warning("%s holds %d rows after %d were sent", table, found, sent)
     raise VerificationError(f"{table} did not hold the rows sent in any of {attempts} attempts")
 
 
 def read_table(spark: SparkSession, database: Database, table: str, types: Types) -> DataFrame:
-    """A table's rows under the declared types.
+    """The rows of a table that :func:`replace_table` wrote, under the declared types.
 
-    Connections share the table by the minute of its first time column, which is spread evenly
-    even when one day or zone dominates.
+    Each connection reads a range of slices by their index, so no value can overload one of them.
     """
     texts = {name: f'CAST("{name}" AS {_TIME_TEXT})' for name in _time_columns(types)}
-    columns = ", ".join(f'{texts[c]} AS "{c}"' if c in texts else f'"{c}"' for c in types)
-    minute = next((f"COALESCE(SUBSTR({text}, 15, 2), '00')" for text in texts.values()), "'00'")
-    step = -(-60 // database.connections) if texts else 60
-    shares = [f"minute_no BETWEEN '{at:02}' AND '{at + step - 1:02}'" for at in range(0, 60, step)]
+    columns = ", ".join(f'{texts[c]} AS "{c}"' if c in texts else f'"{c}"' for c in [*types, SLICE])
+    step = -(-SLICES // database.connections)
+    shares = [f'"{SLICE}" BETWEEN {at} AND {at + step - 1}' for at in range(0, SLICES, step)]
     rows = spark.read.jdbc(
         database.url,
-        f"(SELECT {columns}, {minute} AS minute_no FROM {table}) shared",
+        f"(SELECT {columns} FROM {table}) shared",
         predicates=shares,
         properties={"fetchsize": "10000", **database.options()},
     )
     return rows.select(*(F.col(name).cast(kind) for name, kind in types.items()))
 
 
+def _index_slices(spark: SparkSession, database: Database, table: str) -> None:
+    java, properties = spark._jvm.java, spark._jvm.java.util.Properties()
+    properties.putAll(database.options())
+    name = f"{table.rpartition('.')[2]}_by_slice"
+    with closing(java.sql.DriverManager.getConnection(database.url, properties)) as connection:
+        connection.createStatement().execute(f'CREATE INDEX {name} ON {table} ("{SLICE}")')
+
+
 def _time_columns(types: Types) -> list[str]:
     return [name for name, kind in types.items() if kind == "timestamp_ntz"]
