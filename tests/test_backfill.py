@@ -1,6 +1,8 @@
 """Choosing, writing and resuming months in a backfill."""
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.builders import in_month, trips_frame
 from tests.compare import assert_rows
@@ -74,15 +76,13 @@ def test_a_month_whose_gold_lost_a_trip_is_not_finished(lake, three_months, monk
     assert run.ledger().isEmpty()
 
 
-def test_the_row_cap_comes_before_incomplete_rows_are_dropped(spark, lake):
-    trips = [in_month("2021-01", extra=extra) for extra in (1.0, None, 2.0, 3.0)]
-    source = TableDeliveries(trips_frame(spark, trips))
-    Backfill(source, lake, row_cap=3).run()
-    assert_rows(lake[SILVER].read().select("extra"), [(1.0,), (2.0,)])
-    assert lake[BRONZE].row_counts() == {"2021-01": 4}
+def test_a_failure_that_is_no_fault_of_a_file_stops_the_run(spark, lake):
+    trips = trips_frame(spark, [in_month("2021-01")]).repartition(2)
+    failing = trips.withColumn("extra", F.raise_error("made-up loss of an executor").cast("double"))
+    with pytest.raises(PySparkException, match="loss of an executor"):
+        Backfill(TableDeliveries(failing), lake).run()
 
 
-def test_a_full_run_redoes_the_months_of_a_trial_run(lake, three_months):
-    Backfill(three_months, lake, row_cap=1).run()
-    Backfill(three_months, lake).run()
-    assert set(lake[SILVER].row_counts().values()) == {2}
+def test_a_month_whose_values_do_not_fit_their_types_is_unreadable(spark, lake):
+    trips = trips_frame(spark, [in_month("2021-01")]).withColumn("passenger_count", F.lit(1.9))
+    assert Backfill(TableDeliveries(trips), lake).run().attempts[0].status == "unreadable"

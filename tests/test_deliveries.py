@@ -5,9 +5,11 @@ from datetime import UTC, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.compare import assert_rows, rows_of
-from tripflow.errors import EmptyStageError
+from tripflow.errors import EmptyStageError, SchemaError
+from tripflow.plans import bronze, intake
 from tripflow.schemas import MONTH, PICKUP, RAW_TRIP
 from tripflow.sources.deliveries import open_deliveries, read_months
 
@@ -49,3 +51,38 @@ def test_a_month_can_be_read_alone_and_a_missing_one_is_an_error(source):
     assert_rows(read_months(source, "2021-03", ["vendorid"]), [(6,)])
     with pytest.raises(EmptyStageError, match="2021-02"):
         read_months(source, ["2021-01", "2021-02"])
+
+
+def test_a_single_file_gets_its_month_from_its_name_or_is_refused(spark, tmp_path):
+    for name in ("trips_2021-01", "trips", "trips_2021-13"):
+        pq.write_table(pa.table({"vendorid": [5, 6]}), tmp_path / f"{name}.parquet")
+    source = open_deliveries(spark, f"{tmp_path}/trips_2021-01.parquet")
+    assert_rows(
+        source.read(source.months()).select(MONTH, "vendorid"), [("2021-01", 5), ("2021-01", 6)]
+    )
+    for name, error in (
+        ("trips", SchemaError), ("trips_2021-13", SchemaError), ("x", EmptyStageError)
+    ):
+        with pytest.raises(error, match=name):
+            open_deliveries(spark, f"{tmp_path}/{name}.parquet")
+
+
+def test_bronze_keeps_all_columns_of_a_month_with_several_layouts(lake, source):
+    bronze.land(lake, source.as_delivered(source.months()))
+    (january,) = lake["bronze/trips"].as_delivered(["2021-01"])
+    assert_rows(january.select("fee"), [(None,), (None,), (1.0,), (1.0,)])
+    assert_rows(lake["bronze/trips"].read(), source.read(source.months()))
+
+
+def test_intake_keeps_odd_values_and_drops_only_unreadable_times_from_gold(lake, tmp_path):
+    # The impossible time is made up for the test.
+    columns = {"VendorID": [1, 1], PICKUP: ["2021-02-03 08:00:00", "2021-02-30 08:15:00"]}
+    columns |= {
+        "passenger_count": [1.9, None], "total_amount": [5.0, 7.0], "airport_fee": [1.25, 0.0]
+    }
+    pq.write_table(pa.table(columns), tmp_path / "trips_2021-02.parquet")
+    for _ in range(2):
+        receipt = intake.take_in(lake, f"{tmp_path}/trips_2021-02.parquet")
+        assert_rows(receipt, [("2021-02", 2, "string", 1, 1.9, 1.25, 1, 1, 5.0)])
+    with pytest.raises(PySparkException, match="passenger_count is not a whole number: 1.9"):
+        lake["bronze/trips"].read().select("passenger_count").collect()

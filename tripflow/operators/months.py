@@ -5,15 +5,19 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.errors import SchemaError
 from tripflow.schemas import MONTH
 
 # A month within a file name. No letter may follow, or it would match inside a part file's UUID.
-MONTH_IN_NAME = r"(?<![0-9])([0-9]{4}-[0-9]{2})(?![0-9A-Za-z])"
+MONTH_IN_NAME = r"(?<![0-9])([0-9]{4}-(?:0[1-9]|1[0-2]))(?![0-9A-Za-z])"
 
 
 def months_of(df: DataFrame) -> list[str]:
     """The source months in a frame, ascending. The calendar bounds their number."""
-    return sorted(month for (month,) in df.select(MONTH).distinct().collect())
+    months = [month for (month,) in df.select(MONTH).distinct().collect()]
+    if None in months:
+        raise SchemaError(f"some rows have no {MONTH}")
+    return sorted(months)
 
 
 def in_months(df: DataFrame, months: Iterable[str]) -> DataFrame:

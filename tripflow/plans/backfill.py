@@ -6,6 +6,7 @@ again: it skips what the ledger lists and redoes the rest.
 """
 
 import logging
+import re
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, replace
 from itertools import accumulate
@@ -19,7 +20,6 @@ from tripflow.errors import BackfillShortError, VerificationError
 from tripflow.functions.trips import is_complete
 from tripflow.operators.cleaning import drop_incomplete
 from tripflow.operators.months import calendar_months, month_list
-from tripflow.operators.ordering import first_rows
 from tripflow.operators.rollups import LEAN_MEASURES, added_up, daily_revenue
 from tripflow.schemas import MONTH
 from tripflow.sources.deliveries import Deliveries, open_deliveries
@@ -42,6 +42,13 @@ _RESULT = {
 _LEDGER = {**_RESULT, "finished_in_run": "bigint"}
 _ATTEMPT = {"attempt": "bigint", **_RESULT, "successes": "bigint"}
 
+# Spark's error conditions that blame a file's bytes, types or values. Any other failure, such as
+# a lost executor, says nothing about the month and must not make the backfill skip it.
+_FAULT_OF_A_FILE = re.compile(
+    r"\[(FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA|PARQUET_|CAST_"
+    r"|DATATYPE_MISMATCH\.CAST_|COLUMN_ALREADY_EXISTS|USER_RAISED_EXCEPTION\] \S+ is not a )"
+)
+
 
 @dataclass(frozen=True)
 class MonthResult:
@@ -87,16 +94,13 @@ class BackfillReport:
 class Backfill:
     """Moves months from ``source`` into ``lake``.
 
-    ``months_per_step`` is how much work a stop can cost. ``row_cap`` limits silver to each
-    file's first rows; such a trial run finishes no month, so a full run will redo them all.
-    ``stop_after`` is asked after each layer of a step, with the layer's name and the step's
-    months, whether the run should end there.
+    ``months_per_step`` is how much work a stop can cost. ``stop_after`` is asked after each layer
+    of a step, with the layer's name and the step's months, whether the run should end there.
     """
 
     source: Deliveries
     lake: Lake
     months_per_step: int = 24
-    row_cap: int | None = None
     stop_after: Callable[[str, list[str]], bool] | None = None
 
     def run(self, months: Iterable[str] | None = None, wanted: int | None = None) -> BackfillReport:
@@ -117,8 +121,7 @@ class Backfill:
                 results = list(tried.values())
                 return BackfillReport(results[: results.index(step[0])], succeeded=False)
             verified = self._verify([month for month in step if month.ok])
-            if self.row_cap is None:
-                self._enter_in_ledger(verified.values(), run_no)
+            self._enter_in_ledger(verified.values(), run_no)
             tried |= verified
 
         good = sum(month.ok for month in tried.values())
@@ -157,8 +160,11 @@ class Backfill:
         if not months:
             return {}
         try:
-            counts = self._count(self.source.read(months))
+            raw = self.source.read(months)
+            counts = raw.groupBy(MONTH).agg(F.count("*"), F.count_if(is_complete())).collect()
         except (PySparkException, Py4JJavaError) as error:
+            if not _FAULT_OF_A_FILE.search(str(error)):
+                raise
             if len(months) > 1:
                 middle = len(months) // 2
                 return self._inspect(months[:middle]) | self._inspect(months[middle:])
@@ -170,18 +176,6 @@ class Backfill:
             results[month] = MonthResult(month, status, raw_rows, silver_rows)
         return results
 
-    def _count(self, raw: DataFrame) -> list:
-        if self.row_cap is None:
-            return raw.groupBy(MONTH).agg(F.count("*"), F.count_if(is_complete())).collect()
-        kept = self._silver(raw).groupBy(MONTH).agg(F.count("*").alias("kept"))
-        return raw.groupBy(MONTH).count().join(kept, MONTH, "left").fillna(0).collect()
-
-    def _silver(self, raw: DataFrame) -> DataFrame:
-        """The cap comes first, so rows with nulls use up places."""
-        if self.row_cap is not None:
-            raw = first_rows(raw, self.row_cap, "row_seq", [MONTH])
-        return drop_incomplete(raw)
-
     def _steps(self, pending: list[MonthResult]) -> list[list[MonthResult]]:
         steps: list[list[MonthResult]] = []
         for month in pending:
@@ -194,13 +188,14 @@ class Backfill:
         """Write the three layers, each from the one before. False if told to stop on the way."""
         months = [month.source_month for month in step]
         usable = [month.source_month for month in step if month.ok]
-        layers = {
-            BRONZE: lambda: self.source.read(months),
-            SILVER: lambda: self._silver(self.lake[BRONZE].read(usable)),
-            GOLD: lambda: daily_revenue(self.lake[SILVER].read(usable), [MONTH]),
+        bronze, silver, gold = (self.lake[layer] for layer in (BRONZE, SILVER, GOLD))
+        writes = {
+            BRONZE: lambda: [bronze.write(trips) for trips in self.source.as_delivered(months)],
+            SILVER: lambda: silver.write(drop_incomplete(bronze.read(usable)), covering=months),
+            GOLD: lambda: gold.write(daily_revenue(silver.read(usable), [MONTH]), covering=months),
         }
-        for layer, rows in layers.items():
-            self.lake[layer].write(rows(), covering=months)
+        for layer, write in writes.items():
+            write()
             if self.stop_after and self.stop_after(layer, usable):
                 log.warning("backfill stopped after %s of %s", layer, usable)
                 return False

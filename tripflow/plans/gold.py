@@ -11,17 +11,19 @@ from tripflow import files
 from tripflow.errors import EmptyStageError
 from tripflow.functions.dates import month_label
 from tripflow.operators import estimates, rollups
-from tripflow.operators.months import month_list
+from tripflow.operators.months import month_list, months_of
 from tripflow.operators.quality import require_rows
 from tripflow.operators.zones import named_zone_days
 from tripflow.schemas import DATE, MONTH, TRIP
-from tripflow.scratch import checkpoint
 from tripflow.sources import csv_files
 from tripflow.sources.deliveries import Deliveries
+from tripflow.sources.frames import conformed_union
 from tripflow.sources.lake import Lake, replace_folder
 
 log = logging.getLogger(__name__)
 
+_LEAN_TYPES = {name: TRIP[name] for name in rollups.LEAN_INPUTS}
+
 
 @dataclass(frozen=True)
 class GoldMonths:
@@ -38,15 +40,11 @@ def build_gold(lake: Lake, source: Deliveries, months: str | Iterable[str]) -> G
     keeps any gold that it had.
     """
     months = month_list(months)
-    summaries = checkpoint(rollups.daily_summaries(source.read(months)))
-    days = dict(summaries.groupBy(MONTH).agg(F.count(DATE)).collect())
-    succeeded = {month: count for month, count in days.items() if count}
-    failed = _failures(months, delivered=days, succeeded=succeeded)
-
     gold = lake["gold/daily_metrics"]
-    gold.write(rollups.combine_summaries(summaries, [MONTH]))
-    gold.verify(succeeded)
-    return GoldMonths(gold.read(succeeded), failed)
+    succeeded = gold.publish(rollups.daily_metrics(source.read(months), [MONTH])).months
+    others = sorted(set(months) - set(succeeded))
+    undated = months_of(source.read(others)) if others else []
+    return GoldMonths(gold.read(succeeded), _failures(months, undated, succeeded))
 
 
 def read_gold(lake: Lake, month: str) -> DataFrame:
@@ -61,19 +59,25 @@ def read_gold(lake: Lake, month: str) -> DataFrame:
 
 
 def build_lean_gold(lake: Lake, source: Deliveries, months: str | Iterable[str]) -> GoldMonths:
-    """Land these months in bronze, and derive daily trips and revenue from three columns of it."""
+    """Land these months in bronze, and derive daily trips and revenue from three columns of it.
+
+    A row whose time is unreadable text is dropped. Lean gold always mirrors bronze, so a month
+    that lands again without a usable row loses its gold.
+    """
     months = month_list(months)
     bronze, gold = lake["bronze/trips"], lake["gold/lean_revenue"]
-    landed = bronze.publish(source.read(months)).months
-    needed = bronze.read(landed).select(MONTH, *rollups.LEAN_INPUTS)
-    succeeded = gold.publish(rollups.lean_revenue(needed, [MONTH])).months
+    landed = [
+        month for trips in source.as_delivered(months) for month in bronze.publish(trips).months
+    ]
+    types = {MONTH: "string", **_LEAN_TYPES}
+    needed = conformed_union(lake.spark, bronze.as_delivered(landed), types, strict_times=False)
+    succeeded = gold.publish(rollups.lean_revenue(needed, [MONTH]), covering=landed).months
     return GoldMonths(gold.read(succeeded), _failures(months, landed, succeeded))
 
 
 def lenient_csv_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily trips and revenue from dirty CSV files. Unreadable values count as missing."""
-    types = {name: TRIP[name] for name in rollups.LEAN_INPUTS}
-    lines = csv_files.parse_unnumbered(csv_files.scan_text(spark, folder), types)
+    lines = csv_files.parse_unnumbered(csv_files.open_folder(spark, folder), _LEAN_TYPES)
     return rollups.lean_revenue(lines.where(~F.col("reason").eqNullSafe("field_count")))
 
 

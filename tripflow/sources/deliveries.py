@@ -1,107 +1,151 @@
-"""Delivered monthly trip files in Parquet, read under the declared schema."""
+"""Delivered monthly trip files in Parquet, as they came or under the declared schema."""
 
 import re
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Iterable
-from dataclasses import dataclass
-from functools import reduce
-from typing import Protocol
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tripflow import files
-from tripflow.errors import EmptyStageError
-from tripflow.operators.casting import conform
+from tripflow.errors import EmptyStageError, SchemaError
+from tripflow.operators.casting import retype
 from tripflow.operators.months import MONTH_IN_NAME, in_months, month_list, months_of
 from tripflow.schemas import MONTH, RAW_TRIP
-from tripflow.sources.frames import small_frame
+from tripflow.sources.frames import conformed_union
 
 # Spares fetching the name of every part file when the folder turns out to be one large table.
 _MAY_NAME_MONTH = "*[0-9]-[0-9][0-9]{,[!0-9A-Za-z]*}"
 
 
-class Deliveries(Protocol):
+class Deliveries(ABC):
     """Where raw trips come from."""
 
+    spark: SparkSession
+
+    @abstractmethod
     def months(self) -> list[str]:
         """The months that were delivered, ascending."""
 
+    @abstractmethod
+    def as_delivered(self, months: Iterable[str]) -> list[DataFrame]:
+        """These months with their own columns and types, plus ``source_month`` and ``row_seq``.
+
+        There is one frame for each set of columns, and no month lies in two of them.
+        """
+
     def read(self, months: Iterable[str]) -> DataFrame:
-        """The raw trips of these months, uncleaned. A missing month gives no rows."""
+        """These months under the declared schema, uncleaned. A missing month gives no rows."""
+        return conformed_union(self.spark, self.as_delivered(months), RAW_TRIP)
 
 
-@dataclass(frozen=True)
-class TableDeliveries:
+class TableDeliveries(Deliveries):
     """One table of raw trips with a ``source_month`` column."""
 
-    trips: DataFrame
+    def __init__(self, trips: DataFrame):
+        self.spark, self.trips = trips.sparkSession, trips
 
     def months(self) -> list[str]:
-        """The months that have rows."""
         return months_of(self.trips)
 
-    def read(self, months: Iterable[str]) -> DataFrame:
-        """The table's rows of these months."""
-        return in_months(self.trips, months)
+    def as_delivered(self, months: Iterable[str]) -> list[DataFrame]:
+        return [in_months(self.trips, months)]
 
 
-@dataclass(frozen=True)
-class FolderDeliveries:
-    """A folder with files like ``trips_2021-01.parquet`` or folders like ``source_month=2021-01``.
+class FileDeliveries(Deliveries):
+    """Files like ``trips_2021-01.parquet`` or folders like ``source_month=2021-01``, by month.
 
     Names, types and order of columns drift between months, and ``mergeSchema`` cannot reconcile
-    a bigint with a double. Each entry is therefore read with the schema in its own footer and
-    cast; the union of these scans still runs as one stage.
+    a bigint with a double. Each path is therefore read with the schema in its own footer; the
+    union of these scans still runs as one stage.
     """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, paths: Mapping[str, Sequence[str]]):
+        self.spark, self.paths = spark, paths
 
     def months(self) -> list[str]:
-        """The months that entries are named after. No file is opened."""
-        return sorted(self._entries())
+        return sorted(self.paths)
 
-    def read(self, months: Iterable[str]) -> DataFrame:
-        """The entries of these months as one table."""
-        entries = self._entries()
-        frames = [frame for month in months for frame in self._month(month, entries[month])]
-        return reduce(DataFrame.union, frames) if frames else small_frame(self.spark, [], RAW_TRIP)
-
-    def _entries(self) -> dict[str, list[str]]:
-        entries = defaultdict(list)
-        for name in files.children(self.spark, self.folder, _MAY_NAME_MONTH):
-            month = re.search(MONTH_IN_NAME, name)
-            if month and not name.startswith(("_", ".")):
-                entries[month[1]].append(f"{self.folder}/{name}")
-        return entries
-
-    def _month(self, month: str, paths: list[str]) -> list[DataFrame]:
-        scans = [self.spark.read.parquet(path) for path in paths]
+    def as_delivered(self, months: Iterable[str]) -> list[DataFrame]:
+        layouts = defaultdict(list)
+        for month in sorted(self.paths.keys() & set(months)):
+            trips = self._month(month)
+            layouts[tuple(trips.dtypes)].append(trips)
+        return [reduce(DataFrame.union, alike) for alike in layouts.values()]
+
+    def _month(self, month: str) -> DataFrame:
+        scans = [self.spark.read.parquet(path) for path in self.paths[month]]
         if not all("row_seq" in map(str.lower, scan.columns) for scan in scans):
             scans = _number_rows(scans, month)
-        return [conform(scan.withColumn(MONTH, F.lit(month)), RAW_TRIP) for scan in scans]
+        return _union_by_name(scans).withColumn(MONTH, F.lit(month))
+
 
+def open_deliveries(spark: SparkSession, *paths: str) -> Deliveries:
+    """The deliveries in some monthly files or folders of such files, or in a single table.
 
-def open_deliveries(spark: SparkSession, path: str) -> Deliveries:
-    """The deliveries at a path, be it a folder of monthly entries or a single table."""
-    if not files.exists(spark, path):
-        raise EmptyStageError(f"nothing was delivered at {path}")
-    folder = FolderDeliveries(spark, path)
-    if folder.months():
-        return folder
-    return TableDeliveries(conform(spark.read.parquet(path), RAW_TRIP))
+    A path that is missing, or whose rows cannot be given a month, is refused.
+    """
+    by_month = defaultdict(list)
+    for path in dict.fromkeys(path.rstrip("/") for path in paths):
+        if not files.exists(spark, path):
+            raise EmptyStageError(f"nothing was delivered at {path}")
+        inside = (f"{path}/{name}" for name in files.children(spark, path, _MAY_NAME_MONTH))
+        entries = list(filter(_month_in_name, inside))
+        if not entries and len(paths) == 1 and MONTH in (table := _as_table(spark, path)).columns:
+            return TableDeliveries(table)
+        if not entries and not _month_in_name(path):
+            raise SchemaError(f"the name of {path} tells no month like 2021-01")
+        for entry in entries or [path]:
+            by_month[_month_in_name(entry)].append(entry)
+    return FileDeliveries(spark, dict(by_month))
 
 
 def read_months(
     source: Deliveries, months: str | Iterable[str], columns: Iterable[str] = RAW_TRIP
 ) -> DataFrame:
     """Only these columns of one month or several. A month that is missing is an error."""
+    return source.read(require_months(source, months)).select(*columns)
+
+
+def require_months(source: Deliveries, months: str | Iterable[str]) -> list[str]:
+    """The months as a list, provided that all of them were delivered."""
     months = month_list(months)
     missing = sorted(set(months) - set(source.months()))
     if missing:
         raise EmptyStageError(f"no trips were delivered for {', '.join(missing)}")
-    return source.read(months).select(*columns)
+    return months
+
+
+def _month_in_name(path: str) -> str | None:
+    name = path.rpartition("/")[2]
+    month = re.search(MONTH_IN_NAME, name)
+    return month[1] if month and not name.startswith(("_", ".")) else None
+
+
+def _as_table(spark: SparkSession, path: str) -> DataFrame:
+    table = spark.read.parquet(path)
+    return table.toDF(*(MONTH if name.lower() == MONTH else name for name in table.columns))
+
+
+def _union_by_name(scans: list[DataFrame]) -> DataFrame:
+    """The files of one month as one frame. Where their types differ, the wider one holds both."""
+    kinds = defaultdict(set)
+    for field in (field for scan in scans for field in scan.schema):
+        is_number = isinstance(field.dataType, NumericType)
+        kinds[field.name.lower()].add("number" if is_number else field.dataType.simpleString())
+    wider = {
+        name: "timestamp_ntz" if found == {"timestamp", "timestamp_ntz"} else "string"
+        for name, found in kinds.items()
+        if len(found) > 1
+    }
+    widened = (
+        retype(scan, {c: wider[c.lower()] for c in scan.columns if c.lower() in wider})
+        for scan in scans
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), widened)
 
 
 def _number_rows(scans: list[DataFrame], month: str) -> list[DataFrame]:

@@ -1,5 +1,6 @@
 """The lake: bronze, silver and gold datasets, each partitioned by the month of its source file."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from tripflow import files, schemas
 from tripflow.errors import VerificationError
 from tripflow.operators.months import in_months
-from tripflow.schemas import DATE, MONTH, Types, ddl
-from tripflow.sources.frames import small_frame
+from tripflow.schemas import DATE, MONTH, Types, ddl, quoted
+from tripflow.sources.frames import conformed_union, small_frame
 
 # Full and lean gold lie apart, so that a lean file can never be merged as a full one.
 LAYOUT = {
@@ -27,6 +28,7 @@ LAYOUT = {
     "gold/trip_sketches": {MONTH: "string", "row_count": "bigint", "sketch": "binary"},
     "quarantine/trips": {**schemas.RAW_TRIP, "reason": "string"},
     "quarantine/csv_lines": schemas.MALFORMED_LINE,
+    "quarantine/export_lines": schemas.MALFORMED_LINE,
 }
 
 
@@ -83,7 +85,7 @@ class MonthlyDataset:
         such months are emptied, where a plain overwrite would leave stale rows behind.
         """
         seen = Observation()
-        rows = df.selectExpr(*self.types)
+        rows = self._stored_columns(df)
         if DATE in self.types:
             # A month of daily rows is small: one file in date order, not one per task.
             rows = rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, DATE)
@@ -114,6 +116,30 @@ class MonthlyDataset:
         if wrong:
             raise VerificationError(f"{self.path}: row counts differ for {', '.join(wrong)}")
 
+    def _stored_columns(self, df: DataFrame) -> DataFrame:
+        return df.selectExpr(*map(quoted, self.types))
+
+
+class DeliveredDataset(MonthlyDataset):
+    """Keeps each month with the columns and types that it came with, and conforms on reading."""
+
+    def read(self, months: Iterable[str] | None = None) -> DataFrame:
+        return conformed_union(self.spark, self.as_delivered(months), self.types)
+
+    def as_delivered(self, months: Iterable[str] | None = None) -> list[DataFrame]:
+        """One scan for each set of columns among the named months, or among all."""
+        folders = files.children(self.spark, self.path, f"{MONTH}=*")
+        stored = {folder.partition("=")[2] for folder in folders}
+        layouts = defaultdict(list)
+        for month in sorted(stored if months is None else stored & set(months)):
+            layouts[files.parquet_layout(self.spark, self.month_folder(month))].append(month)
+        layouts.pop(None, None)
+        reader = self.spark.read.option("basePath", self.path)
+        return [in_months(reader.parquet(*map(self.month_folder, x)), x) for x in layouts.values()]
+
+    def _stored_columns(self, df: DataFrame) -> DataFrame:
+        return df
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -123,7 +149,8 @@ class Lake:
     folder: str
 
     def __getitem__(self, name: str) -> MonthlyDataset:
-        return MonthlyDataset(self.spark, self.path(name), LAYOUT[name])
+        kind = DeliveredDataset if name == "bronze/trips" else MonthlyDataset
+        return kind(self.spark, self.path(name), LAYOUT[name])
 
     def path(self, name: str) -> str:
         """The folder of a dataset, monthly or not."""
