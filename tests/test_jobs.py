@@ -4,12 +4,14 @@ import pytest
 
 from tests.builders import day, figures, frame, in_month, trip, trips_frame
 from tests.compare import assert_rows, rows_of
-from tests.faults import Stopped, stop_at, stored_files
+from tests.faults import Stopped, jobs_started_by, stop_at, stored_files
 from tripflow import files
 from tripflow.errors import EmptyStageError, SchemaError
 from tripflow.plans import gold, models, reissues, silver
-from tripflow.plans.medallion import run_medallion
+from tripflow.plans.medallion import deliver, layer_totals, run_medallion
 from tripflow.plans.warehouse import change_column_types, daily_table, sync_daily, upsert_daily
+from tripflow.queries.layers import medallion_end_to_end
+from tripflow.queries.warehouse import warehouse_sync
 from tripflow.schemas import DAILY, DATE
 from tripflow.sources.deliveries import TableDeliveries
 
@@ -134,3 +136,42 @@ def test_an_empty_layer_stops_the_run_before_the_warehouse(spark, lake, stale):
     with pytest.raises(EmptyStageError, match="silver"):
         run_medallion(lake, stale, trips_frame(spark, [trip(fare_amount=0.0)]))
     assert_rows(daily_table(stale).read(), STALE)
+
+
+def test_a_broken_redelivery_reaches_bronze_only_and_the_other_months_go_on(spark, lake, warehouse):
+    deliver(
+        lake,
+        warehouse,
+        trips_frame(spark, map(in_month, ["2021-01", "2021-02", "2021-03", "2021-04"])),
+    )
+    april = {path: at for path, at in stored_files(lake.folder).items() if "2021-04" in str(path)}
+    again = [
+        trip(fare_amount=0.0), trip(at=None, source_month="2021-02"), trip(source_month="2021-03")
+    ]
+    dates = {"bronze": [day(1), day(1), None, day(105)]}
+    dates |= dict.fromkeys(["silver", "gold", "warehouse"], [day(1), day(15), day(46), day(105)])
+    expected = {(layer, date, own.count(date)) for layer, own in dates.items() for date in own}
+    for _ in range(2):
+        delivery = deliver(lake, warehouse, trips_frame(spark, again))
+        assert delivery.refused == {"2021-01": "silver", "2021-02": "gold"}
+        assert_rows(layer_totals(lake, warehouse).select("layer_name", DATE, "row_count"), expected)
+    assert april.items() <= stored_files(lake.folder).items()
+
+
+def test_lean_gold_does_not_outlive_the_bronze_that_it_came_from(spark, lake):
+    for row in (trip(), trip(vendorid=None)):
+        built = gold.build_lean_gold(lake, TableDeliveries(trips_frame(spark, [row])), "2021-01")
+    assert built.failed == {"2021-01": "empty_gold"}
+    assert_rows(lake["bronze/trips"].read().select("vendorid"), [(None,)])
+    assert lake["gold/lean_revenue"].row_counts() == {}
+
+
+def test_freshness_is_judged_on_the_stored_table(stale):
+    reports = [models.check_freshness(stale, day(2 + age)) for age in (3650, 5000, 5001)]
+    outcomes = [(report.results.first().status, report.passed) for report in reports]
+    assert outcomes == [("pass", True), ("warn", True), ("error", False)]
+
+
+@pytest.mark.parametrize(("query", "most"), [(warehouse_sync, 15), (medallion_end_to_end, 30)])
+def test_a_chain_of_small_steps_starts_few_spark_jobs(spark, data_dir, query, most):
+    assert jobs_started_by(spark, lambda: query(spark, data_dir)) <= most

@@ -1,7 +1,7 @@
 """Tests of warehouse tables: missing and repeated keys, freshness, gaps and stale figures."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
 
@@ -13,6 +13,9 @@ from tripflow.functions.numeric import HALF_CENT, count_total
 from tripflow.operators.casting import without_nan
 from tripflow.operators.rollups import one_row_per_key
 from tripflow.schemas import DATE, MEASURES
+from tripflow.sources.frames import small_frame
+
+_SUSPECT = "struct<model_name: string, test_name: string, column_name: string, value: string>"
 
 
 @dataclass(frozen=True)
@@ -72,17 +75,34 @@ def check_unique(df: DataFrame, column: str, within: Sequence[str] = ()) -> Data
 def check_tables(
     tables: Mapping[str, DataFrame], expectations: Mapping[str, Expectations]
 ) -> DataFrame:
-    """The result of every declared test. One that fails does not keep the others from running."""
-    results = []
-    for name, expected in expectations.items():
-        tests = [("unique", check_unique(tables[name], column)) for column in expected.unique]
-        if expected.not_null:
-            tests.append(("not_null", check_not_null(tables[name], expected.not_null)))
-        results += [
-            result.select(F.lit(name).alias("model_name"), F.lit(test).alias("test_name"), "*")
-            for test, result in tests
+    """The result of every declared test. One that fails does not keep the others from running.
+
+    All tests share one scan of each table and one aggregation. A test sees only the values that
+    could fail it: the nulls, or the others.
+    """
+    test = ("model_name", "test_name", "column_name")
+    declared, suspects = [], []
+    for model, expected in expectations.items():
+        own = [
+            (model, kind, column)
+            for kind, columns in asdict(expected).items()
+            for column in columns
         ]
-    return reduce(DataFrame.union, results)
+        cells = (F.struct(*map(F.lit, each), F.col(each[-1]).cast("string")) for each in own)
+        suspects.append(tables[model].select(F.inline(F.array(*(c.cast(_SUSPECT) for c in cells)))))
+        declared += [dict(zip(test, each)) for each in own]
+
+    is_null, rows = F.col("value").isNull(), F.col("count")
+    counts = (
+        reduce(DataFrame.union, suspects)
+        .where(is_null == (F.col("test_name") == "not_null"))
+        .groupBy(*test, "value")
+        .count()
+    )
+    untested = small_frame(counts.sparkSession, declared, dict.fromkeys(test, "string"))
+    failures = count_total(F.when(is_null, rows).when(rows > 1, 1)).alias("failures")
+    every_test = counts.unionByName(untested, allowMissingColumns=True)
+    return _with_outcome(every_test.groupBy(*test).agg(failures))
 
 
 def freshness(

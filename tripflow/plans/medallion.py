@@ -1,46 +1,105 @@
 """The whole chain, from raw trips to the tables that the dashboard reads."""
 
+import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.quality import require_rows
-from tripflow.operators.rollups import combine_summaries, daily_summaries
+from tripflow.errors import EmptyStageError, VerificationError
+from tripflow.functions.trips import is_valid_trip, pickup_date
+from tripflow.operators import rollups
+from tripflow.operators.months import in_months
 from tripflow.plans.models import CheckReport, build_models, check_models
 from tripflow.plans.silver import build_silver
 from tripflow.plans.warehouse import daily_table, sync_daily
-from tripflow.schemas import DAILY, DATE
+from tripflow.schemas import DAILY, DATE, MONTH, PICKUP
 from tripflow.sources.lake import Lake, replace_folder
 from tripflow.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
+BRONZE, SILVER, GOLD = "bronze/trips", "silver/trips", "gold/clean_summaries"
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The months that reached the warehouse, and for each other one its empty layer."""
+
+    accepted: list[str]
+    refused: dict[str, str]
+
 
 @dataclass(frozen=True)
 class MedallionRun:
-    """The rebuilt metrics and KPI tables, and the results of their tests."""
+    """The rebuilt metrics and KPI tables, the results of their tests, and the refused months."""
 
     metrics: DataFrame
     kpis: DataFrame
     checks: CheckReport
+    refused: dict[str, str]
+
+
+def run_medallion(lake: Lake, warehouse: Warehouse, *raw: DataFrame) -> MedallionRun:
+    """:func:`deliver` the trips, then rebuild and test the models. Some month must be accepted."""
+    delivery = deliver(lake, warehouse, *raw)
+    if not delivery.accepted:
+        raise EmptyStageError(f"{min(delivery.refused.values(), default='bronze')} is empty")
+    undated = daily_table(warehouse).read().where(F.col(DATE).isNull())
+    warehouse.table("daily_trips_undated", DAILY).replace(undated)
+    models = build_models(warehouse, dated_only=True)
+    return MedallionRun(models["metrics"], models["kpis"], check_models(models), delivery.refused)
 
 
-def run_medallion(lake: Lake, warehouse: Warehouse, raw: DataFrame) -> MedallionRun:
-    """Take the months in ``raw`` through bronze, silver and gold, the warehouse and the models.
+def deliver(lake: Lake, warehouse: Warehouse, *raw: DataFrame) -> Delivery:
+    """Take new or republished months through bronze, silver and gold into the warehouse table.
 
-    Only those months' trips are read. Months of earlier runs reach gold through their stored
-    daily summaries, so a monthly run costs one month however long the history is. Each stage
-    replaces its output, and an empty layer stops the run before it can empty the warehouse.
+    ``raw`` is one frame of trips, or one for each set of columns. Bronze takes every month. A
+    month whose silver or gold would be empty is refused before either is touched, so a broken file
+    erases nothing. Earlier months reach the warehouse through their stored daily summaries, so a
+    monthly run costs one month however long the history is.
     """
-    bronze = lake["bronze/trips"]
-    months = bronze.publish(raw).months
-    silver = build_silver(lake, require_rows(bronze.read(months), "bronze"))
+    written = [lake[BRONZE].write(trips) for trips in raw]
+    landed = lake[BRONZE].read(month for each in written for month in each.months)
+    delivery = _verify_and_judge(landed, sum(each.rows for each in written))
+    if months := delivery.accepted:
+        silver = build_silver(lake, in_months(landed, months), months=months)
+        lake[GOLD].write(rollups.daily_summaries(silver.where(F.col(PICKUP).isNotNull())))
+        days = rollups.combine_summaries(lake[GOLD].read())
+        sync_daily(warehouse, replace_folder(days, lake.path("gold/clean_days")))
+    return delivery
 
-    summaries = lake["gold/clean_summaries"]
-    summaries.write(daily_summaries(require_rows(silver, "silver")), covering=months)
-    gold = replace_folder(combine_summaries(summaries.read()), lake.path("gold/clean_days"))
-    sync_daily(warehouse, require_rows(gold, "gold"))
 
-    undated = daily_table(warehouse).read().where(F.col(DATE).isNull())
-    warehouse.table("daily_trips_undated", DAILY).replace(undated)
-    models = build_models(warehouse, dated_only=True)
-    return MedallionRun(models["metrics"], models["kpis"], check_models(models))
+def layer_totals(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """The rows, trips and revenue that each stored layer has for each date, null being one."""
+    of_trips = rollups.measures(rollups.LEAN_MEASURES)
+    of_days = rollups.added_up(rollups.LEAN_MEASURES)
+    layers = {
+        "bronze": (lake[BRONZE].read(), pickup_date(), of_trips),
+        "silver": (lake[SILVER].read(), pickup_date(), of_trips),
+        "gold": (lake[GOLD].read(), DATE, of_days),
+        "warehouse": (daily_table(warehouse).read(), DATE, of_days),
+    }
+    totals = (
+        rows.groupBy(F.lit(name).alias("layer_name"), date).agg(
+            F.count("*").alias("row_count"), *sums
+        )
+        for name, (rows, date, sums) in layers.items()
+    )
+    return reduce(DataFrame.union, totals)
+
+
+def _verify_and_judge(landed: DataFrame, rows_written: int) -> Delivery:
+    """One pass over bronze both verifies its write and judges each month."""
+    clean, dated = is_valid_trip(), F.col(PICKUP).isNotNull()
+    empty_layer = F.when(F.count_if(clean) == 0, "silver").when(
+        F.count_if(clean & dated) == 0, "gold"
+    )
+    months = sorted(landed.groupBy(MONTH).agg(F.count("*"), empty_layer).collect())
+    if sum(rows for _, rows, _ in months) != rows_written:
+        raise VerificationError("bronze does not hold the rows that were written to it")
+    refused = {month: layer for month, _, layer in months if layer}
+    for month, layer in refused.items():
+        log.warning("refused %s: its %s would be empty", month, layer)
+    return Delivery([month for month, _, layer in months if not layer], refused)

@@ -2,15 +2,15 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from tripflow.operators.quality import Expectations, check_tables
+from tripflow.operators.quality import Expectations, FreshnessLimits, check_tables, freshness
 from tripflow.operators.series import fact_kpis, fact_metrics
 from tripflow.plans.warehouse import daily_table
 from tripflow.schemas import DATE, MEASURES
-from tripflow.scratch import checkpoint
+from tripflow.sources.frames import small_frame
 from tripflow.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,9 +70,22 @@ def build_models(warehouse: Warehouse, dated_only: bool = False) -> dict[str, Da
 
 def check_models(models: dict[str, DataFrame]) -> CheckReport:
     """Run all declared tests on the result of :func:`build_models`, and log those that fail."""
-    results = checkpoint(check_tables(models, EXPECTATIONS))
-    failed = results.where(~F.col("passed")).collect()
+    tests = check_tables(models, EXPECTATIONS)
+    outcomes = tests.collect()
+    results = small_frame(tests.sparkSession, map(Row.asDict, outcomes), dict(tests.dtypes))
+    failed = [outcome for outcome in outcomes if not outcome["passed"]]
     for model, test, column, failures, _ in failed:
         log.warning("%s of %s.%s failed %d times", test, model, column, failures)
     log.info("model tests %s", f"failed: {len(failed)}" if failed else "passed")
     return CheckReport(results, not failed)
+
+
+def check_freshness(
+    warehouse: Warehouse, as_of: date, limits: FreshnessLimits = FreshnessLimits()
+) -> CheckReport:
+    """How old the stored final table's newest day is on ``as_of``. A warning still passes."""
+    result = freshness(daily_table(warehouse).read(), [as_of], limits)
+    _, newest, _, status = result.first()
+    level = logging.INFO if status == "pass" else logging.WARNING
+    log.log(level, "freshness on %s: %s, the newest day is %s", as_of, status, newest)
+    return CheckReport(result, status != "error")

@@ -6,9 +6,9 @@ from tripflow.functions.trips import is_complete
 from tripflow.operators.months import months_of
 from tripflow.operators.ordering import first_rows
 from tripflow.plans import backfill, gold, reissues, silver
-from tripflow.plans.medallion import run_medallion
+from tripflow.plans.medallion import deliver, layer_totals, run_medallion
 from tripflow.queries import sql_parts as sql
-from tripflow.queries.common import loaded_warehouse, new_lake, raw_trips
+from tripflow.queries.common import loaded_warehouse, new_lake, new_warehouse, raw_trips
 from tripflow.schemas import DAILY, MONTH, PICKUP
 from tripflow.sources.deliveries import TableDeliveries, open_deliveries
 from tripflow.sources.inputs import input_path, read_input
@@ -188,6 +188,35 @@ FROM metrics
 """
 
 
+def medallion_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver all trips and then the republished months; return each layer's totals by date."""
+    lake, warehouse = new_lake(spark), new_warehouse(spark)
+    deliver(lake, warehouse, raw_trips(spark, data_dir))
+    deliver(lake, warehouse, read_input(spark, data_dir, "trip_reissues"))
+    return layer_totals(lake, warehouse)
+
+
+MEDALLION_REDELIVERY_SQL = f"""
+WITH {sql.SILVER}, {sql.REISSUES}, {sql.silver_of("new_silver", "reissues")},
+bronze AS (FROM trips ANTI JOIN reissues USING (source_month) UNION ALL FROM reissues),
+clean AS (
+    FROM (SELECT *, 1 AS delivery FROM silver UNION ALL SELECT *, 2 FROM new_silver)
+    QUALIFY delivery
+        = max(if(pickup_date IS NULL, 0, delivery)) OVER (PARTITION BY source_month)),
+days AS (
+    SELECT pickup_date, count(*) AS trips, count(DISTINCT source_month) AS months,
+        {sql.TRIP_COUNT}, {sql.REVENUE}
+    FROM clean GROUP BY 1)
+SELECT 'bronze' AS layer_name, pickup_date, count(*) AS row_count, {sql.TRIP_COUNT}, {sql.REVENUE}
+FROM bronze GROUP BY 2
+UNION ALL
+SELECT 'silver', pickup_date, trips, total_trips, total_revenue FROM days
+UNION ALL
+SELECT unnest(['gold', 'warehouse']), pickup_date, unnest([months, 1]), total_trips, total_revenue
+FROM days WHERE pickup_date IS NOT NULL
+"""
+
+
 def reissue_replace_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, replace the months that were reissued, and report on every month."""
     lake, raw = new_lake(spark), raw_trips(spark, data_dir)
