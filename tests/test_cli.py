@@ -1,5 +1,6 @@
 """The command line, from delivered files to tested tables."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import day, figures, frame, in_month, series_frame, trips_frame
@@ -43,6 +44,31 @@ def test_a_missing_month_fails_and_does_not_empty_the_warehouse(run, warehouse):
     assert daily_table(warehouse).read().count() == 2
 
 
+def test_a_single_monthly_file_serves_every_command(spark, run, lake, tmp_path):
+    trips = trips_frame(spark, [in_month("2021-05")]).drop("row_seq", "source_month")
+    for name in ("trips_2021-05", "nameless"):
+        pq.write_table(
+            trips.selectExpr("*", "1.25D AS fee").toArrow(), tmp_path / f"{name}.parquet"
+        )
+    for command in ("land", "silver", "gold", "run --warehouse {warehouse}"):
+        assert run(command + " --lake {lake} --trips {here}/trips_2021-05.parquet") == 0
+        assert run(command + " --lake {lake} --trips {here}/nameless.parquet") == 1
+    assert run("intake --lake {lake} --files {here}/trips_2021-05.parquet") == 0
+    for layer in ("bronze/trips", "silver/trips", "gold/daily_metrics", "gold/lean_revenue"):
+        assert lake[layer].row_counts() == {"2021-05": 1}
+    assert_rows(lake["bronze/trips"].as_delivered()[0].select("fee"), [(1.25,)])
+    assert run("models --warehouse {warehouse} --as-of 2021-06-01") == 0
+    assert run("models --warehouse {warehouse} --as-of 2040-01-01") == 1
+
+
+def test_exports_are_typed_and_a_table_is_compacted(run, warehouse):
+    assert run("ingest-csv --lake {lake} --csv {here}/csv --quoting") == 0
+    assert run("compact --warehouse {warehouse} --table trips --trips {here}/trips") == 0
+    assert_rows(
+        warehouse.table("trips").read().select("pickup_month"), [("2021-01",), ("2021-03",)]
+    )
+
+
 def test_a_short_backfill_exits_with_a_failure(run):
     assert run("backfill --lake {lake} --trips {here}/trips --start 2021-01 --count 2") == 0
     assert run("backfill --lake {lake} --trips {here}/trips --start 2021-01 --max-attempts 4") == 1
@@ -61,7 +87,11 @@ def test_a_reissue_adds_its_months_to_silver(run, lake):
 
 @pytest.mark.parametrize(
     ("command", "table", "days"),
-    [("fleet-sync", "fleet_trips", [2]), ("fleet-replay", "fleet_trips_replayed", [1, 2])],
+    [
+        ("fleet-sync", "fleet_trips", [2]),
+        ("fleet-replay", "fleet_trips_replayed", [1, 2]),
+        ("fleet-publish --as-of 2021-02-01", "fleet_trips_published", [1, 2]),
+    ],
 )
 def test_fleet_loads_reach_the_warehouse(spark, run, warehouse, tmp_path, command, table, days):
     series_frame(spark, {1: [5.0]}).write.parquet(str(tmp_path / "old"))

@@ -2,17 +2,19 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import groupby, pairwise
 
 import pytest
 
 from tests.builders import day, figures, frame
 from tests.compare import assert_rows, rows_of
-from tests.faults import Stopped, stop_at
+from tests.faults import Stopped, jobs_started_by, stop_at
 from tripflow import files
 from tripflow.operators.history import figure_history
 from tripflow.operators.incremental import revenue_metrics
 from tripflow.operators.loads import latest_figures
-from tripflow.plans import fleets
+from tripflow.operators.replay import decide_loads
+from tripflow.plans import fleets, publishing
 from tripflow.queries.common import fleet_rows_and_loads
 from tripflow.queries.fleets import fleet_load_replay
 from tripflow.schemas import FLEET_DAILY, FLEET_DAY, FLEET_LOAD
@@ -96,8 +98,17 @@ def test_history_of_a_day_that_is_restated_by_very_many_loads(spark):
     ]
     table = frame(spark, [(fleet, day(1), *figures(1.0)) for fleet in (1, 2, 3)], FLEET_DAILY)
     loads = frame(spark, restated, FLEET_LOAD)
-    in_slices = figure_history(table, loads, max_states_per_task=10)
-    assert_rows(in_slices, figure_history(table, loads))
+    expected = []
+    for fleet in range(4):
+        states = [(None, 1.0)] * (fleet > 0) + [
+            (row[1], row[-1]) for row in restated if row[0] == fleet
+        ]
+        starts = [next(run) for _, run in groupby(states, lambda state: state[1])]
+        for number, ((since, revenue), (until, _)) in enumerate(
+            pairwise([*starts, (None, None)]), 1
+        ):
+            expected.append((fleet, day(1), number, *figures(revenue), since, until))
+    assert_rows(figure_history(table, loads), expected)
 
 
 def test_incremental_metrics_equal_a_full_rebuild(spark, warehouse, odd_dir):
@@ -109,3 +120,31 @@ def test_incremental_metrics_equal_a_full_rebuild(spark, warehouse, odd_dir):
     rebuilt = revenue_metrics(latest.select(*FLEET_DAY, "total_revenue"))
     assert_rows(fleets.revenue_table(warehouse).read(), rebuilt)
     assert fleets.update_revenue_metrics(warehouse, loads).isEmpty()
+
+
+def test_a_long_chain_of_loads_takes_as_many_spark_jobs_as_a_short_one(spark):
+    def jobs_for(links):
+        chain = [(0, n, day(d), *figures(1.0)) for n in range(links) for d in (n, n, n + 1)]
+        table, loads = frame(spark, [], FLEET_DAILY), frame(spark, chain, FLEET_LOAD)
+        return jobs_started_by(spark, lambda: decide_loads(table, loads))
+
+    assert jobs_for(50) == jobs_for(2)
+
+
+def test_only_fresh_and_complete_fleets_are_published(spark, warehouse):
+    nan = float("nan")
+    stored = [
+        (1, day(1), *figures(1.0, None)), (2, day(0), *figures(2.0)), (3, None, *figures(3.0))
+    ]
+    sent = [
+        (1, 1, day(1), *figures(9.0)), (1, 2, day(1), *figures(4.0)), (1, 2, day(1), *figures(nan))
+    ]
+    sent += [(4, 1, day(1), *figures(5.0)), (4, 1, day(2), *figures(5.0, None))]
+    fleets.fleet_table(warehouse).replace(frame(spark, stored, FLEET_DAILY))
+    for _ in range(2):
+        outcome = publishing.merge_and_publish(warehouse, frame(spark, sent, FLEET_LOAD), day(5001))
+        assert_rows(
+            outcome.withheld, [(2, "stale"), (3, "stale and incomplete"), (4, "incomplete")]
+        )
+        assert_rows(publishing.published_table(warehouse).read(), [(1, day(1), *figures(4.0))])
+        assert fleets.fleet_table(warehouse).read().count() == 5

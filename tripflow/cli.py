@@ -6,18 +6,22 @@ import os
 import re
 from argparse import Namespace
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.errors import PipelineError
+from tripflow.errors import EmptyStageError, PipelineError
 from tripflow.plans import (
     backfill,
     bronze,
+    compaction,
     database,
     fleets,
     gold,
+    intake,
     medallion,
     models,
+    publishing,
     reissues,
     silver,
     warehouse,
@@ -26,7 +30,8 @@ from tripflow.queries.catalog import all_queries
 from tripflow.schemas import DAILY, RAW_TRIP
 from tripflow.session import build_session
 from tripflow.sources import csv_files
-from tripflow.sources.deliveries import open_deliveries, read_months
+from tripflow.sources.deliveries import open_deliveries, require_months
+from tripflow.sources.frames import conformed_union
 from tripflow.sources.jdbc import Database
 from tripflow.sources.lake import Lake
 from tripflow.sources.tables import Warehouse
@@ -48,8 +53,12 @@ _OPTIONS = {
     "lake": {"help": "folder of the bronze, silver and gold datasets"},
     "warehouse": {"help": "folder of the warehouse tables"},
     "database": {"help": "catalog database in which to publish the warehouse tables"},
-    "trips": {"help": "Parquet table of raw trips, or folder of monthly Parquet files"},
+    "trips": {"help": "monthly Parquet file, folder of such files, or table of raw trips"},
+    "files": {"help": "monthly Parquet files, each with its month in its name", "nargs": "+"},
     "csv": {"help": "folder of CSV trip files, plain or compressed"},
+    "quoting": {"help": "CSV fields may stand in double quotes", "action": "store_true"},
+    "as-of": {"help": "date on which to judge freshness, YYYY-MM-DD", "type": date.fromisoformat},
+    "rows-per-file": {"help": "most rows in a file", "type": int, "default": compaction.FILE_ROWS},
     "loads": {"help": "Parquet table of fleet loads"},
     "initial": {"help": "Parquet table of fleet rows to start from, if the warehouse has none yet"},
     "zones": {"help": "the zone lookup in CSV"},
@@ -61,7 +70,7 @@ _OPTIONS = {
     "lean": {"help": "only trips and revenue, from three columns", "action": "store_true"},
     "keep-history": {"help": "do not delete dates that the month lacks", "action": "store_true"},
     "url": {"help": f"JDBC URL; credentials are read from {' and '.join(CREDENTIALS.values())}"},
-    "table": {"help": "database table to replace"},
+    "table": {"help": "table to replace"},
     "landing": {"help": "folder in which new files land"},
     "checkpoint": {"help": "folder in which the stream remembers its progress"},
     "files-per-batch": {"help": "most files in one batch", "type": int},
@@ -75,7 +84,7 @@ def _land(spark: SparkSession, args: Namespace) -> bool:
     """Store delivered files in bronze, unchanged."""
     receipt = bronze.land(
         Lake(spark, args.lake),
-        trips=_raw_trips(spark, args) if args.trips else None,
+        trips=_delivered(spark, args) if args.trips else (),
         lines=csv_files.read_lines(spark, args.csv) if args.csv else None,
         zones=csv_files.read_zones(spark, args.zones) if args.zones else None,
     )
@@ -83,6 +92,19 @@ def _land(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _intake(spark: SparkSession, args: Namespace) -> bool:
+    """Land monthly Parquet files as they are, and derive their lean gold."""
+    receipt = intake.take_in(Lake(spark, args.lake), *args.files)
+    _show_all(receipt)
+    return receipt.where("gold_rows = 0").isEmpty()
+
+
+def _ingest_csv(spark: SparkSession, args: Namespace) -> bool:
+    """Store CSV exports as typed Parquet."""
+    typed = bronze.ingest_csv(Lake(spark, args.lake), args.csv, quoting=args.quoting)
+    return _nothing_in(typed.unbound_files)
+
+
 def _silver(spark: SparkSession, args: Namespace) -> bool:
     """Clean Parquet trips into silver, and quarantine the trips that are dropped."""
     lake, raw = Lake(spark, args.lake), _raw_trips(spark, args)
@@ -93,7 +115,8 @@ def _silver(spark: SparkSession, args: Namespace) -> bool:
 
 def _silver_csv(spark: SparkSession, args: Namespace) -> bool:
     """Clean CSV trip files into silver."""
-    return silver.build_silver_from_csv(Lake(spark, args.lake), args.csv).refused_files.isEmpty()
+    cleaned = silver.build_silver_from_csv(Lake(spark, args.lake), args.csv, args.quoting)
+    return _nothing_in(cleaned.refused_files)
 
 
 def _gold(spark: SparkSession, args: Namespace) -> bool:
@@ -131,18 +154,30 @@ def _sync(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _models(spark: SparkSession, args: Namespace) -> bool:
-    """Rebuild and test the staging view, the metrics table and the KPI table."""
-    checks = models.check_models(models.build_models(_warehouse(spark, args)))
-    _show_all(checks.results)
-    return checks.passed
+    """Rebuild and test the staging view, metrics and KPIs; with a date, test freshness too."""
+    target = _warehouse(spark, args)
+    reports = [models.check_freshness(target, args.as_of)] if args.as_of else []
+    reports.append(models.check_models(models.build_models(target)))
+    for report in reports:
+        _show_all(report.results)
+    return all(report.passed for report in reports)
 
 
 def _run(spark: SparkSession, args: Namespace) -> bool:
     """Run the whole chain from raw trips to the tested KPI table."""
-    lake, raw = Lake(spark, args.lake), _raw_trips(spark, args)
-    checks = medallion.run_medallion(lake, _warehouse(spark, args), raw).checks
-    _show_all(checks.results)
-    return checks.passed
+    lake, target = Lake(spark, args.lake), _warehouse(spark, args)
+    run = medallion.run_medallion(lake, target, *_delivered(spark, args))
+    _show_all(run.checks.results)
+    return run.checks.passed and not run.refused
+
+
+def _compact(spark: SparkSession, args: Namespace) -> bool:
+    """Rewrite a stored trip table into few files, by month and time of pickup."""
+    table = _warehouse(spark, args).table(args.table)
+    if args.trips:
+        table.create(_raw_trips(spark, args))
+    _show_all(compaction.file_report(compaction.compact(table, args.rows_per_file)))
+    return True
 
 
 def _fleet_sync(spark: SparkSession, args: Namespace) -> bool:
@@ -162,11 +197,21 @@ def _fleet_replay(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _fleet_publish(spark: SparkSession, args: Namespace) -> bool:
+    """Merge fleet loads, audit the result, and publish the fleets that pass."""
+    target = _warehouse(spark, args)
+    if args.initial:
+        fleets.fleet_table(target).create(spark.read.parquet(args.initial))
+    outcome = publishing.merge_and_publish(target, spark.read.parquet(args.loads), args.as_of)
+    return _nothing_in(outcome.withheld)
+
+
 def _load_database(spark: SparkSession, args: Namespace) -> bool:
     """Replace a database table with the trips in CSV files."""
     login = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
-    load = database.load_csv_files(spark, args.csv, Database(args.url, login), args.table)
-    return load.refused_files.isEmpty()
+    target = Database(args.url, login)
+    load = database.load_csv_files(spark, args.csv, target, args.table, quoting=args.quoting)
+    return _nothing_in(load.refused_files)
 
 
 def _stream_csv(spark: SparkSession, args: Namespace) -> bool:
@@ -184,8 +229,8 @@ def _stream_silver(spark: SparkSession, args: Namespace) -> bool:
 def _stream_gold(spark: SparkSession, args: Namespace) -> bool:
     """Update the live daily metrics with the Parquet trips that landed since the last run."""
     table = _warehouse(spark, args).table("live_daily_trips", DAILY)
-    with totals.small_state(spark):
-        return _drain_trips(spark, args, lambda trips: totals.keep_daily_gold(trips, table))
+    session = totals.small_state(spark)
+    return _drain_trips(session, args, lambda trips: totals.keep_daily_gold(trips, table))
 
 
 def _stream_close(spark: SparkSession, args: Namespace) -> bool:
@@ -206,17 +251,21 @@ def _query(spark: SparkSession, args: Namespace) -> bool:
 # Each command, its required options and its optional ones.
 _COMMANDS = {
     "land": (_land, "lake", "trips months csv zones"),
+    "intake": (_intake, "lake files", ""),
+    "ingest-csv": (_ingest_csv, "lake csv", "quoting"),
     "silver": (_silver, "lake trips", "months"),
-    "silver-csv": (_silver_csv, "lake csv", ""),
+    "silver-csv": (_silver_csv, "lake csv", "quoting"),
     "gold": (_gold, "lake trips", "months lean"),
     "backfill": (_backfill, "lake trips", "start count max-attempts"),
     "reissue": (_reissue, "lake trips", "months"),
     "sync": (_sync, "lake warehouse month", "database keep-history"),
-    "models": (_models, "warehouse", "database"),
+    "models": (_models, "warehouse", "database as-of"),
     "run": (_run, "lake warehouse trips", "database months"),
+    "compact": (_compact, "warehouse table", "database trips months rows-per-file"),
     "fleet-sync": (_fleet_sync, "warehouse loads", "database initial"),
     "fleet-replay": (_fleet_replay, "warehouse loads", "database initial"),
-    "load-database": (_load_database, "csv url table", ""),
+    "fleet-publish": (_fleet_publish, "warehouse loads as-of", "database initial"),
+    "load-database": (_load_database, "csv url table", "quoting"),
     "stream-csv": (_stream_csv, "landing checkpoint lake", "files-per-batch"),
     "stream-silver": (_stream_silver, "landing checkpoint lake", "files-per-batch"),
     "stream-gold": (_stream_gold, "landing checkpoint warehouse", "database files-per-batch"),
@@ -261,9 +310,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _raw_trips(spark: SparkSession, args: Namespace) -> DataFrame:
+def _delivered(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     source = open_deliveries(spark, args.trips)
-    return read_months(source, args.months) if args.months else source.read(source.months())
+    months = require_months(source, args.months) if args.months else source.months()
+    if not months:
+        raise EmptyStageError(f"{args.trips} holds no trips")
+    return source.as_delivered(months)
+
+
+def _raw_trips(spark: SparkSession, args: Namespace) -> DataFrame:
+    return conformed_union(spark, _delivered(spark, args), RAW_TRIP)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -278,3 +334,12 @@ def _drain_trips(spark: SparkSession, args: Namespace, job: landing.Job) -> bool
 
 def _show_all(report: DataFrame) -> None:
     report.orderBy(*report.columns).show(report.count(), truncate=False)
+
+
+def _nothing_in(refusals: DataFrame) -> bool:
+    """Whether a job refused nothing. Each refusal is logged, a partition at a time."""
+    nothing = True
+    for refusal in refusals.toLocalIterator():
+        log.warning("refused: %s", refusal.asDict())
+        nothing = False
+    return nothing

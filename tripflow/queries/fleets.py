@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.operators import quality
 from tripflow.operators.loads import preview_sync
 from tripflow.plans import fleets
+from tripflow.plans.publishing import merge_and_publish
 from tripflow.queries import sql_parts as sql
 from tripflow.queries.common import fleet_rows_and_loads, new_warehouse
 from tripflow.schemas import FLEET
@@ -164,3 +165,33 @@ SELECT fleet_id, count(pickup_date) AS day_count, max(pickup_date) AS newest_dat
     first(pickup_date + 1 ORDER BY gap DESC, pickup_date) FILTER (gap > 0) AS longest_gap_start
 FROM steps GROUP BY 1
 """
+
+
+def fleet_audited_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the loads, audit each fleet at the start of 2026, and publish those that pass."""
+    warehouse = new_warehouse(spark)
+    rows, loads = fleet_rows_and_loads(spark, data_dir)
+    fleets.fleet_table(warehouse).create(rows)
+    return merge_and_publish(warehouse, loads, as_of=date(2026, 1, 1)).audit
+
+
+FLEET_AUDITED_PUBLISH_SQL = f"""
+WITH offered AS (
+    SELECT fleet_id, pickup_date, {sql.MEASURES_WITHOUT_NAN}, false AS loaded, 0 AS load_no
+    FROM fleet_warehouse
+    UNION ALL
+    SELECT fleet_id, pickup_date, {sql.MEASURES_WITHOUT_NAN}, true, load_no FROM fleet_loads),
+merged AS (
+    SELECT * FROM offered QUALIFY row_number() OVER (
+        PARTITION BY fleet_id, pickup_date
+        ORDER BY loaded DESC, load_no DESC, {sql.GREATEST_FIRST}) = 1)
+SELECT fleet_id, max(pickup_date) AS newest_date, DATE '2026-01-01' - newest_date AS age_days,
+    CASE WHEN age_days IS NULL OR age_days > 5000 THEN 'error'
+        WHEN age_days > 3650 THEN 'warn' ELSE 'pass' END AS freshness,
+    count(*) AS stored_rows,
+    count(*) FILTER (pickup_date IS NULL OR total_trips IS NULL OR total_passengers IS NULL)
+        AS failed_rows,
+    if(freshness <> 'error' AND failed_rows = 0, stored_rows, 0) AS published_rows,
+    if(published_rows > 0, coalesce(fsum(total_revenue), 0), 0) AS published_revenue
+FROM merged GROUP BY 1
+"""
