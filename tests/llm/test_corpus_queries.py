@@ -34,7 +34,9 @@ def docs(table):
 @pytest.fixture
 def answer(spark, data_dir, docs):
     """A query's result beside the documents and their labels."""
-    return lambda query: docs.merge(query(spark, data_dir).toPandas(), on="doc_id", suffixes=("", "_new"))
+    return lambda query: docs.merge(
+        query(spark, data_dir).toPandas(), on="doc_id", suffixes=("", "_new")
+    )
 
 
 def test_repeated_words_match_their_sql(spark, data_dir):
@@ -46,14 +48,18 @@ def test_repeated_words_match_their_sql(spark, data_dir):
 
 def test_repeated_bytes_match_trying_every_window(spark, data_dir, docs):
     left = zip(docs.doc_id, bytes_left(docs.text, 200))
-    expected = [(doc_id, *sizes, hashlib.sha256(kept).hexdigest()) for doc_id, (kept, *sizes) in left]
+    expected = [
+        (doc_id, *sizes, hashlib.sha256(kept).hexdigest()) for doc_id, (kept, *sizes) in left
+    ]
     assert_rows(queries.repeated_bytes(spark, data_dir), expected)
 
 
 def test_simhash_groups_match_comparing_all_pairs(spark, data_dir, docs):
     ids, prints = docs.doc_id.tolist(), list(map(plain_fingerprint, docs.text))
     groups = [ids[first] for first in smallest_reachable(prints, 3)]
-    assert_rows(queries.simhash_groups(spark, data_dir), zip(ids, map("{:016x}".format, prints), groups))
+    assert_rows(
+        queries.simhash_groups(spark, data_dir), zip(ids, map("{:016x}".format, prints), groups)
+    )
 
 
 def test_toxicity_is_accurate_on_held_out_labels(answer):
@@ -66,8 +72,16 @@ def test_toxicity_is_accurate_on_held_out_labels(answer):
 
 def test_each_licence_line_names_its_family(answer):
     rows = answer(queries.license_families)
-    signs = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT L", "proprietary": "All rights"}
-    expected = [",".join(name for name, sign in signs.items() if sign in text) for text in rows.text]
+    signs = {
+        "Apache": "Apache",
+        "CC-BY-NC": "BY-NC",
+        "GPL": "GNU",
+        "MIT": "MIT L",
+        "proprietary": "All rights",
+    }
+    expected = [
+        ",".join(name for name, sign in signs.items() if sign in text) for text in rows.text
+    ]
     assert rows.families.tolist() == expected
 
 
@@ -86,7 +100,9 @@ def test_quality_verdicts_follow_the_labels(answer):
 
 def test_no_address_or_key_survives_and_other_texts_are_unchanged(answer):
     for row in answer(queries.pseudonymised_texts).itertuples():
-        private = re.findall(r"\S+@\S+|\d+\.\d+\.\d+\.\d+|\d{3}\) 555-\d{4}|AKIA\w+|[0-9a-f]{40}", row.text)
+        private = re.findall(
+            r"\S+@\S+|\d+\.\d+\.\d+\.\d+|\d{3}\) 555-\d{4}|AKIA\w+|[0-9a-f]{40}", row.text
+        )
         assert not any(value in row.text_new for value in private)
         assert (row.text_new != row.text) == (row.n_entities > 0)
 
@@ -94,7 +110,9 @@ def test_no_address_or_key_survives_and_other_texts_are_unchanged(answer):
 def test_page_texts_are_the_articles(spark, data_dir, table):
     pages = table("pages")
     articles = (re.search("<article>(.*)</article>", page, re.DOTALL)[1] for page in pages.html)
-    texts = [" ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split()) for article in articles]
+    texts = [
+        " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split()) for article in articles
+    ]
     result = queries.page_texts(spark, data_dir).drop("path", "by_consensus")
     assert_rows(result, zip(pages.page_id, pages.url, texts, map(len, texts)))
 

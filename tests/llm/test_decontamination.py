@@ -35,8 +35,15 @@ def test_recall_reaches_its_target_at_the_edit_limit_and_nothing_further_is_repo
     rng = random.Random(1)
     items = [words(rng, rng.randint(10, 90)) for _ in range(60)]
     table = pa.table({"item_id": range(60), "text": [" ".join(item) for item in items]})
-    planted = [(number, len(items[number]) // 5 + extra) for number in range(60) for extra in (0, 0, 0, 0, 0, 3)]
-    texts = [words(rng, 9) + edited(rng, items[number], edits) + words(rng, 9) for number, edits in planted]
+    planted = [
+        (number, len(items[number]) // 5 + extra)
+        for number in range(60)
+        for extra in (0, 0, 0, 0, 0, 3)
+    ]
+    texts = [
+        words(rng, 9) + edited(rng, items[number], edits) + words(rng, 9)
+        for number, edits in planted
+    ]
     found = BenchmarkIndex(table, 0.2, 0.98).search(pa.array([" ".join(text) for text in texts]))
 
     within_limit = 0

@@ -19,7 +19,9 @@ from tripflow.llm.substring_dedup import remove_repeated_words
 from tripflow.llm.suffix_automaton import SuffixAutomaton
 from tripflow.llm.units import Words
 
-SHORT_TEXTS = st.lists(st.text("ab\0", min_size=1, max_size=30).map(str.encode), min_size=1, max_size=5)
+SHORT_TEXTS = st.lists(
+    st.text("ab\0", min_size=1, max_size=30).map(str.encode), min_size=1, max_size=5
+)
 WAYS = {
     "broadcast": {},
     "shuffled": {"broadcast_words": 0},
@@ -54,7 +56,9 @@ def test_words_go_exactly_where_a_window_came_earlier(spark, way, length):
     texts = repetitive_texts(seed=length)
     result = remove_repeated_words(documents(spark, texts).repartition(3), length, **WAYS[way])
     rows = by_id(result, "text", "n_words", "n_removed")
-    assert [(text.encode().split(), *sizes) for text, *sizes in rows] == [*words_left(texts, length)]
+    assert [(text.encode().split(), *sizes) for text, *sizes in rows] == [
+        *words_left(texts, length)
+    ]
 
 
 @pytest.mark.parametrize(("length", "route_bytes"), [(200, 2**20), (200, 3000), (9, 2**20)])
@@ -86,7 +90,9 @@ def test_a_repeated_row_keeps_its_bytes_but_a_copy_under_another_id_does_not(spa
 def test_a_line_in_every_document_overloads_no_route(spark):
     rng = random.Random(1)
     line = words(rng, 18)
-    docs = documents(spark, (" ".join([*words(rng, 20), *line, *words(rng, 20)]) for _ in range(300)))
+    docs = documents(
+        spark, (" ".join([*words(rng, 20), *line, *words(rng, 20)]) for _ in range(300))
+    )
     shared = passages.shared_passages(docs, passages.Windows(Words, 20))
 
     def overloaded(found):

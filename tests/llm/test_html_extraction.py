@@ -10,6 +10,7 @@ from tripflow.llm.html_extraction import extract_main_text, winning_paths
 from tripflow.llm.html_page import Page
 
 PAGE = {"page_id": "bigint", "url": "string", "html": "string"}
+SCRAPS = [*"<>/\"'=&; x", "<p", "<div>", "</div>", "<a>", "</a>", "<!--", "<td>"]
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(4))
 
 
@@ -21,8 +22,8 @@ def alone(html):
 
 def blog_page(number, story, chatter):
     return (
-        f'<body class="page-{number}"><div class="wrap"><div class="x-{number} odd tale"><p>{story}</p>'
-        f'</div><div class="voices"><p>{chatter}</p></div></div>'
+        f'<body class="page-{number}"><div class="wrap"><div class="x-{number} odd tale">'
+        f'<p>{story}</p></div><div class="voices"><p>{chatter}</p></div></div>'
     )
 
 
@@ -30,19 +31,32 @@ def blog_page(number, story, chatter):
     ("html", "text"),
     [
         ("<article><h1>A</h1><p><b>b<br><p>c\n\t d</p>e</article>", "A b c d e"),
-        ("<p>un<i>bro</i>ken &amp;amp; &lt;p&gt; &#233;&#x1F695; 1 < 2", "unbroken &amp; <p> é🚕 1 < 2"),
+        (
+            "<p>un<i>bro</i>ken &amp;amp; &lt;p&gt; &#233;&#x1F695; 1 < 2",
+            "unbroken &amp; <p> é🚕 1 < 2",
+        ),
         ('<title>t</title><script>x="</p>"</script><STYLE>p{}</STYLE><!-- <p>c --><p>a', "a"),
         ('<div title="a > b" class=story>text</div>', "text"),
         (f"<header>Site</header><ul>{LINKS}</ul><main><p>a <a href=x>link</a>.</main>", "a link."),
         (
             "<article><p>a</p><div class='ad-slot'>buy</div><form>name<input></form><aside>more"
-            "</aside><p hidden>x</p><p>b</p><section id='comments'><article>a long comment</article>"
-            "</section><footer>tags</footer></article><div class=cookie-notice>We use cookies.</div>",
+            "</aside><p hidden>x</p><p>b</p><section id='comments'><article>a long comment"
+            "</article></section><footer>tags</footer></article>"
+            "<div class=cookie-notice>We use cookies.</div>",
             "a b",
         ),
-        ("<article><h1>T</h1><div><div><p>The story goes on and on.</p></div></div></article>", "T The story goes on and on."),
-        ("<div><section><p>one one</p></section><section><p>two two</p></section></div>", "one one two two"),
-        ("<form><div class='layout-sidebar'><main>wrapped</main><nav>menu</nav></div></form>", "wrapped"),
+        (
+            "<article><h1>T</h1><div><div><p>The story goes on and on.</p></div></div></article>",
+            "T The story goes on and on.",
+        ),
+        (
+            "<div><section><p>one one</p></section><section><p>two two</p></section></div>",
+            "one one two two",
+        ),
+        (
+            "<form><div class='layout-sidebar'><main>wrapped</main><nav>menu</nav></div></form>",
+            "wrapped",
+        ),
         ("<div><table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul></div>", "a b c d e"),
         ("<nav>menu</nav><article></article><footer>foot</footer>", ""),
         ("plain text", "plain text"),
@@ -57,7 +71,7 @@ def test_deep_and_long_pages_are_read_whole():
     assert alone("<article>" + "<p>word" * 50_000) == " ".join(["word"] * 50_000)
 
 
-@given(st.lists(st.sampled_from([*"<>/\"'=&; x", "<p", "<div>", "</div>", "<a>", "</a>", "<!--", "<td>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 @settings(deadline=None, database=None)
 def test_any_markup_gives_tidy_text(parts):
     text = alone("".join(parts))
@@ -67,7 +81,9 @@ def test_any_markup_gives_tidy_text(parts):
 @pytest.mark.usefixtures("without_broadcasts")
 def test_the_host_outvotes_a_page_whose_chatter_outweighs_its_story(spark):
     misleading = blog_page(9, "Short.", "So much talk. " * 30)
-    rows = [(n, f"https://a.example/{n}", blog_page(n, "A story. " * 20, "Nice.")) for n in range(9)]
+    rows = [
+        (n, f"https://a.example/{n}", blog_page(n, "A story. " * 20, "Nice.")) for n in range(9)
+    ]
     rows += [
         (9, "HTTP://user@WWW.A.example:80/?x", misleading),
         (10, "https://b.example/", misleading),
@@ -75,13 +91,17 @@ def test_the_host_outvotes_a_page_whose_chatter_outweighs_its_story(spark):
     ]
     pages = frame(spark, rows, PAGE)
     assert_rows(winning_paths(pages), [("a.example", ["body>div.wrap>div.tale.x-#"])])
-    odd = extract_main_text(pages).where("page_id > 8").selectExpr("page_id", "left(text, 7)", "by_consensus")
+    odd = extract_main_text(pages).where("page_id > 8").selectExpr(
+        "page_id", "left(text, 7)", "by_consensus"
+    )
     assert_rows(odd, [(9, "Short.", True), (10, "So much", False), (11, "Another", False)])
 
 
 def test_nulls_repeats_and_clashing_columns(spark):
     rows = [(None, None, "<p>a"), (1, "no url", ""), *[(2, "http://a.example", None)] * 2]
-    pages = frame(spark, rows, PAGE).selectExpr("*", "1 AS text", "2 AS Path", "3 AS host", "4 AS _host")
+    pages = frame(spark, rows, PAGE).selectExpr(
+        "*", "1 AS text", "2 AS Path", "3 AS host", "4 AS _host"
+    )
     result = extract_main_text(pages).select("page_id", "text", "host", "_host")
     assert_rows(result, [(None, "a", 3, 4), (1, "", 3, 4), (2, "", 3, 4), (2, "", 3, 4)])
     assert extract_main_text(pages.limit(0)).isEmpty()

@@ -11,13 +11,13 @@ from tripflow.llm.licenses import scan_licenses
 
 HELD_OUT = {
     "The code in this folder is released under the MIT licence, see the file above.": "MIT",
-    "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software "
-    "and associated\ndocumentation files, to use them.": "MIT",
-    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use it else.': "Apache",
+    "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this "
+    "software and associated\ndocumentation files, to use them.": "MIT",
+    'Licensed under the Apache License, Version 2.0 (the "License"); see below.': "Apache",
     "This work is licensed under the GNU General Public License, version 2.": "GPL",
     "You can redistribute it under the terms of the GNU Lesser General Public License.": "LGPL",
     "Our server is licensed under the GNU Affero General Public License.": "AGPL",
-    "Redistribution and use in source and binary forms, with or without changes, are permitted.": "BSD",
+    "Redistribution and use in source and binary forms, with or without changes.": "BSD",
     "This file is subject to the terms of the Mozilla Public License.": "MPL",
     "Photo by a friend, licensed under CC BY-SA 3.0.": "CC-BY-SA",
     "Figures are licensed under CC BY-NC 2.0.": "CC-BY-NC",
@@ -40,7 +40,9 @@ def test_held_out_wordings_get_their_family(spark):
 
 def test_every_paragraph_is_reported_and_a_known_family_beats_unknown(spark):
     text = "Released under the Marmot License.\nSome prose here.\nReleased under the GNU GPL."
-    ((name, families, findings),) = by_id(scan_licenses(documents(spark, [text])), "license", "families", "findings")
+    ((name, families, findings),) = by_id(
+        scan_licenses(documents(spark, [text])), "license", "families", "findings"
+    )
     assert (name, families) == ("GPL", ["GPL", "unknown"])
     assert [finding[:2] for finding in findings] == [(0, "unknown"), (2, "GPL")]
 
@@ -63,5 +65,7 @@ def test_confidence_matches_accuracy_on_fresh_examples():
 def test_a_family_of_ones_own_can_be_trained(spark):
     own = {"house": ["Shared under the rules of the Marmot Reading Circle."]}
     model = license_model.train_license_model(license_texts.TEMPLATES | own)
-    docs = documents(spark, ["These notes are shared under the rules of the Marmot Reading Circle."])
+    docs = documents(
+        spark, ["These notes are shared under the rules of the Marmot Reading Circle."]
+    )
     assert by_id(scan_licenses(docs, model), "license") == ["house"]

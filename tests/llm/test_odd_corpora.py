@@ -21,9 +21,12 @@ from tripflow.llm.toxicity import score_toxicity
 # The insult, the address and the question are made up for the tests.
 QUESTION = "How many of the eleven ferries that cross the northern strait also run in winter?"
 OPENING = prose(random.Random(1), 36)
-ENDING = f"{OPENING}\nYou stupid idiot.\nMail a@example.org.\n{QUESTION}\nReleased under the MIT License."
+ENDING = f"{OPENING}\nYou stupid idiot.\nMail a@example.org.\n{QUESTION}\n"
+ENDING += "Released under the MIT License."
 LONG_TEXT = "\n".join([OPENING, prose(random.Random(2), 150_000), "x" * 20_000 + ".", ENDING])
-ROWS = [(1, None), (2, ""), (3, " \n"), (4, "Twice."), (4, "Twice."), (4, "Rival."), (None, "No id.")]
+ROWS = [
+    (1, None), (2, ""), (3, " \n"), (4, "Twice."), (4, "Twice."), (4, "Rival."), (None, "No id.")
+]
 ROWS += [(None, None), (9, LONG_TEXT)]
 
 # Each operator, a test that its result passes only if it read the end of the long text, and one
@@ -33,20 +36,30 @@ OPERATORS = {
     "licenses": (scan_licenses, "license = 'MIT'", "license = 'none'"),
     "words": (remove_repeated_words, "n_removed = 36", "text = '' AND n_words = 0"),
     "shuffled words": (
-        lambda docs: remove_repeated_words(docs, broadcast_words=-1), "n_removed = 36", "n_words = 0"
+        lambda docs: remove_repeated_words(
+            docs, broadcast_words=-1
+        ), "n_removed = 36", "n_words = 0"
     ),
     "bytes": (remove_repeated_bytes, "size(spans) = 3", "n_bytes = 0 AND size(spans) = 0"),
     "leaks": (
-        lambda docs: find_leaks(docs, documents(docs.sparkSession, [QUESTION]).toDF("item_id", "text")),
+        lambda docs: find_leaks(
+            docs, documents(docs.sparkSession, [QUESTION]).toDF("item_id", "text")
+        ),
         "contaminated",
         "NOT contaminated",
     ),
     "simhash": (near_duplicate_groups, "component_id = 9", "fingerprint = 0 AND component_id = 1"),
     "quality": (apply_quality_rules, "n_dup_lines = 3 AND kept", "n_words = 0 AND NOT kept"),
-    "pii": (lambda docs: replace_personal_data(docs, b"key"), "size(entities) = 1", "size(entities) = 0"),
+    "pii": (
+        lambda docs: replace_personal_data(docs, b"key"), "size(entities) = 1", "size(entities) = 0"
+    ),
 }
-WORKING_NAMES = "doc variant _doc start route size count root content _result _salt document a.b".split()
-RESULT_NAMES = "score hits License findings spans n_words leaks fingerprint kept entities ids offset".split()
+WORKING_NAMES = (
+    "doc variant _doc start route size count root content _result _salt document a.b".split()
+)
+RESULT_NAMES = (
+    "score hits License findings spans n_words leaks fingerprint kept entities ids offset".split()
+)
 
 
 @pytest.fixture(scope="module")
@@ -86,14 +99,20 @@ def test_an_operator_takes_a_corpus_without_text(spark, name, texts):
     ],
 )
 def test_a_stage_takes_odd_rows_and_no_rows(spark, odd_docs, tmp_path, name, kept_ids):
-    frame(spark, [], {"doc_id": "bigint", "toxic": "int"}).write.parquet(f"{tmp_path}/labels.parquet")
-    documents(spark, [QUESTION]).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    frame(spark, [], {"doc_id": "bigint", "toxic": "int"}).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
+    documents(spark, [QUESTION]).toDF("item_id", "text").write.parquet(
+        f"{tmp_path}/benchmark.parquet"
+    )
     stage = dict(corpus_pipeline.STAGES)[name]
     result = stage(spark, odd_docs, str(tmp_path))
     if name == "packing":
         result = result.where("start = 0")
     else:
         assert result.dtypes == odd_docs.dtypes
-        result = result.where(" AND ".join(f"`{column}` = 'mine'" for column in odd_docs.columns[2:]))
+        result = result.where(
+            " AND ".join(f"`{column}` = 'mine'" for column in odd_docs.columns[2:])
+        )
     assert Counter(row[0] for row in result.select("doc_id").collect()) == Counter(kept_ids)
     assert stage(spark, odd_docs.limit(0), str(tmp_path)).isEmpty()

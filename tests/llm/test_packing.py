@@ -60,8 +60,12 @@ def test_every_document_can_be_read_back_from_the_sequences(spark):
     read_back = [[] for _ in texts]
     for piece in packed.orderBy("start").collect():
         assert len(read_back[piece.doc_id]) == piece.start
-        read_back[piece.doc_id] += ids_of(sequences[piece.sequence_id].ids)[piece.offset :][: piece.length]
-    assert read_back == [[*plain.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+        read_back[piece.doc_id] += ids_of(sequences[piece.sequence_id].ids)[piece.offset :][
+            : piece.length
+        ]
+    assert read_back == [
+        [*plain.encode(text or "", add_special_tokens=False).ids, 2] for text in texts
+    ]
     assert sorted(sequences) == list(range(len(sequences)))
     for _, ids, lengths in sequences.values():
         assert ids_of(ids)[sum(lengths) :] == [7] * (128 - sum(lengths))

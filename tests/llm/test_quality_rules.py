@@ -29,15 +29,21 @@ def plain_measures(text):
     lines = [line for line in text.split("\n") if line.encode().split()]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)
+    }
     symbols = sum(sign in "#*$%&|<>" for sign in text)
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    return len(words), len(
+        "".join(words)
+    ), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
 def test_measures_equal_plain_counting(spark):
     rng = random.Random(1)
-    parts = ["a", "a\x01", "b", "1", "é🚕", "#|", " ", " ", " ", " ", " ", "\n", "\r\n", "\t", "\x0b"]
+    parts = [
+        "a", "a\x01", "b", "1", "é🚕", "#|", " ", " ", " ", " ", " ", "\n", "\r\n", "\t", "\x0b"
+    ]
     texts = [None, "", "\n \n \n", "a a a", "a a a a", prose(rng, 48), prose(rng, 60)]
     texts += ["".join(rng.choices(parts, k=rng.randrange(600))) for _ in range(150)]
     result = apply_quality_rules(documents(spark, texts))
@@ -52,7 +58,9 @@ def test_each_rule_catches_its_lines(spark):
 
 def test_failed_lines_go_and_the_first_of_equal_lines_stays(spark):
     text = "Second.\nHome\n\nFirst.\nSecond.\n\nLast."
-    assert by_id(apply_quality_rules(documents(spark, [text])), "clean_text") == ["Second.\n\nFirst.\n\nLast."]
+    assert by_id(apply_quality_rules(documents(spark, [text])), "clean_text") == [
+        "Second.\n\nFirst.\n\nLast."
+    ]
 
 
 def test_a_document_is_rejected_only_beyond_the_allowed_loss(spark):
@@ -62,6 +70,8 @@ def test_a_document_is_rejected_only_beyond_the_allowed_loss(spark):
 
 
 def test_the_rules_need_no_python_and_no_shuffle_and_split_the_text_once(spark, data_dir):
-    plan = plan_of(apply_quality_rules(spark.read.parquet(f"{data_dir}/documents.parquet")).where("kept"))
+    plan = plan_of(
+        apply_quality_rules(spark.read.parquet(f"{data_dir}/documents.parquet")).where("kept")
+    )
     assert not re.search("Python|Pandas|Arrow|Exchange", plan)
     assert plan.count("split(") == 1

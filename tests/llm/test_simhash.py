@@ -38,7 +38,9 @@ def smallest_reachable(values, radius):
 
 def clustered_fingerprints(rng, count):
     centres = [rng.getrandbits(64) for _ in range(4)]
-    flips = (sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 5))) for _ in range(count))
+    flips = (
+        sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 5))) for _ in range(count)
+    )
     return np.array([rng.choice(centres) ^ flip for flip in flips], np.uint64).view(np.int64)
 
 
@@ -48,7 +50,9 @@ def test_groups_are_the_components_of_all_close_pairs(spark):
     texts = [" ".join(edited(rng, rng.choice(originals), rng.randint(0, 3))) for _ in range(150)]
     texts += [None, "", " \n", "one", "ONE\t", "one two", "É", "é", "a b c a b c a b c"]
     prints = list(map(plain_fingerprint, texts))
-    found = by_id(simhash.near_duplicate_groups(documents(spark, texts)), "fingerprint", "component_id")
+    found = by_id(
+        simhash.near_duplicate_groups(documents(spark, texts)), "fingerprint", "component_id"
+    )
     expected = list(zip(prints, smallest_reachable(prints, 3)))
     assert [(value % 2**64, group) for value, group in found] == expected
     assert len({group for _, group in found}) < len(set(prints)) / 2
@@ -72,17 +76,25 @@ def test_splitting_large_buckets_loses_no_link(spark):
     prints = frame(spark, zip(values), {"fingerprint": "bigint"})
     roots = connected_roots(simhash.close_links(prints, 3, bucket_size=20))
     firsts = smallest_reachable(values, 3)
-    assert_rows(roots, [(values[at], values[first]) for at, first in enumerate(firsts) if at != first])
+    assert_rows(
+        roots, [(values[at], values[first]) for at, first in enumerate(firsts) if at != first]
+    )
 
 
 def test_a_long_chain_and_a_star_become_one_component_each(spark):
     chain = random.Random(3).sample(range(300), 300)
-    links = [(max(pair), min(pair)) for pair in pairwise(chain)] + [(999, n) for n in range(500, 600)]
-    roots = dict(rows_of(connected_roots(frame(spark, links, {"node": "bigint", "parent": "bigint"}))))
+    links = [(max(pair), min(pair)) for pair in pairwise(chain)] + [
+        (999, n) for n in range(500, 600)
+    ]
+    roots = dict(
+        rows_of(connected_roots(frame(spark, links, {"node": "bigint", "parent": "bigint"})))
+    )
     assert roots == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(501, 600), 999], 500)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    rows = [(5, "a b c"), (2, "A B C"), (2, "A B C"), (None, "a b c"), (2, "other"), (None, "alone")]
+    rows = [
+        (5, "a b c"), (2, "A B C"), (2, "A B C"), (None, "a b c"), (2, "other"), (None, "alone")
+    ]
     kept = simhash.drop_near_duplicates(frame(spark, rows, DOCUMENT))
     assert_rows(kept, [(2, "A B C"), (2, "other"), (None, "alone")])

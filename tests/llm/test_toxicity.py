@@ -42,7 +42,9 @@ def test_the_automaton_finds_every_term_within_its_edits(terms, asked):
     automaton = LexiconAutomaton(terms)
     for word in asked:
         distances = ((term, [*plain_distances(term, word, anchored=True)][-1]) for term in terms)
-        assert automaton.matches(word) == sorted(x for x in distances if x[1] <= allowed_edits(x[0]))
+        assert automaton.matches(word) == sorted(
+            x for x in distances if x[1] <= allowed_edits(x[0])
+        )
 
 
 def test_a_stem_matches_any_ending_even_when_states_are_forgotten(monkeypatch):
@@ -72,11 +74,15 @@ def test_unknown_insults_are_learned_but_not_the_words_of_a_much_copied_rant(spa
     kinds = [int(number % 6 == 0) for number in range(900)]
     rant = "grobkalu grobmiri bystander"
     docs = documents(spark, [*map(text, kinds), *[rant] * 12, "a bystander " + text(0)])
-    labels = [*enumerate(kinds[:600]), *((900 + copy, 1) for copy in range(12)), (None, 1), (700, None)]
+    labels = [
+        *enumerate(kinds[:600]), *((900 + copy, 1) for copy in range(12)), (None, 1), (700, None)
+    ]
     scores = by_id(score_toxicity(docs, fit_toxicity(docs, frame(spark, labels, LABEL))), "score")
     assert [int(score >= 0.5) for score in scores[600:]] == [*kinds[600:], *[1] * 12, 0]
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0), (1, None), (9, 1)]])
 def test_without_examples_of_both_kinds_the_default_model_stays(spark, labels):
-    assert fit_toxicity(documents(spark, ["a", "b"]), frame(spark, labels, LABEL)) == ToxicityModel()
+    assert (
+        fit_toxicity(documents(spark, ["a", "b"]), frame(spark, labels, LABEL)) == ToxicityModel()
+    )

@@ -162,7 +162,9 @@ class _SizeClass:
 
     def _calibrated(self, target_recall: float, random: np.random.Generator) -> WalkHashes:
         """The fewest repetitions with which enough edited items share a key with their original."""
-        probes = [self.items[at] for at in random.integers(len(self.items), size=CALIBRATION_PROBES)]
+        probes = [
+            self.items[at] for at in random.integers(len(self.items), size=CALIBRATION_PROBES)
+        ]
         originals = np.array([item.words[: self.window] for item in probes])
         copies = np.array([item.edited(random)[: self.window] for item in probes], np.uint64)
         repetitions = 64
@@ -190,7 +192,9 @@ class BenchmarkIndex:
         by_size = defaultdict(list)
         for item_id, first, size in zip(items["item_id"].to_pylist(), terms.first, terms.sizes):
             if size:
-                item = _Item(item_id, words[first : first + size], int(max_edit_share * size + 1e-9))
+                item = _Item(
+                    item_id, words[first : first + size], int(max_edit_share * size + 1e-9)
+                )
                 by_size[int(np.log(size) / np.log(SIZE_STEP))].append(item)
         self._classes = [_SizeClass(members, target_recall) for members in by_size.values()]
 
@@ -207,7 +211,8 @@ class BenchmarkIndex:
         for group in self._classes:
             starts = _dense_starts(known_pairs, group.intact_pairs, group.reach - 1, len(words))
             pairs = sorted(group.candidates(words, starts, text_ends[terms.text_of(starts)]))
-            for (number, text), near in groupby(pairs, lambda pair: (pair[0], terms.text_of(pair[1]))):
+            by_item_and_text = groupby(pairs, lambda pair: (pair[0], terms.text_of(pair[1])))
+            for (number, text), near in by_item_and_text:
                 item, origin = group.items[number], int(terms.first[text])
                 around = [(start - group.reach, start + 2 * group.reach) for _, start in near]
                 for begin, end in merged(around):

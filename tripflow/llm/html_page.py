@@ -30,7 +30,9 @@ ENDED_BY = {
 }
 
 # Tags, and words in a class, id or role, that mark what surrounds an article.
-CLUTTER_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
+CLUTTER_TAGS = frozenset(
+    "aside button dialog footer form header menu nav select svg template".split()
+)
 CLUTTER_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment "
     "commentlist comments complementary consent contentinfo cookie cookies copyright discussion "
@@ -219,11 +221,13 @@ def _clear_wrappers(element: Element | None) -> None:
 
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, bool]:
-    """An element's step in a path, whether it is clutter, and whether it is marked as an article."""
+    """An element's step in a path, and whether it is marked as clutter and as an article."""
     values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes.lower())}
     classes = [name for name in values.get("class", "").split() if not _PASSING_CLASS.match(name)]
     names = {_SERIAL.sub("#", name) for name in classes or values.get("id", "").split()}
-    words = set(re.findall("[a-z]+", " ".join([*classes, values.get("id", ""), values.get("role", "")])))
+    words = set(
+        re.findall("[a-z]+", " ".join([*classes, values.get("id", ""), values.get("role", "")]))
+    )
     marks = (words & CLUTTER_WORDS) | ({tag} & CLUTTER_TAGS)
     if in_article:
         marks.discard("header")

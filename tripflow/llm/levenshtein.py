@@ -77,7 +77,9 @@ class LexiconAutomaton:
         for node, edits in state.reach.items():
             is_ending = node.term is not None and node.term.endswith(ANY_ENDING)
             reached.append((node, edits + (not is_ending)))
-            reached += [(child, edits + (label not in free)) for label, child in node.children.items()]
+            reached += [
+                (child, edits + (label not in free)) for label, child in node.children.items()
+            ]
         state.moves[letter] = self._state(reached)
         return state.moves[letter]
 

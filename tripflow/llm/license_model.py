@@ -132,12 +132,14 @@ def _descend(model: LicenseModel, texts: pa.Array, truth: np.ndarray) -> License
         gradient = np.vstack([by_gram, errors.sum(axis=0)])
         squares += gradient**2
         step = LEARNING_RATE * gradient / np.sqrt(squares)
-        model = replace(model, weights=model.weights - step[:-1], intercepts=model.intercepts - step[-1])
+        model = replace(
+            model, weights=model.weights - step[:-1], intercepts=model.intercepts - step[-1]
+        )
     return model
 
 
 def _temperature(model: LicenseModel, texts: pa.Array, truth: np.ndarray) -> float:
-    """The divisor of the logits under which held-out examples are likeliest (Guo and others, 2017)."""
+    """The divisor of the logits under which the held-out examples are likeliest."""
     logits = model.logits(model.features(texts), len(texts))
 
     def log_likelihood(temperature: float) -> float:
@@ -196,7 +198,7 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def _sums(matrix: np.ndarray, taken: np.ndarray, into: np.ndarray, count: int) -> np.ndarray:
-    """A sparse product: row ``taken[i]`` of the matrix is added to row ``into[i]`` of the result."""
+    """A sparse product: row ``taken[i]`` of the matrix is added to result row ``into[i]``."""
     return np.column_stack([np.bincount(into, column[taken], count) for column in matrix.T.copy()])
 
 

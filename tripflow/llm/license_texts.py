@@ -46,7 +46,8 @@ TEMPLATES = {
         "SPDX-License-Identifier: GPL-3.0-or-later",
         "This program is free software: you can redistribute it and/or modify it under the terms "
         "of the GNU General Public License as published by the Free Software Foundation",
-        "You should have received a copy of the GNU General Public License along with this program.",
+        "You should have received a copy of the GNU General Public License along with this "
+        "program.",
     ),
     "LGPL": (
         "Licensed under the GNU Lesser General Public License, version 3.",

@@ -55,7 +55,8 @@ def scan_licenses(
 
     def scan(texts: pa.Array) -> Iterator[tuple]:
         for rows in blocks(texts, _BLOCK_BYTES):
-            for found in _findings(objects(texts[rows]), shared.value, min_probability, min_similarity):
+            block = objects(texts[rows])
+            for found in _findings(block, shared.value, min_probability, min_similarity):
                 best = max(found, key=lambda x: (x.family != UNKNOWN, x.probability), default=None)
                 yield best.family if best else NONE, found
 

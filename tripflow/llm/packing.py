@@ -86,11 +86,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     by_rank = F.sort_array(F.collect_list(F.struct(*Placement._fields[1:])))
     plan = plan.groupBy("length").agg(by_rank.alias("placements"))
 
-    ranked = running_totals(slice_by_hash(boxed, "order"), ["length"], ["order"], {"rank": F.lit(1)})
+    ranked = running_totals(
+        slice_by_hash(boxed, "order"), ["length"], ["order"], {"rank": F.lit(1)}
+    )
     own = F.element_at(F.filter("placements", lambda each: each.first_rank <= F.col("rank")), -1)
     placed = lookup_join(ranked, plan, ["length"], stored=True).withColumn("own", own)
     number = F.col("rank") - F.col("own.first_rank")
-    sequence = F.col("own.first_sequence") + F.call_function("div", number, F.col("own.per_sequence"))
+    sequence = F.col("own.first_sequence") + F.call_function(
+        "div", number, F.col("own.per_sequence")
+    )
     offset = F.col("own.offset") + number % F.col("own.per_sequence") * F.col("length")
     piece = F.col("piece").withField("sequence_id", sequence).withField("offset", offset)
     return placed.select(piece.alias("piece")).select("piece.*")

@@ -120,7 +120,9 @@ def with_marks(docs: DataFrame, marks: DataFrame) -> DataFrame:
 def span_lists(spans: pa.ListArray) -> Iterator[list[tuple[int, int]]]:
     """Each row's ``spans``, merged."""
     flat = spans.flatten()
-    pairs = list(zip(flat.field("start").to_numpy().tolist(), flat.field("end").to_numpy().tolist()))
+    pairs = list(
+        zip(flat.field("start").to_numpy().tolist(), flat.field("end").to_numpy().tolist())
+    )
     ends = np.cumsum(spans.value_lengths().fill_null(0).to_numpy()).tolist()
     return (merged(pairs[begin:end]) for begin, end in zip([0, *ends], ends))
 
@@ -150,7 +152,9 @@ def _gather(texts: DataFrame, windows: Windows, anchor_length: int) -> SharedPas
     with early_shuffle_cleanup(texts.sparkSession):
         with stashed(map_batches(texts, find_runs, run_columns)) as runs:
             routed = stash(_routed_runs(runs, windows, anchor_length))
-        cut = map_batches(texts.join(routed, _PLACE), partial(_cut, windows=windows), passage_columns)
+        cut = map_batches(
+            texts.join(routed, _PLACE), partial(_cut, windows=windows), passage_columns
+        )
         with stashed(cut) as passages:
             distinct = stash(_first_occurrences(passages))
             return SharedPassages(windows, distinct, stash(_copies(passages, distinct)))
@@ -241,7 +245,9 @@ def _cut(batches: Batches, windows: Windows) -> Iterator[dict]:
     for batch in batches:
         units, runs = windows.unit(batch["text"]), batch["runs"].flatten()
         text = pc.list_parent_indices(batch["runs"]).to_numpy()
-        offset, count, route = (runs.field(name).to_numpy() for name in ("offset", "windows", "route"))
+        offset, count, route = (
+            runs.field(name).to_numpy() for name in ("offset", "windows", "route")
+        )
         skipped_so_far = offset - (np.cumsum(count) - count)
         heads = _changes(text, route, skipped_so_far, offset // windows.cell)
         size = np.add.reduceat(count, heads) + windows.length - 1

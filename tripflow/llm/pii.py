@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from tripflow.errors import PipelineError
 from tripflow.llm.corpus import look_up, valid_text
 from tripflow.llm.pii_detection import find_mentions
-from tripflow.llm.pii_names import GENDER_OF_NAME
-from tripflow.llm.pii_surrogates import Surrogates, written_like
+from tripflow.llm.pii_surrogates import Surrogates, is_exchanged, written_like
 from tripflow.llm.tasks import annotate, objects
 from tripflow.operators.joins import lookup_join
 from tripflow.scratch import stash, stashed
@@ -67,8 +66,12 @@ def _settle(entities: DataFrame, surrogates: Surrogates, sensitive: ExitStack) -
     for attempt in range(MAX_ATTEMPTS):
         draw = partial(_draw, surrogates, attempt)
         drawn = annotate(pending, draw, "entity_id string, surrogate string", *_ENTITY)
-        claims = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("value", "entity_id")).alias("by"))
-        free = claims.join(taken, ["kind", "surrogate"], "left_anti").select("kind", "surrogate", "by.*")
+        claims = drawn.groupBy("kind", "surrogate").agg(
+            F.min(F.struct("value", "entity_id")).alias("by")
+        )
+        free = claims.join(taken, ["kind", "surrogate"], "left_anti").select(
+            "kind", "surrogate", "by.*"
+        )
         granted = sensitive.enter_context(stashed(free))
         settled.append(granted.drop("surrogate").withColumn("attempt", F.lit(attempt)))
         taken = taken.unionByName(granted.select("kind", "surrogate"))
@@ -82,10 +85,12 @@ def _entities(texts: pa.Array) -> Iterator[tuple]:
     """The entities of each text whose surrogates could collide."""
     for text in objects(texts):
         found = {(mention.kind, mention.value) for mention in find_mentions(text)}
-        yield ([(kind, value) for kind, value in found if value not in GENDER_OF_NAME or kind == "secret"],)
+        yield ([entity for entity in found if not is_exchanged(*entity)],)
 
 
-def _draw(surrogates: Surrogates, attempt: int, kinds: pa.Array, values: pa.Array) -> Iterator[tuple]:
+def _draw(
+    surrogates: Surrogates, attempt: int, kinds: pa.Array, values: pa.Array
+) -> Iterator[tuple]:
     for kind, value in zip(objects(kinds), objects(values)):
         yield surrogates.entity_id(kind, value).hex(), surrogates.draw(kind, value, attempt)
 

@@ -12,7 +12,7 @@ SURNAME = "surname"
 
 
 class Mention(NamedTuple):
-    """Characters ``start`` to ``end`` name an entity. ``value`` is the same however it is written."""
+    """Characters ``start`` to ``end`` name an entity, whose ``value`` ignores the spelling."""
 
     start: int
     end: int
@@ -77,23 +77,34 @@ _DETECTORS = (
         r"""(?:=[ \t]*+["']?|:[ \t]*+(?:["']|(?=\S{0,40}\d)))\K(?=\S{0,5}\w)[^\s"',;]{6,}(?<!\.)""",
         lambda written: written if _compact(written) else None,
     ),
-    _Detector("iban", "digit", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b", _iban),
-    _Detector("card", "digit", r"(?<![\w+])[2-6][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}\b", _card),
+    _Detector(
+        "iban", "digit", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b", _iban
+    ),
+    _Detector(
+        "card", "digit", r"(?<![\w+])[2-6][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}\b", _card
+    ),
     _Detector("card", "digit", r"\b3[0-9]{3}([ -])[0-9]{6}\1[0-9]{4,5}\b", _card),
     _Detector("ssn", "digit", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _compact),
     _Detector("ip", "digit", r"(?<!\w|\d\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.\d)", _ip_address),
     _Detector(
-        "ip", "assignment", r"(?i)(?<![\w:])[0-9a-f]{4}(?:::?[0-9a-f]{1,4}){1,7}(?![\w:])", _ip_address
+        "ip",
+        "assignment",
+        r"(?i)(?<![\w:])[0-9a-f]{4}(?:::?[0-9a-f]{1,4}){1,7}(?![\w:])",
+        _ip_address,
     ),
     _Detector(
         "phone",
         "digit",
         r"(?<![\w+])\+(?:[17]|[0-9]{2,3}(?=[ .(-])|[0-9]{2})[ .-]?\K"
-        r"(?:\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}|\(?[0-9]{1,5}\)?(?:[ .-]?[0-9]){5,9})(?!\d)",
+        r"(?:\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
+        r"|\(?[0-9]{1,5}\)?(?:[ .-]?[0-9]){5,9})(?!\d)",
         _phone,
     ),
     _Detector(
-        "phone", "digit", r"(?<!\w)(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![\w-])", _phone
+        "phone",
+        "digit",
+        r"(?<!\w)(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![\w-])",
+        _phone,
     ),
 )
 _PATTERNS = [regex.compile(detector.pattern) for detector in _DETECTORS]
@@ -134,7 +145,11 @@ def _people(text: str) -> Iterator[Mention]:
     for word in words:
         following = _FOLLOWING_NAMES.match(text, word.end()) if word[0] in _NAME_OPENERS else None
         if following and (word[0] in TITLES or not following[0].startswith(".")):
-            parts = [part.lower() for part in (word[0], *following.groups()) if part and part not in TITLES]
+            parts = [
+                part.lower()
+                for part in (word[0], *following.groups())
+                if part and part not in TITLES
+            ]
             for part in parts:
                 gender = GENDER_OF_NAME.get(part) or (part != parts[-1] and TITLES.get(word[0]))
                 kinds.setdefault(part, f"{gender}_name" if gender else SURNAME)

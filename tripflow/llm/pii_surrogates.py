@@ -29,7 +29,7 @@ class Surrogates:
 
     def draw(self, kind: str, value: str, attempt: int = 0) -> str:
         """A value of the same kind, gender, script and format, with valid check digits."""
-        if kind.endswith("_name") and value in GENDER_OF_NAME:
+        if is_exchanged(kind, value):
             return self._next_given_name[value]
         chance = random.Random(self.entity_id(f"{kind}\0{attempt}", value))
         extra = attempt // ATTEMPTS_PER_LENGTH
@@ -68,6 +68,11 @@ class Surrogates:
         return following
 
 
+def is_exchanged(kind: str, value: str) -> bool:
+    """Whether the entity is a known given name, whose surrogate is another and cannot collide."""
+    return kind.endswith("_name") and value in GENDER_OF_NAME
+
+
 def written_like(original: str, kind: str, surrogate: str) -> str:
     """The surrogate with the separators and capitals of one mention of its entity."""
     if kind == "secret":
@@ -79,7 +84,9 @@ def written_like(original: str, kind: str, surrogate: str) -> str:
     if original.isupper():
         return surrogate.upper()
     if kind == "email" and len(original) == len(surrogate):
-        return "".join(new.upper() if old.isupper() else new for old, new in zip(original, surrogate))
+        return "".join(
+            new.upper() if old.isupper() else new for old, new in zip(original, surrogate)
+        )
     return surrogate.capitalize() if original[0].isupper() else surrogate
 
 
@@ -100,7 +107,9 @@ def _alphabet(letter: str) -> str:
     if script := _script(letter):
         return script.consonants + script.vowels
     nearby = map(chr, range(ord(letter) & ~63, (ord(letter) | 63) + 1))
-    return "".join(sign for sign in nearby if unicodedata.category(sign) == unicodedata.category(letter))
+    return "".join(
+        sign for sign in nearby if unicodedata.category(sign) == unicodedata.category(letter)
+    )
 
 
 def _script(letter: str) -> Script | None:

@@ -80,7 +80,7 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
     results = {
         "n_words": words.total,
         "word_chars": words.chars,
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint"),
+        "n_symbols": _symbols(text),
         "n_dup_lines": lines.repeats,
         "n_repeat_words": words.repeated,
         "base_failed": base_failed,
@@ -99,13 +99,15 @@ def _broken_rule(line: Column, is_repeat: Column, limits: QualityLimits) -> Colu
     is_menu = separators >= F.greatest(size / limits.max_menu_entry_chars - 1, F.lit(2))
     is_entry = line.rlike(rf"(?i)^\W*+(?:{'|'.join(MENU_ENTRIES)})\W*$")
     is_notice = _bind(
-        F.lower(line), lambda lower: F.exists(F.lit(list(NOTICE_PHRASES)), lambda x: lower.contains(x))
+        F.lower(line), lambda lower: F.exists(
+            F.lit(list(NOTICE_PHRASES)), lambda x: lower.contains(x)
+        )
     )
     return (
         F.when(~line.rlike(WORD), F.lit(None))
         .when(is_menu | is_entry, "navigation")
         .when(is_repeat | ((size <= limits.max_notice_chars) & is_notice), "boilerplate")
-        .when(100 * F.regexp_count(line, F.lit(SYMBOLS)).cast("bigint") / size > limits.max_symbol_percent, "symbols")
+        .when(100 * _symbols(line) / size > limits.max_symbol_percent, "symbols")
         .when(line.contains("!!") & (F.regexp_count(line, F.lit("!!+")) > 1), "shouting")
         .when(~line.rlike(SENTENCE_END), "punctuation")
     )
@@ -116,7 +118,9 @@ def _line_measures(lines: Column, limits: QualityLimits) -> Column:
         def verdict(line: Column, index: Column) -> Column:
             is_repeat = line.text.eqNullSafe(F.get(by_text, index - 1).text) & line.text.rlike(WORD)
             rule = _broken_rule(line.text, is_repeat, limits)
-            fields = {"number": line.number, "text": line.text, "is_repeat": is_repeat, "rule": rule}
+            fields = {
+                "number": line.number, "text": line.text, "is_repeat": is_repeat, "rule": rule
+            }
             return F.struct(*named(fields))
 
         return F.sort_array(F.transform(by_text, verdict))
@@ -128,7 +132,9 @@ def _line_measures(lines: Column, limits: QualityLimits) -> Column:
 def _line_totals(judged: Column) -> Column:
     def total(amount: Callable[[Column], Column]) -> Column:
         zero = F.lit(0).cast("bigint")
-        return F.aggregate(judged, zero, lambda so_far, line: so_far + F.coalesce(amount(line), zero))
+        return F.aggregate(
+            judged, zero, lambda so_far, line: so_far + F.coalesce(amount(line), zero)
+        )
 
     def breaking(rule: str) -> Column:
         return total(lambda line: F.when(line.rule == rule, 1)).alias(rule)
@@ -175,6 +181,10 @@ def _repeated_words(words: Column) -> Column:
     return F.size(F.array_distinct(covered))
 
 
+def _symbols(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint")
+
+
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often a lambda in the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

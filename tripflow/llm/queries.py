@@ -46,7 +46,8 @@ def is_held_out() -> Column:
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """The model fitted to those of the folder's labels that are not held out."""
-    return fit_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity(docs, labels.where(~is_held_out()))
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
@@ -61,7 +62,9 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     """The documents as pieces of token ids, each with a checksum of its ids."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = cut_into_pieces(tokenize(docs.select("doc_id", "text"), vocabulary, END_ID))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +145,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
     return extract_main_text(read_table(spark, data_dir, "pages")).select(
-        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "path", "by_consensus"
+        "page_id", "url", "text", F.length("text").cast("bigint").alias(
+            "n_chars"
+        ), "path", "by_consensus"
     )
 
 

@@ -101,7 +101,8 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size
         return ((fingerprint(text, shingle_words),) for text in objects(texts))
 
     keyed = docs.select("doc_id", *named({**document_key(), "text": text_bytes()}))
-    with stashed(annotate(keyed, fingerprints, "fingerprint bigint", "text").drop("text")) as prints:
+    hashed = annotate(keyed, fingerprints, "fingerprint bigint", "text")
+    with stashed(hashed.drop("text")) as prints:
         roots = connected_roots(close_links(prints, max_distance, bucket_size))
         rooted = salted_join(prints, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
         return stash(rooted.withColumn("root", F.coalesce("root", "fingerprint")))

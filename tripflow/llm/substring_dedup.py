@@ -103,7 +103,9 @@ def _match_shard(shard: pa.RecordBatch, min_words: int) -> tuple[np.ndarray, ...
 
 
 def _passages_of(shard: pa.RecordBatch) -> list[Passage]:
-    docs, variants, starts = (shard[name].to_numpy().tolist() for name in ("doc", "variant", "start"))
+    docs, variants, starts = (
+        shard[name].to_numpy().tolist() for name in ("doc", "variant", "start")
+    )
     return list(zip(zip(docs, variants), starts, map(bytes.split, objects(shard["text"]))))
 
 

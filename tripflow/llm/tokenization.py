@@ -65,7 +65,9 @@ class Encoder:
 
     @cached_property
     def _ignores_spacing(self) -> bool:
-        whole, *words = objects(self._encode_each(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()])))
+        whole, *words = objects(
+            self._encode_each(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()]))
+        )
         return whole == b"".join(words)
 
     def _word_ids(self, words: pa.Array) -> pa.Array:

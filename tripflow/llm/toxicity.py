@@ -77,7 +77,9 @@ class ToxicityModel:
     weights of :func:`evidence_features`. The defaults work without labels.
     """
 
-    terms: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_TERMS, SEED_WEIGHT))
+    terms: Mapping[str, float] = field(
+        default_factory=lambda: dict.fromkeys(SEED_TERMS, SEED_WEIGHT)
+    )
     harmless: frozenset[str] = frozenset(SEED_HARMLESS)
     neighbours: Mapping[str, int] = field(default_factory=dict)
     coefficients: tuple[float, ...] = (-3.0, 4.0, 0.6)
@@ -132,7 +134,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None) -> DataF
     )
     evidence = F.aggregate("hits.strength", F.lit(0.0), lambda total, strength: total + strength)
     intercept, *weights = model.coefficients
-    logit = sum((weight * feature for weight, feature in zip(weights, evidence_features())), intercept)
+    logit = sum(
+        (weight * feature for weight, feature in zip(weights, evidence_features())), intercept
+    )
     return scanned.withColumn("evidence", evidence).withColumn("score", 1 / (1 + F.exp(-logit)))
 
 
