@@ -40,7 +40,9 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     rewritten = replace_personal_data(_boxed(docs), queries.surrogate_key(spark))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        length = F.when(F.size("entities") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
+        length = F.when(F.size("entities") > 0, F.length("text")).otherwise(
+            F.col("document.n_chars")
+        )
         document = document.withField("n_chars", length)
     return rewritten.select(document.alias("document")).select("document.*")
 
