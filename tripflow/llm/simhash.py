@@ -16,7 +16,7 @@ from tripflow.llm.corpus import DOCUMENT, document_key, named, text_bytes
 from tripflow.llm.tasks import Batches, annotate, map_batches, objects, whole_groups
 from tripflow.operators.joins import lookup_join, salted_join
 from tripflow.schemas import free_name
-from tripflow.scratch import stash, stashed
+from tripflow.scratch import leaves_only_its_result, stash
 
 SEED = 42
 SHINGLE_WORDS = 3
@@ -94,6 +94,7 @@ def close_links(
     return map_batches(entries, compare, "node bigint, parent bigint")
 
 
+@leaves_only_its_result
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size: int) -> DataFrame:
     """Each row's id, key and fingerprint, with the smallest fingerprint of its group as root."""
 
@@ -101,11 +102,10 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size
         return ((fingerprint(text, shingle_words),) for text in objects(texts))
 
     keyed = docs.select("doc_id", *named({**document_key(), "text": text_bytes()}))
-    hashed = annotate(keyed, fingerprints, "fingerprint bigint", "text")
-    with stashed(hashed.drop("text")) as prints:
-        roots = connected_roots(close_links(prints, max_distance, bucket_size))
-        rooted = salted_join(prints, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
-        return stash(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    prints = stash(annotate(keyed, fingerprints, "fingerprint bigint", "text").drop("text"))
+    roots = connected_roots(close_links(prints, max_distance, bucket_size))
+    rooted = salted_join(prints, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _buckets(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
