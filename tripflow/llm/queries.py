@@ -131,7 +131,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "contaminated",
         F.size("leaks").alias("n_leaks"),
-        F.array_distinct("leaks.item_id").alias("item_ids"),
+        F.concat_ws(",", F.array_distinct("leaks.item_id").cast("array<string>")).alias("items"),
         F.array_min("leaks.edits").alias("min_edits"),
     )
 
