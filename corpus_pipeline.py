@@ -6,6 +6,8 @@ they are called. A null or empty text is a clean document, of which deduplicatio
 repeated row is a copy and goes there too. An empty table stays empty.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tripflow.llm.packing import pack
 from tripflow.llm.pii import replace_personal_data
 from tripflow.llm.simhash import drop_near_duplicates
 from tripflow.llm.toxicity import score_toxicity
-from tripflow.scratch import stash
+from tripflow.scratch import stash, stashed
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +66,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as intermediates:
+        for stage in earlier:
+            docs = intermediates.enter_context(stashed(stage(spark, docs, sf_dir)))
+        return stash(last(spark, docs, sf_dir))
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
