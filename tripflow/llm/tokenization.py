@@ -20,6 +20,10 @@ ID_BYTES = 4
 MEMORY_BYTES = 80 * 2**20
 
 _BYTES_PER_CALL = 2**15
+_PLAIN_WORD = "^[A-Za-z]+[.,]?$"
+
+# A shortcut is taken only with a tokenizer for which it gives the same ids on these samples.
+_PLAIN_PROBES = ("word", "Capital,", "mIXed.", "S")
 _SPACING_PROBE = "One word,  and\tanother's:\n\n12 3 . é ! done"
 
 
@@ -70,6 +74,12 @@ class Encoder:
         )
         return whole == b"".join(words)
 
+    @cached_property
+    def _only_lowers_plain_words(self) -> bool:
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probes = pa.array([*_PLAIN_PROBES, *filter(str.isalpha, added)])
+        return self._encode_plain(probes) == self._encode_each(probes)
+
     def _word_ids(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, from memory where possible."""
         known_words = pa.chunked_array([known["word"] for known in self._known], words.type)
@@ -78,7 +88,7 @@ class Encoder:
         recalled = places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(words)), recalled)
         new_words = words.take(missing)
-        new_ids = self._encode_each(new_words)
+        new_ids = self._encode_words(new_words)
         ids = pa.concat_arrays([*known_ids.filter(places.is_valid()).chunks, new_ids])
         self._remember(pa.record_batch({"word": new_words, "ids": new_ids}))
         return ids.take(np.argsort(np.concatenate([recalled, missing])))
@@ -89,6 +99,22 @@ class Encoder:
         while sum(known.nbytes for known in self._known) > self._memory_bytes:
             del self._known[len(self._known) // 2 :]
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Normalising and splitting cost most of a word's time, and plain words can skip them."""
+        if not self._only_lowers_plain_words:
+            return self._encode_each(words)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        plain, other = pc.indices_nonzero(is_plain), pc.indices_nonzero(pc.invert(is_plain))
+        ids = [self._encode_plain(words.take(plain)), self._encode_each(words.take(other))]
+        return pa.concat_arrays(ids).take(pc.sort_indices(pa.concat_arrays([plain, other])))
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        split, ids = self._tokenizer.model.tokenize, []
+        for word in objects(pc.ascii_lower(words)):
+            tokens = split(word) if word.isalpha() else split(word[:-1]) + split(word[-1])
+            ids.append(array("I", [token.id for token in tokens]).tobytes())
+        return pa.array(ids, pa.binary())
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         encode = self._tokenizer.encode_batch_fast
         ids = [
