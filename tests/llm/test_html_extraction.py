@@ -59,6 +59,10 @@ def blog_page(number, story, chatter):
         ),
         ("<div><table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul></div>", "a b c d e"),
         ("<nav>menu</nav><article></article><footer>foot</footer>", ""),
+        (
+            "<div class=sidebar-left><div class='post comments-open'><h1>T</h1>text</div></div>",
+            "T text",
+        ),
         ("plain text", "plain text"),
     ],
 )

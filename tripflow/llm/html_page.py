@@ -18,7 +18,7 @@ BLOCKS = CONTAINERS | frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Open elements that a start tag ends, as far up as the nearest container.
+# The innermost open elements that a start tag ends.
 ENDED_BY = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -197,7 +197,7 @@ class Page:
         is_container = element.tag in CONTAINERS
         if element.tag == "a":
             element.links, element.link_chars, element.weight = 1, element.chars, 0.0
-        elif element.tag == "main" or (element.tag == "article" and element.has_headline):
+        elif element.tag == "main" or (element.is_article and element.has_headline):
             _clear_wrappers(element)
         elif is_container and element.links >= MENU_LINKS:
             element.is_clutter |= element.link_chars >= MENU_LINK_SHARE * element.chars
@@ -215,7 +215,7 @@ def _clear_wrappers(element: Element | None) -> None:
     for _ in range(MAX_PATH_STEPS):
         if element is None:
             return
-        element.is_clutter &= element.tag not in ("div", "form", "main", "section")
+        element.is_clutter &= element.tag not in ("article", "div", "form", "main", "section")
         element = element.parent
 
 
@@ -225,9 +225,8 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, b
     values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes.lower())}
     classes = [name for name in values.get("class", "").split() if not _PASSING_CLASS.match(name)]
     names = {_SERIAL.sub("#", name) for name in classes or values.get("id", "").split()}
-    words = set(
-        re.findall("[a-z]+", " ".join([*classes, values.get("id", ""), values.get("role", "")]))
-    )
+    labels = " ".join([*classes, values.get("id", ""), values.get("role", "")])
+    words = set(re.findall("[a-z]+", labels))
     marks = (words & CLUTTER_WORDS) | ({tag} & CLUTTER_TAGS)
     if in_article:
         marks.discard("header")
