@@ -3,10 +3,14 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
 
 _ODD = 0x9E3779B97F4A7C15
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
+# Words are hashed together, eight bytes at a time, except the few that are longer than this.
+_LONG_WORD_BYTES = 64
+
 _NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _LETTER_OR_DIGIT = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256))
 
@@ -53,13 +57,15 @@ class Words(Bytes):
 
     def hashes(self) -> np.ndarray:
         eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
-        places, left = self.begins, self.ends - self.begins
-        hashes = scramble(eights[places] & _LOW_BYTES[np.minimum(left, 8)])
-        words = np.arange(len(places))
-        while (longer := np.flatnonzero(left > 8)).size:
-            words, places, left = words[longer], places[longer] + 8, left[longer] - 8
-            tail = eights[places] & _LOW_BYTES[np.minimum(left, 8)]
-            hashes[words] = scramble(hashes[words] ^ tail)
+        lengths = self.ends - self.begins
+        hashes = scramble(eights[self.begins] & _LOW_BYTES[np.minimum(lengths, 8)])
+        longer = np.flatnonzero(lengths > 8)
+        for done in range(8, _LONG_WORD_BYTES, 8):
+            left = lengths[longer] - done
+            more = eights[self.begins[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
+            hashes[longer] = scramble(hashes[longer] ^ more)
+            longer = longer[left > 8]
+        hashes[longer] = list(map(xxh64_intdigest, self.stretches(longer, longer + 1)))
         return hashes
 
     def stretches(self, begins: np.ndarray, ends: np.ndarray) -> list[bytes]:
