@@ -162,9 +162,8 @@ class _SizeClass:
 
     def _calibrated(self, target_recall: float, random: np.random.Generator) -> WalkHashes:
         """The fewest repetitions with which enough edited items share a key with their original."""
-        probes = [
-            self.items[at] for at in random.integers(len(self.items), size=CALIBRATION_PROBES)
-        ]
+        chosen = random.integers(len(self.items), size=CALIBRATION_PROBES)
+        probes = [self.items[number] for number in chosen]
         originals = np.array([item.words[: self.window] for item in probes])
         copies = np.array([item.edited(random)[: self.window] for item in probes], np.uint64)
         repetitions = 64
@@ -192,9 +191,8 @@ class BenchmarkIndex:
         by_size = defaultdict(list)
         for item_id, first, size in zip(items["item_id"].to_pylist(), terms.first, terms.sizes):
             if size:
-                item = _Item(
-                    item_id, words[first : first + size], int(max_edit_share * size + 1e-9)
-                )
+                max_edits = int(round(max_edit_share * size, 9))
+                item = _Item(item_id, words[first : first + size], max_edits)
                 by_size[int(np.log(size) / np.log(SIZE_STEP))].append(item)
         self._classes = [_SizeClass(members, target_recall) for members in by_size.values()]
 

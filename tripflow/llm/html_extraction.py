@@ -10,6 +10,7 @@ from tripflow.llm.corpus import look_up, valid_text
 from tripflow.llm.html_page import Page
 from tripflow.llm.tasks import annotate, objects
 from tripflow.operators.joins import lookup_join
+from tripflow.schemas import free_name
 from tripflow.scratch import stash, stashed
 
 MIN_VOTES = 2
@@ -33,10 +34,11 @@ def extract_main_text(
     are each extracted, an empty table gives no rows, and other columns pass through unless they
     are named like a result.
     """
-    winners = winning_paths(pages, min_votes, min_share).withColumnRenamed("paths", "path")
+    advice = free_name(pages, "paths")
+    winners = winning_paths(pages, min_votes, min_share).withColumnRenamed("paths", advice)
     advised = look_up(pages, winners, {"host": _host()}, lookup_join)
     result = "text string, path string, by_consensus boolean"
-    return annotate(advised, _extract, result, valid_text("html"), "path")
+    return annotate(advised, _extract, result, valid_text("html"), advice).drop(advice)
 
 
 def winning_paths(

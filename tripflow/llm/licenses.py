@@ -20,8 +20,9 @@ WRAP_COLUMNS = 100
 _PARAGRAPH = re.compile(
     rf"(?:\S[^\n]{{0,{WRAP_COLUMNS}}}+(?<![.!?])(?<![.!?]\r)\n[ \t]*+(?=\S))*+\S[^\n]*+"
 )
-_FINDINGS = "findings array<struct<paragraph: int, family: string, probability: double, "
-_FINDINGS += "similarity: double>>"
+_FINDINGS = """findings array<struct<
+    paragraph: int, family: string, probability: double, similarity: double
+>>"""
 _BLOCK_BYTES = 2**20
 
 

@@ -14,11 +14,13 @@ from tripflow.llm.pii_detection import find_mentions
 from tripflow.llm.pii_surrogates import Surrogates, is_exchanged, written_like
 from tripflow.llm.tasks import annotate, objects
 from tripflow.operators.joins import lookup_join
+from tripflow.schemas import free_name
 from tripflow.scratch import stash, stashed
 
 MAX_ATTEMPTS = 64
 
 _ENTITY = ["kind", "value"]
+_DRAWN = "entity_id string, surrogate string"
 _RESULT = "text string, entities array<struct<kind: string, start: int, end: int>>"
 
 
@@ -48,11 +50,12 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         redrawn = _settle(mentions.select(*_ENTITY).distinct(), surrogates, sensitive)
         affected = lookup_join(mentions, redrawn, _ENTITY, stored=True)
         attempts = F.map_from_entries(F.collect_set(F.struct("entity_id", "attempt")))
-        redraws = stash(affected.groupBy("content").agg(attempts.alias("entities")))
+        advice = free_name(docs, "attempts")
+        redraws = stash(affected.groupBy("content").agg(attempts.alias(advice)))
 
     advised = look_up(docs, redraws, {"content": content}, partial(lookup_join, stored=True))
     text = F.when(F.col("text").isNotNull(), valid_text())
-    return annotate(advised, partial(_rewrite, surrogates), _RESULT, text, "entities")
+    return annotate(advised, partial(_rewrite, surrogates), _RESULT, text, advice).drop(advice)
 
 
 def _settle(entities: DataFrame, surrogates: Surrogates, sensitive: ExitStack) -> DataFrame:
@@ -64,15 +67,8 @@ def _settle(entities: DataFrame, surrogates: Surrogates, sensitive: ExitStack) -
     pending = sensitive.enter_context(stashed(entities))
     taken, settled = pending.select("kind", F.col("value").alias("surrogate")), []
     for attempt in range(MAX_ATTEMPTS):
-        draw = partial(_draw, surrogates, attempt)
-        drawn = annotate(pending, draw, "entity_id string, surrogate string", *_ENTITY)
-        claims = drawn.groupBy("kind", "surrogate").agg(
-            F.min(F.struct("value", "entity_id")).alias("by")
-        )
-        free = claims.join(taken, ["kind", "surrogate"], "left_anti").select(
-            "kind", "surrogate", "by.*"
-        )
-        granted = sensitive.enter_context(stashed(free))
+        drawn = annotate(pending, partial(_draw, surrogates, attempt), _DRAWN, *_ENTITY)
+        granted = sensitive.enter_context(stashed(_free_claims(drawn, taken)))
         settled.append(granted.drop("surrogate").withColumn("attempt", F.lit(attempt)))
         taken = taken.unionByName(granted.select("kind", "surrogate"))
         pending = sensitive.enter_context(stashed(pending.join(granted, _ENTITY, "left_anti")))
@@ -81,6 +77,12 @@ def _settle(entities: DataFrame, surrogates: Surrogates, sensitive: ExitStack) -
     raise PipelineError(f"{pending.count()} entities found no free surrogate")
 
 
+def _free_claims(drawn: DataFrame, taken: DataFrame) -> DataFrame:
+    """Each drawn surrogate that is not taken, with the smallest of the entities that drew it."""
+    claim, first = ["kind", "surrogate"], F.min(F.struct("value", "entity_id")).alias("first")
+    return drawn.groupBy(claim).agg(first).join(taken, claim, "left_anti").select(*claim, "first.*")
+
+
 def _entities(texts: pa.Array) -> Iterator[tuple]:
     """The entities of each text whose surrogates could collide."""
     for text in objects(texts):

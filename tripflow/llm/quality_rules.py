@@ -98,11 +98,8 @@ def _broken_rule(line: Column, is_repeat: Column, limits: QualityLimits) -> Colu
     separators = F.regexp_count(line, F.lit(MENU_SEPARATOR))
     is_menu = separators >= F.greatest(size / limits.max_menu_entry_chars - 1, F.lit(2))
     is_entry = line.rlike(rf"(?i)^\W*+(?:{'|'.join(MENU_ENTRIES)})\W*$")
-    is_notice = _bind(
-        F.lower(line), lambda lower: F.exists(
-            F.lit(list(NOTICE_PHRASES)), lambda x: lower.contains(x)
-        )
-    )
+    phrases = F.lit(list(NOTICE_PHRASES))
+    is_notice = _bind(F.lower(line), lambda text: F.exists(phrases, lambda x: text.contains(x)))
     return (
         F.when(~line.rlike(WORD), F.lit(None))
         .when(is_menu | is_entry, "navigation")
@@ -114,19 +111,24 @@ def _broken_rule(line: Column, is_repeat: Column, limits: QualityLimits) -> Colu
 
 
 def _line_measures(lines: Column, limits: QualityLimits) -> Column:
-    def judge(by_text: Column) -> Column:
-        def verdict(line: Column, index: Column) -> Column:
-            is_repeat = line.text.eqNullSafe(F.get(by_text, index - 1).text) & line.text.rlike(WORD)
-            rule = _broken_rule(line.text, is_repeat, limits)
-            fields = {
-                "number": line.number, "text": line.text, "is_repeat": is_repeat, "rule": rule
-            }
-            return F.struct(*named(fields))
+    numbered = F.transform(lines, lambda text, at: F.struct(text.alias("text"), at.alias("number")))
+    judged = _bind(F.sort_array(numbered), lambda by_text: _judge_lines(by_text, limits))
+    return _bind(F.sort_array(judged), _line_totals)
 
-        return F.sort_array(F.transform(by_text, verdict))
 
-    numbered = F.transform(lines, lambda text, at: F.struct(text.alias("text"), at.alias("number")))
-    return _bind(_bind(F.sort_array(numbered), judge), _line_totals)
+def _judge_lines(by_text: Column, limits: QualityLimits) -> Column:
+    """Give each line its broken rule. In the order of their texts, a repeat follows its twin."""
+
+    def verdict(line: Column, at: Column) -> Column:
+        is_repeat = line.text.eqNullSafe(F.get(by_text, at - 1).text) & line.text.rlike(WORD)
+        return F.struct(
+            line.number.alias("number"),
+            line.text.alias("text"),
+            is_repeat.alias("is_repeat"),
+            _broken_rule(line.text, is_repeat, limits).alias("rule"),
+        )
+
+    return F.transform(by_text, verdict)
 
 
 def _line_totals(judged: Column) -> Column:
@@ -160,27 +162,26 @@ def _word_measures(words: Column) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """Sort the windows, each with its position as a fourth word, so that equal ones meet."""
-
-    def repeated(entries: Column) -> Column:
-        def has_twin(windows: Column) -> Column:
-            return F.filter(
-                entries,
-                lambda _, at: (F.get(windows, at) == F.get(windows, at - 1))
-                | (F.get(windows, at) == F.get(windows, at + 1)),
-            )
-
-        return _bind(F.transform(entries, lambda entry: F.substring_index(entry, " ", 3)), has_twin)
-
     entries = F.transform(
         F.sequence(F.lit(0), F.size(words) - 3),
         lambda at: F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at.cast("string")),
     )
-    twins = _bind(F.sort_array(entries), repeated)
+    twins = _bind(F.sort_array(entries), _with_equal_neighbour)
     starts = F.transform(twins, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
     covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
     return F.size(F.array_distinct(covered))
 
 
+def _with_equal_neighbour(entries: Column) -> Column:
+    def twins(windows: Column) -> Column:
+        def has_twin(_: Column, at: Column) -> Column:
+            return (windows[at] == F.get(windows, at - 1)) | (windows[at] == F.get(windows, at + 1))
+
+        return F.filter(entries, has_twin)
+
+    return _bind(F.transform(entries, lambda entry: F.substring_index(entry, " ", 3)), twins)
+
+
 def _symbols(text: Column) -> Column:
     return F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint")
 

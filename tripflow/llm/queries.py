@@ -144,11 +144,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
-    return extract_main_text(read_table(spark, data_dir, "pages")).select(
-        "page_id", "url", "text", F.length("text").cast("bigint").alias(
-            "n_chars"
-        ), "path", "by_consensus"
-    )
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return pages.select("page_id", "url", "text", n_chars, "path", "by_consensus")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Scoring documents for abuse: find insults however they are spelled, and read their context."""
 
+import operator
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -51,8 +52,9 @@ _REPORTED = re.compile(
 _NEGATED = re.compile(r"(?:\b(?:not|never|keine?|jamais|nunca)|n['’]t) (?:\w+ )?$")
 _ADDRESSED = re.compile(r"\b(?:you|your|yourself|bist|dich|toi|vous|usted)\b")
 
-_HITS = "hits array<struct<position: int, word: string, term: string, edits: int, "
-_HITS += "contexts: array<string>, strength: double>>"
+_HITS = """hits array<struct<
+    position: int, word: string, term: string, edits: int, contexts: array<string>, strength: double
+>>"""
 _BLOCK_BYTES = 2**22
 
 
@@ -134,9 +136,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None) -> DataF
     )
     evidence = F.aggregate("hits.strength", F.lit(0.0), lambda total, strength: total + strength)
     intercept, *weights = model.coefficients
-    logit = sum(
-        (weight * feature for weight, feature in zip(weights, evidence_features())), intercept
-    )
+    logit = intercept + sum(map(operator.mul, weights, evidence_features()))
     return scanned.withColumn("evidence", evidence).withColumn("score", 1 / (1 + F.exp(-logit)))
 
 

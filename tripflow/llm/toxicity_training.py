@@ -155,9 +155,8 @@ def _learn_harmless_words(clean: DataFrame, model: ToxicityModel) -> ToxicityMod
 
 def _calibrate(sample: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
     """Logistic regression by damped Newton steps, drawn towards the model's own coefficients."""
-    table = score_toxicity(sample, model).select(
-        "toxic", F.lit(1.0), *evidence_features()
-    ).toArrow()
+    scored = score_toxicity(sample, model)
+    table = scored.select("toxic", F.lit(1.0), *evidence_features()).toArrow()
     toxic, *columns = (column.to_numpy() for column in table.columns)
     features, prior = np.column_stack(columns), np.array(model.coefficients)
     coefficients = prior.copy()
