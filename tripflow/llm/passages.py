@@ -28,7 +28,7 @@ SPANS = "spans array<struct<start: int, end: int>>"
 
 # A shard holds whole routes up to about SHARD_BYTES. A route above ROUTE_BYTES is split first.
 SHARD_BYTES = 2**19
-ROUTE_BYTES = 2**20
+ROUTE_BYTES = 2**17
 
 # Anchors that occur at most this often share the route of a cell, a stretch of CELL_WINDOWS
 # window lengths, in which they occur. A copy then travels as a few long passages.
