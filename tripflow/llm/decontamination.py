@@ -185,7 +185,7 @@ class BenchmarkIndex:
     def __init__(self, items: pa.Table, max_edit_share: float, target_recall: float):
         items = items.sort_by([("text", "ascending"), ("item_id", "ascending")])
         terms = Terms(items["text"].combine_chunks())
-        words = terms.hashes()
+        words = terms.symbols()
         self._is_known_pair = np.zeros(2**_PAIR_BITS, bool)
         self._is_known_pair[_pair_slots(words)] = True
         by_size = defaultdict(list)
@@ -203,7 +203,7 @@ class BenchmarkIndex:
         No leak fails that count, and it spares the walks for most ordinary text.
         """
         terms = Terms(texts)
-        words, text_ends = terms.hashes(), terms.first + terms.sizes
+        words, text_ends = terms.symbols(), terms.first + terms.sizes
         known_pairs = np.flatnonzero(self._is_known_pair[_pair_slots(words)])
         leaks: list[list[Leak]] = [[] for _ in terms.sizes]
         for group in self._classes:

@@ -186,7 +186,7 @@ def _unseen_word(chance: random.Random) -> str:
 def _grams(paragraphs: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the paragraph and the hash of every n-gram."""
     terms = Terms(paragraphs)
-    words, rows = terms.hashes(), np.repeat(np.arange(len(paragraphs)), terms.sizes)
+    words, rows = terms.symbols(), np.repeat(np.arange(len(paragraphs)), terms.sizes)
     for length in GRAM_LENGTHS:
         hashes = gram_hashes(words, length)
         whole = rows[: len(hashes)] == rows[length - 1 :]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.corpus import DOCUMENT, document_key, look_up, named, text_bytes
-from tripflow.llm.tasks import Batches, blocks, early_shuffle_cleanup, map_batches, whole_groups
+from tripflow.llm.tasks import Batches, early_shuffle_cleanup, map_batches, whole_groups
 from tripflow.llm.units import Bytes, gram_hashes
 from tripflow.operators.joins import lookup_join, salted_join
 from tripflow.scratch import stash, stashed
@@ -37,7 +37,7 @@ CELL_WINDOWS = 8
 
 _PLACE = [*DOCUMENT, "start"]
 _PLACE_DDL = "doc bigint, variant bigint, start int"
-_BLOCK_BYTES = 2**17
+_WINDOWS_AT_ONCE = 2**16
 
 Matcher = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -119,10 +119,7 @@ def with_marks(docs: DataFrame, marks: DataFrame) -> DataFrame:
 
 def span_lists(spans: pa.ListArray) -> Iterator[list[tuple[int, int]]]:
     """Each row's ``spans``, merged."""
-    flat = spans.flatten()
-    pairs = list(
-        zip(flat.field("start").to_numpy().tolist(), flat.field("end").to_numpy().tolist())
-    )
+    pairs = list(zip(*(side.to_numpy().tolist() for side in spans.flatten().flatten())))
     ends = np.cumsum(spans.value_lengths().fill_null(0).to_numpy()).tolist()
     return (merged(pairs[begin:end]) for begin, end in zip([0, *ends], ends))
 
@@ -198,38 +195,45 @@ def _copies(passages: DataFrame, distinct: DataFrame) -> DataFrame:
 def _anchored_runs(batches: Batches, windows: Windows, anchor_length: int) -> Iterator[dict]:
     """Divide each text's windows into runs with one anchor, counting how often it occurs there."""
     for batch in batches:
-        for block in (batch[rows] for rows in blocks(batch["text"], _BLOCK_BYTES)):
-            units = windows.unit(block["text"])
-            if units.sizes.max() < windows.length:
-                continue
-            text, offset, count, anchor = _anchor_occurrences(units, windows.length, anchor_length)
-            heads = _changes(text, anchor, offset // windows.cell)
-            yield {
-                **_places(block, text[heads], 0),
-                "offset": offset[heads],
-                "windows": np.add.reduceat(count, heads),
-                "anchor": anchor[heads].view(np.int64),
-                "occurrences": np.diff(heads, append=len(text)),
-            }
+        units = windows.unit(batch["text"])
+        if units.sizes.max() < windows.length:
+            continue
+        text, offset, count, anchor = _anchor_occurrences(units, windows.length, anchor_length)
+        heads = _changes(text, anchor, offset // windows.cell)
+        yield {
+            **_places(batch, text[heads], 0),
+            "offset": offset[heads],
+            "windows": np.add.reduceat(count, heads),
+            "anchor": anchor[heads].view(np.int64),
+            "occurrences": np.diff(heads, append=len(text)),
+        }
 
 
 def _anchor_occurrences(units: Bytes, length: int, anchor_length: int) -> tuple[np.ndarray, ...]:
     """Text, first window, number of windows and hash of every gram that anchors a window."""
-    grams = gram_hashes(units.hashes(), anchor_length)
-    low_half = np.uint64(2**32 - 1)
-    # The position in the low half makes the leftmost of equal grams win.
-    ranked = (grams & ~low_half) | np.arange(len(grams), dtype=np.uint64)
-    least = _sliding_minimum(ranked, length - anchor_length + 1)
+    changes, anchors = map(np.concatenate, zip(*_winnow(units.symbols(), length, anchor_length)))
     window_counts = np.maximum(units.sizes - length + 1, 0)
-    is_edge = np.zeros(len(grams) + anchor_length, bool)
-    is_edge[1 : len(least)] = least[1:] != least[:-1]
-    is_edge[units.first] = is_edge[units.first + window_counts] = True
-    edges = np.flatnonzero(is_edge)
-    begins, text = edges[:-1], units.text_of(edges[:-1])
+    edges = np.sort(np.concatenate([changes, units.first, units.first + window_counts]))
+    begins, counts, text = edges[:-1], np.diff(edges), units.text_of(edges[:-1])
     offset = begins - units.first[text]
-    inside = offset < window_counts[text]
-    anchors = grams[least[begins[inside]] & low_half]
-    return text[inside], offset[inside], np.diff(edges)[inside], anchors
+    anchor = anchors[np.searchsorted(changes, begins, "right") - 1]
+    within_a_text = (counts > 0) & (offset < window_counts[text])
+    return tuple(column[within_a_text] for column in (text, offset, counts, anchor))
+
+
+def _winnow(symbols: np.ndarray, length: int, anchor_length: int) -> Iterator[tuple]:
+    """The windows at which another gram becomes the anchor, and its hash, a stretch at a time.
+
+    An anchor that spans two stretches is counted twice, which costs one needless passage.
+    """
+    low_half = np.uint64(2**32 - 1)
+    for begin in range(0, len(symbols) - length + 1, _WINDOWS_AT_ONCE):
+        grams = gram_hashes(symbols[begin : begin + _WINDOWS_AT_ONCE + length - 1], anchor_length)
+        # The position in the low half makes the leftmost of equal grams win.
+        ranked = (grams & ~low_half) | np.arange(len(grams), dtype=np.uint64)
+        least = _sliding_minimum(ranked, length - anchor_length + 1)
+        heads = _changes(least)
+        yield begin + heads, grams[least[heads] & low_half]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -245,9 +249,7 @@ def _cut(batches: Batches, windows: Windows) -> Iterator[dict]:
     for batch in batches:
         units, runs = windows.unit(batch["text"]), batch["runs"].flatten()
         text = pc.list_parent_indices(batch["runs"]).to_numpy()
-        offset, count, route = (
-            runs.field(name).to_numpy() for name in ("offset", "windows", "route")
-        )
+        offset, count, route = (field.to_numpy() for field in runs.flatten())
         skipped_so_far = offset - (np.cumsum(count) - count)
         heads = _changes(text, route, skipped_so_far, offset // windows.cell)
         size = np.add.reduceat(count, heads) + windows.length - 1

@@ -33,9 +33,9 @@ class Bytes:
         self.offsets = np.cumsum(self.sizes + 1) - self.sizes - 1
         self.first = self.offsets
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit number for each unit, equal for equal units."""
-        return np.frombuffer(self.data, np.uint8).astype(np.uint64)
+    def symbols(self) -> np.ndarray:
+        """An unsigned number for each unit, equal for equal units."""
+        return np.frombuffer(self.data, np.uint8)
 
     def stretches(self, begins: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The original bytes of each range of units."""
@@ -55,7 +55,8 @@ class Words(Bytes):
         self.first = np.searchsorted(self.begins, self.offsets)
         self.sizes = np.diff(self.first, append=len(self.begins))
 
-    def hashes(self) -> np.ndarray:
+    def symbols(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
         eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
         lengths = self.ends - self.begins
         hashes = scramble(eights[self.begins] & _LOW_BYTES[np.minimum(lengths, 8)])
