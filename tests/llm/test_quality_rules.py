@@ -19,6 +19,7 @@ LINES = {
     "© 2020 Somebody. All Rights Reserved.": "boilerplate",
     "buy### now$$$ cheap***.": "symbols",
     "WOW!! BEST!! EVER!!": "shouting",
+    "deal deal deal deal deal today.": "stutter",
     "a heading without an end": "punctuation",
 }
 

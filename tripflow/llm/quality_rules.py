@@ -19,6 +19,9 @@ SYMBOLS = r"[#*$%&|<>]"
 SENTENCE_END = r"""[.!?…](?:["'”’»)\]]*)(?:\s|$)|[。！？]"""
 MENU_SEPARATOR = r" [|·•»›>/] "
 
+# One word five times in a row.
+STUTTER = r" (\S++)(?: \1){4}(?!\S)"
+
 # Whole lines that only lead somewhere, and phrases of the notices that surround an article.
 MENU_ENTRIES = (
     "home", "menu", "search", "next", "previous", "back to top", "read more", "skip to content",
@@ -30,7 +33,7 @@ NOTICE_PHRASES = (
     "follow us on", "lorem ipsum",
 )
 
-RULES = ("navigation", "boilerplate", "symbols", "shouting", "punctuation")
+RULES = ("navigation", "boilerplate", "symbols", "shouting", "stutter", "punctuation")
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,8 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
 
     A line fails as ``navigation`` (a menu or one of its entries), ``boilerplate`` (a short
     notice, or a repeat of an earlier line), ``symbols``, ``shouting`` (piled-up exclamation
-    marks) or ``punctuation`` (no sentence ends in it). The result adds:
+    marks), ``stutter`` (one word over and over) or ``punctuation`` (no sentence ends in it). The
+    result adds:
 
     - ``clean_text``, the other lines; ``removed_lines``, counted by rule; and ``lost_share``, the
       share of the lines' characters that went.
@@ -106,6 +110,7 @@ def _broken_rule(line: Column, is_repeat: Column, limits: QualityLimits) -> Colu
         .when(is_repeat | ((size <= limits.max_notice_chars) & is_notice), "boilerplate")
         .when(100 * _symbols(line) / size > limits.max_symbol_percent, "symbols")
         .when(line.contains("!!") & (F.regexp_count(line, F.lit("!!+")) > 1), "shouting")
+        .when(F.concat(F.lit(" "), line).rlike(STUTTER), "stutter")
         .when(~line.rlike(SENTENCE_END), "punctuation")
     )
 
