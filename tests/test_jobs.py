@@ -44,7 +44,7 @@ def test_summaries_can_be_added_in_any_order_and_twice(spark, lake):
 def test_silver_written_some_months_at_a_time_has_every_month_and_no_stale_one(spark, lake):
     silver.build_silver(lake, trips_frame(spark, [in_month("2021-02")]))
     trips = [in_month("2021-01"), in_month("2021-02", fare_amount=0.0), in_month("2021-03")]
-    silver.build_silver(lake, trips_frame(spark, trips * 2), months_per_write=2)
+    silver.build_silver(lake, trips_frame(spark, trips * 2), rows_per_write=4)
     assert lake["silver/trips"].row_counts() == {"2021-01": 1, "2021-03": 1}
 
 

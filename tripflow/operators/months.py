@@ -14,10 +14,15 @@ MONTH_IN_NAME = r"(?<![0-9])([0-9]{4}-(?:0[1-9]|1[0-2]))(?![0-9A-Za-z])"
 
 def months_of(df: DataFrame) -> list[str]:
     """The source months in a frame, ascending. The calendar bounds their number."""
-    months = [month for (month,) in df.select(MONTH).distinct().collect()]
-    if None in months:
-        raise SchemaError(f"some rows have no {MONTH}")
-    return sorted(months)
+    return sorted(rows_by_month(df))
+
+
+def rows_by_month(df: DataFrame) -> dict[str, int]:
+    """How many rows each source month has. Rows without one are refused, lest they be lost."""
+    sizes = dict(df.groupBy(MONTH).count().collect())
+    if None in sizes:
+        raise SchemaError(f"{sizes[None]} rows have no {MONTH}")
+    return sizes
 
 
 def in_months(df: DataFrame, months: Iterable[str]) -> DataFrame:

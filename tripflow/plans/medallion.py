@@ -25,9 +25,9 @@ BRONZE, SILVER, GOLD = "bronze/trips", "silver/trips", "gold/clean_summaries"
 
 @dataclass(frozen=True)
 class Delivery:
-    """The months that reached the warehouse, and for each other one its empty layer."""
+    """The raw rows of each month that was taken in, and the empty layer of each other one."""
 
-    accepted: list[str]
+    accepted: dict[str, int]
     refused: dict[str, str]
 
 
@@ -64,7 +64,7 @@ def deliver(lake: Lake, warehouse: Warehouse, *raw: DataFrame) -> Delivery:
     landed = lake[BRONZE].read(month for each in written for month in each.months)
     delivery = _verify_and_judge(landed, sum(each.rows for each in written))
     if months := delivery.accepted:
-        silver = build_silver(lake, in_months(landed, months), months=months)
+        silver = build_silver(lake, in_months(landed, months), month_sizes=months)
         lake[GOLD].write(rollups.daily_summaries(silver.where(F.col(PICKUP).isNotNull())))
         days = rollups.combine_summaries(lake[GOLD].read())
         sync_daily(warehouse, replace_folder(days, lake.path("gold/clean_days")))
@@ -102,4 +102,4 @@ def _verify_and_judge(landed: DataFrame, rows_written: int) -> Delivery:
     refused = {month: layer for month, _, layer in months if layer}
     for month, layer in refused.items():
         log.warning("refused %s: its %s would be empty", month, layer)
-    return Delivery([month for month, _, layer in months if not layer], refused)
+    return Delivery({month: rows for month, rows, layer in months if not layer}, refused)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow import files, schemas
 from tripflow.errors import VerificationError
-from tripflow.operators.months import in_months
+from tripflow.operators.months import in_months, rows_by_month
 from tripflow.schemas import DATE, MONTH, Types, ddl, quoted
 from tripflow.sources.frames import conformed_union, small_frame
 
@@ -107,7 +107,7 @@ class MonthlyDataset:
 
     def row_counts(self, months: Iterable[str] | None = None) -> dict[str, int]:
         """Stored rows per month. Only file footers are read."""
-        return dict(self.read(months).groupBy(MONTH).count().collect())
+        return rows_by_month(self.read(months))
 
     def verify(self, expected: dict[str, int]) -> None:
         """Fail unless each month holds the expected number of rows."""
