@@ -21,7 +21,7 @@ from tripflow.schemas import free_name
 from tripflow.scratch import new_folder
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Batches = Iterator[pa.RecordBatch]
@@ -42,7 +42,9 @@ def annotate(
     kind = pa.struct(to_arrow_schema(fields))
 
     def annotations(*arrays: pa.Array) -> pa.Array:
-        return pa.array(list(function(*arrays)), kind)
+        results = pa.array(list(function(*arrays)), kind)
+        _give_memory_back()
+        return results
 
     # Unless it is marked so, a filter on the result makes Spark run the function a second time.
     udf = F.arrow_udf(annotations, fields).asNondeterministic()
@@ -64,6 +66,7 @@ def map_batches(
     def mapped(batches: Batches) -> Batches:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, layout)
+        _give_memory_back()
 
     return rows.mapInArrow(mapped, schema)
 
@@ -130,6 +133,11 @@ def prepare_workers(spark: SparkSession) -> None:
         _contexts_with_package.add(spark.sparkContext)
 
 
+def _give_memory_back() -> None:
+    """Workers are reused, and Arrow would hold on to the most that any step ever needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

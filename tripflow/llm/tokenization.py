@@ -1,5 +1,6 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import os
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
@@ -62,6 +63,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, and every further thread would bring a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
