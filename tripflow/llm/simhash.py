@@ -59,10 +59,10 @@ def drop_near_duplicates(
     It is the first in the order of :mod:`tripflow.llm`; of rows equal in id and text, any one.
     """
     members = _members(docs, shingle_words, max_distance, BUCKET_SIZE)
-    key = free_name(docs, "document")
-    firsts = members.groupBy("root").agg(F.min(F.struct(*DOCUMENT)).alias(key))
-    keyed = docs.withColumn(key, F.struct(*named(document_key()))).dropDuplicates([key])
-    return keyed.join(firsts, key, "left_semi").drop(key)
+    key = {free_name(docs, name): value for name, value in document_key().items()}
+    firsts = members.groupBy("root").agg(F.min(F.struct(*DOCUMENT)).alias("first"))
+    once = docs.withColumns(key).dropDuplicates([*key])
+    return once.join(firsts.select("first.*").toDF(*key), [*key], "left_semi").drop(*key)
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
