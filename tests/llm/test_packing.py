@@ -18,6 +18,7 @@ from tests.llm.corpora import documents, prose
 from tripflow.llm import packing
 from tripflow.llm.tokenization import Encoder, tokenize
 
+PIECE = {"doc_id": "bigint", "start": "int", "length": "int"}
 ODD_TEXTS = ["", " \n", "It's 1,024 — ΟΔΟΣ İ é ́ 🚕 x\x1c<|endoftext|>y", "a" * 9000]
 
 
@@ -86,12 +87,12 @@ def test_the_histogram_plan_equals_placing_pieces_one_by_one(histogram):
 
 
 def test_equal_pieces_each_get_a_place_and_keep_their_columns(spark):
-    pieces = frame(spark, [(3, "x", 0)] * 5, {"length": "int", "rank": "string", "offset": "int"})
+    pieces = frame(spark, [(None, 0, 3)] * 5, PIECE).selectExpr("*", "'x' AS rank", "9 AS offset")
     places = [(0, 0), (3, 0), (0, 1), (3, 1), (0, 2)]
-    assert_rows(packing.pack(pieces, 7), [(3, "x", *place) for place in places])
+    assert_rows(packing.pack(pieces, 7), [(None, 0, 3, "x", *place) for place in places])
 
 
 @pytest.mark.parametrize("length", [None, 0, 9])
 def test_a_piece_that_fits_no_sequence_is_an_error(spark, length):
     with pytest.raises(ValueError, match="between 1 and 8"):
-        packing.pack(frame(spark, [(length,)], {"length": "int"}), 8)
+        packing.pack(frame(spark, [(1, 0, length)], PIECE), 8)

@@ -9,12 +9,12 @@ import heapq
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.tokenization import ID_BYTES
 from tripflow.operators.joins import lookup_join
-from tripflow.operators.ordering import running_totals, slice_by_hash
+from tripflow.operators.ordering import SLICE, running_totals, slice_count
 from tripflow.scratch import stash
 from tripflow.sources.frames import small_frame
 
@@ -63,39 +63,28 @@ def cut_into_pieces(tokenized: DataFrame, capacity: int = CAPACITY) -> DataFrame
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add to each piece the ``sequence_id`` that it goes into, and its ``offset`` there.
 
-    Sequences are numbered from 0, filled without gaps and hold at most ``capacity`` tokens. A
-    ``length`` that is null or not between 1 and the capacity is an error. Pieces of one length are
-    ranked by a hash of their columns, in slices, so a common length is no hot key; equal pieces
-    each get a place. An empty table gives no rows. All other columns pass through, except those
-    named like the two results.
+    A piece has a ``doc_id``, a ``start`` and a ``length``, which must lie between 1 and
+    ``capacity``. Sequences are numbered from 0, filled without gaps and hold at most ``capacity``
+    tokens. Pieces of one length take their places in the order of a hash of id and start, so a
+    rerun packs alike. Repeated pieces and those with a null id each get a place. An empty table
+    gives no rows. All other columns pass through, except those named like the two results.
     """
-    boxed = stash(
-        pieces.select(
-            F.col("length").cast("bigint"),
-            F.xxhash64(F.struct("*")).alias("order"),
-            F.struct("*").alias("piece"),
-        )
-    )
+    order, whole = F.xxhash64("doc_id", "start").alias("order"), F.struct("*").alias("piece")
+    boxed = stash(pieces.select(F.col("length").cast("bigint"), order, whole))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(boxed.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have between 1 and {capacity} tokens")
 
-    placements = (placement._asdict() for placement in shortest_pack_first(histogram, capacity))
-    plan = small_frame(pieces.sparkSession, placements, dict.fromkeys(Placement._fields, "bigint"))
-    by_rank = F.sort_array(F.collect_list(F.struct(*Placement._fields[1:])))
-    plan = plan.groupBy("length").agg(by_rank.alias("placements"))
-
-    ranked = running_totals(
-        slice_by_hash(boxed, "order"), ["length"], ["order"], {"rank": F.lit(1)}
-    )
-    own = F.element_at(F.filter("placements", lambda each: each.first_rank <= F.col("rank")), -1)
-    placed = lookup_join(ranked, plan, ["length"], stored=True).withColumn("own", own)
-    number = F.col("rank") - F.col("own.first_rank")
-    sequence = F.col("own.first_sequence") + F.call_function(
-        "div", number, F.col("own.per_sequence")
+    plan = _placements_by_length(pieces.sparkSession, shortest_pack_first(histogram, capacity))
+    reached = F.filter("placements", lambda placement: placement.first_rank <= F.col("rank"))
+    placed = (
+        lookup_join(_ranked(boxed, histogram), plan, ["length"], stored=True)
+        .withColumn("placement", F.element_at(reached, -1))
+        .select("piece", "length", "rank", "placement.*")
     )
-    offset = F.col("own.offset") + number % F.col("own.per_sequence") * F.col("length")
+    sequence = F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
+    offset = F.expr("offset + (rank - first_rank) % per_sequence * length")
     piece = F.col("piece").withField("sequence_id", sequence).withField("offset", offset)
     return placed.select(piece.alias("piece")).select("piece.*")
 
@@ -140,3 +129,21 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> Iterator
             yield Placement(length, pieces - left + 1, first, used, per_sequence)
             heapq.heappush(patterns, _Pattern(used + per_sequence * length, first, count))
             left -= count * per_sequence
+
+
+def _placements_by_length(spark: SparkSession, placements: Iterator[Placement]) -> DataFrame:
+    types = dict.fromkeys(Placement._fields, "bigint")
+    rows = small_frame(spark, (placement._asdict() for placement in placements), types)
+    by_rank = F.sort_array(F.collect_list(F.struct(*Placement._fields[1:])))
+    return rows.groupBy("length").agg(by_rank.alias("placements"))
+
+
+def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 1. A common length is sorted in many slices."""
+    per_slice = sum(histogram.values()) // slice_count(pieces) + 1
+    rows = ({"length": length, "slices": n // per_slice + 1} for length, n in histogram.items())
+    slices = small_frame(pieces.sparkSession, rows, {"length": "bigint", "slices": "bigint"})
+    # The leading bits of the hash pick the slice, so ranks do not depend on the number of slices.
+    own_slice = F.shiftright(F.shiftright("order", 32) * F.col("slices"), 32)
+    sliced = lookup_join(pieces, slices, ["length"], stored=True).withColumn(SLICE, own_slice)
+    return running_totals(sliced, ["length"], ["order"], {"rank": F.lit(1)})
