@@ -20,6 +20,7 @@ from tripflow.llm.tokenization import Encoder, tokenize
 
 PIECE = {"doc_id": "bigint", "start": "int", "length": "int"}
 ODD_TEXTS = ["", " \n", "It's 1,024 — ΟΔΟΣ İ é ́ 🚕 x\x1c<|endoftext|>y", "a" * 9000]
+ODD_TEXTS += ["ÉTÉ, Größe. ÿ.. ñ,. µm ªº Þorn×2"]
 
 
 def vocabulary(name="word_bpe_49k.json"):

@@ -21,10 +21,11 @@ ID_BYTES = 4
 MEMORY_BYTES = 80 * 2**20
 
 _BYTES_PER_CALL = 2**15
-_PLAIN_WORD = "^[A-Za-z]+[.,]?$"
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = f"^[{_PLAIN_LETTERS}]+[.,]?$"
 
 # A shortcut is taken only with a tokenizer for which it gives the same ids on these samples.
-_PLAIN_PROBES = ("word", "Capital,", "mIXed.", "S")
+_PLAIN_PROBES = ("word", "Capital,", "mIXed.", "S", _PLAIN_LETTERS)
 _SPACING_PROBE = "One word,  and\tanother's:\n\n12 3 . é ! done"
 
 
@@ -78,11 +79,21 @@ class Encoder:
         return whole == b"".join(words)
 
     @cached_property
-    def _only_lowers_plain_words(self) -> bool:
+    def _respells_plain_words(self) -> bool:
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probes = pa.array([*_PLAIN_PROBES, *filter(str.isalpha, added)])
         return self._encode_plain(probes) == self._encode_each(probes)
 
+    @cached_property
+    def _spellings(self) -> list[str]:
+        """By code point, what normalising and splitting make of a character on its own."""
+        signs = list(map(chr, range(0x100)))
+        if normalizer := self._tokenizer.normalizer:
+            signs = list(map(normalizer.normalize_str, signs))
+        if splitter := self._tokenizer.pre_tokenizer:
+            signs = ["".join(part for part, _ in splitter.pre_tokenize_str(x)) for x in signs]
+        return signs
+
     def _word_ids(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, from memory where possible."""
         known_words = pa.chunked_array([known["word"] for known in self._known], words.type)
@@ -104,7 +115,7 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Normalising and splitting cost most of a word's time, and plain words can skip them."""
-        if not self._only_lowers_plain_words:
+        if not self._respells_plain_words:
             return self._encode_each(words)
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
         plain, other = pc.indices_nonzero(is_plain), pc.indices_nonzero(pc.invert(is_plain))
@@ -112,9 +123,10 @@ class Encoder:
         return pa.concat_arrays(ids).take(pc.sort_indices(pa.concat_arrays([plain, other])))
 
     def _encode_plain(self, words: pa.Array) -> pa.Array:
-        split, ids = self._tokenizer.model.tokenize, []
-        for word in objects(pc.ascii_lower(words)):
-            tokens = split(word) if word.isalpha() else split(word[:-1]) + split(word[-1])
+        split, spellings, ids = self._tokenizer.model.tokenize, self._spellings, []
+        endings = {mark: split(spellings[ord(mark)]) for mark in ".,"}
+        for word in objects(words):
+            tokens = split(word.rstrip(".,").translate(spellings)) + endings.get(word[-1], [])
             ids.append(array("I", [token.id for token in tokens]).tobytes())
         return pa.array(ids, pa.binary())
 
