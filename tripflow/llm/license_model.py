@@ -16,7 +16,7 @@ from tripflow.llm.license_texts import NONE, UNKNOWN
 from tripflow.llm.units import Terms, gram_hashes
 
 GRAM_LENGTHS = (1, 2)
-EXAMPLES_PER_CLASS = 80
+EXAMPLES_PER_CLASS = 200
 SHORTEST_EXCERPT = 12
 HELD_OUT_SHARE = 0.25
 EPOCHS = 120
@@ -168,7 +168,8 @@ def _reworded(text: str, chance: random.Random) -> str:
     """The text or a long part of it, with a few words and versions changed, often amid others."""
     words = re.sub(r"\b[1-4]\b", lambda _: chance.choice("1234"), text).split()
     length = max(chance.randint(0, 2 * len(words)), SHORTEST_EXCERPT)
-    words = words[chance.randint(0, max(len(words) - length, 0)) :][:length]
+    spare = max(len(words) - length, 0)
+    words = words[chance.choice((0, chance.randint(0, spare), spare)) :][:length]
     words = [word if chance.random() > 0.06 else _unseen_word(chance) for word in words]
     before, after = (_filler(chance.choice((0, 0, 4, 30)), chance) for _ in range(2))
     return " ".join([*before, *words, *after])

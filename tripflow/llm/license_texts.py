@@ -30,7 +30,9 @@ TEMPLATES = {
         "Use of this source code is governed by a BSD-style license that can be found in the "
         "LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
+        "permitted",
+        "Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer.",
     ),
     "ISC": (
         "Licensed under the ISC License.",

@@ -46,8 +46,8 @@ def scan_licenses(
     Every paragraph is classified. If it states a licence with ``min_probability``, it is compared
     with the templates of the likeliest family. It is of that family if the family alone has that
     probability and a template reaches ``min_similarity``. It is ``unknown`` if it only resembles
-    some licence wording that much, and otherwise no finding. ``license`` is the family of the most
-    probable confirmed finding, the first one on a tie; failing that ``unknown``, or ``none``.
+    some licence wording that much, and otherwise no finding. ``license`` is the first confirmed
+    family, since a licence's text goes on to name others; failing that ``unknown``, or ``none``.
 
     A null or empty text has no findings; a text of any length is read whole. Rows are scanned
     alone, so ids, repeated rows, empty tables and other columns follow :mod:`tripflow.llm`.
@@ -58,7 +58,7 @@ def scan_licenses(
         for rows in blocks(texts, _BLOCK_BYTES):
             block = objects(texts[rows])
             for found in _findings(block, shared.value, min_probability, min_similarity):
-                best = max(found, key=lambda x: (x.family != UNKNOWN, x.probability), default=None)
+                best = max(found, key=lambda finding: finding.family != UNKNOWN, default=None)
                 yield best.family if best else NONE, found
 
     scanned = annotate(docs, scan, f"license string, {_FINDINGS}", valid_text())
