@@ -27,12 +27,12 @@ _RESULT = "text string, entities array<struct<kind: string, start: int, end: int
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite each ``text`` with surrogates, and add the kinds and places of its ``entities``.
 
-    Names, e-mail and IP addresses, phone, card, account and social security numbers, and secrets
-    are replaced by values of the same kind, gender, script and format, drawn from ``key``. All
-    mentions of an entity get the same surrogate throughout the corpus, however they are spaced or
-    capitalised. Different entities get different surrogates, and none gets the real value of
-    another, except that common given names are exchanged among themselves. Places count code
-    points in the new text.
+    Names, birth dates, street, e-mail, IP and MAC addresses, phone, card, account and social
+    security numbers, and secrets are replaced by values of the same kind, gender, script and
+    format, drawn from ``key``. All mentions of an entity get the same surrogate throughout the
+    corpus, however they are spaced or capitalised. Different entities get different surrogates,
+    and none gets the real value of another, except that common given names and birth dates are
+    exchanged among themselves. Places count code points in the new text.
 
     A text without a mention is unchanged, and a null text stays null. A text of any length is
     read whole. Repeated rows are rewritten alike. Of entities that draw the same surrogate the

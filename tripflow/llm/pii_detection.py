@@ -1,12 +1,22 @@
 """Finding mentions of people, their numbers and addresses, and secrets in one text."""
 
 import ipaddress
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date
+from itertools import pairwise
 from typing import NamedTuple
 
 import regex
 
-from tripflow.llm.pii_names import GENDER_OF_NAME, TITLES
+from tripflow.llm.pii_names import (
+    GENDER_OF_NAME,
+    INTRODUCTIONS,
+    STREET_AFTER,
+    STREET_BEFORE,
+    STREET_JOINED,
+    STREET_PARTICLES,
+    TITLES,
+)
 
 SURNAME = "surname"
 
@@ -30,10 +40,30 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97
 
 
+def date_fields(written: str) -> dict[str, str]:
+    """The parts of a numeric date in their written order. The day comes first where it can."""
+    parts = regex.findall("[0-9]+", written)
+    if len(parts[0]) == 4:
+        return dict(zip(("year", "month", "day"), parts))
+    order = ("month", "day", "year") if int(parts[1]) > 12 else ("day", "month", "year")
+    return dict(zip(order, parts))
+
+
 def _compact(written: str) -> str:
     return "".join(filter(str.isalnum, written))
 
 
+def _secret(written: str) -> str | None:
+    return written if _compact(written) else None
+
+
+def _birth_date(written: str) -> str | None:
+    try:
+        return date(**{name: int(part) for name, part in date_fields(written).items()}).isoformat()
+    except ValueError:
+        return None
+
+
 def _card(written: str) -> str | None:
     return digits if luhn_sum(digits := _compact(written)) == 0 else None
 
@@ -62,11 +92,31 @@ class _Detector(NamedTuple):
     value: Callable[[str], str | None]
 
 
-_CLUES = {"digit": "0123456789", "at": "@", "assignment": "=:", "key": ("AKIA", "ASIA", "_", "-")}
+_CLUES = {
+    "digit": "0123456789",
+    "at": "@",
+    "assignment": "=:",
+    "key": ("AKIA", "ASIA", "_", "-"),
+    "token": ("eyJ", "Bearer"),
+}
+
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+_HOUSE = r"[1-9][0-9]{0,4}[A-Za-z]?"
+_STREET_THEN_NAME = (
+    rf"(?i:{'|'.join(STREET_BEFORE)})(?: (?:{'|'.join(STREET_PARTICLES)})){{0,2}}"
+    rf"(?: {_NAME}){{1,3}}"
+)
+_ADDRESSES = (
+    rf"{_HOUSE}(?: {_NAME}){{1,3}} (?:{'|'.join(STREET_AFTER).title()})",
+    rf"{_HOUSE},? {_STREET_THEN_NAME}",
+    rf"{_STREET_THEN_NAME},? {_HOUSE}",
+    rf"\p{{Lu}}\p{{Ll}}{{2,30}}(?:{'|'.join(STREET_JOINED)}) [1-9][0-9]{{0,2}}[a-z]?",
+)
 
 # Where two matches start together, the earlier detector wins. ``\K`` leaves what precedes it in
 # place, such as the name of a setting or a country code.
 _DETECTORS = (
+    _Detector("secret", "at", r"://[^\s:/@]++:\K[^\s/@]++(?=@)", _secret),
     _Detector("email", "at", r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+", str.lower),
     _Detector("secret", "key", r"\b(?:AKIA|ASIA)\K[A-Z0-9]{16}\b", str),
     _Detector("secret", "key", r"\b(?:gh[pousr]_|sk[-_]|xox[abp]-)\K[A-Za-z0-9_-]{20,}", str),
@@ -75,8 +125,32 @@ _DETECTORS = (
         "assignment",
         r"""(?i)(?:password|passwd|secret|token|api[_-]?key|access[_-]?key)["']?[ \t]*+"""
         r"""(?:=[ \t]*+["']?|:[ \t]*+(?:["']|(?=\S{0,40}\d)))\K(?=\S{0,5}\w)[^\s"',;]{6,}(?<!\.)""",
-        lambda written: written if _compact(written) else None,
+        _secret,
+    ),
+    _Detector("secret", "token", r"(?a)(?<![\w-])eyJ\K[\w-]{8,}+(?:\.[\w-]{8,}+){2}", _secret),
+    _Detector(
+        "secret", "token", r"(?a)\bBearer \K(?!eyJ)(?=\S{0,40}\d)[\w.~+/-]{16,}(?<!\.)", _secret
+    ),
+    _Detector(
+        "secret",
+        "key",
+        r"PRIVATE KEY-----\s*+\K[A-Za-z0-9+/=]++(?:\s++[A-Za-z0-9+/=]++)*+(?=\s*-----END)",
+        _secret,
+    ),
+    _Detector(
+        "mac",
+        "digit",
+        r"(?i)(?<![\w-]|\b[0-9a-f]{2}:)[0-9a-f]{2}([:-])(?:[0-9a-f]{2}\1){4}[0-9a-f]{2}(?!\1?\w)",
+        lambda written: _compact(written).lower(),
     ),
+    _Detector(
+        "birth_date",
+        "digit",
+        r"(?i)\b(?:born(?: on)?|date of birth|dob|geboren am|née? le|nacid[ao] el):? \K"
+        r"(?:[0-9]{1,2}([./-])[0-9]{1,2}\1[12][0-9]{3}|[12][0-9]{3}-[0-9]{2}-[0-9]{2})\b",
+        _birth_date,
+    ),
+    _Detector("address", "digit", rf"\b(?:{'|'.join(_ADDRESSES)})\b", str.lower),
     _Detector(
         "iban", "digit", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b", _iban
     ),
@@ -106,20 +180,29 @@ _DETECTORS = (
         r"(?<!\w)(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![\w-])",
         _phone,
     ),
+    _Detector(
+        "phone",
+        "digit",
+        r"(?i)\b(?:t[eé]l|telefon|teléfono|t[eé]l[eé]phone|phone|mobile|fax)\.?:? \K"
+        r"\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]){5,9}(?!\d)",
+        _phone,
+    ),
 )
 _PATTERNS = [regex.compile(detector.pattern) for detector in _DETECTORS]
 
-_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
 _CAPITALISED = regex.compile(r"\p{Lu}\p{Ll}++")
 _NAME_OR_CAPITALS = regex.compile(rf"\b(?:{_NAME}|\p{{Lu}}{{2,}}+)\b")
 _FOLLOWING_NAMES = regex.compile(rf"(?:\.? (?:\p{{Lu}}\. )?({_NAME})\b)(?: ({_NAME})\b)?")
 _NAME_OPENERS = frozenset([*TITLES, *map(str.capitalize, GENDER_OF_NAME)])
+_INTRODUCED = regex.compile(rf"\b(?i:{'|'.join(INTRODUCTIONS)}) ({_NAME})\b(?: ({_NAME})\b)?")
 
 
 def find_mentions(text: str) -> list[Mention]:
     """All mentions in order. Of overlapping ones, that which starts first is kept."""
+    patterned = list(_patterned(text))
+    emails = [mention.value for mention in patterned if mention.kind == "email"]
     kept: list[Mention] = []
-    for mention in sorted([*_patterned(text), *_people(text)], key=lambda found: found.start):
+    for mention in sorted([*patterned, *_people(text, emails)], key=lambda found: found.start):
         if not kept or mention.start >= kept[-1].end:
             kept.append(mention)
     return kept
@@ -133,26 +216,42 @@ def _patterned(text: str) -> Iterator[Mention]:
                 yield Mention(*match.span(), detector.kind, value)
 
 
-def _people(text: str) -> Iterator[Mention]:
-    """A title or a known given name introduces a name, whose parts then count wherever they stand.
+def _people(text: str, emails: Sequence[str]) -> Iterator[Mention]:
+    """Once a text has made a name known, its parts count wherever they stand.
 
     So the "Lopez" of "Maria Lopez" is also found alone, before or after, and in capitals.
     """
+    kinds: dict[str, str] = {}
+    for name in (*_opened_names(text), *_introduced_names(text), *_mailbox_names(text, emails)):
+        parts = [part.lower() for part in name if part and part not in TITLES]
+        for part in parts:
+            gender = GENDER_OF_NAME.get(part) or (part != parts[-1] and TITLES.get(name[0]))
+            kinds.setdefault(part, f"{gender}_name" if gender else SURNAME)
+    for word in _NAME_OR_CAPITALS.finditer(text) if kinds else ():
+        if kind := kinds.get(word[0].lower()):
+            yield Mention(*word.span(), kind, word[0].lower())
+
+
+def _opened_names(text: str) -> Iterator[tuple]:
+    """The names that begin with a title or a known given name."""
     if _NAME_OPENERS.isdisjoint(_CAPITALISED.findall(text)):
         return
-    words = list(_NAME_OR_CAPITALS.finditer(text))
-    kinds: dict[str, str] = {}
-    for word in words:
+    for word in _NAME_OR_CAPITALS.finditer(text):
         following = _FOLLOWING_NAMES.match(text, word.end()) if word[0] in _NAME_OPENERS else None
         if following and (word[0] in TITLES or not following[0].startswith(".")):
-            parts = [
-                part.lower()
-                for part in (word[0], *following.groups())
-                if part and part not in TITLES
-            ]
-            for part in parts:
-                gender = GENDER_OF_NAME.get(part) or (part != parts[-1] and TITLES.get(word[0]))
-                kinds.setdefault(part, f"{gender}_name" if gender else SURNAME)
-    for word in words:
-        if kind := kinds.get(word[0].lower()):
-            yield Mention(*word.span(), kind, word[0].lower())
+            yield word[0], *following.groups()
+
+
+def _introduced_names(text: str) -> list[tuple]:
+    """The names that follow a phrase such as "my name is"."""
+    lowered = text.lower()
+    return _INTRODUCED.findall(text) if any(phrase in lowered for phrase in INTRODUCTIONS) else []
+
+
+def _mailbox_names(text: str, emails: Sequence[str]) -> Iterator[tuple]:
+    """The pairs of capitalised words that one of the text's e-mail addresses spells out."""
+    mailboxes = {tuple(regex.findall(r"\p{L}+", email.partition("@")[0])) for email in emails}
+    for first, second in pairwise(_NAME_OR_CAPITALS.finditer(text) if mailboxes else ()):
+        left, right = _compact(first[0]).lower(), _compact(second[0]).lower()
+        if text[first.end() : second.start()] == " " and {(left, right), (right, left)} & mailboxes:
+            yield first[0], second[0]

@@ -1,4 +1,4 @@
-"""What the detector knows about personal names, and what new ones are made of."""
+"""What the detector knows about names of people and streets, and what new ones are made of."""
 
 from typing import NamedTuple
 
@@ -68,6 +68,18 @@ TITLES = {
     "Κύριος": MALE, "Κυρία": FEMALE,
 }
 
+# Phrases by which people introduce themselves, in lower case.
+INTRODUCTIONS = (
+    "my name is", "mein name ist", "ich heiße", "je m'appelle", "je m’appelle", "me llamo",
+    "mi nombre es", "меня зовут", "με λένε",
+)
+
+# Words for a street: after its name, joined to it and before it. Particles link them to the name.
+STREET_AFTER = ("avenue", "boulevard", "drive", "lane", "road", "street", "terrace")
+STREET_JOINED = ("allee", "gasse", "platz", "strasse", "straße", "weg")
+STREET_BEFORE = ("avenida", "avenue", "boulevard", "calle", "chemin", "paseo", "plaza", "rue")
+STREET_PARTICLES = ("de", "del", "des", "du", "la", "las", "los")
+
 GENDER_OF_NAME = {
     name: gender
     for script in SCRIPTS.values()

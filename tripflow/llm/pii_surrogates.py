@@ -3,18 +3,35 @@
 import hmac
 import ipaddress
 import random
+import re
 import string
 import unicodedata
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
-
-from tripflow.llm.pii_detection import SURNAME, iban_remainder, luhn_sum
-from tripflow.llm.pii_names import GENDER_OF_NAME, SCRIPTS, Script
+from itertools import cycle, islice
+
+from tripflow.llm.pii_detection import SURNAME, date_fields, iban_remainder, luhn_sum
+from tripflow.llm.pii_names import (
+    GENDER_OF_NAME,
+    SCRIPTS,
+    STREET_AFTER,
+    STREET_BEFORE,
+    STREET_JOINED,
+    STREET_PARTICLES,
+    Script,
+)
 
 # After this many collisions a surrogate grows by a character, so a crowded format never runs out.
 ATTEMPTS_PER_LENGTH = 4
 
-_NUMBERS = ("card", "iban", "phone", "ssn")
+# A birth date stays within a band of this many years, so that the text's ages remain plausible.
+BIRTH_BAND_YEARS = 5
+
+_NUMBERS = ("card", "iban", "mac", "phone", "ssn")
+_STREET_WORDS = frozenset([*STREET_AFTER, *STREET_BEFORE, *STREET_PARTICLES])
+_NUMBER_OR_WORD = re.compile(r"[0-9]+|[^\W\d]+")
 
 
 @dataclass(frozen=True)
@@ -29,6 +46,8 @@ class Surrogates:
 
     def draw(self, kind: str, value: str, attempt: int = 0) -> str:
         """A value of the same kind, gender, script and format, with valid check digits."""
+        if kind == "birth_date":
+            return self._next_birth_date(value)
         if is_exchanged(kind, value):
             return self._next_given_name[value]
         chance = random.Random(self.entity_id(f"{kind}\0{attempt}", value))
@@ -48,6 +67,10 @@ class Surrogates:
                 return first + _same_shape(value[1:] + "0" * extra, chance)
             case "ip":
                 return _ip_address(value, chance, keep_widths=not extra)
+            case "mac":
+                return chance.randbytes(6).hex()
+            case "address":
+                return _NUMBER_OR_WORD.sub(lambda part: _street_part(part[0], extra, chance), value)
             case "secret":
                 return _same_shape(value + "0" * extra, chance, set(value) <= set(string.hexdigits))
         return _invented_name(kind, value, extra, chance)
@@ -63,22 +86,50 @@ class Surrogates:
         following = {}
         for script in SCRIPTS.values():
             for names in script.given_names.values():
-                ring = sorted(names.split(), key=lambda name: self.entity_id("ring", name))
-                following.update(zip(ring, ring[1:] + ring[:1]))
+                following.update(self._ring(names.split()))
         return following
 
+    def _next_birth_date(self, value: str) -> str:
+        """Birth dates move one place in a keyed ring of their band of years.
+
+        Days up to the 12th have a ring of their own, since they may have been written month first.
+        """
+        if value not in self._date_rings:
+            born = date.fromisoformat(value)
+            first = born.year - born.year % BIRTH_BAND_YEARS
+            bounds = (date(year, 1, 1).toordinal() for year in (first, first + BIRTH_BAND_YEARS))
+            days = map(date.fromordinal, range(*bounds))
+            alike = (day.isoformat() for day in days if (day.day > 12) == (born.day > 12))
+            self._date_rings.update(self._ring(alike))
+        return self._date_rings[value]
+
+    @cached_property
+    def _date_rings(self) -> dict[str, str]:
+        return {}
+
+    def _ring(self, values: Iterable[str]) -> dict[str, str]:
+        ring = sorted(values, key=lambda value: self.entity_id("ring", value))
+        return dict(zip(ring, ring[1:] + ring[:1]))
+
 
 def is_exchanged(kind: str, value: str) -> bool:
-    """Whether the entity is a known given name, whose surrogate is another and cannot collide."""
-    return kind.endswith("_name") and value in GENDER_OF_NAME
+    """Whether the entity is one of so few values that they are permuted, and cannot collide."""
+    return kind == "birth_date" or (kind.endswith("_name") and value in GENDER_OF_NAME)
 
 
 def written_like(original: str, kind: str, surrogate: str) -> str:
     """The surrogate with the separators and capitals of one mention of its entity."""
     if kind == "secret":
         return surrogate
+    if kind == "birth_date":
+        born, fields = date.fromisoformat(surrogate), date_fields(original).items()
+        parts = (str(getattr(born, name)).zfill(len(part)) for name, part in fields)
+        return re.sub("[0-9]+", lambda _: next(parts), original)
+    if kind == "address":
+        words = zip(original.split(" "), surrogate.split(" "))
+        return " ".join(written_like(old, SURNAME, new) for old, new in words)
     if kind in _NUMBERS:
-        signs = iter(surrogate)
+        signs = iter(surrogate.upper() if original.isupper() else surrogate)
         laid_out = "".join(next(signs) if sign.isalnum() else sign for sign in original)
         return laid_out + "".join(signs)
     if original.isupper():
@@ -124,6 +175,18 @@ def _ip_address(value: str, chance: random.Random, keep_widths: bool) -> str:
     return ".".join(str(chance.choice(numbers)) for numbers in choices)
 
 
+def _street_part(part: str, extra: int, chance: random.Random) -> str:
+    """A house number or a pronounceable word of the same length. Words for a street stay."""
+    if part.isdigit():
+        return str(chance.randrange(10 ** (len(part) - 1), 10 ** (len(part) + extra)))
+    if part in _STREET_WORDS:
+        return part
+    script = _script(part[0]) or SCRIPTS["LATIN"]
+    ending = next((end for end in STREET_JOINED if part.endswith(end)), "")
+    sounds = islice(cycle([script.consonants, script.vowels]), len(part) - len(ending))
+    return "".join(map(chance.choice, sounds)) + ending
+
+
 def _invented_name(kind: str, value: str, extra: int, chance: random.Random) -> str:
     """A pronounceable name of about the same length, whose ending tells the same gender."""
     script = _script(value[0])
