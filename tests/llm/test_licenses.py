@@ -19,6 +19,8 @@ HELD_OUT = {
     "Our server is licensed under the GNU Affero General Public License.": "AGPL",
     "Redistribution and use in source and binary forms, with or without changes.": "BSD",
     "This file is subject to the terms of the Mozilla Public License.": "MPL",
+    "You may copy this manual under the terms of the GNU Free Documentation License.": "GFDL",
+    "The plug-in is licensed under the Eclipse Public License.": "EPL",
     "Photo by a friend, licensed under CC BY-SA 3.0.": "CC-BY-SA",
     "Figures are licensed under CC BY-NC 2.0.": "CC-BY-NC",
     "This essay is licensed under a Creative Commons Attribution 4.0 License.": "CC-BY",

@@ -69,6 +69,20 @@ TEMPLATES = {
         "You should have received a copy of the GNU Affero General Public License along with this "
         "program.",
     ),
+    "GFDL": (
+        "Licensed under the GNU Free Documentation License, version 1.3.",
+        "Released under the GNU FDL.",
+        "SPDX-License-Identifier: GFDL-1.3-or-later",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of "
+        "the GNU Free Documentation License",
+        "GNU Free Documentation License Version 1.3, 3 November 2008",
+    ),
+    "EPL": (
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the "
+        "Eclipse Public License",
+    ),
     "MPL": (
         "Licensed under the Mozilla Public License, version 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
@@ -125,7 +139,7 @@ GRANTS = (
     "SPDX-License-Identifier: {}",
 )
 OTHER_LICENSES = (
-    "Academic Free", "Artistic", "Boost Software", "Business Source", "Eclipse Public",
+    "Academic Free", "Artistic", "Boost Software", "Business Source", "Common Public",
     "European Union Public", "Open Database", "Open Font", "Open Government", "zlib",
 )
 
