@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import ExitStack
 from functools import partial, reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,10 +18,11 @@ from tripflow.operators.joins import lookup_join
 from tripflow.schemas import free_name
 from tripflow.scratch import stash, stashed
 
-MAX_ATTEMPTS = 64
+# Where the attempts of each pass begin. Few entities outlast the first, so they may draw several.
+PASS_STARTS = (0, 1, 4, 8, 16, 24, 32, 48, 64)
 
 _ENTITY = ["kind", "value"]
-_DRAWN = "entity_id string, surrogate string"
+_DRAWN = "entity_id string, draws array<struct<attempt: int, surrogate: string>>"
 _RESULT = "text string, entities array<struct<kind: string, start: int, end: int>>"
 
 
@@ -35,8 +37,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     exchanged among themselves. Places count code points in the new text.
 
     A text without a mention is unchanged, and a null text stays null. A text of any length is
-    read whole. Repeated rows are rewritten alike. Of entities that draw the same surrogate the
-    smallest keeps it. Ids, empty tables and other columns follow :mod:`tripflow.llm`.
+    read whole. Repeated rows are rewritten alike. Of entities that draw one surrogate in the same
+    attempt the smallest keeps it. Ids, empty tables and other columns follow :mod:`tripflow.llm`.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
@@ -66,10 +68,11 @@ def _settle(entities: DataFrame, surrogates: Surrogates, sensitive: ExitStack) -
     """
     pending = sensitive.enter_context(stashed(entities))
     taken, settled = pending.select("kind", F.col("value").alias("surrogate")), []
-    for attempt in range(MAX_ATTEMPTS):
-        drawn = annotate(pending, partial(_draw, surrogates, attempt), _DRAWN, *_ENTITY)
-        granted = sensitive.enter_context(stashed(_free_claims(drawn, taken)))
-        settled.append(granted.drop("surrogate").withColumn("attempt", F.lit(attempt)))
+    for begin, end in pairwise(PASS_STARTS):
+        drawn = annotate(pending, partial(_draw, surrogates, range(begin, end)), _DRAWN, *_ENTITY)
+        claims = _free_claims(drawn.select(*_ENTITY, "entity_id", F.inline("draws")), taken)
+        granted = sensitive.enter_context(stashed(_earliest(claims) if begin else claims))
+        settled.append(granted.drop("surrogate"))
         taken = taken.unionByName(granted.select("kind", "surrogate"))
         pending = sensitive.enter_context(stashed(pending.join(granted, _ENTITY, "left_anti")))
         if pending.isEmpty():
@@ -78,11 +81,18 @@ def _settle(entities: DataFrame, surrogates: Surrogates, sensitive: ExitStack) -
 
 
 def _free_claims(drawn: DataFrame, taken: DataFrame) -> DataFrame:
-    """Each drawn surrogate that is not taken, with the smallest of the entities that drew it."""
-    claim, first = ["kind", "surrogate"], F.min(F.struct("value", "entity_id")).alias("first")
+    """Each drawn surrogate that is not taken, with the smallest entity that drew it soonest."""
+    claim = ["kind", "surrogate"]
+    first = F.min(F.struct("attempt", "value", "entity_id")).alias("first")
     return drawn.groupBy(claim).agg(first).join(taken, claim, "left_anti").select(*claim, "first.*")
 
 
+def _earliest(claims: DataFrame) -> DataFrame:
+    """Of the surrogates that an entity has won, that of its first attempt."""
+    first = F.min(F.struct("attempt", "surrogate", "entity_id")).alias("first")
+    return claims.groupBy(_ENTITY).agg(first).select(*_ENTITY, "first.*")
+
+
 def _entities(texts: pa.Array) -> Iterator[tuple]:
     """The entities of each text whose surrogates could collide."""
     for text in objects(texts):
@@ -91,10 +101,11 @@ def _entities(texts: pa.Array) -> Iterator[tuple]:
 
 
 def _draw(
-    surrogates: Surrogates, attempt: int, kinds: pa.Array, values: pa.Array
+    surrogates: Surrogates, attempts: range, kinds: pa.Array, values: pa.Array
 ) -> Iterator[tuple]:
     for kind, value in zip(objects(kinds), objects(values)):
-        yield surrogates.entity_id(kind, value).hex(), surrogates.draw(kind, value, attempt)
+        draws = [(attempt, surrogates.draw(kind, value, attempt)) for attempt in attempts]
+        yield surrogates.entity_id(kind, value).hex(), draws
 
 
 def _rewrite(surrogates: Surrogates, texts: pa.Array, redraws: pa.MapArray) -> Iterator[tuple]:
