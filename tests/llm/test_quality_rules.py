@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.compare import plan_of
 from tests.llm.corpora import by_id, documents, prose
 from tripflow.llm.quality_rules import QualityLimits, apply_quality_rules
@@ -51,6 +53,14 @@ def test_measures_equal_plain_counting(spark):
     assert by_id(result, *MEASURES) == list(map(plain_measures, texts))
 
 
+def test_different_windows_with_one_hash_are_no_repeats(spark):
+    window = [(F.col("id") + step).cast("string") for step in range(3)]
+    hashes = spark.range(300_000).select(F.shiftleft(F.xxhash64(*window), 32))
+    assert hashes.distinct().count() < 300_000
+    counting = " ".join(map(str, range(300_002)))
+    assert by_id(apply_quality_rules(documents(spark, [counting])), "n_repeat_words") == [0]
+
+
 def test_each_rule_catches_its_lines(spark):
     counts = by_id(apply_quality_rules(documents(spark, LINES)), "removed_lines")
     broken = [next((rule for rule, lines in own.asDict().items() if lines), None) for own in counts]

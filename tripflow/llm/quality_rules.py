@@ -166,25 +166,40 @@ def _word_measures(words: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the windows, each with its position as a fourth word, so that equal ones meet."""
-    entries = F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3),
-        lambda at: F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at.cast("string")),
-    )
-    twins = _bind(F.sort_array(entries), _with_equal_neighbour)
+    """Sort the windows, each tagged with its position, so that equal ones meet.
+
+    Numbers sort much faster than texts, so only windows that share a hash are compared as texts.
+    """
+
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], words[at + 2]), 32).bitwiseOR(at)
+
+    def spelled(at: Column) -> Column:
+        return F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at.cast("string"))
+
+    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    alike = _sharing_a_key(hashes, lambda entry: F.shiftright(entry, 32))
+    suspects = F.transform(alike, lambda entry: entry.bitwiseAND(2**32 - 1).cast("int"))
+    texts = F.transform(suspects, spelled)
+    twins = _sharing_a_key(texts, lambda entry: F.substring_index(entry, " ", 3))
     starts = F.transform(twins, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
     covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
     return F.size(F.array_distinct(covered))
 
 
-def _with_equal_neighbour(entries: Column) -> Column:
-    def twins(windows: Column) -> Column:
+def _sharing_a_key(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key`` occurs twice or more. It must be the leading part of an entry."""
+
+    def with_twin(ordered: Column, keys: Column) -> Column:
         def has_twin(_: Column, at: Column) -> Column:
-            return (windows[at] == F.get(windows, at - 1)) | (windows[at] == F.get(windows, at + 1))
+            return (keys[at] == F.get(keys, at - 1)) | (keys[at] == F.get(keys, at + 1))
 
-        return F.filter(entries, has_twin)
+        return F.filter(ordered, has_twin)
 
-    return _bind(F.transform(entries, lambda entry: F.substring_index(entry, " ", 3)), twins)
+    return _bind(
+        F.sort_array(entries),
+        lambda ordered: _bind(F.transform(ordered, key), lambda keys: with_twin(ordered, keys)),
+    )
 
 
 def _symbols(text: Column) -> Column:
