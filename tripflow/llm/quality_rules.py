@@ -3,8 +3,10 @@
 Everything here is a built-in Spark expression on one row, so there is no shuffle and no Python.
 """
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +14,13 @@ from pyspark.sql import functions as F
 from tripflow.llm.corpus import named
 from tripflow.schemas import free_name
 
-WORD = r"[^\x20\x09-\x0D]+"
-SYMBOLS = r"[#*$%&|<>]"
+# In Spark's patterns only ASCII counts as white space.
+WORD = r"\S+"
+SYMBOLS = "#*$%&|<>"
 
 # What ends a sentence, and what stands between the entries of a menu or a breadcrumb trail.
 SENTENCE_END = r"""[.!?…](?:["'”’»)\]]*)(?:\s|$)|[。！？]"""
-MENU_SEPARATOR = r" [|·•»›>/] "
+MENU_SEPARATORS = "|·•»›>/"
 
 # One word five times in a row.
 STUTTER = r" (\S++)(?: \1){4}(?!\S)"
@@ -68,10 +71,12 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
     tables and other columns follow the rules of :mod:`tripflow.llm`.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    measured = F.struct(
-        _bind(F.regexp_extract_all(text, F.lit(WORD), 0), _word_measures).alias("words"),
-        _bind(F.split(text, "\n"), lambda lines: _line_measures(lines, limits)).alias("lines"),
-    )
+
+    def with_lines(words: Column) -> Column:
+        lines = _line_measures(F.split(text, "\n"), words, limits)
+        return F.struct(words.alias("words"), lines.alias("lines"))
+
+    measured = _bind(_word_measures(text), with_lines)
     # Exploding one element keeps later filters from copying the whole expression.
     working = free_name(docs, "measures")
     rows = docs.withColumn(working, F.explode(F.array(measured)))
@@ -84,7 +89,7 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
     results = {
         "n_words": words.total,
         "word_chars": words.chars,
-        "n_symbols": _symbols(text),
+        "n_symbols": words.symbols,
         "n_dup_lines": lines.repeats,
         "n_repeat_words": words.repeated,
         "base_failed": base_failed,
@@ -96,32 +101,37 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
     return rows.withColumns(results).drop(working)
 
 
-def _broken_rule(line: Column, is_repeat: Column, limits: QualityLimits) -> Column:
-    """The first of ``RULES`` that a line breaks; null for a sound or a blank line."""
+def _broken_rule(line: Column, is_repeat: Column, words: Column, limits: QualityLimits) -> Column:
+    """The first of ``RULES`` that a line breaks; null for a sound or a blank line.
+
+    Patterns are slow, so each runs only if the document's ``words`` or a plain search leave doubt.
+    """
     size = F.length(line)
-    separators = F.regexp_count(line, F.lit(MENU_SEPARATOR))
-    is_menu = separators >= F.greatest(size / limits.max_menu_entry_chars - 1, F.lit(2))
+    separators = F.regexp_count(line, F.lit(f" [{MENU_SEPARATORS}] "))
+    is_menu = _holds_any(line, MENU_SEPARATORS) & (
+        separators >= F.greatest(size / limits.max_menu_entry_chars - 1, F.lit(2))
+    )
     is_entry = line.rlike(rf"(?i)^\W*+(?:{'|'.join(MENU_ENTRIES)})\W*$")
-    phrases = F.lit(list(NOTICE_PHRASES))
-    is_notice = _bind(F.lower(line), lambda text: F.exists(phrases, lambda x: text.contains(x)))
+    is_notice = _bind(F.lower(line), lambda text: _holds_any(text, NOTICE_PHRASES))
+    is_noisy = (words.symbols > 0) & (100 * _symbols(line) / size > limits.max_symbol_percent)
     return (
         F.when(~line.rlike(WORD), F.lit(None))
         .when(is_menu | is_entry, "navigation")
         .when(is_repeat | ((size <= limits.max_notice_chars) & is_notice), "boilerplate")
-        .when(100 * _symbols(line) / size > limits.max_symbol_percent, "symbols")
+        .when(is_noisy, "symbols")
         .when(line.contains("!!") & (F.regexp_count(line, F.lit("!!+")) > 1), "shouting")
-        .when(F.concat(F.lit(" "), line).rlike(STUTTER), "stutter")
-        .when(~line.rlike(SENTENCE_END), "punctuation")
+        .when(words.stutters & F.concat(F.lit(" "), line).rlike(STUTTER), "stutter")
+        .when(~line.endswith(".") & ~line.rlike(SENTENCE_END), "punctuation")
     )
 
 
-def _line_measures(lines: Column, limits: QualityLimits) -> Column:
+def _line_measures(lines: Column, words: Column, limits: QualityLimits) -> Column:
     numbered = F.transform(lines, lambda text, at: F.struct(text.alias("text"), at.alias("number")))
-    judged = _bind(F.sort_array(numbered), lambda by_text: _judge_lines(by_text, limits))
+    judged = _bind(F.sort_array(numbered), lambda by_text: _judge_lines(by_text, words, limits))
     return _bind(F.sort_array(judged), _line_totals)
 
 
-def _judge_lines(by_text: Column, limits: QualityLimits) -> Column:
+def _judge_lines(by_text: Column, words: Column, limits: QualityLimits) -> Column:
     """Give each line its broken rule. In the order of their texts, a repeat follows its twin."""
 
     def verdict(line: Column, at: Column) -> Column:
@@ -130,7 +140,7 @@ def _judge_lines(by_text: Column, limits: QualityLimits) -> Column:
             line.number.alias("number"),
             line.text.alias("text"),
             is_repeat.alias("is_repeat"),
-            _broken_rule(line.text, is_repeat, limits).alias("rule"),
+            _broken_rule(line.text, is_repeat, words, limits).alias("rule"),
         )
 
     return F.transform(by_text, verdict)
@@ -156,17 +166,31 @@ def _line_totals(judged: Column) -> Column:
     return F.struct(*named(totals))
 
 
-def _word_measures(words: Column) -> Column:
-    measures = {
-        "total": F.size(words),
-        "chars": F.length(F.array_join(words, "")),
-        "repeated": F.when(F.size(words) > 3, _repeated_words(words)).otherwise(0),
-    }
-    return F.struct(*(value.cast("bigint").alias(name) for name, value in measures.items()))
+def _word_measures(text: Column) -> Column:
+    def measures(words: Column, repeats: Column) -> Column:
+        def is_stutter(at: Column) -> Column:
+            return (words[at] == words[at + 1]) & words[at].eqNullSafe(F.get(words, at + 4))
 
+        covered = F.flatten(F.transform(repeats, lambda at: F.array(at, at + 1, at + 2)))
+        counts = {
+            "total": F.size(words),
+            "chars": F.length(F.concat_ws("", words)),
+            "symbols": _symbols(text),
+            "repeated": F.size(F.array_distinct(covered)),
+        }
+        return F.struct(
+            *(value.cast("bigint").alias(name) for name, value in counts.items()),
+            F.exists(repeats, is_stutter).alias("stutters"),
+        )
+
+    return _bind(
+        F.regexp_extract_all(text, F.lit(WORD), 0),
+        lambda words: _bind(_repeated_windows(words), lambda repeats: measures(words, repeats)),
+    )
 
-def _repeated_words(words: Column) -> Column:
-    """Sort the windows, each tagged with its position, so that equal ones meet.
+
+def _repeated_windows(words: Column) -> Column:
+    """Where the repeated windows start. Each is tagged with its position and sorted to its twins.
 
     Numbers sort much faster than texts, so only windows that share a hash are compared as texts.
     """
@@ -183,8 +207,7 @@ def _repeated_words(words: Column) -> Column:
     texts = F.transform(suspects, spelled)
     twins = _sharing_a_key(texts, lambda entry: F.substring_index(entry, " ", 3))
     starts = F.transform(twins, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
-    covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
-    return F.size(F.array_distinct(covered))
+    return F.when(F.size(words) > 3, starts).otherwise(F.array())
 
 
 def _sharing_a_key(entries: Column, key: Callable[[Column], Column]) -> Column:
@@ -203,7 +226,12 @@ def _sharing_a_key(entries: Column, key: Callable[[Column], Column]) -> Column:
 
 
 def _symbols(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint")
+    count = F.regexp_count(text, F.lit(f"[{SYMBOLS}]"))
+    return F.when(_holds_any(text, SYMBOLS), count).otherwise(0).cast("bigint")
+
+
+def _holds_any(text: Column, parts: Iterable[str]) -> Column:
+    return reduce(operator.or_, map(text.contains, parts))
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
