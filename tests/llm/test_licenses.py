@@ -49,6 +49,18 @@ def test_every_paragraph_is_reported_and_a_known_family_beats_unknown(spark):
     assert [finding[:2] for finding in findings] == [(0, "unknown"), (2, "GPL")]
 
 
+def test_a_grant_outranks_the_reservation_of_rights_before_it(spark):
+    text = "All rights reserved.\nDistributed under the BSD License."
+    found = by_id(scan_licenses(documents(spark, [text])), "license", "families")
+    assert found == [("BSD", ["BSD", "proprietary"])]
+
+
+def test_titles_that_differ_in_one_word_keep_their_families(spark):
+    shared = "GENERAL PUBLIC LICENSE\nVersion 2, June 1991"
+    titles = [f"GNU {shared}", f"GNU LIBRARY {shared}"]
+    assert by_id(scan_licenses(documents(spark, titles)), "license") == ["GPL", "LGPL"]
+
+
 def test_a_prediction_that_no_template_confirms_names_no_family(spark):
     docs = documents(spark, ["Permission is hereby granted, free of charge, to any person."])
     assert by_id(scan_licenses(docs, min_similarity=0.2), "license") == ["MIT"]

@@ -2,6 +2,7 @@
 
 UNKNOWN = "unknown"
 NONE = "none"
+PROPRIETARY = "proprietary"
 
 # For each licence family, its customary notices and characteristic sentences of its text.
 TEMPLATES = {
@@ -43,6 +44,7 @@ TEMPLATES = {
     "GPL": (
         "Licensed under the GNU General Public License, version 3.",
         "Released under the GNU GPL.",
+        "GNU General Public License Version 2, June 1991",
         "Licensed under the GPLv2.",
         "Licensed under the GPLv3.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
@@ -54,6 +56,7 @@ TEMPLATES = {
     "LGPL": (
         "Licensed under the GNU Lesser General Public License, version 3.",
         "Released under the GNU LGPL.",
+        "GNU Library General Public License Version 2, June 1991",
         "SPDX-License-Identifier: LGPL-2.1-or-later",
         "This library is free software; you can redistribute it and/or modify it under the terms "
         "of the GNU Lesser General Public License as published by the Free Software Foundation",
@@ -85,6 +88,7 @@ TEMPLATES = {
     ),
     "MPL": (
         "Licensed under the Mozilla Public License, version 2.0.",
+        "Mozilla Public License Version 1.1",
         "SPDX-License-Identifier: MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
@@ -118,7 +122,7 @@ TEMPLATES = {
         "To the extent possible under law, the author has waived all copyright and related or "
         "neighboring rights to this work.",
     ),
-    "proprietary": (
+    PROPRIETARY: (
         "All rights reserved.",
         "Proprietary and confidential.",
         "Unauthorized copying of this file, via any medium, is strictly prohibited.",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.corpus import valid_text
 from tripflow.llm.license_model import LicenseModel, default_model
-from tripflow.llm.license_texts import NONE, UNKNOWN
+from tripflow.llm.license_texts import NONE, PROPRIETARY, UNKNOWN
 from tripflow.llm.tasks import annotate, blocks, objects
 
 # A line up to this long that does not end a sentence is taken to be wrapped onto the next.
@@ -48,6 +48,7 @@ def scan_licenses(
     probability and a template reaches ``min_similarity``. It is ``unknown`` if it only resembles
     some licence wording that much, and otherwise no finding. ``license`` is the first confirmed
     family, since a licence's text goes on to name others; failing that ``unknown``, or ``none``.
+    ``proprietary`` yields to any other family, since many grants open with "All rights reserved".
 
     A null or empty text has no findings; a text of any length is read whole. Rows are scanned
     alone, so ids, repeated rows, empty tables and other columns follow :mod:`tripflow.llm`.
@@ -58,13 +59,17 @@ def scan_licenses(
         for rows in blocks(texts, _BLOCK_BYTES):
             block = objects(texts[rows])
             for found in _findings(block, shared.value, min_probability, min_similarity):
-                best = max(found, key=lambda finding: finding.family != UNKNOWN, default=None)
+                best = max(found, key=_precedence, default=None)
                 yield best.family if best else NONE, found
 
     scanned = annotate(docs, scan, f"license string, {_FINDINGS}", valid_text())
     return scanned.withColumn("families", F.sort_array(F.array_distinct("findings.family")))
 
 
+def _precedence(finding: Finding) -> tuple[bool, bool]:
+    return finding.family != UNKNOWN, finding.family != PROPRIETARY
+
+
 def _findings(
     texts: np.ndarray, model: LicenseModel, min_probability: float, min_similarity: float
 ) -> list[list[Finding]]:
