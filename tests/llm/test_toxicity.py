@@ -2,14 +2,15 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.builders import frame
-from tests.llm.corpora import by_id, documents, words
+from tests.llm.corpora import by_id, documents, edited, words
 from tests.llm.test_decontamination import plain_distances
-from tripflow.llm import levenshtein
+from tripflow.llm import levenshtein, toxicity_training
 from tripflow.llm.levenshtein import LexiconAutomaton, allowed_edits
 from tripflow.llm.toxicity import ToxicityModel, score_toxicity
 from tripflow.llm.toxicity_training import fit_toxicity
@@ -81,6 +82,38 @@ def test_unknown_insults_are_learned_but_not_the_words_of_a_much_copied_rant(spa
     assert [int(score >= 0.5) for score in scores[600:]] == [*kinds[600:], *[1] * 12, 0]
 
 
+def insulting_texts(rng, kinds):
+    """Made-up texts, of which the toxic ones hold two made-up insults."""
+    for toxic in kinds:
+        insults = [f"grob{word}" for word in words(rng, 2 * toxic)]
+        yield " ".join(rng.sample(words(rng, 60) + insults, 60 + len(insults)))
+
+
+def fitted(spark, texts, kinds):
+    return fit_toxicity(documents(spark, texts), frame(spark, enumerate(kinds), LABEL))
+
+
+@pytest.mark.parametrize("edits", [3, 150])
+def test_hundreds_of_exact_and_near_copies_of_a_long_rant_crowd_out_no_insult(spark, edits):
+    rng = random.Random(2)
+    kinds = [int(number % 6 == 0) for number in range(600)]
+    rant = ["idiot", *(f"{word}{rng.choice('bcdgh')}" for word in words(rng, 3000))]
+    copies = [" ".join(edited(rng, rant, count)) for count in (0, edits) for _ in range(200)]
+    model = fitted(spark, [*insulting_texts(rng, kinds), *copies], kinds + [1] * len(copies))
+    unseen = [*insulting_texts(rng, kinds[:120]), " ".join(rant[100:300])]
+    scores = by_id(score_toxicity(documents(spark, unseen), model), "score")
+    assert [int(score >= 0.5) for score in scores] == [*kinds[:120], 0]
+
+
+def test_executors_share_the_blame_as_one_process_does(spark, monkeypatch):
+    rows = [([0, 1], 1.0), ([0], 1.0), ([0, 2], 0.5), ([2], 0.5), ([], 1.0)]
+    held = spark.createDataFrame(rows, "terms array<int>, weight double")
+    docs = np.array([2.5, 2.0, 1.0, 4.0])
+    local = toxicity_training._share_blame(held, docs, 20)
+    monkeypatch.setattr(toxicity_training, "LOCAL_PAIRS", 0)
+    assert toxicity_training._share_blame(held, docs, 20) == pytest.approx(local)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0), (1, None), (9, 1)]])
 def test_without_examples_of_both_kinds_the_default_model_stays(spark, labels):
     assert (

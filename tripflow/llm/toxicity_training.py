@@ -1,7 +1,8 @@
 """Learning a toxicity model's lexicon and calibration from labelled documents."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.corpus import valid_text
 from tripflow.llm.levenshtein import ANY_ENDING
+from tripflow.llm.simhash import near_duplicate_groups
 from tripflow.llm.tasks import Batches, blocks, map_batches
 from tripflow.llm.toxicity import ToxicityModel, evidence_features, score_toxicity
 from tripflow.llm.units import Terms
@@ -21,7 +23,6 @@ from tripflow.schemas import ddl
 from tripflow.scratch import stashed
 
 MAX_TRAINING_DOCS = 50_000
-MAX_TERMS = 2_000
 MAX_HARMLESS_WORDS = 100_000
 
 # Words are also tried as stems of these lengths, which covers their inflections.
@@ -40,6 +41,9 @@ MIN_BLAME = 0.1
 # Every term is taken to have this many more uses: clean ones, unless it is a seed.
 PRIOR_USES = 2.0
 
+# With more pairs of a toxic document and a term than this, the executors share out the blame.
+LOCAL_PAIRS = 2**22
+
 _BLOCK_BYTES = 2**22
 _COUNTS = ("docs", "toxic_docs", "uses", "toxic_uses")
 
@@ -51,15 +55,16 @@ def fit_toxicity(
 
     At most ``max_training_docs`` labelled ids are used, chosen by a hash. Null labels and null
     ids are ignored, rival labels of one id count as toxic, and of several texts with one id the
-    greatest is used. Without examples of both kinds the default model is returned.
+    greatest is used. Equal texts with the same label count once, and near copies share the weight
+    of one document. Without examples of both kinds the default model is returned.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_docs)
     texts = lookup_join(docs.select("doc_id", valid_text().alias("text")), chosen, ["doc_id"])
     examples = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    with stashed(examples.drop("doc_id")) as sample:
-        sizes = dict(sample.groupBy("toxic").count().collect())
+    with _weighted(examples) as sample:
+        sizes = dict(sample.groupBy("toxic").agg(_total("weight")).collect())
         model = ToxicityModel()
         if len(sizes) < 2:
             return model
@@ -68,14 +73,31 @@ def fit_toxicity(
         return replace(model, coefficients=_calibrate(sample, model))
 
 
+@contextmanager
+def _weighted(examples: DataFrame) -> Iterator[DataFrame]:
+    """The distinct examples. The ``weight`` of near copies with one label adds up to one."""
+    with stashed(examples.groupBy("toxic", "text").agg(F.min("doc_id").alias("doc_id"))) as texts:
+        members = near_duplicate_groups(texts).join(texts.drop("text"), "doc_id")
+        group = ["component_id", "toxic"]
+        shares = members.groupBy(group).agg((1 / F.count("*")).alias("weight"))
+        with stashed(lookup_join(members, shares, group).select("doc_id", "weight")) as weights:
+            yield lookup_join(texts, weights, ["doc_id"], stored=True).drop("doc_id")
+
+
+def _total(name: str) -> Column:
+    """A sum of weights, rounded so that the order of adding does not decide a threshold."""
+    return F.round(F.sum(name), 8).alias(name)
+
+
 def _learn_terms(
-    sample: DataFrame, seeds: Mapping[str, float], toxic_docs: int, all_docs: int
+    sample: DataFrame, seeds: Mapping[str, float], toxic_docs: float, all_docs: float
 ) -> dict[str, float]:
     """The seeds and the terms to blame for toxic documents, weighted by their toxic share."""
     found = _candidates(sample, [*seeds], toxic_docs / all_docs)
     find_terms = partial(_terms_by_document, terms=[row.term for row in found])
-    held = map_batches(sample.where("toxic"), find_terms, "terms array<int>").toArrow()["terms"]
-    blame = _share_blame(held.combine_chunks(), np.array([row.docs for row in found]), all_docs)
+    toxic = map_batches(sample.where("toxic"), find_terms, "terms array<int>, weight double")
+    with stashed(toxic) as held:
+        blame = _share_blame(held, np.array([row.docs for row in found]), all_docs)
     guilty = {row.term for row, share in zip(found, blame) if share >= MIN_BLAME}
     kept = {*seeds, *guilty, *(stem for term in guilty for stem in _stems(term))}
     shares = {
@@ -86,12 +108,12 @@ def _learn_terms(
 
 
 def _candidates(sample: DataFrame, seeds: list[str], toxic_share: float) -> list[Row]:
-    """The counts of the seeds and of the best marks of toxic documents.
+    """The counts of the seeds and of all marks of toxic documents.
 
     A stem is left out if what it matches beyond a longer candidate is no mark.
     """
-    schema = ddl({"term": "string", **dict.fromkeys(_COUNTS, "bigint")})
-    counts = map_batches(sample, _term_counts, schema).groupBy("term").sum().toDF("term", *_COUNTS)
+    schema = ddl({"term": "string", **dict.fromkeys(_COUNTS, "double")})
+    counts = map_batches(sample, _term_counts, schema).groupBy("term").agg(*map(_total, _COUNTS))
     share, is_seed = F.col("toxic_uses") / F.col("uses"), F.col("term").isin(seeds)
     ratio = F.col("uses") * _divergence(share, toxic_share)
     is_mark = (
@@ -99,8 +121,7 @@ def _candidates(sample: DataFrame, seeds: list[str], toxic_share: float) -> list
         & (ratio >= MIN_LOG_LIKELIHOOD_RATIO)
         & (F.col("toxic_docs") >= MIN_TOXIC_DOCS)
     )
-    best = counts.where(is_seed | is_mark).orderBy(is_seed.desc(), ratio.desc(), "term")
-    found = {row.term: row for row in best.take(MAX_TERMS)}
+    found = {row.term: row for row in sorted(counts.where(is_seed | is_mark).collect())}
     weak_share = (toxic_share + MIN_TOXIC_SHARE) / 2
     too_short = {
         stem.term
@@ -123,21 +144,57 @@ def _divergence(share: Column, base: float) -> Column:
     return sum(F.coalesce(own * F.log(own / other), F.lit(0.0)) for own, other in sides)
 
 
-def _share_blame(held: pa.ListArray, docs: np.ndarray, all_docs: int) -> np.ndarray:
+def _share_blame(held: DataFrame, docs: np.ndarray, all_docs: float) -> np.ndarray:
     """Each term's chance to make a document toxic by itself, fitted as a noisy-or by EM.
 
     ``held`` lists the terms of each toxic document, and ``docs`` counts all documents of each
-    term. A word that only accompanies insults, as in many copies of one rant, gets no blame.
+    term. A word that only accompanies insults, as in many rewordings of one rant, gets no blame.
+    At first a document's blame is split evenly, since thousands of terms that all start out
+    likely would explain it many times over, and EM is slow to take that back.
     """
-    doc, term = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
-    weights, unexplained = np.full(len(docs), 0.5), 0.01
+    pairs = held.agg(F.sum(F.size("terms"))).first()[0] or 0
+    rows = held.toArrow() if pairs <= LOCAL_PAIRS else held
+    chances = _summed(rows, _even_blame, len(docs))[:-1] / (docs + PRIOR_USES)
+    unexplained = 0.01
     for _ in range(30):
-        spared = np.bincount(doc, np.log1p(-weights[term]), len(held)) + np.log1p(-unexplained)
-        blame = -1 / np.expm1(spared)
-        caused = weights * np.bincount(term, blame[doc], len(docs))
-        weights = caused / (docs + PRIOR_USES)
-        unexplained = (unexplained * blame.sum() + 1) / (all_docs + 2)
-    return weights
+        blame = _summed(rows, partial(_noisy_or_blame, chances, unexplained), len(docs))
+        chances = chances * blame[:-1] / (docs + PRIOR_USES)
+        unexplained = (unexplained * blame[-1] + 1) / (all_docs + 2)
+    return chances
+
+
+def _even_blame(held: pa.ListArray) -> np.ndarray:
+    return 1 / np.maximum(held.value_lengths().to_numpy(), 1)
+
+
+def _noisy_or_blame(chances: np.ndarray, unexplained: float, held: pa.ListArray) -> np.ndarray:
+    """One over each document's chance to be toxic."""
+    doc, term = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
+    spared = np.bincount(doc, np.log1p(-chances[term]), len(held)) + np.log1p(-unexplained)
+    return -1 / np.expm1(spared)
+
+
+def _summed(
+    held: DataFrame | pa.Table, blame_of: Callable[[pa.ListArray], np.ndarray], terms: int
+) -> np.ndarray:
+    """The weighted blame of the documents of each term, and in the last place that of all."""
+
+    def sums(batches: Batches) -> Iterator[dict]:
+        totals = np.zeros(terms + 1)
+        for batch in batches:
+            lists = batch["terms"]
+            blame = blame_of(lists) * batch["weight"].to_numpy()
+            amounts = np.repeat(blame, lists.value_lengths().to_numpy())
+            totals[:-1] += np.bincount(lists.flatten().to_numpy(), amounts, terms)
+            totals[-1] += blame.sum()
+        yield {"term": np.flatnonzero(totals), "blame": totals[totals != 0]}
+
+    if isinstance(held, DataFrame):
+        parts = map_batches(held, sums, "term bigint, blame double")
+        found = parts.groupBy("term").agg(F.sum("blame").alias("blame")).toArrow()
+    else:
+        found = pa.table(next(sums(iter(held.to_batches()))))
+    return np.bincount(found["term"].to_numpy(), found["blame"].to_numpy(), terms + 1)
 
 
 def _learn_harmless_words(clean: DataFrame, model: ToxicityModel) -> ToxicityModel:
@@ -156,14 +213,14 @@ def _learn_harmless_words(clean: DataFrame, model: ToxicityModel) -> ToxicityMod
 def _calibrate(sample: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
     """Logistic regression by damped Newton steps, drawn towards the model's own coefficients."""
     scored = score_toxicity(sample, model)
-    table = scored.select("toxic", F.lit(1.0), *evidence_features()).toArrow()
-    toxic, *columns = (column.to_numpy() for column in table.columns)
+    table = scored.select("toxic", "weight", F.lit(1.0), *evidence_features()).toArrow()
+    toxic, weight, *columns = (column.to_numpy() for column in table.columns)
     features, prior = np.column_stack(columns), np.array(model.coefficients)
     coefficients = prior.copy()
     for _ in range(100):
         chance = 1 / (1 + np.exp(-features @ coefficients))
-        gradient = features.T @ (chance - toxic) + coefficients - prior
-        curvature = (features.T * chance * (1 - chance)) @ features + np.eye(len(prior))
+        gradient = features.T @ (weight * (chance - toxic)) + coefficients - prior
+        curvature = (features.T * weight * chance * (1 - chance)) @ features + np.eye(len(prior))
         step = np.linalg.solve(curvature, gradient)
         coefficients -= step / (1 + np.abs(step).max())
     return tuple(coefficients.round(6).tolist())
@@ -173,22 +230,23 @@ def _term_counts(batches: Batches) -> Iterator[dict]:
     for batch in batches:
         for block in (batch[rows] for rows in blocks(batch["text"], _BLOCK_BYTES)):
             is_toxic = block["toxic"].to_numpy(zero_copy_only=False)
+            weight = block["weight"].to_numpy()
             for terms, doc, code, uses in _occurrences(block["text"]):
-                amounts = (None, is_toxic[doc], uses, uses * is_toxic[doc])
-                sums = (np.bincount(code, each, len(terms)).astype(np.int64) for each in amounts)
+                amounts = (1, is_toxic[doc], uses, uses * is_toxic[doc])
+                sums = (np.bincount(code, each * weight[doc], len(terms)) for each in amounts)
                 yield {"term": terms, **dict(zip(_COUNTS, sums))}
 
 
 def _terms_by_document(batches: Batches, terms: list[str]) -> Iterator[dict]:
     wanted = pa.array(terms, pa.string())
     for batch in batches:
-        for texts in (batch["text"][rows] for rows in blocks(batch["text"], _BLOCK_BYTES)):
-            held: list[list[int]] = [[] for _ in range(len(texts))]
-            for found, doc, code, _ in _occurrences(texts):
+        for block in (batch[rows] for rows in blocks(batch["text"], _BLOCK_BYTES)):
+            held: list[list[int]] = [[] for _ in range(len(block))]
+            for found, doc, code, _ in _occurrences(block["text"]):
                 number = pc.index_in(found, value_set=wanted).fill_null(-1).to_numpy()[code]
                 for row, term in zip(doc[number >= 0].tolist(), number[number >= 0].tolist()):
                     held[row].append(term)
-            yield {"terms": held}
+            yield {"terms": held, "weight": block["weight"]}
 
 
 def _occurrences(texts: pa.Array) -> Iterator[tuple]:
