@@ -55,6 +55,14 @@ def test_a_stem_matches_any_ending_even_when_states_are_forgotten(monkeypatch):
     assert matches == [[("grum*", 0)], [("grum*", 0)], [], []]
 
 
+def test_a_stem_of_five_letters_or_more_allows_one_edit():
+    automaton = LexiconAutomaton(["grumb*", "plon*"])
+    assert automaton.matches("grumbling") == [("grumb*", 0)]
+    for word in ("grombling", "grmbling", "gruumbling", "krumb"):
+        assert automaton.matches(word) == [("grumb*", 1)]
+    assert automaton.matches("krombling") == automaton.matches("planking") == []
+
+
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     scores = by_id(score_toxicity(documents(spark, ABUSE + HARMLESS)), "score")
     assert [text for text, score in zip(ABUSE + HARMLESS, scores) if score >= 0.5] == ABUSE

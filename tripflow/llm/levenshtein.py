@@ -13,10 +13,11 @@ MAX_STATES = 50_000
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms and stems have too many innocent neighbours to allow any edit."""
-    if len(term) <= 4 or term.endswith(ANY_ENDING):
+    """Short terms, be they words or stems, have too many innocent neighbours to allow any edit."""
+    letters = len(term.removesuffix(ANY_ENDING))
+    if letters <= 4:
         return 0
-    return 1 if len(term) <= 8 else 2
+    return 1 if letters <= 8 else 2
 
 
 @dataclass(eq=False, slots=True)

@@ -23,7 +23,6 @@ from tripflow.schemas import ddl
 from tripflow.scratch import stashed
 
 MAX_TRAINING_DOCS = 50_000
-MAX_HARMLESS_WORDS = 100_000
 
 # Words are also tried as stems of these lengths, which covers their inflections.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
@@ -201,8 +200,7 @@ def _learn_harmless_words(clean: DataFrame, model: ToxicityModel) -> ToxicityMod
     """Near misses that clean documents use, outside quotations, are words in their own right."""
     hits = score_toxicity(clean, model).select(F.inline("hits"))
     near = hits.where((F.col("edits") > 0) & ~F.array_contains("contexts", "quoted"))
-    usual = near.groupBy("word", "term").count().orderBy(F.desc("count"), "word")
-    found = usual.take(MAX_HARMLESS_WORDS)
+    found = near.select("word", "term").distinct().collect()
     return replace(
         model,
         harmless=model.harmless | {row.word for row in found},
