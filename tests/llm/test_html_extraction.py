@@ -101,6 +101,22 @@ def test_the_host_outvotes_a_page_whose_chatter_outweighs_its_story(spark):
     assert_rows(odd, [(9, "Short.", True), (10, "So much", False), (11, "Another", False)])
 
 
+def test_an_article_of_several_sections_stays_whole_where_most_pages_have_one(spark):
+    one, two = "<section><p>one one</p></section>", "<section><p>two two two</p></section>"
+    htmls = [
+        f"<div>{one}{two}</div>",
+        f"<div>{one}</div><div>{two}</div>",
+        f"<div><section>a</section><aside>more</aside>{two}</div><div><section>x</section></div>",
+        *[f"<div>{one}</div>"] * 9,
+    ]
+    rows = [(n, f"https://a.example/{n}", html) for n, html in enumerate(htmls)]
+    found = extract_main_text(frame(spark, rows, PAGE)).where("page_id < 3 AND by_consensus")
+    assert_rows(
+        found.select("page_id", "text"),
+        [(0, "one one two two two"), (1, "one one two two two"), (2, "a two two two x")],
+    )
+
+
 def test_nulls_repeats_and_clashing_columns(spark):
     rows = [(None, None, "<p>a"), (1, "no url", ""), *[(2, "http://a.example", None)] * 2]
     pages = frame(spark, rows, PAGE).selectExpr(

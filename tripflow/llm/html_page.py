@@ -130,14 +130,14 @@ class Page:
         return best if best.score > 0 else None
 
     def containers_at(self, path: str) -> list[Element]:
-        """The containers with this path. If no class tells them apart, only the best of them."""
+        """All containers with this path, in page order."""
         step = path.rpartition(">")[2]
         found: list[Element] = []
         for container in self.containers:
             is_nested = bool(found) and container.begin < found[-1].end
             if container.step == step and not is_nested and container.path == path:
                 found.append(container)
-        return found if "." in step else sorted(found, key=lambda container: -container.score)[:1]
+        return found
 
     def text_of(self, containers: Sequence[Element]) -> str:
         """The containers' text without clutter, with one space for all white space."""
