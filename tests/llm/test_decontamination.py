@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.builders import frame
 from tests.llm.corpora import by_id, documents, edited, words
+from tripflow.llm import decontamination
 from tripflow.llm.cgk import edit_distances
 from tripflow.llm.decontamination import BenchmarkIndex, find_leaks
 
@@ -85,3 +86,28 @@ def test_a_very_short_item_must_match_exactly():
     index = BenchmarkIndex(pa.table({"item_id": [1, 2], "text": ["solo", "one two"]}), 0.2, 0.98)
     found = index.search(pa.array(["solo", "one three two", "", "one two"]))
     assert found == [[(1, 0, 1, 0)], [], [], [(2, 0, 2, 0)]]
+
+
+def test_an_item_of_a_thousand_words_is_found_whole_beside_a_short_one():
+    rng = random.Random(3)
+    long, short = words(rng, 1000), words(rng, 20)
+    copies = [words(rng, 400) + edited(rng, long, 200) + words(rng, 400) for _ in range(10)]
+    texts = [[*short, *long, "and", *long], long[200:], long[:799], *copies]
+    table = pa.table({"item_id": [1, 2], "text": [" ".join(long), " ".join(short)]})
+    found = BenchmarkIndex(table, 0.2, 0.98).search(pa.array([" ".join(text) for text in texts]))
+    assert sorted(found[0]) == [(1, 20, 1020, 0), (1, 1021, 2021, 0), (2, 0, 20, 0)]
+    assert found[1:3] == [[(1, 0, 800, 200)], []]
+    for text, leaks in zip(copies, found[3:]):
+        edits = min(edit_distances(long, text, anchored=False))
+        assert min((x.item_id, x.edits) for x in leaks) == (1, edits)
+
+
+def test_items_that_walks_cannot_serve_are_compared_directly(monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_REPETITIONS", 0)
+    rng = random.Random(4)
+    item = words(rng, 40)
+    texts = [words(rng, 7 * edits) + edited(rng, item, edits) for edits in range(40)]
+    index = BenchmarkIndex(pa.table({"item_id": [1], "text": [" ".join(item)]}), 0.45, 0.98)
+    found = index.search(pa.array([" ".join(text) for text in texts]))
+    close = [min(plain_distances(item, text, anchored=False)) <= 18 for text in texts]
+    assert [*map(bool, found)] == close

@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +26,9 @@ INDEX_BYTES = 4 * 2**20
 # Items whose lengths lie within this factor share the size of their windows.
 SIZE_STEP = 1.25
 
+# Walks drift apart over many edits, so a longer item is hashed in segments of at most this size.
+SEGMENT_WORDS = 96
+
 CALIBRATION_PROBES = 512
 MAX_REPETITIONS = 1024
 
@@ -60,6 +63,10 @@ def find_leaks(
     hashed by CGK walks, repeated until ``target_recall`` of copies with that many random edits
     are found. Unchanged copies are always found, and every leak is verified by its exact distance.
 
+    Items may have any length. A long one is hashed in segments, of which a leak leaves at least one
+    within ``max_edit_share``, and is verified whole. Where ``MAX_REPETITIONS`` walks do not reach
+    the target, every window that could be a leak is verified without hashing.
+
     The benchmark is broadcast in parts of about ``index_bytes``, with one pass over the documents
     for each part.
 
@@ -119,8 +126,19 @@ class _Item:
             length = list(edit_distances(pattern[::-1], backwards, anchored=True)).index(edits) + 1
             yield end - length, end, edits
 
+
+@dataclass(frozen=True)
+class _Segment:
+    """Some words of the item numbered ``item``, and how far a leak can go on either side."""
+
+    item: int
+    words: np.ndarray
+    max_edits: int
+    before: int
+    after: int
+
     def edited(self, random: np.random.Generator) -> list[int]:
-        """The item after as many random edits as it allows, followed by unrelated words."""
+        """The segment after as many random edits as it allows, followed by unrelated words."""
         strangers = random.integers(1, 2**64, 2 * self.max_edits, np.uint64).tolist()
         words = self.words.tolist()
         for _ in range(self.max_edits):
@@ -131,21 +149,29 @@ class _Item:
 
 
 class _SizeClass:
-    """The hash tables for the items of about one length."""
+    """The hash tables for the segments of about one length."""
 
-    def __init__(self, items: Sequence[_Item], target_recall: float):
-        self.items = items
-        self.window = min(len(item.words) for item in items)
-        self.reach = max(len(item.words) + item.max_edits for item in items)
+    def __init__(self, segments: Sequence[_Segment], target_recall: float):
+        self.segments = segments
+        self.window = min(len(part.words) for part in segments)
+        self.reach = max(len(part.words) + part.max_edits for part in segments)
         # An edit breaks at most two pairs of neighbouring words.
-        self.intact_pairs = min(len(item.words) - 1 - 2 * item.max_edits for item in items)
+        self.intact_pairs = min(len(part.words) - 1 - 2 * part.max_edits for part in segments)
         self.hashes = self._calibrated(target_recall, np.random.default_rng(self.window))
-        keys = self.hashes.keys(np.array([item.words[: self.window] for item in items])).ravel()
-        order = np.argsort(keys)
-        self._keys, self._owners = keys[order], (order % len(items)).astype(np.int32)
+        if self.hashes is not None:
+            windows = np.array([part.words[: self.window] for part in segments])
+            keys = self.hashes.keys(windows).ravel()
+            order = np.argsort(keys)
+            self._keys, self._owners = keys[order], (order % len(segments)).astype(np.int32)
 
     def candidates(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> set[tuple]:
-        """The pairs of item number and start that share a key. Windows stop at ``ends``."""
+        """The pairs of segment number and start that share a key. Windows stop at ``ends``.
+
+        Without hashes all pairs qualify, and a start stands for the next ``reach`` of its text.
+        """
+        if self.hashes is None:
+            is_first = np.diff(starts // self.reach + ends, prepend=-1) != 0
+            return set(product(range(len(self.segments)), starts[is_first].tolist()))
         pairs: set[tuple] = set()
         at_once = max(_WALKS_AT_ONCE // self.hashes.repetitions, 1)
         for some in (slice(at, at + at_once) for at in range(0, len(starts), at_once)):
@@ -160,12 +186,12 @@ class _SizeClass:
             pairs.update(zip(owners.tolist(), found.tolist()))
         return pairs
 
-    def _calibrated(self, target_recall: float, random: np.random.Generator) -> WalkHashes:
-        """The fewest repetitions with which enough edited items share a key with their original."""
-        chosen = random.integers(len(self.items), size=CALIBRATION_PROBES)
-        probes = [self.items[number] for number in chosen]
-        originals = np.array([item.words[: self.window] for item in probes])
-        copies = np.array([item.edited(random)[: self.window] for item in probes], np.uint64)
+    def _calibrated(self, target_recall: float, random: np.random.Generator) -> WalkHashes | None:
+        """The fewest repetitions, if any, with which enough edited segments keep a key."""
+        chosen = random.integers(len(self.segments), size=CALIBRATION_PROBES)
+        probes = [self.segments[number] for number in chosen]
+        originals = np.array([part.words[: self.window] for part in probes])
+        copies = np.array([part.edited(random)[: self.window] for part in probes], np.uint64)
         repetitions = 64
         while repetitions <= MAX_REPETITIONS:
             hashes = WalkHashes.draw(self.window, repetitions, random)
@@ -173,10 +199,7 @@ class _SizeClass:
             if (enough := np.flatnonzero(found.mean(axis=1) >= target_recall)).size:
                 return hashes.first(enough[0] + 1)
             repetitions *= 2
-        raise ValueError(
-            f"{MAX_REPETITIONS} repetitions do not reach the target recall for items of "
-            f"{self.window} words; allow fewer edits"
-        )
+        return None
 
 
 class BenchmarkIndex:
@@ -188,12 +211,14 @@ class BenchmarkIndex:
         words = terms.symbols()
         self._is_known_pair = np.zeros(2**_PAIR_BITS, bool)
         self._is_known_pair[_pair_slots(words)] = True
+        self._items: list[_Item] = []
         by_size = defaultdict(list)
         for item_id, first, size in zip(items["item_id"].to_pylist(), terms.first, terms.sizes):
             if size:
-                max_edits = int(round(max_edit_share * size, 9))
-                item = _Item(item_id, words[first : first + size], max_edits)
-                by_size[int(np.log(size) / np.log(SIZE_STEP))].append(item)
+                item = _Item(item_id, words[first : first + size], _edits(size, max_edit_share))
+                for part in _segments(len(self._items), item, max_edit_share):
+                    by_size[int(np.log(len(part.words)) / np.log(SIZE_STEP))].append(part)
+                self._items.append(item)
         self._classes = [_SizeClass(members, target_recall) for members in by_size.values()]
 
     def search(self, texts: pa.Array) -> list[list[Leak]]:
@@ -205,23 +230,38 @@ class BenchmarkIndex:
         terms = Terms(texts)
         words, text_ends = terms.symbols(), terms.first + terms.sizes
         known_pairs = np.flatnonzero(self._is_known_pair[_pair_slots(words)])
-        leaks: list[list[Leak]] = [[] for _ in terms.sizes]
+        around = defaultdict(list)
         for group in self._classes:
             starts = _dense_starts(known_pairs, group.intact_pairs, group.reach - 1, len(words))
-            pairs = sorted(group.candidates(words, starts, text_ends[terms.text_of(starts)]))
-            by_item_and_text = groupby(pairs, lambda pair: (pair[0], terms.text_of(pair[1])))
-            for (number, text), near in by_item_and_text:
-                item, origin = group.items[number], int(terms.first[text])
-                around = [(start - group.reach, start + 2 * group.reach) for _, start in near]
-                for begin, end in merged(around):
-                    begin, end = max(begin, origin), min(end, text_ends[text])
-                    leaks[text] += [
-                        Leak(item.item_id, begin - origin + first, begin - origin + after, edits)
-                        for first, after, edits in item.occurrences(words[begin:end].tolist())
-                    ]
+            for number, start in group.candidates(words, starts, text_ends[terms.text_of(starts)]):
+                part = group.segments[number]
+                span = (start - group.reach - part.before, start + 2 * group.reach + part.after)
+                around[part.item, terms.text_of(start)].append(span)
+        leaks: list[list[Leak]] = [[] for _ in terms.sizes]
+        for (number, text), spans in sorted(around.items()):
+            item, origin = self._items[number], int(terms.first[text])
+            for begin, end in merged(sorted(spans)):
+                begin, end = max(begin, origin), min(end, text_ends[text])
+                leaks[text] += [
+                    Leak(item.item_id, begin - origin + first, begin - origin + after, edits)
+                    for first, after, edits in item.occurrences(words[begin:end].tolist())
+                ]
         return leaks
 
 
+def _edits(size: int, share: float) -> int:
+    return int(round(share * size, 9))
+
+
+def _segments(number: int, item: _Item, max_edit_share: float) -> Iterator[_Segment]:
+    """The whole item in as few pieces of about equal length as ``SEGMENT_WORDS`` allows."""
+    size = len(item.words)
+    count = -(-size // SEGMENT_WORDS)
+    for begin, end in pairwise(size * cut // count for cut in range(count + 1)):
+        margins = (rest and rest + item.max_edits for rest in (begin, size - end))
+        yield _Segment(number, item.words[begin:end], _edits(end - begin, max_edit_share), *margins)
+
+
 def _pair_slots(words: np.ndarray) -> np.ndarray:
     return (gram_hashes(words, 2) >> np.uint64(64 - _PAIR_BITS)).view(np.int64)
 
