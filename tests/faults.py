@@ -1,5 +1,6 @@
 """Making life hard for a job, and seeing what it left untouched."""
 
+import re
 import uuid
 from contextlib import contextmanager
 from itertools import count
@@ -47,3 +48,26 @@ def jobs_started_by(spark, action) -> int:
     scala_context = context._jsc.sc()
     scala_context.listenerBus().waitUntilEmpty()
     return len(scala_context.statusTracker().getJobIdsForTag(tag))
+
+
+def write_plans(spark, action, folder: str) -> list[str]:
+    """The physical plans with which a call writes to paths that match the pattern ``folder``."""
+    context, label = spark.sparkContext, uuid.uuid4().hex
+    context.setJobDescription(label)
+    try:
+        action()
+    finally:
+        context.setJobDescription(None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    runs = store.executionsList().takeRight(100)
+    own = (run for run in map(runs.apply, range(runs.size())) if run.description() == label)
+    target = rf"InsertIntoHadoopFsRelationCommand\s+Input.*\s+Arguments: [^,]*{folder}"
+    plans = [plan for run in own if re.search(target, plan := run.physicalPlanDescription())]
+    assert plans, f"nothing was written to {folder}"
+    return plans
+
+
+def sorts_to_write(spark, action, folder: str) -> bool:
+    """Whether any of the :func:`write_plans` sorts, and so holds all rows of a task at once."""
+    return any(re.search(r"\) Sort\b", plan) for plan in write_plans(spark, action, folder))

@@ -1,5 +1,6 @@
 """Rewriting a trip table by pickup time."""
 
+import re
 from datetime import date
 from itertools import pairwise
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import trip, trips_frame
 from tests.compare import assert_rows, plan_of, rows_of
+from tests.faults import write_plans
 from tripflow.errors import VerificationError
 from tripflow.plans import compaction
 from tripflow.schemas import MONTH, PICKUP
@@ -54,3 +56,10 @@ def test_the_old_table_stays_if_the_new_one_lost_a_row(table, monkeypatch):
     with pytest.raises(VerificationError):
         compaction.compact(table)
     assert table.folders() == folders
+
+
+def test_whole_trips_are_shuffled_once(spark, table, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    (plan,) = write_plans(spark, lambda: compaction.compact(table, 10), "/trips/")
+    assert len(re.findall(r"\) Exchange\b", plan)) == 1

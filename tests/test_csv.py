@@ -1,6 +1,7 @@
 """Reading, writing and loading CSV files. The damaged lines are made up for the tests."""
 
 import gzip
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from tripflow.errors import SchemaError, VerificationError
 from tripflow.operators import csv_lines
 from tripflow.plans import bronze, database, silver
 from tripflow.queries.ingestion import csv_scan_inferred
-from tripflow.schemas import CSV_LINE, PICKUP, ZONE
+from tripflow.schemas import CSV_LINE, PICKUP, TRIP, ZONE
 from tripflow.sources import csv_files, jdbc
 from tripflow.sources.inputs import read_input
 
@@ -205,3 +206,23 @@ def test_a_load_starts_over_if_a_task_inserted_twice(spark, monkeypatch):
         jdbc.replace_table(rows, target, "ids", attempts=1)
     assert jdbc.replace_table(rows, target, "ids") == 2
     assert_rows(jdbc.read_table(spark, target, "ids", {"id": "bigint"}), rows)
+
+
+def test_quoted_trips_are_parsed_by_methods_that_the_jvm_compiles(spark, folder, configure, capsys):
+    configure("spark.sql.adaptive.enabled", "false")
+    types = {"row_seq": "bigint", **TRIP, "pickup_place": "string"}
+    (folder / "trips_2021-01.csv").write_text(",".join(types) + "\n")
+    text = csv_files.open_folder(spark, str(folder))
+    csv_lines.slimmed(csv_files.parse_unnumbered(text, types, quoting=True)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_a_shared_header_tops_every_piece(spark, folder, configure, compression):
+    configure("spark.tripflow.rowsPerTask", "2")
+    lines = lines_frame(spark, {"a.csv": [HEADER, *"12345"], "b.csv": [HEADER, "6"]})
+    csv_files.write_files(lines.where("line_no > 1"), str(folder), compression, 2, header=HEADER)
+    headers = csv_files.open_folder(spark, str(folder)).headers
+    assert_rows(headers.select("header"), [(HEADER,)] * 4)
+    assert_rows(csv_files.read_lines(spark, str(folder)), lines)

@@ -17,6 +17,7 @@ from tripflow.functions.numeric import (
 from tripflow.functions.trips import is_complete, is_valid_trip, missing_columns, pickup_date
 from tripflow.operators.casting import without_nan
 from tripflow.operators.cleaning import TRIP_IDENTITY, count_copies
+from tripflow.operators.copies import merge_copies
 from tripflow.operators.months import months_of
 from tripflow.operators.rollups import LEAN_INPUTS, by_day
 from tripflow.schemas import DATE, MONTH, PICKUP, TRIP
@@ -84,27 +85,24 @@ def sent_in_several_months(trips: DataFrame) -> DataFrame:
     """
     months = months_of(trips)
     labels, place = F.lit(months).cast("array<string>"), F.col("place")
-    bits = (
-        f"bit_count(bit_or(if(place DIV 64 = {word}, shiftleft(1L, place % 64), 0L)))"
+    bits = {
+        f"months_{word}": F.expr(f"if(place DIV 64 = {word}, shiftleft(1L, place % 64), 0L)")
         for word in range(len(months) // 64 + 1)
-    )
-    return (
+    }
+    single = (
         without_nan(trips)
         .withColumn("place", (F.array_position(labels, F.col(MONTH)) - 1).cast("int"))
-        .groupBy(*TRIP_IDENTITY)
-        .agg(
-            F.min("row_seq").alias("first_seq"),
-            F.get(labels, F.min(place)).alias("first_month"),
-            F.get(labels, F.max(place)).alias("last_month"),
-            F.expr(" + ".join(bits)).cast("bigint").alias("month_count"),
-            F.count("*").alias("copies"),
-        )
-        .where(F.col("month_count") > 1)
+        .withColumns({"last_place": place, "copies": F.lit(1), **bits})
+    )
+    merges = {"row_seq": F.min, "place": F.min, "last_place": F.max, "copies": count_total}
+    return (
+        merge_copies(single, TRIP_IDENTITY, merges | dict.fromkeys(bits, F.bit_or))
+        .where(place < F.col("last_place"))
         .select(
-            "first_seq",
-            "first_month",
-            "last_month",
-            "month_count",
+            F.col("row_seq").alias("first_seq"),
+            F.get(labels, place).alias("first_month"),
+            F.get(labels, "last_place").alias("last_month"),
+            reduce(operator.add, map(F.bit_count, bits)).cast("bigint").alias("month_count"),
             "copies",
             PICKUP,
             "total_amount",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.numeric import count_total, is_positive
 from tripflow.functions.trips import is_valid_trip, trip_fingerprint, trip_minutes
 from tripflow.operators.casting import without_nan
+from tripflow.operators.copies import merge_copies
 from tripflow.operators.joins import lookup_join
 from tripflow.schemas import MONTH, PICKUP, TRIP
 from tripflow.scratch import checkpoint, stash
@@ -40,12 +41,12 @@ def with_duration(trips: DataFrame) -> DataFrame:
 def count_copies(trips: DataFrame, within: Sequence[str] = (MONTH,)) -> DataFrame:
     """One row per distinct trip and ``within`` group, with its number of ``copies``.
 
-    Nulls are equal and NaN is null. If trips have a ``row_seq``, the lowest is kept. This is an
-    aggregation rather than a window, so copies collapse before they are shuffled.
+    Nulls are equal and NaN is null. If trips have a ``row_seq``, the lowest is kept. A task
+    holds a bounded number of trips, and a much-copied trip collapses before it is shuffled.
     """
-    first = [F.min("row_seq").alias("row_seq")] if "row_seq" in trips.columns else []
-    groups = without_nan(trips).groupBy(*TRIP_IDENTITY, *within)
-    return groups.agg(F.count("*").alias("copies"), *first)
+    first = {"row_seq": F.min} if "row_seq" in trips.columns else {}
+    single = without_nan(trips).withColumn("copies", F.lit(1))
+    return merge_copies(single, [*TRIP_IDENTITY, *within], {"copies": count_total, **first})
 
 
 def drop_repeats(trips: DataFrame, within: Sequence[str] = (MONTH,)) -> DataFrame:

@@ -5,24 +5,24 @@ Trips are delivered by the month of their file, and any file may hold trips of a
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tripflow.errors import VerificationError
 from tripflow.functions.dates import month_label
-from tripflow.functions.numeric import amount_total
+from tripflow.functions.numeric import amount_total, count_total
 from tripflow.functions.trips import pickup_date
 from tripflow.operators.casting import require_columns
-from tripflow.operators.joins import shuffle_partitions
+from tripflow.operators.joins import lookup_join, shuffle_partitions
 from tripflow.operators.ordering import SLICE, running_totals
 from tripflow.schemas import MONTH, PICKUP, quoted
-from tripflow.scratch import stash, temporary_stashes
+from tripflow.scratch import checkpoint, stash, temporary_stashes
 from tripflow.sources.tables import Table
 
 FILE_ROWS = 1_000_000
 PICKUP_MONTH = "pickup_month"
 
-_ROW = [MONTH, "row_seq"]
+_ORDER = [PICKUP, MONTH, "row_seq"]
 
 
 @temporary_stashes()
@@ -33,15 +33,9 @@ def compact(table: Table, rows_per_file: int = FILE_ROWS) -> DataFrame:
     one is found to hold the same rows. Returns the new table.
     """
     old = table.read().drop(PICKUP_MONTH)
-    require_columns(old, [*_ROW, PICKUP], "the table to compact")
-    file_no = F.expr(f"(position - 1) DIV {rows_per_file}")
-    # Every file but a month's last is full, so the writer's limit cuts exactly between two files.
-    in_files = (
-        old.join(_positions(old), _ROW)
-        .repartition(shuffle_partitions(old), PICKUP_MONTH, file_no)
-        .sortWithinPartitions(PICKUP_MONTH, "position")
-        .select(*map(quoted, old.columns), PICKUP_MONTH)
-    )
+    require_columns(old, _ORDER, "the table to compact")
+    first_rows = _positions(old).where((F.col("position") - 1) % rows_per_file == 0)
+    in_files = _one_task_per_file(old, first_rows).sortWithinPartitions(PICKUP_MONTH, *_ORDER)
 
     def verify(stored: DataFrame) -> None:
         if _digest(stored.drop(PICKUP_MONTH)) != _digest(old):
@@ -80,12 +74,36 @@ def file_report(compacted: DataFrame) -> DataFrame:
 
 def _positions(trips: DataFrame) -> DataFrame:
     """Each row's place in its pickup month. Slices also divide the rows of one instant."""
-    order = [PICKUP, *_ROW]
-    keys = trips.select(*order, month_label(pickup_date()).alias(PICKUP_MONTH))
-    sliced = keys.repartitionByRange(shuffle_partitions(keys), *order)
+    keys = trips.select(*_ORDER, month_label(pickup_date()).alias(PICKUP_MONTH))
+    sliced = keys.repartitionByRange(shuffle_partitions(keys), *_ORDER)
     sliced = stash(sliced.withColumn(SLICE, F.spark_partition_id()))
-    numbered = running_totals(sliced, [PICKUP_MONTH], order, {"position": F.lit(1)})
-    return numbered.select(*_ROW, PICKUP_MONTH, "position")
+    numbered = running_totals(sliced, [PICKUP_MONTH], _ORDER, {"position": F.lit(1)})
+    return numbered.select(*_ORDER, PICKUP_MONTH, "position")
+
+
+def _one_task_per_file(trips: DataFrame, first_rows: DataFrame) -> DataFrame:
+    """Send each trip to the last file of its pickup month that starts at or before it.
+
+    A binary search among the files' ``first_rows`` finds it, so whole trips are shuffled once.
+    """
+    key, starts, place = F.struct(*_ORDER), F.col("_starts"), F.col("_place")
+    through = F.sum(F.size(starts)).over(Window.orderBy(PICKUP_MONTH))
+    months = checkpoint(
+        first_rows.groupBy(PICKUP_MONTH)
+        .agg(F.sort_array(F.collect_list(key)).alias("_starts"))
+        .withColumn("_files_before", through - F.size(starts))
+    )
+    file_count = months.agg(count_total(F.size(starts))).first()[0]
+    dated = trips.withColumn(PICKUP_MONTH, month_label(pickup_date()))
+    placed = lookup_join(dated, months, [PICKUP_MONTH], nulls_match=True, stored=True)
+    placed = placed.where(starts[0] <= key).withColumn("_place", F.lit(0))
+    for bit in reversed(range(file_count.bit_length())):
+        later = place + 2**bit
+        nearer = F.when(F.get(starts, later) <= key, later).otherwise(place)
+        placed = placed.withColumn("_place", nearer)
+    file_no = (F.col("_files_before") + place).cast("int").alias("_file_no")
+    numbered = placed.select(*map(quoted, dated.columns), file_no)
+    return numbered.repartitionById(max(file_count, 1), F.col("_file_no")).drop("_file_no")
 
 
 def _digest(rows: DataFrame) -> Row:
