@@ -65,3 +65,11 @@ def test_a_much_copied_trip_collapses_before_the_shuffle(spark, configure):
 )
 def test_trips_are_stored_by_month_without_a_sort(spark, odd_dir, name, folder):
     assert not sorts_to_write(spark, lambda: all_queries()[name](spark, odd_dir), folder)
+
+
+def test_silver_is_not_sorted_to_meet_its_few_refunds(spark, odd_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    query = all_queries()["refund_adjusted_revenue"]
+    result = query(spark, odd_dir)
+    assert "SortMergeJoin" not in plan_of(result)
+    assert_matches_sql(result, odd_dir, sql_of(query))

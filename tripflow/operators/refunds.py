@@ -51,7 +51,7 @@ def net_daily_revenue(trips: DataFrame) -> DataFrame:
     cancelled = match_refunds(trips).selectExpr("charge_seq AS row_seq", "refund_seq").dropna()
     silver = clean_trips(trips).select("row_seq", PICKUP, "total_amount")
     refunded, amount = F.col("refund_seq").isNotNull(), F.col("total_amount")
-    return by_day(silver.join(cancelled, "row_seq", "left")).agg(
+    return by_day(lookup_join(silver, cancelled, ["row_seq"], "left", stored=True)).agg(
         amount_total(amount).alias("silver_revenue"),
         F.count_if(refunded).alias("refunded_trips"),
         amount_total(F.when(refunded, amount)).alias("refunded_revenue"),
