@@ -5,6 +5,7 @@ from datetime import date
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import trip, trips_frame
@@ -63,3 +64,12 @@ def test_whole_trips_are_shuffled_once(spark, table, configure):
     configure("spark.sql.adaptive.enabled", "false")
     (plan,) = write_plans(spark, lambda: compaction.compact(table, 10), "/trips/")
     assert len(re.findall(r"\) Exchange\b", plan)) == 1
+
+
+def test_sorted_keys_are_numbered_without_another_shuffle(table, configure):
+    configure("spark.tripflow.rowsPerTask", "3")
+    numbered = compaction._positions(table.read())
+    assert not re.search(r"\) (Exchange|Sort)\b", plan_of(numbered))
+    in_order = Window.partitionBy("pickup_month").orderBy(PICKUP, MONTH, "row_seq")
+    assert numbered.count() == 57
+    assert_rows(numbered, numbered.withColumn("position", F.row_number().over(in_order)))

@@ -13,8 +13,8 @@ from tripflow.functions.dates import month_label
 from tripflow.functions.numeric import amount_total, count_total
 from tripflow.functions.trips import pickup_date
 from tripflow.operators.casting import require_columns
-from tripflow.operators.joins import lookup_join, shuffle_partitions
-from tripflow.operators.ordering import SLICE, running_totals
+from tripflow.operators.joins import lookup_join, rows_per_task, shuffle_partitions
+from tripflow.operators.ordering import SLICE
 from tripflow.schemas import MONTH, PICKUP, quoted
 from tripflow.scratch import checkpoint, stash, temporary_stashes
 from tripflow.sources.tables import Table
@@ -73,12 +73,20 @@ def file_report(compacted: DataFrame) -> DataFrame:
 
 
 def _positions(trips: DataFrame) -> DataFrame:
-    """Each row's place in its pickup month. Slices also divide the rows of one instant."""
-    keys = trips.select(*_ORDER, month_label(pickup_date()).alias(PICKUP_MONTH))
-    sliced = keys.repartitionByRange(shuffle_partitions(keys), *_ORDER)
-    sliced = stash(sliced.withColumn(SLICE, F.spark_partition_id()))
-    numbered = running_totals(sliced, [PICKUP_MONTH], _ORDER, {"position": F.lit(1)})
-    return numbered.select(*_ORDER, PICKUP_MONTH, "position")
+    """Each row's place in its pickup month. Slices also divide the rows of one instant.
+
+    The keys are shuffled once, into slices that sort in memory. A row's place follows from its
+    serial number in its slice and the sizes of the slices before it.
+    """
+    keys, serial = trips.select(*_ORDER), F.col("_serial")
+    slices = max(shuffle_partitions(keys), keys.count() // rows_per_task(keys))
+    in_order = keys.repartitionByRange(slices, *_ORDER).sortWithinPartitions(*_ORDER)
+    marks = {SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    sliced = stash(in_order.withColumns({PICKUP_MONTH: month_label(pickup_date()), **marks}))
+    through = F.sum(F.count("*")).over(Window.partitionBy(PICKUP_MONTH).orderBy(SLICE))
+    offsets = sliced.groupBy(PICKUP_MONTH, SLICE).agg((through - F.max(serial)).alias("_offset"))
+    numbered = lookup_join(sliced, offsets, [PICKUP_MONTH, SLICE], nulls_match=True)
+    return numbered.select(*_ORDER, PICKUP_MONTH, (serial + F.col("_offset")).alias("position"))
 
 
 def _one_task_per_file(trips: DataFrame, first_rows: DataFrame) -> DataFrame:
