@@ -226,3 +226,17 @@ def test_a_shared_header_tops_every_piece(spark, folder, configure, compression)
     headers = csv_files.open_folder(spark, str(folder)).headers
     assert_rows(headers.select("header"), [(HEADER,)] * 4)
     assert_rows(csv_files.read_lines(spark, str(folder)), lines)
+
+
+def test_parsed_lines_are_stored_without_their_paths(spark, folder):
+    for month in (1, 2):
+        (folder / f"trips_2021-0{month}.csv").write_text(f'"ID"\n"{month}"\n"x"\n')
+    text = csv_files.open_folder(spark, str(folder))
+    lines = csv_files.parse_files(text, {"id": "bigint"}, quoting=True).lines
+    assert "path" not in spark.read.parquet(*lines.inputFiles()).columns
+    expected = [
+        (f"trips_2021-0{month}.csv", *line)
+        for month in (1, 2)
+        for line in [(2, month, None), (3, None, "bad_value")]
+    ]
+    assert_rows(lines.select("file_name", "line_no", "id", "reason"), expected)

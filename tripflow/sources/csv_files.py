@@ -55,7 +55,7 @@ _QUOTING = {
 
 @dataclass(frozen=True)
 class CsvText:
-    """The ``lines`` of some files, and the ``header`` and ``file_size`` of each ``path``."""
+    """The ``lines`` of some files, and each ``path`` with its header, size and ``path_no``."""
 
     lines: DataFrame
     headers: DataFrame
@@ -133,7 +133,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     stored = stash(_in_read_order(_scan_text(spark, [folder])))
     marks = stored.groupBy("path").agg(_lost_byte_order_mark().alias("had_mark"))
-    lines = _number_lines(stored, checkpoint(_splits(stored).join(marks, "path")))
+    lines = _number_lines(stored, marks, "path")
     mark = F.when(F.col("had_mark") & (F.col("line_no") == 1), _BYTE_ORDER_MARK)
     return lines.withColumn("line_text", F.concat_ws("", mark, "line_text")).select(*CSV_LINE)
 
@@ -164,7 +164,7 @@ def parse_unnumbered(text: CsvText, types: Types = TRIP, quoting: bool = False)
     With ``quoting``, a field in double quotes may hold commas, doubled quotes and line breaks.
     """
     headers = text.headers.withColumn("header", _without_return("header"))
-    layouts = headers.select("path", *csv_lines.header_layout("header", types, quoting))
+    layouts = headers.select("path", "path_no", *csv_lines.header_layout("header", types, quoting))
     if quoting:
         lines = _scan_quoted(text.lines.sparkSession, layouts)
     else:
@@ -194,9 +194,9 @@ def parse_files(text: CsvText, types: Types = TRIP, quoting: bool = False) -> Pa
     """
     is_empty = F.col("line_text").eqNullSafe("")
     parsed = parse_unnumbered(text, types, quoting).withColumn("is_empty", is_empty)
-    parsed = stash(csv_lines.slimmed(parsed))
-    splits = checkpoint(_splits(parsed))
-    lines = _number_lines(parsed, splits)
+    # A path is often longer than a line, so the stored lines carry only its number.
+    parsed = stash(csv_lines.slimmed(parsed).drop("path"))
+    lines = _number_lines(parsed, text.headers.select("path_no", "path"), "path_no")
     is_data = (F.col("line_no") > 1) & ~F.col("is_empty")
     bad_line_no = F.when(is_data & F.col("reason").isNotNull(), F.col("line_no"))
     found = checkpoint(
@@ -299,7 +299,8 @@ def _first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     firsts = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(
         session._jsparkSession, per_task
     )
-    return checkpoint(DataFrame(firsts, session).hint("rebalance"))
+    numbered = DataFrame(firsts, session).withColumn("path_no", F.monotonically_increasing_id())
+    return checkpoint(numbered.hint("rebalance"))
 
 
 def _scan_quoted(spark: SparkSession, layouts: DataFrame) -> DataFrame:
@@ -332,16 +333,17 @@ def _lost_byte_order_mark() -> Column:
     return unread.isin(2, 3) & ~F.col("path").rlike(_COMPRESSED)
 
 
-def _splits(stored: DataFrame) -> DataFrame:
+def _splits(stored: DataFrame, paths: DataFrame, key: str) -> DataFrame:
     """Per split, its file and month, and what turns its read order into line numbers."""
-    sizes = stored.groupBy("path", "split_start").agg(
+    sizes = stored.groupBy(key, "split_start").agg(
         F.count("*").alias("lines"), F.min("read_order").alias("first_order")
     )
     earlier = Window.partitionBy("path").orderBy("split_start")
     lines_before = F.sum("lines").over(earlier) - F.col("lines")
     starts_later_piece = (_from_line() > 2) & (F.col("split_start") == 0)
-    return sizes.select(
-        "path",
+    return sizes.join(paths, key).select(
+        key,
+        *paths.drop(key, "path").columns,
         "split_start",
         _file_name().alias("file_name"),
         _month().alias(MONTH),
@@ -364,12 +366,13 @@ def _month() -> Column:
     return F.coalesce(_folder_value(MONTH), in_name, no_month)
 
 
-def _number_lines(stored: DataFrame, splits: DataFrame) -> DataFrame:
+def _number_lines(stored: DataFrame, paths: DataFrame, key: str) -> DataFrame:
+    """Lines with their file, month and number. ``key`` ties them to their row of ``paths``."""
     return (
-        lookup_join(stored, splits, ["path", "split_start"], stored=True)
+        lookup_join(stored, _splits(stored, paths, key), [key, "split_start"])
         .where(~F.col("read_order").eqNullSafe(F.col("copied_header")))
         .withColumn("line_no", F.col("read_order") + F.col("line_offset"))
-        .drop("path", "split_start", "read_order", "line_offset", "copied_header")
+        .drop(key, "split_start", "read_order", "line_offset", "copied_header")
     )
 
 
