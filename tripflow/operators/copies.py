@@ -5,15 +5,21 @@ saves no shuffle, and the table takes about ten times the stored size of the tas
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow import files
 from tripflow.operators.joins import rows_per_task
 
 # Of one task's rows, about this many are sampled. A key is hot if it makes up half as many.
 SAMPLE_ROWS_PER_TASK = 100
 
+# A distinct row is taken to need at least this many bytes in a file.
+MIN_STORED_BYTES = 8
+
 
 def merge_copies(
     rows: DataFrame, keys: Sequence[str], merges: Mapping[str, Callable[[str], Column]]
@@ -30,7 +36,7 @@ def merge_copies(
         return some.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
 
     rows, share = rows.select(*keys, *merges), rows_per_task(rows)
-    if rows.isStreaming or (count := rows.count()) <= share:
+    if rows.isStreaming or _is_in_small_files(rows, share) or (count := rows.count()) <= share:
         return merged(rows)
     key_hash = F.xxhash64(*keys)
     sizes = rows.sample(min(1.0, SAMPLE_ROWS_PER_TASK / share), seed=0).groupBy(key_hash).count()
@@ -39,3 +45,11 @@ def merge_copies(
         rows = rows.where(~is_hot).unionByName(merged(rows.where(is_hot)))
     tasks = max(-(-count // share), rows.sparkSession.sparkContext.defaultParallelism)
     return merged(rows.repartition(tasks, *keys))
+
+
+def _is_in_small_files(rows: DataFrame, share: int) -> bool:
+    """Whether the sizes of their files show the rows to fit one task, which spares a count."""
+    located = (files.locate(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
+    totals = accumulate(system.getFileStatus(path).getLen() for system, path in located)
+    fits = (total <= share * MIN_STORED_BYTES for total in totals)
+    return next(fits, False) and all(fits)
