@@ -36,6 +36,9 @@ LAYOUT = {
 MAX_OPEN_FILES = 32
 ROW_GROUP_BYTES = 32 * 2**20
 
+# The most stored bytes that a writing task scans, which bounds what it may have to sort.
+TASK_INPUT_BYTES = 32 * 2**20
+
 
 def read_or_empty(spark: SparkSession, path: str, types: Types) -> DataFrame:
     """A Parquet folder in declared column order; no rows if nothing was written there yet."""
@@ -49,12 +52,16 @@ def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
 
     Rows stream into one open file per partition. Left to itself, Spark would first sort all rows
     of a task, which takes about ten times their stored size in memory. Only a task that meets
-    ``MAX_OPEN_FILES`` partitions sorts the rest of its rows.
+    ``MAX_OPEN_FILES`` partitions sorts the rest of its rows. To keep those few, files are scanned
+    in splits of ``TASK_INPUT_BYTES`` at most, unless the session names a size of its own.
     """
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer = writer.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*columns)
-    open_files = "spark.sql.maxConcurrentOutputFileWriters"
-    with default_setting(df.sparkSession, open_files, MAX_OPEN_FILES):
+    spark = df.sparkSession
+    with (
+        default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES),
+        default_setting(spark, "spark.sql.files.maxPartitionBytes", TASK_INPUT_BYTES),
+    ):
         writer.parquet(path)
 
 
