@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tests.builders import in_month, trips_frame
 from tripflow.operators.months import calendar_months
 from tripflow.plans import bronze
+from tripflow.plans.gold import build_lean_gold
+from tripflow.sources.deliveries import TableDeliveries
 from tripflow.sources.lake import MAX_OPEN_FILES
 
 MONTHS = list(calendar_months("2019-01", MAX_OPEN_FILES + 2))
@@ -34,3 +36,10 @@ def test_a_long_history_lands_in_tasks_of_bounded_size(lake, history):
     receipt = bronze.land(lake, history).select("source_month", "row_count")
     assert dict(receipt.collect()) == dict.fromkeys(MONTHS, FILES)
     assert most_rows_of_a_task(lake["bronze/trips"]) == 2 * len(MONTHS)
+
+
+def test_lean_gold_lands_a_long_history_in_tasks_of_bounded_size(lake, history):
+    days = build_lean_gold(lake, TableDeliveries(history), MONTHS).rows
+    found = days.select("source_month", "total_trips", "total_revenue").collect()
+    assert sorted(found) == [(month, FILES, 12.0 * FILES) for month in MONTHS]
+    assert most_rows_of_a_task(lake["bronze/trips"]) == 2 * len(MONTHS)
