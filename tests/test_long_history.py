@@ -43,3 +43,11 @@ def test_lean_gold_lands_a_long_history_in_tasks_of_bounded_size(lake, history):
     found = days.select("source_month", "total_trips", "total_revenue").collect()
     assert sorted(found) == [(month, FILES, 12.0 * FILES) for month in MONTHS]
     assert most_rows_of_a_task(lake["bronze/trips"]) == 2 * len(MONTHS)
+
+
+def test_bounded_tasks_publish_every_row_and_leave_the_session_as_it_was(spark, lake, history):
+    stored, settings = lake["bronze/trips"], spark.conf.getAll
+    stored.publish(history)
+    assert spark.conf.getAll == settings
+    assert sorted(stored.read().collect()) == sorted(history.collect())
+    assert most_rows_of_a_task(stored) == 2 * len(MONTHS)
