@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import in_month, trips_frame
 from tripflow.operators.months import calendar_months
 from tripflow.plans import bronze
+from tripflow.plans.backfill import BRONZE, SILVER, Backfill
 from tripflow.plans.gold import build_lean_gold
 from tripflow.sources.deliveries import TableDeliveries
 from tripflow.sources.lake import MAX_OPEN_FILES
@@ -51,3 +52,10 @@ def test_bounded_tasks_publish_every_row_and_leave_the_session_as_it_was(spark,
     assert spark.conf.getAll == settings
     assert sorted(stored.read().collect()) == sorted(history.collect())
     assert most_rows_of_a_task(stored) == 2 * len(MONTHS)
+
+
+def test_a_long_backfill_step_is_written_by_tasks_of_bounded_size(lake, history):
+    report = Backfill(TableDeliveries(history), lake, months_per_step=len(MONTHS)).run()
+    assert [month.silver_rows for month in report.attempts] == [FILES] * len(MONTHS)
+    assert most_rows_of_a_task(lake[BRONZE]) == 2 * len(MONTHS)
+    assert most_rows_of_a_task(lake[SILVER]) == 4
