@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow import files
-from tripflow.operators.joins import rows_per_task
+from tripflow.functions.numeric import count_total
+from tripflow.operators.joins import broadcast_bytes, rows_per_task, total_bytes
+from tripflow.schemas import free_name
+from tripflow.scratch import checkpoint
+
+Merges = Mapping[str, Callable[[str], Column]]
 
 # Of one task's rows, about this many are sampled. A key is hot if it makes up half as many.
 SAMPLE_ROWS_PER_TASK = 100
@@ -21,30 +26,70 @@ SAMPLE_ROWS_PER_TASK = 100
 MIN_STORED_BYTES = 8
 
 
-def merge_copies(
-    rows: DataFrame, keys: Sequence[str], merges: Mapping[str, Callable[[str], Column]]
-) -> DataFrame:
+def merge_copies(rows: DataFrame, keys: Sequence[str], merges: Merges) -> DataFrame:
     """One row per value of ``keys``, nulls being equal, with each column of ``merges`` merged.
 
-    A merge is an aggregate that can be applied to its own results, such as a sum or a minimum.
-    Rows are dealt by key to as many tasks as their number calls for, and merged there. Only hot
-    keys are merged before the shuffle. ``rows`` are counted and sampled first, so they should be
-    cheap to read again; the sample decides where a key is merged, never the result.
+    A merge is an aggregate that keeps a lone value and can be applied to its own results, such as
+    a sum or a minimum. Rows are dealt by key to as many tasks as their number calls for, and merged
+    there. Only hot keys are merged before the shuffle. ``rows`` are counted and sampled first, so
+    they should be cheap to read again; the sample decides where a key is merged, never the result.
     """
-
-    def merged(some: DataFrame) -> DataFrame:
-        return some.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
-
     rows, share = rows.select(*keys, *merges), rows_per_task(rows)
     if rows.isStreaming or _is_in_small_files(rows, share) or (count := rows.count()) <= share:
-        return merged(rows)
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.sample(min(1.0, SAMPLE_ROWS_PER_TASK / share), seed=0).groupBy(key_hash).count()
-    if hot := sizes.where(2 * F.col("count") > SAMPLE_ROWS_PER_TASK).collect():
-        is_hot = key_hash.isin([value for value, _ in hot])
-        rows = rows.where(~is_hot).unionByName(merged(rows.where(is_hot)))
-    tasks = max(-(-count // share), rows.sparkSession.sparkContext.defaultParallelism)
-    return merged(rows.repartition(tasks, *keys))
+        return _merge(rows, keys, merges)
+    if count > share * _most_unbuffered_partitions(rows):
+        return _merge_by_hash_first(rows, keys, merges, count)
+    return _deal_and_merge(rows, keys, merges, count, _sampled_hot_hashes(rows, keys))
+
+
+def _merge(rows: DataFrame, keys: Sequence[str], merges: Merges) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
+
+
+def _deal_and_merge(
+    rows: DataFrame, keys: Sequence[str], merges: Merges, count: int, hot_hashes: list[int]
+) -> DataFrame:
+    if hot_hashes:
+        is_hot = F.xxhash64(*keys).isin(hot_hashes)
+        rows = rows.where(~is_hot).unionByName(_merge(rows.where(is_hot), keys, merges))
+    tasks = max(-(-count // rows_per_task(rows)), rows.sparkSession.sparkContext.defaultParallelism)
+    return _merge(rows.repartition(tasks, *keys), keys, merges)
+
+
+def _merge_by_hash_first(
+    rows: DataFrame, keys: Sequence[str], merges: Merges, count: int
+) -> DataFrame:
+    """Shuffle the hashes of all keys, and then only the rows that share theirs with another row.
+
+    A row with a hash of its own has no copy. The others are compared in full, so two keys with one
+    hash are still told apart. If the shared hashes are too many to broadcast, all rows are dealt.
+    """
+    key_hash, name, size = F.xxhash64(*keys), free_name(rows, "key_hash"), F.col("size")
+    hashes = rows.select(key_hash.alias(name), F.lit(1).alias("size"))
+    hot = _sampled_hot_hashes(hashes, [name])
+    sizes = checkpoint(_deal_and_merge(hashes, [name], {"size": F.sum}, count, hot).where(size > 1))
+    shared, is_hot = sizes.select(name), 2 * size > rows_per_task(rows)
+    shared_bytes, sharing_rows, hot = sizes.agg(
+        total_bytes(shared), count_total(size), F.collect_list(F.when(is_hot, F.col(name)))
+    ).first()
+    if shared_bytes >= broadcast_bytes(rows):
+        return _deal_and_merge(rows, keys, merges, count, hot)
+    sharing, lone = (
+        rows.join(F.broadcast(shared), key_hash == F.col(name), how) for how in ("semi", "anti")
+    )
+    return _deal_and_merge(sharing, keys, merges, sharing_rows, hot).unionByName(lone)
+
+
+def _sampled_hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    sample = rows.sample(min(1.0, SAMPLE_ROWS_PER_TASK / rows_per_task(rows)), seed=0)
+    sizes = sample.groupBy(F.xxhash64(*keys)).count()
+    return [value for value, _ in sizes.where(2 * F.col("count") > SAMPLE_ROWS_PER_TASK).collect()]
+
+
+def _most_unbuffered_partitions(rows: DataFrame) -> int:
+    """A task that shuffles to more partitions than this first gathers all its rows in memory."""
+    settings = rows.sparkSession.sparkContext.getConf()
+    return int(settings.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
 
 
 def _is_in_small_files(rows: DataFrame, share: int) -> bool:

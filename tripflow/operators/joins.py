@@ -48,8 +48,7 @@ def lookup_join(
     lookup = lookup if stored else checkpoint(lookup)
     if measured_bytes is None:
         measured_bytes = lookup.agg(total_bytes(lookup)).first()[0]
-    bound = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if measured_bytes < bound:
+    if measured_bytes < broadcast_bytes(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
     return salted_join(rows, lookup, keys, how, nulls_match=nulls_match)
 
@@ -77,6 +76,11 @@ def total_bytes(df: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join([str(_ROW_OVERHEAD_BYTES), *sizes])}), 0)")
 
 
+def broadcast_bytes(df: DataFrame) -> int:
+    """The :func:`total_bytes` from which the frame's session no longer broadcasts a lookup."""
+    return int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """Into how many tasks the frame's session splits a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
