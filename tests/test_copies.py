@@ -9,7 +9,7 @@ from tests.builders import trip, trips_frame
 from tests.compare import assert_rows, plan_of
 from tripflow.operators import audits
 from tripflow.operators.cleaning import count_copies
-from tripflow.operators.joins import BROADCAST_SETTING, TASK_ROWS_SETTING
+from tripflow.operators.joins import BROADCAST_SETTING, TASK_ROWS_SETTING, shuffle_partitions
 
 LONE_TRIPS = [trip(pulocationid=1000 + zone) for zone in range(2001)]
 
@@ -46,3 +46,14 @@ def test_trips_that_share_a_hash_are_compared_in_full(spark, configure, broadcas
 def test_a_table_without_copies_keeps_every_trip(spark):
     counted = count_copies(trips_frame(spark, LONE_TRIPS))
     assert_rows(counted.agg(F.count("*"), F.max("copies")), [(len(LONE_TRIPS), 1)])
+
+
+def test_only_possible_repeats_are_shuffled_to_compare_cleaning_rules(spark):
+    odd = [trip(), trip(), trip(vendorid=None), trip(extra=None), trip(fare_amount=0.0), trip(None)]
+    variants = audits.compare_cleaning_rules(trips_frame(spark, odd + LONE_TRIPS))
+    assert widest_shuffle(variants) <= max(
+        spark.sparkContext.defaultParallelism, shuffle_partitions(variants)
+    )
+    kept = {"raw": 2006, "lean": 2005, "complete": 2004, "clean": 2004}
+    expected = [(name, rows, 12.0 * rows) for name, rows in kept.items()]
+    assert_rows(variants.select("variant_name", "row_count", "total_revenue"), expected)
