@@ -57,3 +57,20 @@ def test_only_possible_repeats_are_shuffled_to_compare_cleaning_rules(spark):
     kept = {"raw": 2006, "lean": 2005, "complete": 2004, "clean": 2004}
     expected = [(name, rows, 12.0 * rows) for name, rows in kept.items()]
     assert_rows(variants.select("variant_name", "row_count", "total_revenue"), expected)
+
+
+def test_repeats_too_many_to_broadcast_do_not_send_all_trips_into_the_shuffle(spark, configure):
+    configure(BROADCAST_SETTING, "1000")
+    variants = audits.compare_cleaning_rules(trips_frame(spark, LONE_TRIPS + LONE_TRIPS[:100]))
+    assert widest_shuffle(variants) <= max(spark.sparkContext.defaultParallelism, 40)
+    kept = {"raw": 2101, "lean": 2101, "complete": 2101, "clean": 2001}
+    expected = [(name, rows, 12.0 * rows) for name, rows in kept.items()]
+    assert_rows(variants.select("variant_name", "row_count", "total_revenue"), expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["40", "1000"])
+def test_a_crowded_filter_neither_merges_nor_loses_trips(spark, configure, broadcast_bytes):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    counted = count_copies(trips_frame(spark, LONE_TRIPS + LONE_TRIPS[:1000]))
+    expected = [(row_seq, 2 if row_seq <= 1000 else 1) for row_seq in range(1, 2002)]
+    assert_rows(counted.select("row_seq", "copies"), expected)

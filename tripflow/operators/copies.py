@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripflow import files
 from tripflow.functions.numeric import count_total
-from tripflow.operators.joins import broadcast_bytes, rows_per_task, total_bytes
+from tripflow.operators.joins import broadcast_bytes, rows_per_task
 from tripflow.schemas import free_name
 from tripflow.scratch import checkpoint
 
@@ -25,6 +25,9 @@ SAMPLE_ROWS_PER_TASK = 100
 # A distinct row is taken to need at least this many bytes in a file.
 MIN_STORED_BYTES = 8
 
+# What one word of a Bloom filter takes when it is broadcast as a row with its number.
+FILTER_WORD_BYTES = 32
+
 
 def merge_copies(rows: DataFrame, keys: Sequence[str], merges: Merges) -> DataFrame:
     """One row per value of ``keys``, nulls being equal, with each column of ``merges`` merged.
@@ -37,7 +40,7 @@ def merge_copies(rows: DataFrame, keys: Sequence[str], merges: Merges) -> DataFr
     rows, share = rows.select(*keys, *merges), rows_per_task(rows)
     if rows.isStreaming or _is_in_small_files(rows, share) or (count := rows.count()) <= share:
         return _merge(rows, keys, merges)
-    if count > share * _most_unbuffered_partitions(rows):
+    if count > share * _most_unbuffered_partitions(rows) and _filter_words(rows) > 0:
         return _merge_by_hash_first(rows, keys, merges, count)
     return _deal_and_merge(rows, keys, merges, count, _sampled_hot_hashes(rows, keys))
 
@@ -59,25 +62,43 @@ def _deal_and_merge(
 def _merge_by_hash_first(
     rows: DataFrame, keys: Sequence[str], merges: Merges, count: int
 ) -> DataFrame:
-    """Shuffle the hashes of all keys, and then only the rows that share theirs with another row.
+    """Shuffle the hashes of all keys, and then only the rows that may share theirs with another.
 
-    A row with a hash of its own has no copy. The others are compared in full, so two keys with one
-    hash are still told apart. If the shared hashes are too many to broadcast, all rows are dealt.
+    The shared hashes are broadcast as a Bloom filter, whose size is bounded however many they are.
+    A row that fails it has no copy. The others are compared in full, so the result is exact.
     """
     key_hash, name, size = F.xxhash64(*keys), free_name(rows, "key_hash"), F.col("size")
     hashes = rows.select(key_hash.alias(name), F.lit(1).alias("size"))
     hot = _sampled_hot_hashes(hashes, [name])
     sizes = checkpoint(_deal_and_merge(hashes, [name], {"size": F.sum}, count, hot).where(size > 1))
-    shared, is_hot = sizes.select(name), 2 * size > rows_per_task(rows)
-    shared_bytes, sharing_rows, hot = sizes.agg(
-        total_bytes(shared), count_total(size), F.collect_list(F.when(is_hot, F.col(name)))
+    is_hot = 2 * size > rows_per_task(rows)
+    shared, sharing_rows, hot = sizes.agg(
+        F.count("*"), count_total(size), F.collect_list(F.when(is_hot, F.col(name)))
     ).first()
-    if shared_bytes >= broadcast_bytes(rows):
-        return _deal_and_merge(rows, keys, merges, count, hot)
-    sharing, lone = (
-        rows.join(F.broadcast(shared), key_hash == F.col(name), how) for how in ("semi", "anti")
-    )
-    return _deal_and_merge(sharing, keys, merges, sharing_rows, hot).unionByName(lone)
+    doubtful, lone = _split_by_filter(rows.withColumn(name, key_hash), sizes, name)
+    # The share of lone rows that pass by chance is below the filter's hashes per bit.
+    by_chance = (count - sharing_rows) * shared // (64 * _filter_words(rows))
+    merged = _deal_and_merge(doubtful, keys, merges, min(count, sharing_rows + by_chance), hot)
+    return merged.unionByName(lone)
+
+
+def _split_by_filter(rows: DataFrame, hashes: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash ``name`` may be among ``hashes``, and the rest, both without that column.
+
+    Each hash sets two bits in one 64-bit word of the filter, so a row needs a single lookup.
+    """
+    word, bits = free_name(rows, "word"), free_name(rows, "bits")
+    place = F.pmod(name, F.lit(_filter_words(rows))).alias(word)
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(({name} >>> {at}) % 64))" for at in (52, 58)))
+    words = hashes.groupBy(place).agg(F.bit_or(mask).alias(bits))
+    marked = rows.select("*", place).join(F.broadcast(words), word, "left")
+    passes = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    passing, failing = (marked.where(side).drop(name, word, bits) for side in (passes, ~passes))
+    return passing, failing
+
+
+def _filter_words(rows: DataFrame) -> int:
+    return broadcast_bytes(rows) // FILTER_WORD_BYTES
 
 
 def _sampled_hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
