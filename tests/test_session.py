@@ -1,6 +1,13 @@
 """Settings that hold for a single step."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from tests.compare import assert_rows
 from tripflow.session import default_setting
+from tripflow.sources.lake import replace_folder
 
 SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -18,3 +25,30 @@ def test_a_default_setting_yields_to_that_of_the_session(spark, configure):
     with default_setting(spark, SETTING, 5):
         assert spark.conf.get(SETTING) == "0"
     assert spark.conf.get(SETTING, None) == "0"
+
+
+@pytest.mark.parametrize("target", ["table", "folder"])
+def test_a_write_outlasts_the_default_setting_of_another_thread(spark, warehouse, tmp_path, target):
+    planned, released = tmp_path / "planned", tmp_path / "released"
+
+    def hold_back(batches):
+        planned.touch()
+        while not released.exists():
+            time.sleep(0.05)
+        yield from batches
+
+    ids = spark.range(6, numPartitions=1).mapInArrow(hold_back, "id bigint")
+    # More parts than tasks, so that some task meets the rows of several parts in turn.
+    rows = ids.selectExpr("id", "explode(sequence(0, 19)) AS part").repartition("part")
+    writes = {
+        "table": lambda: warehouse.table("parts").replace(rows, partition_by=["part"]),
+        "folder": lambda: replace_folder(rows, str(tmp_path / "parts"), "part"),
+    }
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        with default_setting(spark, SETTING, 32):
+            stored = pool.submit(writes[target])
+            while not (planned.exists() or stored.done()):
+                time.sleep(0.05)
+        released.touch()
+    assert_rows(stored.result(), [(number, part) for number in range(6) for part in range(20)])
+    assert spark.conf.get(SETTING, None) is None

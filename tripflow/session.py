@@ -1,7 +1,7 @@
 """Spark sessions for the command line and for special steps. Jobs work with any session."""
 
 import threading
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,7 +17,8 @@ DEFAULTS = {
 }
 
 _settings_lock = threading.Lock()
-_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_setting_users: Counter[SparkSession] = Counter()
+_given_defaults: defaultdict[SparkSession, set[str]] = defaultdict(set)
 
 
 def build_session(
@@ -44,18 +45,28 @@ def default_setting(spark: SparkSession, name: str, value: str | int) -> Iterato
 
     Blocks may overlap in several threads; the last one to end takes the value back.
     """
-    key = spark, name
+    with lasting_defaults(spark):
+        with _settings_lock:
+            if name in _given_defaults[spark] or spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                _given_defaults[spark].add(name)
+        yield
+
+
+@contextmanager
+def lasting_defaults(spark: SparkSession) -> Iterator[None]:
+    """Let no thread take a :func:`default_setting` back before this block has ended.
+
+    A partitioned write needs this: once planned for several open files, it fails with only one.
+    """
     with _settings_lock:
-        applies = key in _setting_users or spark.conf.get(name, None) is None
-        if applies:
-            spark.conf.set(name, value)
-            _setting_users[key] += 1
+        _setting_users[spark] += 1
     try:
         yield
     finally:
-        if applies:
-            with _settings_lock:
-                _setting_users[key] -= 1
-                if not _setting_users[key]:
-                    del _setting_users[key]
+        with _settings_lock:
+            _setting_users[spark] -= 1
+            if not _setting_users[spark]:
+                del _setting_users[spark]
+                for name in _given_defaults.pop(spark, ()):
                     spark.conf.unset(name)

@@ -11,7 +11,7 @@ from tripflow import files, schemas
 from tripflow.errors import VerificationError
 from tripflow.operators.months import in_months, rows_by_month
 from tripflow.schemas import DATE, MONTH, Types, ddl, quoted
-from tripflow.session import default_setting
+from tripflow.session import default_setting, lasting_defaults
 from tripflow.sources.frames import conformed_union, small_frame
 
 # Full and lean gold lie apart, so that a lean file can never be merged as a full one.
@@ -69,7 +69,8 @@ def replace_folder(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Make ``df`` the whole content of a Parquet folder, and return it as read back."""
     rows = df.hint("rebalance", *partition_by) if partition_by else df
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    with lasting_defaults(df.sparkSession):
+        writer.partitionBy(*partition_by).parquet(path)
     return read_or_empty(df.sparkSession, path, dict(df.dtypes))
 
 

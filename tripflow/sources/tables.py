@@ -21,6 +21,7 @@ from tripflow import files
 from tripflow.errors import EmptyStageError
 from tripflow.operators.casting import conform
 from tripflow.schemas import DATE, FLEET, Types, ddl, quoted
+from tripflow.session import lasting_defaults
 from tripflow.sources.frames import small_frame
 
 # How a table in cells is divided when it is written whole. An update keeps the stored division.
@@ -204,7 +205,8 @@ class Table:
         if grid:
             rows = rows.withColumn(_CELL, _cell(grid, columns)).hint("rebalance", _CELL)
         writer = rows.write.partitionBy(*([_CELL] if grid else partition_by))
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{self.path}/{folder}")
+        with lasting_defaults(rows.sparkSession):
+            writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{self.path}/{folder}")
         folders = {"": folder}
         if grid:
             cells = files.children(self.spark, f"{self.path}/{folder}", f"{_CELL}=*")
